@@ -26,6 +26,10 @@ CHART_FOLDER = "visualizations"
 LEADING_CLASSES = 5
 
 
+def trend_points(temporal: DataFrame) -> DataFrame:
+    return temporal.select("pollutant", "year", "sum").orderBy("pollutant", "year")
+
+
 def trend_series(temporal: DataFrame) -> DataFrame:
     """One line per pollutant. The legend lists them by first year, then by name."""
     lines = pack_series(temporal, "pollutant", "year", "sum").select(
@@ -62,13 +66,17 @@ def class_shares(vehicle: DataFrame) -> DataFrame:
     return shares.withColumn("share_label", share_label(F.col("share_pct")))
 
 
+def leading_classes(totals: DataFrame, k: int = LEADING_CLASSES) -> DataFrame:
+    """The ``k`` classes with the largest totals; ties go by name."""
+    return first_rows(totals, [F.desc("total"), "vehicle_type"], k)
+
+
 def leading_series(vehicle: DataFrame, k: int = LEADING_CLASSES) -> DataFrame:
-    """The yearly sums of the ``k`` classes with the largest totals; ties go by name."""
-    total = sum_rounded("sum").alias("total")
+    """The yearly sums of the classes that lead over all years."""
     series = vehicle.groupBy("vehicle_type").agg(
-        total, F.collect_list(F.struct("year", "sum")).alias("points")
+        sum_rounded("sum").alias("total"), F.collect_list(F.struct("year", "sum")).alias("points")
     )
-    leaders = first_rows(series, [F.desc("total"), "vehicle_type"], k)
+    leaders = leading_classes(series, k)
     return leaders.select("vehicle_type", F.inline("points"), "total", "position")
 
 
@@ -78,7 +86,7 @@ def write_chart_tables(
     """Write ``visualizations/<chart_no>_<chart_name>`` for every chart, and list the tables."""
     temporal, vehicle = summaries[TEMPORAL.name], summaries[VEHICLE.name]
     charts: dict[str, Callable[[], DataFrame]] = {
-        "temporal_trends": lambda: temporal.select("pollutant", "year", "sum"),
+        "temporal_trends": lambda: trend_points(temporal),
         "vehicle_emissions": lambda: vehicle_year_matrix(vehicle),
         "pollutant_distribution": lambda: box_plot(facts, ["pollutant"]),
         "emissions_heatmap": lambda: heat_map(summaries[CONTRIBUTORS.name]),
