@@ -29,6 +29,11 @@ def is_quantity(value: Column) -> Column:
     return (value >= 0) & (value < math.inf)
 
 
+def finite_log(value: Column) -> Column:
+    """The natural logarithm where that is a finite number, else null."""
+    return F.when(is_positive(value), F.log(value))
+
+
 def parse_number(text: Column | str) -> Column:
     """A plain ASCII decimal, ``NaN`` or ``[-]Infinity`` as a double; null for any other text.
 

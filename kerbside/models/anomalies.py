@@ -2,75 +2,91 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kerbside.functions.numbers import is_positive
+from kerbside.functions.arrays import difference, known_count, known_sum
+from kerbside.functions.names import label_at
+from kerbside.functions.numbers import finite_log
 from kerbside.operators.joins import broadcast_if_small, join_per_group
-from kerbside.operators.reshape import unpivot_measures
-from kerbside.plans.network.tonnes import LINK_KEYS, Tonnes
+from kerbside.operators.reshape import pack
+from kerbside.plans.network.tonnes import Tonnes
 from kerbside.schema import POLLUTANTS
 from kerbside.sources.tables import read_table
 from kerbside.workspace import materialize
 
-# The interquartile range of a normal distribution, in standard deviations.
-NORMAL_IQR = 1.349
-
 # However alike the peers are, a difference of about 10% is no more than one deviation.
 MIN_SPREAD = 0.1
 
-_PEERS = ("road_class", "pollutant", "vehicle_type", "year")
+# No cell widens its peers' spread by more than this, so gross errors cannot hide one another.
+MAX_INFLUENCE = 1.5
+
+_PEERS = ("road_class", "pollutant")
 
 
-def _log_cells(tonnes: Tonnes, register: DataFrame) -> DataFrame:
+def _with_peer_figure(links: DataFrame, array: str, name: str, figure: Column) -> DataFrame:
+    """Add the array ``name``: an aggregate of each cell's ``value`` among the link's peers."""
+    cells = links.select(*_PEERS, F.posexplode(array).alias("cell", "value"))
+    figures = pack(cells.groupBy(*_PEERS, "cell").agg(figure.alias(name)), _PEERS, "cell", name)
+    return join_per_group(links, materialize(figures.drop("cell")), _PEERS)
+
+
+def _patterns(tonnes: Tonnes, register: DataFrame) -> DataFrame:
+    """The logarithm of each cell, less what is typical of that cell and less the link's size."""
     classes = broadcast_if_small(register.select("toid", "road_class"))
-    links = materialize(tonnes.summed().wide.join(classes, "toid", "left")).repartition("toid")
-    cells = unpivot_measures(links, tonnes.measures, [*LINK_KEYS, "road_class"], "tonnes")
-    return cells.where(is_positive(F.col("tonnes"))).withColumn("log", F.log("tonnes"))
+    sums = tonnes.summed().vectors().join(classes, "toid", "left")
+    links = materialize(sums.select("toid", *_PEERS, F.transform("tonnes", finite_log).alias("logs")))
+    same_link = Window.partitionBy("toid")
+    size = F.try_divide(
+        F.sum(known_sum("excess")).over(same_link), F.sum(known_count("excess")).over(same_link)
+    )
+    return (
+        _with_peer_figure(links, "logs", "typical", F.avg("value"))
+        .withColumn("excess", difference("logs", "typical"))
+        .withColumn("size", size)
+        .select("toid", *_PEERS, F.transform("excess", lambda x: x - F.col("size")).alias("pattern"))
+    )
 
 
 def anomaly_scores(tonnes: Tonnes, register: DataFrame) -> DataFrame:
     """Score each emitting link, and name the cell that is furthest from what one would expect.
 
-    A link's ``pattern`` is what is left of its cells' logarithms once the typical value of each cell
-    and the link's own size are taken out, so a long or busy road is not odd as such. The ``score``
-    is the root mean square distance of that pattern from the peers' median, in robust standard
-    deviations: about 1 for an ordinary link. Links without a known class are each other's peers.
+    The ``score`` is the root mean square of the link's pattern, in standard deviations of its peers:
+    about 1 for an ordinary link, however long or busy. Links without a known road class are one
+    another's peers.
     """
-    cells = _log_cells(tonnes, register)
-    typical = materialize(cells.groupBy(*_PEERS).agg(F.avg("log").alias("typical")))
-    excess = F.col("log") - F.col("typical")
-    patterns = join_per_group(cells, typical, _PEERS).withColumn(
-        "pattern", excess - F.avg(excess).over(Window.partitionBy("toid"))
-    )
+    mean_distance = F.avg(F.when(F.col("value").isNotNull(), F.least(F.abs("value"), F.lit(MAX_INFLUENCE))))
+    spread = F.greatest(mean_distance * math.sqrt(math.pi / 2), F.lit(MIN_SPREAD))
+    links = _with_peer_figure(materialize(_patterns(tonnes, register)), "pattern", "spread", spread)
 
-    q1, median, q3 = (F.percentile_approx("pattern", [0.25, 0.5, 0.75], 1000)[i] for i in range(3))
-    spread = F.greatest((q3 - q1) / NORMAL_IQR, F.lit(MIN_SPREAD))
-    peers = materialize(patterns.groupBy(*_PEERS).agg(median.alias("median"), spread.alias("spread")))
-
-    deviation = F.col("pattern") - F.col("median")
-    distance = F.abs(deviation) / F.col("spread")
-    cell = F.struct(distance, "pollutant", "vehicle_type", "year", deviation.alias("deviation"))
+    squares = F.zip_with("pattern", "spread", lambda x, unit: x * x / (unit * unit))
+    worst = F.array_max("squares")
+    cell = F.array_position("squares", worst).cast("int") - 1
+    oddest = F.struct(
+        worst.alias("square"),
+        F.col("pollutant").alias("oddest_pollutant"),
+        label_at([m.vehicle_type for m in tonnes.measures], cell, "string").alias("oddest_vehicle_type"),
+        label_at([m.year for m in tonnes.measures], cell, "int").alias("oddest_year"),
+        F.exp(F.col("pattern")[cell]).alias("times_expected"),
+    )
+    cells = F.sum(known_count("squares"))
     return (
-        join_per_group(patterns, peers, _PEERS)
+        links.withColumn("squares", squares)
         .groupBy("toid", "road_class")
         .agg(
-            F.count("*").alias("cells"),
-            F.sqrt(F.avg(distance * distance)).alias("score"),
-            F.max(cell).alias("oddest"),
-        )
-        .select(
-            "toid",
-            "road_class",
-            "cells",
-            "score",
-            *(F.col("oddest")[name].alias(f"oddest_{name}") for name in _PEERS[1:]),
-            F.exp("oddest.deviation").alias("times_expected"),
+            cells.alias("cells"),
+            F.sqrt(F.try_divide(F.sum(known_sum("squares")), cells)).alias("score"),
+            F.max(oddest).alias("oddest"),
         )
+        .where("cells > 0")
+        .select("*", "oddest.*")
+        .drop("oddest", "square")
     )
 
 
 def link_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score links by how unlike other roads of their class they are, to choose some for review."""
+    """Score links by how unlike other roads of their class they are, to pick some for checking."""
     tonnes = Tonnes.read(spark, data_dir).of_pollutants(*POLLUTANTS)
     return anomaly_scores(tonnes, read_table(spark, data_dir, "road_links"))

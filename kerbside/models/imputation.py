@@ -1,87 +1,130 @@
 """Estimating each inventory cell from the link's other cells.
 
-On a logarithmic scale a cell is close to what is typical of its pollutant, class and year, plus how
-busy the link is that year, plus how common that class is on the link. The first part is learnt from
-other links and the other two from the link's other cells. No estimate uses its own cell, so
-comparing estimates with observed values is a held-out test of the model.
+The model works on a cell's *excess*: its logarithm minus the mean logarithm of the same pollutant,
+class and year on other links. The same traffic causes all of a link's pollutants, so a cell's excess
+is close to that of the same class and year *elsewhere*, in the link's other pollutants, apart from
+a *gap* that hardly changes between years. No estimate uses its own cell, so comparing the estimates
+with the observed values is a held-out test.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from collections.abc import Sequence
+from itertools import zip_longest
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kerbside.functions.names import normalise_pollutant
-from kerbside.functions.numbers import is_positive
+from kerbside.functions.arrays import difference, known_count, known_sum
+from kerbside.functions.names import label_at, normalise_pollutant
+from kerbside.functions.numbers import finite_log
 from kerbside.models.folds import FOLDS, link_fold
 from kerbside.operators.joins import join_per_group
-from kerbside.operators.reshape import unpivot_measures
+from kerbside.operators.reshape import pack
 from kerbside.plans.network.tonnes import LINK_KEYS, Tonnes
+from kerbside.schema import POLLUTANTS, Measure
 from kerbside.workspace import materialize
 
 # Keeps the exponential finite.
 MAX_LOG = 700.0
 
-_KIND = ("fold", "substance", "vehicle_type", "year")
+_PEERS = ("fold", "substance")
 
 
-def _observed_cells(tonnes: Tonnes) -> DataFrame:
-    links = (
-        tonnes.summed(function="avg")
-        .wide.dropna(how="all", subset=[measure.column for measure in tonnes.measures])
-        .withColumns({"fold": link_fold(), "substance": normalise_pollutant(F.col("pollutant"))})
+def _typical_values(links: DataFrame) -> DataFrame:
+    """Per fold and pollutant: each cell's mean logarithm and share above zero in the other folds."""
+    log = finite_log(F.col("value"))
+    per_fold = (
+        links.select(*_PEERS, F.posexplode("tonnes").alias("cell", "value"))
+        .groupBy(*_PEERS, "cell")
+        .agg(F.sum(log).alias("logs"), F.count(log).alias("positive"), F.count("value").alias("n"))
     )
-    cells = unpivot_measures(links, tonnes.measures, [*LINK_KEYS, "fold", "substance"], "observed")
-    return cells.withColumn("log", F.when(is_positive(F.col("observed")), F.log("observed")))
-
-
-def _typical_values(cells: DataFrame) -> DataFrame:
-    """For each fold and kind of cell, the mean logarithm and the share of zeros in other folds."""
-    per_fold = cells.groupBy(*_KIND).agg(
-        F.sum("log").alias("logs"), F.count("log").alias("positive"), F.count("observed").alias("all")
-    )
-    others = F.array_remove(F.sequence(F.lit(0), F.lit(FOLDS - 1)), F.col("fold"))
-    return (
-        per_fold.withColumn("fold", F.explode(others))
-        .groupBy(*_KIND)
+    other_folds = F.array_remove(F.sequence(F.lit(0), F.lit(FOLDS - 1)), F.col("fold"))
+    pooled = (
+        per_fold.withColumn("fold", F.explode(other_folds))
+        .groupBy(*_PEERS, "cell")
         .agg(
             F.try_divide(F.sum("logs"), F.sum("positive")).alias("typical"),
-            F.try_divide(F.sum("positive"), F.sum("all")).alias("typically_emits"),
+            F.try_divide(F.sum("positive"), F.sum("n")).alias("emitting"),
         )
     )
+    return pack(pooled, _PEERS, "cell", "typical", "emitting").drop("cell")
 
 
-def _mean_of_others(value: Column, window: WindowSpec) -> Column:
-    total = F.sum(value).over(window) - F.coalesce(value, F.lit(0.0))
-    return F.try_divide(total, F.count(value).over(window) - value.isNotNull().cast("int"))
+def _mean(values: Sequence[Column]) -> Column:
+    total = sum((F.coalesce(value, F.lit(0.0)) for value in values), F.lit(0.0))
+    return F.try_divide(total, sum((value.isNotNull().cast("int") for value in values), F.lit(0)))
 
 
-def impute(tonnes: Tonnes) -> DataFrame:
-    """Every cell of each link and pollutant, with its mean ``observed`` value and an ``estimate``."""
-    cells = _observed_cells(tonnes)
-    cells = join_per_group(cells, materialize(_typical_values(cells)), _KIND, "left")
+def _typical(cell: Column) -> Column:
+    return F.coalesce(F.col("typical")[cell], F.lit(0.0))
+
+
+def _with_evidence(links: DataFrame) -> DataFrame:
+    """Add the arrays ``excess``, ``elsewhere`` and ``gap``, and the totals of the first and last."""
+    pollutant, same_link = F.col("pollutant"), Window.partitionBy("toid")
+    excess = F.transform("tonnes", lambda value, cell: finite_log(value) - _typical(cell))
+    main = {
+        f"_{name}": F.first(F.when(pollutant == name, F.col("excess")), True).over(same_link)
+        for name in POLLUTANTS
+    }
 
-    # These windows hold one link's cells at most, and need no further shuffle.
-    same_link = Window.partitionBy(*LINK_KEYS)
-    same_year = Window.partitionBy(*LINK_KEYS, "year")
-    same_class = Window.partitionBy(*LINK_KEYS, "vehicle_type")
+    def elsewhere(own: Column, cell: Column) -> Column:
+        return _mean([F.when(pollutant != name, F.col(f"_{name}")[cell]) for name in POLLUTANTS])
 
-    typical, excess, year_level = F.coalesce("typical", F.lit(0.0)), F.col("excess"), F.col("level")
-    cells = cells.withColumn("excess", F.col("log") - typical).withColumns(
-        {"level": _mean_of_others(excess, same_year), "overall": _mean_of_others(excess, same_link)}
+    return (
+        links.withColumn("excess", excess)
+        .withColumns(main)
+        .withColumn("elsewhere", F.transform("excess", elsewhere))
+        .withColumn("gap", difference("excess", "elsewhere"))
+        .withColumns({f"{name}_sum": known_sum(name) for name in ("excess", "gap")})
+        .withColumns({f"{name}_count": known_count(name) for name in ("excess", "gap")})
+    )
+
+
+def _estimate(measures: Sequence[Measure], cell: Column) -> Column:
+    same_class = (
+        [i for i, other in enumerate(measures) if other.vehicle_type == m.vehicle_type and other != m]
+        for m in measures
     )
-    expected_excess = F.coalesce(
-        year_level + _mean_of_others(excess - year_level, same_class),
-        _mean_of_others(excess, same_class),
-        year_level,
-        "overall",
+    other_years = [label_at(cells, cell, "int") for cells in zip_longest(*same_class)]
+
+    def in_other_years(array: str) -> list[Column]:
+        return [F.col(array)[other] for other in other_years]
+
+    def in_other_cells(array: str) -> Column:
+        own = F.col(array)[cell]
+        total = F.col(f"{array}_sum") - F.coalesce(own, F.lit(0.0))
+        return F.try_divide(total, F.col(f"{array}_count") - own.isNotNull().cast("int"))
+
+    elsewhere = F.col("elsewhere")[cell]
+    best_available = F.coalesce(
+        elsewhere + _mean(in_other_years("gap")),
+        _mean(in_other_years("excess")),
+        elsewhere + in_other_cells("gap"),
+        in_other_cells("excess"),
+        elsewhere,
         F.lit(0.0),
     )
-    emits_in_other_years = _mean_of_others(F.signum("observed"), same_class)
-    emits = F.coalesce(emits_in_other_years, "typically_emits", F.lit(1.0)) >= 0.5
-    estimate = F.when(emits, F.exp(F.least(typical + expected_excess, F.lit(MAX_LOG))))
+    emitted = _mean([F.signum(value) for value in in_other_years("tonnes")])
+    emits = F.coalesce(emitted, F.col("emitting")[cell], F.lit(1.0)) >= 0.5
+    return F.when(emits, F.exp(F.least(_typical(cell) + best_available, F.lit(MAX_LOG)))).otherwise(0.0)
+
+
+def impute(tonnes: Tonnes) -> DataFrame:
+    """Every cell of each link and pollutant, with its mean ``observed`` value and an ``estimate``."""
+    peers = {"fold": link_fold(), "substance": normalise_pollutant(F.col("pollutant"))}
+    means = tonnes.summed(function="avg").vectors()
+    links = means.where(F.array_max("tonnes").isNotNull()).withColumns(peers)
+    links = join_per_group(links, materialize(_typical_values(links)), _PEERS, "left")
+    cells = _with_evidence(links).select("*", F.posexplode("tonnes").alias("cell", "observed"))
+    cell = F.col("cell")
     return cells.select(
-        *LINK_KEYS, "vehicle_type", "year", "observed", estimate.otherwise(0.0).alias("estimate")
+        *LINK_KEYS,
+        label_at([m.vehicle_type for m in tonnes.measures], cell, "string").alias("vehicle_type"),
+        label_at([m.year for m in tonnes.measures], cell, "int").alias("year"),
+        "observed",
+        _estimate(tonnes.measures, cell).alias("estimate"),
     )
 
 

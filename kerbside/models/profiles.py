@@ -15,7 +15,7 @@ from kerbside.functions.numbers import is_positive, row_total
 from kerbside.operators.joins import broadcast_if_small
 from kerbside.plans.network.tonnes import Tonnes
 from kerbside.sources.sinks import write_parquet
-from kerbside.workspace import fresh_folder, materialize_measuring, run_together
+from kerbside.workspace import fresh_folder, materialize, run_together
 
 CLUSTERS = 5
 PROFILE_TABLE = "mean_profiles.parquet"
@@ -34,11 +34,15 @@ def class_shares(tonnes: Tonnes) -> DataFrame:
 
 def assign_clusters(shares: DataFrame, types: Sequence[str], k: int = CLUSTERS) -> DataFrame:
     """Add the ``cluster``, from 0 to ``k - 1``, that k-means finds for each link."""
-    stored, links = materialize_measuring(shares, F.count("*"))
-    if not links:
+    stored = materialize(shares)
+    if stored.isEmpty():
         return stored.withColumn("cluster", F.lit(0))
     points = stored.withColumn("features", array_to_vector(F.array(*map(quoted, types))))
-    starts = (KMeans(k=k, seed=seed, maxIter=100, tol=1e-3, predictionCol="cluster") for seed in SEEDS)
+    # The default block solver fails when there are fewer than k distinct points.
+    starts = (
+        KMeans(k=k, seed=seed, maxIter=100, tol=0.002, solver="row", predictionCol="cluster")
+        for seed in SEEDS
+    )
     models = run_together(shares.sparkSession, (partial(start.fit, points) for start in starts))
     best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(points).drop("features")

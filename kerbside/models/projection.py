@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.ml.feature import CountVectorizer, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.functions.names import quoted
@@ -14,7 +16,7 @@ from kerbside.models.folds import cross_predict
 from kerbside.operators.joins import broadcast_if_small
 from kerbside.plans.network.tonnes import Tonnes
 from kerbside.sources.tables import read_table
-from kerbside.workspace import materialize_measuring
+from kerbside.workspace import materialize
 
 # The commonest districts and road classes get an effect of their own, which keeps the model solvable
 # in one pass. Links elsewhere are projected from their vehicle mix alone.
@@ -22,7 +24,9 @@ MAX_PLACES = 2000
 
 # Mistyped cells make some ratios absurd, so training pulls the outer ones in to these quantiles.
 CREDIBLE_RANGE = [0.03, 0.97]
-RIDGE = 0.01
+
+# Effects are shrunk as if this many more links had shown none, which matters in small networks.
+PRIOR_LINKS = 40
 
 
 def _examples(tonnes: Tonnes, register: DataFrame, base_year: int, target_year: int) -> DataFrame:
@@ -49,17 +53,17 @@ def _examples(tonnes: Tonnes, register: DataFrame, base_year: int, target_year:
     )
 
 
-def _project(training: DataFrame, held_out: DataFrame) -> DataFrame:
+def _project(ridge: float, training: DataFrame, held_out: DataFrame) -> DataFrame:
     """Ridge regression of the logarithm of target over base. Without examples, nothing changes."""
     training = training.withColumn("label", F.log("target") - F.log("base"))
     credible = training.approxQuantile("label", CREDIBLE_RANGE, 0.001)
     if not credible:
         return held_out.withColumn("prediction", F.lit(0.0))
 
-    def clamped(column: str):
+    def clamped(column: str) -> Column:
         return F.least(F.greatest(column, F.lit(credible[0])), F.lit(credible[1]))
 
-    regression = LinearRegression(solver="normal", regParam=RIDGE)
+    regression = LinearRegression(solver="normal", regParam=ridge)
     model = regression.fit(training.withColumn("label", clamped("label")))
     return model.transform(held_out).withColumn("prediction", clamped("prediction"))
 
@@ -74,12 +78,13 @@ def projection_model(
     """Project each link's nitrogen oxides in 2030 from 2019, by a model fitted to other links."""
     tonnes = Tonnes.read(spark, data_dir).of_pollutants(pollutant)
     examples = _examples(tonnes, read_table(spark, data_dir, "road_links"), base_year, target_year)
-    links, size = materialize_measuring(examples, F.count("*"))
-    if size:
+    links = materialize(examples)
+    if size := links.count():
         encoder = CountVectorizer(inputCol="places", outputCol="place", vocabSize=MAX_PLACES)
         encoded = encoder.fit(links).transform(links.withColumn("mix", array_to_vector(F.col("mix"))))
         assembler = VectorAssembler(inputCols=["mix", "place"], outputCol="features")
-        projected = cross_predict(assembler.transform(encoded), _project)
+        project = partial(_project, PRIOR_LINKS / size)
+        projected = cross_predict(assembler.transform(encoded), project)
     else:
         projected = links.withColumn("prediction", F.lit(0.0))
     return projected.select(

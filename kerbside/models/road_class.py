@@ -64,7 +64,8 @@ def _classify(links: DataFrame, training: DataFrame, held_out: DataFrame) -> Dat
     if not labels:
         return held_out.withColumn("predicted_class", _commonest_other_label(links))
     index = (F.array_position(F.lit(labels), F.col("road_class")) - 1).cast("double")
-    nominal = {"ml_attr": {"type": "nominal", "num_vals": max(len(labels), 2)}}
+    # Three classes at least, since a two-class model holds on to the session and can't be shipped.
+    nominal = {"ml_attr": {"type": "nominal", "num_vals": max(len(labels), 3)}}
     forest = RandomForestClassifier(numTrees=20, maxDepth=7, seed=1)
     model = forest.fit(labelled.select("features", index.alias("label", metadata=nominal)))
     predicted = label_at(labels, F.col("prediction").cast("int"), "string")

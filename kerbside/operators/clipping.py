@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from kerbside.operators.joins import join_per_group
-from kerbside.workspace import materialize, materialize_measuring
+from kerbside.workspace import materialize
 
 # Bins per factor of e. A group's bins are bounded by the range of its values, not by its rows.
 BINS = 4096
@@ -104,20 +104,17 @@ def clip_ranges(
 
     values = df.select(*keys, F.col(value).alias("_value"), F.log(value).alias("_log"))
     first = _clip_pass(values, keys, narrow_bin, reach)
-    first = first.withColumns({"n": F.col("_size"), "rounds": F.col("_outcome.rounds")})
-    groups, unfinished = materialize_measuring(first, F.bool_or(unsettled))
-    passes = [groups]
-    if unfinished:
-        values = materialize(join_per_group(values, groups.where(unsettled), keys, "left_semi"))
-    while unfinished:
-        remaining = join_per_group(values, groups.where(unsettled), keys).where(
+    passes = [materialize(first.selectExpr("*", "_size AS n", "_outcome.rounds"))]
+    while not (open_groups := passes[-1].where(unsettled)).isEmpty():
+        if len(passes) == 1:
+            values = materialize(join_per_group(values, open_groups, keys, "left_semi"))
+        remaining = join_per_group(values, open_groups, keys).where(
             log.between(F.col("_outcome.low"), F.col("_outcome.high"))
         )
-        played = _clip_pass(
-            remaining, [*keys, "n", "rounds"], F.when(outside_core, narrow_bin), reach
-        ).withColumn("rounds", F.col("rounds") + F.col("_outcome.rounds"))
-        groups, unfinished = materialize_measuring(played, F.bool_or(unsettled))
-        passes.append(groups)
+        carried = [*keys, "n", "rounds"]
+        played = _clip_pass(remaining, carried, F.when(outside_core, narrow_bin), reach)
+        all_rounds = F.col("rounds") + F.col("_outcome.rounds")
+        passes.append(materialize(played.withColumn("rounds", all_rounds)))
 
     settled = reduce(DataFrame.unionByName, passes).where(~unsettled)
     return settled.select(

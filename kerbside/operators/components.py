@@ -11,20 +11,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.operators.joins import broadcast_if_small
-from kerbside.workspace import materialize, materialize_measuring
+from kerbside.workspace import materialize
 
 # A graph that has shrunk to this many edges, 4 MB of them, is finished within a single task.
 TASK_EDGES = 250_000
 
 
-def _simple(edges: DataFrame) -> tuple[DataFrame, int]:
-    """Store a graph without loops and parallel edges, and count its edges."""
+def _simple(edges: DataFrame) -> DataFrame:
+    """Store a graph without its loops and parallel edges."""
     ends = edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-    return materialize_measuring(ends.distinct(), F.count("*"))
+    return materialize(ends.distinct())
 
 
 def _relabel(df: DataFrame, column: str, labels: DataFrame) -> DataFrame:
@@ -35,7 +35,7 @@ def _relabel(df: DataFrame, column: str, labels: DataFrame) -> DataFrame:
 
 
 def _choose_labels(edges: DataFrame, step: int) -> DataFrame:
-    def lot(end: str):
+    def lot(end: str) -> Column:
         return F.struct(F.xxhash64(F.lit(step), end).alias("lot"), F.col(end).alias("node"))
 
     offers = edges.select(
@@ -65,11 +65,11 @@ def with_component(
 
     Null ends connect nothing, and an edge with two of them gets a null component.
     """
-    graph, size = _simple(edges.select(F.col(start).alias("a"), F.col(end).alias("b")))
+    graph = _simple(edges.select(F.col(start).alias("a"), F.col(end).alias("b")))
     merges: list[DataFrame] = []
-    while size > task_edges:
+    while graph.count() > task_edges:
         merges.append(materialize(_choose_labels(graph, step=len(merges))))
-        graph, size = _simple(_relabel(_relabel(graph, "a", merges[-1]), "b", merges[-1]))
+        graph = _simple(_relabel(_relabel(graph, "a", merges[-1]), "b", merges[-1]))
 
     remainder = graph.coalesce(1).mapInArrow(_label_remainder, "node bigint, component bigint")
     labels = materialize(remainder)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from kerbside.functions.numbers import whole_quotient
 from kerbside.operators.joins import join_per_group
 from kerbside.operators.reshape import spread
-from kerbside.workspace import materialize, materialize_measuring
+from kerbside.workspace import materialize
 
 # The natural logarithm of a finite double other than zero lies strictly between these.
 _LOG_FLOOR, _LOG_CEILING = -746, 710
@@ -189,9 +189,9 @@ def group_order_statistics(
     """
     values = _binned_values(df, keys, column)
     brackets = group_brackets(df, keys, column, ranks)
-    open_size = F.max(F.when(F.col("low") < F.col("high"), F.col("size")))
     while True:
-        brackets, widest = materialize_measuring(brackets, open_size)
+        brackets = materialize(brackets)
+        (widest,) = brackets.where("low < high").agg(F.max("size")).first()
         if widest is not None:
             brackets = _narrow(brackets, values, keys)
         if widest is None or widest <= FINE_BINS:

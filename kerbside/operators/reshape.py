@@ -99,6 +99,7 @@ def spread(
     return long.groupBy(*index).agg(*cells)
 
 
-def pack_series(points: DataFrame, key: str, x: str, y: str) -> DataFrame:
-    """One row per key of a summary, with its ``points`` as an array of (x, y) in order of x."""
-    return points.groupBy(key).agg(F.sort_array(F.collect_list(F.struct(x, y))).alias("points"))
+def pack(df: DataFrame, keys: Sequence[str], order: str, *values: str) -> DataFrame:
+    """Turn ``order`` and ``values`` into arrays, sorted by ``order``. Groups must be small."""
+    packed = F.sort_array(F.collect_list(F.struct(order, *values)))
+    return df.groupBy(*keys).agg(*(packed[name].alias(name) for name in (order, *values)))

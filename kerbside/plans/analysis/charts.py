@@ -15,7 +15,7 @@ from kerbside.operators.boxes import beyond_fences, box_plot
 from kerbside.operators.density import kernel_density
 from kerbside.operators.joins import join_per_group
 from kerbside.operators.ordering import first_rows, number_summary
-from kerbside.operators.reshape import pack_series, spread
+from kerbside.operators.reshape import pack, spread
 from kerbside.plans.analysis.facts import clean_facts
 from kerbside.plans.analysis.summaries import CONTRIBUTORS, POLLUTANT, TEMPORAL, VEHICLE, summarize
 from kerbside.schema import POLLUTANTS, YEARS
@@ -32,9 +32,7 @@ def trend_points(temporal: DataFrame) -> DataFrame:
 
 def trend_series(temporal: DataFrame) -> DataFrame:
     """One line per pollutant. The legend lists them by first year, then by name."""
-    lines = pack_series(temporal, "pollutant", "year", "sum").select(
-        "pollutant", F.col("points.year").alias("years"), F.col("points.sum").alias("sums")
-    )
+    lines = pack(temporal, ["pollutant"], "year", "sum").toDF("pollutant", "years", "sums")
     legend = number_summary(lines, [F.col("years")[0], "pollutant"], "legend_position")
     return legend.select("pollutant", "legend_position", "years", "sums")
 

@@ -73,6 +73,11 @@ class Tonnes:
         """The keys, ``year``, ``vehicle_type`` and ``tonnes``, which may be null."""
         return unpivot_measures(self.wide, self.measures, self.keys, "tonnes")
 
+    def vectors(self) -> DataFrame:
+        """The keys and ``tonnes``, an array with an element per measure."""
+        names = ", ".join(quoted(measure.column) for measure in self.measures)
+        return self.wide.selectExpr(*self.keys, f"array({names}) AS tonnes")
+
     def by_year(self) -> DataFrame:
         """The keys, ``year`` and a column per vehicle type."""
         return unpivot_years(self.wide, self.measures, self.keys)

@@ -5,11 +5,11 @@ from __future__ import annotations
 import tempfile
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from typing import Any, TypeVar
+from typing import TypeVar
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 CONCURRENT_JOBS = 8
@@ -43,16 +43,6 @@ def materialize(df: DataFrame, partition_by: str | None = None) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def materialize_measuring(df: DataFrame, metric: Column) -> tuple[DataFrame, Any]:
-    """Like :func:`materialize`, and also evaluate one aggregate over the rows as they are written.
-
-    A task that runs twice may be counted twice, so the value suits decisions, not results.
-    """
-    observation = Observation()
-    stored = materialize(df.observe(observation, metric.alias("metric")))
-    return stored, observation.get["metric"]
-
-
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder, keeping its partitions and their order."""
     shared_folder(df.sparkSession)
