@@ -51,8 +51,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, job in jobs().items():
             print(f"{name}\n    {inspect.getdoc(job).splitlines()[0]}")
     elif args.command == "analyse":
-        folders = args.input_dir, args.output_dir
-        run_analysis(_session(), *folders, args.all_sheets, args.relative_error)
+        options = {"all_sheets": args.all_sheets, "relative_error": args.relative_error}
+        run_analysis(_session(), args.input_dir, args.output_dir, **options)
     else:
         job = jobs()[args.job]
         options = {name: getattr(args, name) for name in JOB_OPTIONS if getattr(args, name)}

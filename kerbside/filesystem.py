@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import SparkSession
 
 
@@ -28,6 +30,15 @@ def folders_holding(spark: SparkSession, parent: str, file_name: str) -> list[st
     return sorted(match.getPath().getParent().getName() for match in matches)
 
 
+def make_scratch_folder(spark: SparkSession, parent: str) -> str:
+    """Create a folder of a new random name, which is removed again when the application ends."""
+    path = f"{parent}/scratch-{uuid4().hex}"
+    storage, location = _locate(spark, path)
+    storage.mkdirs(location)
+    storage.deleteOnExit(location)
+    return path
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write one small UTF-8 file, replacing an earlier one."""
     storage, location = _locate(spark, path)

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from kerbside.schema import YEAR_PATTERN, Measure
+from kerbside.schema import YEAR_PATTERN, Measure, measure_years, vehicle_types
 
 _SUBSCRIPT_DIGITS = "₀₁₂₃₄₅₆₇₈₉"
 
@@ -19,21 +19,39 @@ def quoted(column: str) -> str:
     return "`" + column.replace("`", "``") + "`"
 
 
-def constant_array(values: Sequence[str | int | None], data_type: str) -> Column:
+def _constant_array(values: Sequence, data_type: str) -> Column:
     """A list as a single constant, which is much quicker to plan than one literal per element."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{data_type}>")
 
 
-def label_at(labels: Sequence[str | int | None], index: Column, data_type: str) -> Column:
+def label_at(labels: Sequence, index: Column, data_type: str) -> Column:
     """``labels[index]``, counted from 0."""
-    return constant_array(labels, data_type)[index]
+    return _constant_array(labels, data_type)[index]
+
+
+def measure_array(measures: Sequence[Measure]) -> Column:
+    """A wide row's cells as one array of doubles."""
+    cells = ", ".join(f"try_cast({quoted(measure.column)} AS double)" for measure in measures)
+    return F.expr(f"CAST(array({cells}) AS array<double>)")
+
+
+def measure_labels(measures: Sequence[Measure], index: Column) -> dict[str, Column]:
+    """The ``year`` and ``vehicle_type`` of the measure at ``index``, counted from 0."""
+    return {
+        "year": label_at([measure.year for measure in measures], index, "int"),
+        "vehicle_type": label_at([measure.vehicle_type for measure in measures], index, "string"),
+    }
 
 
 def measure_index(measures: Sequence[Measure]) -> Column:
     """Which of the measures a row's ``vehicle_type`` and ``year`` name, from 0; null for none."""
-    names = constant_array([f"{m.vehicle_type}_{m.year}" for m in measures], "string")
-    own_name = F.concat("vehicle_type", F.lit("_"), F.col("year").cast("string"))
-    return F.nullif(F.array_position(names, own_name).cast("int"), F.lit(0)) - 1
+    types, years = vehicle_types(measures), measure_years(measures)
+    indices = {(m.vehicle_type, m.year): i for i, m in enumerate(measures) if m.year in years}
+    # Positions count from 1, and 0 stands for a type or year that is not listed.
+    table = [[indices.get((name, year)) for year in (None, *years)] for name in (None, *types)]
+    row = F.array_position(_constant_array(types, "string"), F.col("vehicle_type"))
+    column = F.array_position(_constant_array(years, "int"), F.col("year"))
+    return _constant_array(table, "array<int>")[row][column]
 
 
 def header_year_text(header: Column) -> Column:
@@ -58,7 +76,7 @@ def _ascii_lower(text: Column) -> Column:
 
 
 def normalise_pollutant(pollutant: Column) -> Column:
-    """One spelling per pollutant: ``PM2.5`` and ``pm2,5`` become ``pm25``, ``CO₂`` becomes ``co2``."""
+    """One spelling per pollutant: ``PM2.5`` and ``pm2,5`` give ``pm25``, ``CO₂`` ``co2``."""
     plain = F.translate(_ascii_lower(pollutant), _SUBSCRIPT_DIGITS, string.digits)
     return F.nullif(F.regexp_replace(plain, "[^a-z0-9]", ""), F.lit(""))
 

@@ -65,7 +65,7 @@ def percent(part: Column, whole: Column) -> Column:
 
 
 def row_total(columns: Sequence[str]) -> Column:
-    """Add columns across a row as ``sum`` adds rows: nulls are skipped, and only nulls give null."""
+    """Add columns across a row as ``sum`` adds rows: skipping nulls, null if all are."""
     names = [quoted(column) for column in columns]
     total = " + ".join(f"coalesce({name}, 0D)" for name in names)
     return F.expr(f"CASE WHEN coalesce({', '.join(names)}) IS NOT NULL THEN {total} END")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kerbside.functions.arrays import difference, known_count, known_sum
-from kerbside.functions.names import label_at
+from kerbside.functions.names import measure_array, measure_labels
 from kerbside.functions.numbers import finite_log
 from kerbside.operators.joins import broadcast_if_small, join_per_group
 from kerbside.operators.reshape import pack
@@ -36,8 +36,8 @@ def _with_peer_figure(links: DataFrame, array: str, name: str, figure: Column) -
 def _patterns(tonnes: Tonnes, register: DataFrame) -> DataFrame:
     """The logarithm of each cell, less what is typical of that cell and less the link's size."""
     classes = broadcast_if_small(register.select("toid", "road_class"))
-    sums = tonnes.summed().vectors().join(classes, "toid", "left")
-    links = materialize(sums.select("toid", *_PEERS, F.transform("tonnes", finite_log).alias("logs")))
+    logs = F.transform(measure_array(tonnes.measures), finite_log).alias("logs")
+    links = materialize(tonnes.wide().join(classes, "toid", "left").select("toid", *_PEERS, logs))
     same_link = Window.partitionBy("toid")
     size = F.try_divide(
         F.sum(known_sum("excess")).over(same_link), F.sum(known_count("excess")).over(same_link)
@@ -46,29 +46,32 @@ def _patterns(tonnes: Tonnes, register: DataFrame) -> DataFrame:
         _with_peer_figure(links, "logs", "typical", F.avg("value"))
         .withColumn("excess", difference("logs", "typical"))
         .withColumn("size", size)
-        .select("toid", *_PEERS, F.transform("excess", lambda x: x - F.col("size")).alias("pattern"))
+        .withColumn("pattern", F.transform("excess", lambda excess: excess - F.col("size")))
+        .select("toid", *_PEERS, "pattern")
     )
 
 
 def anomaly_scores(tonnes: Tonnes, register: DataFrame) -> DataFrame:
     """Score each emitting link, and name the cell that is furthest from what one would expect.
 
-    The ``score`` is the root mean square of the link's pattern, in standard deviations of its peers:
-    about 1 for an ordinary link, however long or busy. Links without a known road class are one
-    another's peers.
+    The ``score`` is the root mean square of the link's pattern, in standard deviations of its
+    peers: about 1 for an ordinary link, however long or busy. Links without a known road class are
+    one another's peers.
     """
-    mean_distance = F.avg(F.when(F.col("value").isNotNull(), F.least(F.abs("value"), F.lit(MAX_INFLUENCE))))
+    distance = F.abs("value")
+    mean_distance = F.avg(F.when(distance > MAX_INFLUENCE, MAX_INFLUENCE).otherwise(distance))
     spread = F.greatest(mean_distance * math.sqrt(math.pi / 2), F.lit(MIN_SPREAD))
     links = _with_peer_figure(materialize(_patterns(tonnes, register)), "pattern", "spread", spread)
 
     squares = F.zip_with("pattern", "spread", lambda x, unit: x * x / (unit * unit))
     worst = F.array_max("squares")
     cell = F.array_position("squares", worst).cast("int") - 1
+    labels = measure_labels(tonnes.measures, cell)
     oddest = F.struct(
         worst.alias("square"),
         F.col("pollutant").alias("oddest_pollutant"),
-        label_at([m.vehicle_type for m in tonnes.measures], cell, "string").alias("oddest_vehicle_type"),
-        label_at([m.year for m in tonnes.measures], cell, "int").alias("oddest_year"),
+        labels["vehicle_type"].alias("oddest_vehicle_type"),
+        labels["year"].alias("oddest_year"),
         F.exp(F.col("pattern")[cell]).alias("times_expected"),
     )
     cells = F.sum(known_count("squares"))

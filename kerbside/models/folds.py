@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import partial, reduce
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +19,11 @@ def link_fold() -> Column:
     return F.pmod(F.xxhash64("toid"), F.lit(FOLDS)).cast("int")
 
 
+def from_other_folds(totals: np.ndarray) -> np.ndarray:
+    """Turn totals per fold, along the first axis, into each fold's totals over all the others."""
+    return sum(np.roll(totals, shift, axis=0) for shift in range(1, FOLDS))
+
+
 def cross_predict(
     links: DataFrame, fit_and_predict: Callable[[DataFrame, DataFrame], DataFrame]
 ) -> DataFrame:

@@ -1,26 +1,25 @@
 """Estimating each inventory cell from the link's other cells.
 
 The model works on a cell's *excess*: its logarithm minus the mean logarithm of the same pollutant,
-class and year on other links. The same traffic causes all of a link's pollutants, so a cell's excess
-is close to that of the same class and year *elsewhere*, in the link's other pollutants, apart from
-a *gap* that hardly changes between years. No estimate uses its own cell, so comparing the estimates
-with the observed values is a held-out test.
+class and year on other links. The same traffic causes all of a link's pollutants, so a cell's
+excess is close to that of the same class and year *elsewhere*, in the link's other pollutants,
+apart from a *gap* that hardly changes between years. No estimate uses its own cell, so comparing
+the estimates with the observed values is a held-out test.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import zip_longest
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside.functions.arrays import difference, known_count, known_sum
-from kerbside.functions.names import label_at, normalise_pollutant
+from kerbside.functions.names import measure_array, measure_labels, normalise_pollutant
 from kerbside.functions.numbers import finite_log
-from kerbside.models.folds import FOLDS, link_fold
-from kerbside.operators.joins import join_per_group
-from kerbside.operators.reshape import pack
+from kerbside.models.folds import FOLDS, from_other_folds, link_fold
 from kerbside.plans.network.tonnes import LINK_KEYS, Tonnes
 from kerbside.schema import POLLUTANTS, Measure
 from kerbside.workspace import materialize
@@ -28,103 +27,102 @@ from kerbside.workspace import materialize
 # Keeps the exponential finite.
 MAX_LOG = 700.0
 
-_PEERS = ("fold", "substance")
 
-
-def _typical_values(links: DataFrame) -> DataFrame:
-    """Per fold and pollutant: each cell's mean logarithm and share above zero in the other folds."""
-    log = finite_log(F.col("value"))
-    per_fold = (
-        links.select(*_PEERS, F.posexplode("tonnes").alias("cell", "value"))
-        .groupBy(*_PEERS, "cell")
-        .agg(F.sum(log).alias("logs"), F.count(log).alias("positive"), F.count("value").alias("n"))
-    )
-    other_folds = F.array_remove(F.sequence(F.lit(0), F.lit(FOLDS - 1)), F.col("fold"))
-    pooled = (
-        per_fold.withColumn("fold", F.explode(other_folds))
-        .groupBy(*_PEERS, "cell")
-        .agg(
-            F.try_divide(F.sum("logs"), F.sum("positive")).alias("typical"),
-            F.try_divide(F.sum("positive"), F.sum("n")).alias("emitting"),
-        )
-    )
-    return pack(pooled, _PEERS, "cell", "typical", "emitting").drop("cell")
-
-
-def _mean(values: Sequence[Column]) -> Column:
-    total = sum((F.coalesce(value, F.lit(0.0)) for value in values), F.lit(0.0))
-    return F.try_divide(total, sum((value.isNotNull().cast("int") for value in values), F.lit(0)))
-
-
-def _typical(cell: Column) -> Column:
-    return F.coalesce(F.col("typical")[cell], F.lit(0.0))
+def _ratio(total: np.ndarray, count: np.ndarray) -> np.ndarray:
+    return np.divide(total, count, out=np.full(total.shape, np.nan), where=count > 0)
 
 
-def _with_evidence(links: DataFrame) -> DataFrame:
-    """Add the arrays ``excess``, ``elsewhere`` and ``gap``, and the totals of the first and last."""
-    pollutant, same_link = F.col("pollutant"), Window.partitionBy("toid")
-    excess = F.transform("tonnes", lambda value, cell: finite_log(value) - _typical(cell))
-    main = {
-        f"_{name}": F.first(F.when(pollutant == name, F.col("excess")), True).over(same_link)
-        for name in POLLUTANTS
-    }
+def _first_known(*choices: np.ndarray | float) -> np.ndarray:
+    return reduce(lambda best, other: np.where(np.isnan(best), other, best), choices)
 
-    def elsewhere(own: Column, cell: Column) -> Column:
-        return _mean([F.when(pollutant != name, F.col(f"_{name}")[cell]) for name in POLLUTANTS])
 
-    return (
-        links.withColumn("excess", excess)
-        .withColumns(main)
-        .withColumn("elsewhere", F.transform("excess", elsewhere))
-        .withColumn("gap", difference("excess", "elsewhere"))
-        .withColumns({f"{name}_sum": known_sum(name) for name in ("excess", "gap")})
-        .withColumns({f"{name}_count": known_count(name) for name in ("excess", "gap")})
-    )
-
-
-def _estimate(measures: Sequence[Measure], cell: Column) -> Column:
-    same_class = (
-        [i for i, other in enumerate(measures) if other.vehicle_type == m.vehicle_type and other != m]
-        for m in measures
+def _learn(rows: DataFrame, cells: int) -> tuple[np.ndarray, np.ndarray]:
+    """By fold, substance and cell: the mean logarithm and the share above zero in other folds."""
+    log = finite_log(F.col("value"))
+    totals = (
+        rows.select("fold", "substance", F.posexplode("tonnes").alias("cell", "value"))
+        .groupBy("fold", "substance", "cell")
+        .agg(F.coalesce(F.sum(log), F.lit(0.0)), F.count(log), F.count("value"))
     )
-    other_years = [label_at(cells, cell, "int") for cells in zip_longest(*same_class)]
-
-    def in_other_years(array: str) -> list[Column]:
-        return [F.col(array)[other] for other in other_years]
-
-    def in_other_cells(array: str) -> Column:
-        own = F.col(array)[cell]
-        total = F.col(f"{array}_sum") - F.coalesce(own, F.lit(0.0))
-        return F.try_divide(total, F.col(f"{array}_count") - own.isNotNull().cast("int"))
-
-    elsewhere = F.col("elsewhere")[cell]
-    best_available = F.coalesce(
-        elsewhere + _mean(in_other_years("gap")),
-        _mean(in_other_years("excess")),
-        elsewhere + in_other_cells("gap"),
-        in_other_cells("excess"),
+    own = np.zeros((FOLDS, len(POLLUTANTS) + 1, cells, 3))
+    for fold, substance, cell, *figures in totals.collect():
+        own[fold, substance, cell] = figures
+    logs, positive, observed = np.moveaxis(from_other_folds(own), -1, 0)
+    return _first_known(_ratio(logs, positive), 0.0), _ratio(positive, observed)
+
+
+def _estimate(
+    observed: np.ndarray,
+    link: np.ndarray,
+    typical: np.ndarray,
+    emitting: np.ndarray,
+    same_class: np.ndarray,
+) -> np.ndarray:
+    """Estimate rows of cells, NaN meaning unknown. ``link`` numbers the link of each row."""
+    other_cells = 1.0 - np.eye(len(same_class))
+    other_years = other_cells * same_class
+
+    def mean_over(others: np.ndarray, values: np.ndarray) -> np.ndarray:
+        return _ratio(np.nan_to_num(values) @ others, ~np.isnan(values) @ others)
+
+    def sum_of_other_rows(values: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(values, np.flatnonzero(np.diff(link, prepend=-1)))[link] - values
+
+    excess = np.log(np.where((observed > 0) & (observed < np.inf), observed, np.nan)) - typical
+    known = np.isfinite(excess).astype(float)
+    elsewhere = _ratio(sum_of_other_rows(np.nan_to_num(excess)), sum_of_other_rows(known))
+    gap = excess - elsewhere
+    expected_excess = _first_known(
+        elsewhere + mean_over(other_years, gap),
+        mean_over(other_years, excess),
+        elsewhere + mean_over(other_cells, gap),
+        mean_over(other_cells, excess),
         elsewhere,
-        F.lit(0.0),
+        0.0,
     )
-    emitted = _mean([F.signum(value) for value in in_other_years("tonnes")])
-    emits = F.coalesce(emitted, F.col("emitting")[cell], F.lit(1.0)) >= 0.5
-    return F.when(emits, F.exp(F.least(_typical(cell) + best_available, F.lit(MAX_LOG)))).otherwise(0.0)
+    emits = _first_known(mean_over(other_years, np.sign(observed)), emitting, 1.0) >= 0.5
+    return emits * np.exp(np.minimum(typical + expected_excess, MAX_LOG))
+
+
+def _estimator(measures: Sequence[Measure], typical: np.ndarray, emitting: np.ndarray) -> Column:
+    """The estimates for a link's ``rows``, one array for each of them."""
+    types = np.array([measure.vehicle_type for measure in measures])
+
+    @F.arrow_udf("array<array<double>>")
+    def estimate(links: pa.Array) -> pa.Array:
+        rows = links.flatten()
+        cells = rows.field("tonnes").flatten().to_numpy(zero_copy_only=False)
+        peers = rows.field("fold").to_numpy(), rows.field("substance").to_numpy()
+        estimates = _estimate(
+            cells.reshape(len(rows), len(types)),
+            links.value_parent_indices().to_numpy(),
+            typical[peers],
+            emitting[peers],
+            same_class=types[:, None] == types,
+        )
+        per_row = pa.ListArray.from_arrays(np.arange(len(rows) + 1) * len(types), estimates.ravel())
+        return pa.ListArray.from_arrays(np.cumsum([0, *links.value_lengths().to_numpy()]), per_row)
+
+    return estimate("rows")
 
 
 def impute(tonnes: Tonnes) -> DataFrame:
-    """Every cell of each link and pollutant, with its mean ``observed`` value and an ``estimate``."""
-    peers = {"fold": link_fold(), "substance": normalise_pollutant(F.col("pollutant"))}
-    means = tonnes.summed(function="avg").vectors()
-    links = means.where(F.array_max("tonnes").isNotNull()).withColumns(peers)
-    links = join_per_group(links, materialize(_typical_values(links)), _PEERS, "left")
-    cells = _with_evidence(links).select("*", F.posexplode("tonnes").alias("cell", "observed"))
-    cell = F.col("cell")
-    return cells.select(
-        *LINK_KEYS,
-        label_at([m.vehicle_type for m in tonnes.measures], cell, "string").alias("vehicle_type"),
-        label_at([m.year for m in tonnes.measures], cell, "int").alias("year"),
-        "observed",
-        _estimate(tonnes.measures, cell).alias("estimate"),
+    """Every cell of each link and pollutant: its mean ``observed`` value and an ``estimate``."""
+    measures, cell = tonnes.measures, F.col("cell")
+    # Odd spellings learn from the main pollutant that they mean, and all the rest from each other.
+    substance = F.array_position(F.lit(list(POLLUTANTS)), normalise_pollutant(F.col("pollutant")))
+    peers = {"fold": link_fold(), "substance": F.coalesce(substance, F.lit(0))}
+    means = materialize(tonnes.wide(function="avg")).withColumn("tonnes", measure_array(measures))
+    rows = means.where("array_max(tonnes) IS NOT NULL").withColumns(peers)
+    links = rows.groupBy("toid").agg(
+        F.collect_list(F.struct("pollutant", "fold", "substance", "tonnes")).alias("rows")
+    )
+    return (
+        links.withColumn("estimates", _estimator(measures, *_learn(rows, len(measures))))
+        .select("toid", F.inline(F.arrays_zip("rows", "estimates")))
+        .select("*", "rows.pollutant", F.posexplode("rows.tonnes").alias("cell", "observed"))
+        .withColumns(measure_labels(measures, cell) | {"estimate": F.col("estimates")[cell]})
+        .select(*LINK_KEYS, "vehicle_type", "year", "observed", "estimate")
     )
 
 

@@ -27,7 +27,7 @@ SEEDS = (1, 2, 3)
 def class_shares(tonnes: Tonnes) -> DataFrame:
     """Each emitting link's ``toid`` and a column per vehicle type with its share of the tonnes."""
     types = tonnes.vehicle_types
-    links = tonnes.summed().by_year().withColumn("_total", row_total(types))
+    links = tonnes.class_columns().withColumn("_total", row_total(types))
     shares = (f"coalesce({name} / _total, 0D) AS {name}" for name in map(quoted, types))
     return links.where(is_positive(F.col("_total"))).selectExpr("toid", *shares)
 
@@ -65,7 +65,8 @@ def link_profile_clusters(
     means = links.groupBy("cluster").agg(
         F.count("*").alias("links"), *(F.expr(f"avg({name}) AS {name}") for name in names)
     )
-    stored = write_parquet(means, f"{output_dir or fresh_folder(spark, 'profiles')}/{PROFILE_TABLE}")
+    output_dir = output_dir or fresh_folder(spark, "profiles")
+    stored = write_parquet(means, f"{output_dir}/{PROFILE_TABLE}")
     centres = broadcast_if_small(stored.select("cluster", F.array(*names).alias("_mean")))
     squares = " + ".join(f"pow({name} - _mean[{index}], 2)" for index, name in enumerate(names))
     return links.join(centres, "cluster").selectExpr("toid", "cluster", f"sqrt({squares}) distance")

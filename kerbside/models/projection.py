@@ -10,7 +10,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside.functions.names import quoted
+from kerbside.functions.names import measure_array
 from kerbside.functions.numbers import is_positive, row_total
 from kerbside.models.folds import cross_predict
 from kerbside.operators.joins import broadcast_if_small
@@ -18,8 +18,8 @@ from kerbside.plans.network.tonnes import Tonnes
 from kerbside.sources.tables import read_table
 from kerbside.workspace import materialize
 
-# The commonest districts and road classes get an effect of their own, which keeps the model solvable
-# in one pass. Links elsewhere are projected from their vehicle mix alone.
+# The commonest districts and road classes get an effect of their own, which keeps the model
+# solvable in one pass. Links elsewhere are projected from their vehicle mix alone.
 MAX_PLACES = 2000
 
 # Mistyped cells make some ratios absurd, so training pulls the outer ones in to these quantiles.
@@ -30,29 +30,31 @@ PRIOR_LINKS = 40
 
 
 def _examples(tonnes: Tonnes, register: DataFrame, base_year: int, target_year: int) -> DataFrame:
-    base, target = (
-        [measure.column for measure in tonnes.in_years(year).measures]
-        for year in (base_year, target_year)
-    )
-    shares = [f"coalesce({quoted(column)} / base, 0D)" for column in base]
-    gaps = [f"double({quoted(column)} IS NULL)" for column in base]
+    base, target = (tonnes.in_years(year).measures for year in (base_year, target_year))
     places = (F.concat_ws("=", F.lit(name), name) for name in ("district", "road_class"))
     return (
         tonnes.in_years(base_year, target_year)
-        .summed()
-        .wide.withColumns({"base": row_total(base), "target": row_total(target)})
-        .where(is_positive(F.col("base")) & is_positive(F.col("target")))
+        .wide()
         .join(broadcast_if_small(register.select("toid", "district", "road_class")), "toid", "left")
         .select(
             "toid",
-            "base",
-            "target",
-            F.expr(f"array({', '.join(shares + gaps)})").alias("mix"),
+            row_total([measure.column for measure in base]).alias("base"),
+            row_total([measure.column for measure in target]).alias("target"),
+            measure_array(base).alias("cells"),
             F.array(*places).alias("places"),
         )
     )
 
 
+def _with_features(links: DataFrame) -> DataFrame:
+    """Each class's share of the base year, whether its cell is missing, and where the link lies."""
+    shares = F.transform("cells", lambda cell: F.coalesce(cell / F.col("base"), F.lit(0.0)))
+    gaps = F.transform("cells", lambda cell: cell.isNull().cast("double"))
+    encoder = CountVectorizer(inputCol="places", outputCol="place", vocabSize=MAX_PLACES).fit(links)
+    encoded = encoder.transform(links).withColumn("mix", array_to_vector(F.concat(shares, gaps)))
+    return VectorAssembler(inputCols=["mix", "place"], outputCol="features").transform(encoded)
+
+
 def _project(ridge: float, training: DataFrame, held_out: DataFrame) -> DataFrame:
     """Ridge regression of the logarithm of target over base. Without examples, nothing changes."""
     training = training.withColumn("label", F.log("target") - F.log("base"))
@@ -78,13 +80,9 @@ def projection_model(
     """Project each link's nitrogen oxides in 2030 from 2019, by a model fitted to other links."""
     tonnes = Tonnes.read(spark, data_dir).of_pollutants(pollutant)
     examples = _examples(tonnes, read_table(spark, data_dir, "road_links"), base_year, target_year)
-    links = materialize(examples)
+    links = materialize(examples).where(is_positive(F.col("base")) & is_positive(F.col("target")))
     if size := links.count():
-        encoder = CountVectorizer(inputCol="places", outputCol="place", vocabSize=MAX_PLACES)
-        encoded = encoder.fit(links).transform(links.withColumn("mix", array_to_vector(F.col("mix"))))
-        assembler = VectorAssembler(inputCols=["mix", "place"], outputCol="features")
-        project = partial(_project, PRIOR_LINKS / size)
-        projected = cross_predict(assembler.transform(encoded), project)
+        projected = cross_predict(_with_features(links), partial(_project, PRIOR_LINKS / size))
     else:
         projected = links.withColumn("prediction", F.lit(0.0))
     return projected.select(

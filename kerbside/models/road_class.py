@@ -1,34 +1,43 @@
-"""Telling a link's road class from its emissions, to fill gaps and spot errors in the register."""
+"""Telling a link's road class from its emissions, to fill gaps and spot errors in the register.
+
+The model is naive Bayes on the logarithms of the link's length, tonnes per metre and vehicle mix.
+Unlike MLlib's, it skips unknown features and has heavy tails, so that neither a missing length nor
+a mistyped cell decides a link's class. One aggregation fits it for all folds.
+"""
 
 from __future__ import annotations
 
-from functools import partial
+from collections.abc import Sequence
 
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.functions import array_to_vector
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbside.functions.arrays import known_sum
 from kerbside.functions.names import label_at, quoted
-from kerbside.functions.numbers import is_finite, is_positive, row_total
-from kerbside.models.folds import cross_predict
+from kerbside.functions.numbers import finite_log, row_total
+from kerbside.models.folds import FOLDS, from_other_folds, link_fold
 from kerbside.operators.joins import broadcast_if_small
 from kerbside.plans.network.tonnes import Tonnes
 from kerbside.schema import POLLUTANTS
 from kerbside.sources.tables import read_table
 from kerbside.workspace import materialize
 
-# Every feature is at least zero, so the trees can split this stand-in for "unknown" off.
-UNKNOWN = -1.0
+# Added to every share, so that a class that is absent from a link has a logarithm too.
+SHARE_FLOOR = 0.001
+
+# Each variance is estimated as if a few more links had shown this one, which steadies rare classes.
+PRIOR_VARIANCE, PRIOR_LINKS = 0.25, 5
+
+_CLASS_MODEL = "struct<label: string, prior: double, mean: array<double>, variance: array<double>>"
 
 
 def link_features(tonnes: Tonnes, register: DataFrame) -> DataFrame:
-    """Per registered, emitting link: its length, tonnes per metre and mix of vehicle classes."""
-    types, total = tonnes.vehicle_types, F.col("_total")
-    shares = (f"avg({quoted(name)} / _total)" for name in types)
+    """Per registered link that emits anything: ``road_class`` and an array of ``features``."""
+    types, total, length = tonnes.vehicle_types, F.col("_total"), F.col("length_m")
+    shares = (f"avg({quoted(name)} / _total) + {SHARE_FLOOR}" for name in types)
     profiles = (
-        tonnes.summed()
-        .by_year()
+        tonnes.class_columns()
         .withColumn("_total", row_total(types))
         .where(total > 0)
         .groupBy("toid")
@@ -37,43 +46,75 @@ def link_features(tonnes: Tonnes, register: DataFrame) -> DataFrame:
             *(F.avg(F.when(F.col("pollutant") == name, total)).alias(name) for name in POLLUTANTS),
         )
     )
-    length = F.when(is_positive(F.col("length_m")), F.col("length_m"))
-    raw = F.concat(F.array(length, *(F.col(name) / length for name in POLLUTANTS)), "mix")
-    features = F.transform(raw, lambda value: F.when(is_finite(value), value).otherwise(UNKNOWN))
+    raw = F.concat(F.array(length, *(F.try_divide(name, length) for name in POLLUTANTS)), "mix")
     entries = broadcast_if_small(register.select("toid", "road_class", "length_m"))
-    return profiles.join(entries, "toid").select("toid", "road_class", features.alias("features"))
+    return profiles.join(entries, "toid").select(
+        "toid", "road_class", F.transform(raw, finite_log).alias("features")
+    )
+
+
+def _moments(links: DataFrame) -> dict[str, np.ndarray]:
+    """Per label, by fold and feature: links, known values, their sum and their sum of squares."""
+    value = F.coalesce("value", F.lit(0.0))
+    rows = (
+        links.dropna(subset="road_class")
+        .select("road_class", link_fold().alias("fold"), F.posexplode("features"))
+        .withColumnsRenamed({"pos": "feature", "col": "value"})
+        .groupBy("road_class", "fold", "feature")
+        .agg(F.count("*"), F.count("value"), F.sum(value), F.sum(value * value))
+        .collect()
+    )
+    shape = FOLDS, len({row.feature for row in rows}), 4
+    moments = {label: np.zeros(shape) for label in sorted({row.road_class for row in rows})}
+    for label, fold, feature, *figures in rows:
+        moments[label][fold, feature] = figures
+    return moments
+
+
+def _class_model(label: str, moments: np.ndarray) -> dict:
+    links, known, total, squares = moments.T
+    mean = total / np.maximum(known, 1)
+    variance = (squares - total * mean + PRIOR_LINKS * PRIOR_VARIANCE) / (known + PRIOR_LINKS)
+    return {"label": label, "prior": links[0], "mean": list(mean), "variance": list(variance)}
 
 
-def _commonest_other_label(links: DataFrame) -> Column:
-    """For when no model can be fitted: the commonest label among all links but the row's own."""
-    counts = dict(links.dropna(subset="road_class").groupBy("road_class").count().collect())
+def _score(model: Column) -> Column:
+    """A class's log posterior, each feature following Student's t with 4 degrees of freedom."""
 
-    def commonest(own: str | None) -> Column:
-        others = sorted((-(n - (label == own)), label) for label, n in counts.items())
-        return F.lit(next((label for minus_n, label in others if minus_n), None)).cast("string")
+    def log_density(value: Column, feature: Column) -> Column:
+        distance, variance = value - model["mean"][feature], model["variance"][feature]
+        return -0.5 * F.log(variance) - 2.5 * F.log1p(distance * distance / (2 * variance))
 
-    choice = commonest(None)
-    for label in counts:
-        choice = F.when(F.col("road_class") == label, commonest(label)).otherwise(choice)
-    return choice
+    score = F.log(model["prior"]) + known_sum(F.transform("features", log_density))
+    return F.struct(score.alias("score"), model["label"].alias("label"))
+
+
+def _another_links_label(labels: Sequence[str], links: Sequence[float]) -> Column:
+    """For a link whose fold holds all labelled links: the commonest label, if not its own alone."""
+    choices = (
+        F.when(F.lit(count > 1) | ~F.col("road_class").eqNullSafe(label), label)
+        for count, label in sorted(zip(links, labels), reverse=True)[:2]
+    )
+    return F.coalesce(*choices, F.lit(None).cast("string"))
 
 
-def _classify(links: DataFrame, training: DataFrame, held_out: DataFrame) -> DataFrame:
-    labelled = training.dropna(subset="road_class")
-    labels = sorted(label for (label,) in labelled.select("road_class").distinct().collect())
-    if not labels:
-        return held_out.withColumn("predicted_class", _commonest_other_label(links))
-    index = (F.array_position(F.lit(labels), F.col("road_class")) - 1).cast("double")
-    # Three classes at least, since a two-class model holds on to the session and can't be shipped.
-    nominal = {"ml_attr": {"type": "nominal", "num_vals": max(len(labels), 3)}}
-    forest = RandomForestClassifier(numTrees=20, maxDepth=7, seed=1)
-    model = forest.fit(labelled.select("features", index.alias("label", metadata=nominal)))
-    predicted = label_at(labels, F.col("prediction").cast("int"), "string")
-    return model.transform(held_out).select(*held_out.columns, predicted.alias("predicted_class"))
+def classify(links: DataFrame) -> DataFrame:
+    """Add ``predicted_class``, from a model of the labelled links in the other folds."""
+    moments = _moments(links)
+    training = {label: from_other_folds(per_fold) for label, per_fold in moments.items()}
+    models = [
+        [_class_model(label, seen[fold]) for label, seen in training.items() if seen[fold].any()]
+        for fold in range(FOLDS)
+    ]
+    candidates = label_at(models, link_fold(), f"array<{_CLASS_MODEL}>")
+    likeliest = F.array_max(F.transform(candidates, _score))["label"]
+    sizes = [float(per_fold[:, 0, 0].sum()) for per_fold in moments.values()]
+    fallback = _another_links_label(list(moments), sizes)
+    return links.withColumn("predicted_class", F.coalesce(likeliest, fallback))
 
 
 def road_class_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict each registered link's road class with a random forest fitted to other links."""
-    features = link_features(Tonnes.read(spark, data_dir), read_table(spark, data_dir, "road_links"))
-    links = materialize(features).withColumn("features", array_to_vector(F.col("features")))
-    return cross_predict(links, partial(_classify, links)).drop("features")
+    """Predict each registered link's road class from its emissions, by a model of other links."""
+    register = read_table(spark, data_dir, "road_links")
+    links = materialize(link_features(Tonnes.read(spark, data_dir), register))
+    return classify(links).drop("features")

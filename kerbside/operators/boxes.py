@@ -27,7 +27,7 @@ def _rank_beside(quarters: int, above: bool, n: Column) -> Column:
 
 
 def quartiles(df: DataFrame, keys: Sequence[str], value: str = "emissions") -> DataFrame:
-    """Exact, linearly interpolated ``q1``, ``median`` and ``q3`` of each group, and its size ``n``."""
+    """Each group's size ``n`` and its exact, interpolated ``q1``, ``median`` and ``q3``."""
     ranks, interpolated = {}, []
     for name, quarters in QUARTERS.items():
         ranks[f"{name}_below"] = partial(_rank_beside, quarters, False)

@@ -1,9 +1,9 @@
 """Repeated sigma clipping on a logarithmic scale, exact for groups of any size.
 
 One Spark pass per repetition would mean dozens of passes. Instead a pass condenses each group into
-narrow bins with their moments, and the repetitions are played on those bins for as long as every
-cut falls between two of them. Only a cut that splits a bin needs another pass, and only over the
-groups concerned.
+bins with their moments, one for its core and narrow ones for its tails, and the repetitions are
+played on those for as long as every cut falls between two bins. Only a cut that splits a bin needs
+another pass, and only for the groups concerned.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -23,8 +23,8 @@ from kerbside.workspace import materialize
 # Bins per factor of e. A group's bins are bounded by the range of its values, not by its rows.
 BINS = 4096
 
-# After the first pass, values closer to the mean than this share of the reach form a single bin.
-CORE_SHARE = 0.7
+# Values closer to the mean than this share of the reach form a single bin.
+CORE_SHARE = 0.6
 
 _OUTCOME = pa.struct(
     [
@@ -58,8 +58,10 @@ def _play(bins: dict[str, np.ndarray], reach: float) -> dict:
         bins = {name: column[inside] for name, column in bins.items()}
 
 
-def _clip_pass(values: DataFrame, carried: Sequence[str], bin_of: Column, reach: float) -> DataFrame:
-    """Bin each group's values and play as many repetitions as the bins can decide."""
+def _clip_pass(
+    values: DataFrame, groups: DataFrame, keys: Sequence[str], reach: float, bins: int
+) -> DataFrame:
+    """Bin the groups' remaining values and play as many repetitions as the bins can decide."""
 
     @F.arrow_udf(from_arrow_type(_OUTCOME))
     def play(groups: pa.Array) -> pa.Array:
@@ -78,12 +80,19 @@ def _clip_pass(values: DataFrame, carried: Sequence[str], bin_of: Column, reach:
         F.min("_value").alias("lowest"),
         F.max("_value").alias("highest"),
     )
+    log, carried = F.col("_log"), [*keys, "n", "rounds"]
+    in_tail = F.abs(log - F.col("_outcome.mean")) > CORE_SHARE * F.col("_outcome.limit")
+    # A small group gets no core: a few gross outliers can make up most of its spread.
+    in_tail |= F.col("n") <= bins
     return (
-        values.groupBy(*carried, bin_of)
+        join_per_group(values, groups, keys)
+        .where(log.between(F.col("_outcome.low"), F.col("_outcome.high")))
+        .groupBy(*carried, F.when(in_tail, F.floor(log * bins)))
         .agg(figures.alias("_bin"))
         .groupBy(*carried)
-        .agg(F.sum("_bin.size").alias("_size"), F.sort_array(F.collect_list("_bin")).alias("_bins"))
-        .select(*carried, "_size", play("_bins").alias("_outcome"))
+        .agg(F.sort_array(F.collect_list("_bin")).alias("_bins"))
+        .select(*carried, play("_bins").alias("_outcome"))
+        .withColumn("rounds", F.col("rounds") + F.col("_outcome.rounds"))
     )
 
 
@@ -92,31 +101,30 @@ def clip_ranges(
 ) -> DataFrame:
     """Remove values whose logarithm is over ``reach`` deviations from the mean, until none is.
 
-    Values must be finite and positive. Per group: ``n`` values at first and ``kept`` at the end, the
-    ``rounds`` that removed any, and the ``lowest`` and ``highest`` kept.
+    Values must be finite and positive. Per group: ``n`` values at first and ``kept`` at the end,
+    the ``rounds`` that removed any, and the ``lowest`` and ``highest`` kept.
     """
     if reach < 1:
         raise ValueError("A reach below one deviation could remove all values of a group.")
-    log = F.col("_log")
-    narrow_bin = F.floor(log * bins)
-    outside_core = F.abs(log - F.col("_outcome.mean")) > CORE_SHARE * F.col("_outcome.limit")
-    unsettled = ~F.col("_outcome.settled")
-
-    values = df.select(*keys, F.col(value).alias("_value"), F.log(value).alias("_log"))
-    first = _clip_pass(values, keys, narrow_bin, reach)
-    passes = [materialize(first.selectExpr("*", "_size AS n", "_outcome.rounds"))]
-    while not (open_groups := passes[-1].where(unsettled)).isEmpty():
-        if len(passes) == 1:
-            values = materialize(join_per_group(values, open_groups, keys, "left_semi"))
-        remaining = join_per_group(values, open_groups, keys).where(
-            log.between(F.col("_outcome.low"), F.col("_outcome.high"))
+    stored = materialize(df.select(*keys, F.col(value).alias("_value")))
+    values = stored.withColumn("_log", F.log("_value"))
+    unclipped = F.struct(
+        F.min("_log").alias("low"),
+        F.max("_log").alias("high"),
+        F.avg("_log").alias("mean"),
+        (reach * F.stddev_pop("_log")).alias("limit"),
+    )
+    groups = materialize(
+        values.groupBy(*keys).agg(
+            F.count("*").alias("n"), F.lit(0).alias("rounds"), unclipped.alias("_outcome")
         )
-        carried = [*keys, "n", "rounds"]
-        played = _clip_pass(remaining, carried, F.when(outside_core, narrow_bin), reach)
-        all_rounds = F.col("rounds") + F.col("_outcome.rounds")
-        passes.append(materialize(played.withColumn("rounds", all_rounds)))
-
-    settled = reduce(DataFrame.unionByName, passes).where(~unsettled)
-    return settled.select(
-        *keys, "n", "_outcome.kept", "rounds", "_outcome.lowest", "_outcome.highest"
     )
+    settled = []
+    while True:
+        played = materialize(_clip_pass(values, groups, keys, reach, bins))
+        settled.append(played.where("_outcome.settled"))
+        groups = played.where("NOT _outcome.settled")
+        if groups.isEmpty():
+            return reduce(DataFrame.union, settled).select(
+                *keys, "n", "_outcome.kept", "rounds", "_outcome.lowest", "_outcome.highest"
+            )

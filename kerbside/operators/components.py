@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.operators.joins import broadcast_if_small
+from kerbside.operators.joins import join_per_group
 from kerbside.workspace import materialize
 
 # A graph that has shrunk to this many edges, 4 MB of them, is finished within a single task.
@@ -29,9 +29,8 @@ def _simple(edges: DataFrame) -> DataFrame:
 
 def _relabel(df: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` by their labels; those without one stay."""
-    lookup = broadcast_if_small(labels).toDF(column, "_label")
-    joined = df.join(lookup, column, "left").withColumn(column, F.coalesce("_label", column))
-    return joined.select(*df.columns)
+    joined = join_per_group(df, labels.toDF(column, "_label"), [column], "left")
+    return joined.withColumn(column, F.coalesce("_label", column)).drop("_label")
 
 
 def _choose_labels(edges: DataFrame, step: int) -> DataFrame:

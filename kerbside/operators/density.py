@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.numbers import is_positive
 from kerbside.operators.cleaning import drop_missing
-from kerbside.operators.joins import join_per_group
+from kerbside.operators.joins import join_null_safe, join_per_group
 from kerbside.workspace import materialize
 
 GRID_POINTS = 100
@@ -23,7 +23,7 @@ KERNEL_REACH = 12.0
 
 
 def _grids(df: DataFrame, keys: Sequence[str], value: str, points: int, margin: float) -> DataFrame:
-    """Per group with two or more distinct values: Scott's bandwidth and the grid's start and step."""
+    """For each group whose values vary: Scott's bandwidth and the grid's start and step."""
     bandwidth = F.stddev_samp(value) * F.pow(F.count(value), -0.2)
     start, end = F.min(value) - margin * bandwidth, F.max(value) + margin * bandwidth
     grids = df.groupBy(*keys).agg(
@@ -81,7 +81,7 @@ def kernel_density(
 
     grid = grids.withColumn("grid_index", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
     density = F.coalesce("_height", F.lit(0.0)) / (F.col("_n") * bandwidth * math.sqrt(math.tau))
-    return join_per_group(grid, heights, [*keys, "grid_index"], "left").select(
+    return join_null_safe(grid, heights, [*keys, "grid_index"], "left").select(
         *keys,
         "grid_index",
         _grid_x().alias("x"),

@@ -4,11 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_BYTES = 8 * 1024 * 1024
 
+# Busy keys are found by counting rows in this many hash buckets per shuffle partition.
+BUCKETS_PER_PARTITION = 32
+
+# A bucket is busy beyond both this share of an even shuffle partition and this many rows.
+BUSY_SHARE, BUSY_ROWS = 0.25, 5000
+
 
 def estimated_bytes(df: DataFrame) -> int:
     """The planner's size for ``df``: that of its files if it is stored, else a generous guess."""
@@ -20,16 +26,46 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if estimated_bytes(df) <= BROADCAST_BYTES else df
 
 
+def shuffle_partitions(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def busy_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """A condition that holds for every key that would overload its task; None if there is none.
+
+    It may hold for some quiet keys too. Finding it takes one pass over the key columns, and what
+    is collected is bounded by the number of shuffle partitions.
+    """
+    partitions = shuffle_partitions(rows)
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(partitions * BUCKETS_PER_PARTITION))
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    limit = max(BUSY_SHARE * sum(sizes.values()) / partitions, BUSY_ROWS)
+    busy = [number for number, size in sizes.items() if size > limit]
+    return bucket.isin(busy) if busy else None
+
+
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """An equi-join in which null is a key like any other. The keys are taken from the left."""
+    aliases = {key: f"_right_{key}" for key in keys}
+    same_key = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+    return left.join(right.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
+
+
 def join_per_group(
     rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Give each row the columns that ``groups`` holds for its keys. Null is a key like any other.
+    """Join ``rows`` to a stored table with about one row per key, however skewed the rows are.
 
-    Pass ``groups`` as a stored table. Its size is then known, and if it is too large to broadcast,
-    both sides are plain shuffles, which is the shape in which adaptive execution splits a hot key
-    over several tasks.
+    A small table is broadcast. A large one is shuffled, and busy keys are then salted: their rows
+    stay as spread out as they were, and their entry is repeated for each salt. The keys must have
+    the same types on both sides, and ``how`` must not keep unmatched groups.
     """
-    aliases = {key: f"_group_{key}" for key in keys}
-    same_group = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
-    lookup = broadcast_if_small(groups).withColumnsRenamed(aliases)
-    return rows.join(lookup, same_group, how).drop(*aliases.values())
+    if estimated_bytes(groups) <= BROADCAST_BYTES:
+        return join_null_safe(rows, F.broadcast(groups), keys, how)
+    busy = busy_keys(rows, keys)
+    if busy is None:
+        return join_null_safe(rows, groups, keys, how)
+    salts = F.when(busy, shuffle_partitions(rows)).otherwise(1)
+    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    repeated = groups.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return join_null_safe(salted, repeated, [*keys, "_salt"], how).drop("_salt")

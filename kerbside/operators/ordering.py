@@ -13,13 +13,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.functions.numbers import whole_quotient
-from kerbside.operators.joins import join_per_group
+from kerbside.operators.joins import join_per_group, shuffle_partitions
 from kerbside.workspace import checkpoint, materialize
 
 Order = Sequence[Column | str]
 
 NEIGHBOUR_BLOCK_ROWS = 4096
 
+# Spark numbers output files with five digits, so more ranges would not be in order by name.
+MAX_RANGES = 100_000
+
 
 def number_summary(summary: DataFrame, order: Order, name: str = "position") -> DataFrame:
     """Sort a summary and number its rows from 1.
@@ -30,7 +33,7 @@ def number_summary(summary: DataFrame, order: Order, name: str = "position") ->
 
 
 def first_rows(df: DataFrame, order: Order, k: int) -> DataFrame:
-    """The first ``k`` rows in an order, with their ``position``. Each task keeps only ``k`` rows."""
+    """The first ``k`` rows in an order, with their ``position``. No task keeps more than that."""
     return number_summary(df.orderBy(*order).limit(k), order)
 
 
@@ -46,10 +49,12 @@ def first_rows_per_group(df: DataFrame, keys: Sequence[str], order: Order, k: in
 def number_rows(df: DataFrame, order: Order, within: Sequence[str] = ()) -> DataFrame:
     """Add ``position``, from 1 within each group of any size, and ``group_size``.
 
-    End ``order`` with a unique column, since equal rows share a task.
+    End ``order`` with a unique column, since equal rows share a task. Without ``within``, the
+    result's partitions and the rows in them are in order of position.
     """
+    at_most = [MAX_RANGES] if shuffle_partitions(df) > MAX_RANGES else []
     ranges = checkpoint(
-        df.repartitionByRange(*within, *order)
+        df.repartitionByRange(*at_most, *within, *order)
         .sortWithinPartitions(*within, *order)
         .withColumns({"_range": F.spark_partition_id(), "_row": F.monotonically_increasing_id()})
     )

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kerbside.functions.names import label_at, quoted
+from kerbside.functions.names import label_at, measure_array, measure_labels, quoted
 from kerbside.schema import Measure, measure_years, vehicle_types
 
 
@@ -38,19 +38,11 @@ def unpivot_measures(
     are exploded and the dimensions are looked up by position, so those that a query does not use
     cost nothing.
     """
-    values = ", ".join(f"try_cast({quoted(measure.column)} AS double)" for measure in measures)
-    cells = wide.select(
-        *ids, F.expr(f"posexplode(CAST(array({values}) AS array<double>)) AS (_index, _cell)")
-    )
+    cells = wide.select(*ids, F.posexplode(measure_array(measures)).alias("_index", "_cell"))
     index = F.col("_index")
     names = [label_at([m.column for m in measures], index, "string").alias(name)] if name else []
-    return cells.select(
-        *ids,
-        *names,
-        label_at([m.year for m in measures], index, "int").alias("year"),
-        label_at([m.vehicle_type for m in measures], index, "string").alias("vehicle_type"),
-        F.col("_cell").alias(value),
-    )
+    labels = (label.alias(key) for key, label in measure_labels(measures, index).items())
+    return cells.select(*ids, *names, *labels, F.col("_cell").alias(value))
 
 
 def _stack(
@@ -88,14 +80,23 @@ def unpivot_types(wide: DataFrame, measures: Sequence[Measure], ids: Sequence[st
 
 
 def spread(
-    long: DataFrame, index: Sequence[str], key: str, value: str, columns: Mapping[Any, str]
+    long: DataFrame,
+    index: Sequence[str],
+    key: str,
+    value: str,
+    columns: Mapping[Any, str],
+    rest: str | None = None,
 ) -> DataFrame:
     """Pivot a table with at most one row per cell. ``columns`` maps keys to column names.
 
-    A cell without a row is null. Rows with other keys fill no cell, but their index still appears.
+    A cell without a row is null. Rows with other keys fill no cell, but their index still appears,
+    and ``rest`` names a column that lists them.
     """
     keys, values = F.col(key), F.col(value)
     cells = [F.max(F.when(keys == wanted, values)).alias(name) for wanted, name in columns.items()]
+    if rest:
+        other = F.when(keys.isNull() | ~keys.isin(*columns), F.struct(keys, values))
+        cells.append(F.sort_array(F.collect_list(other)).alias(rest))
     return long.groupBy(*index).agg(*cells)
 
 

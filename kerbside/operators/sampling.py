@@ -26,10 +26,9 @@ def sample_per_group(
     lot = F.shiftrightunsigned(F.xxhash64(F.lit(seed), id_column), 11).cast("double")
     drawn = df.withColumn("_lot", lot)
     entrants = drawn.select(*keys, id_column, "_lot").distinct()
-    cutoffs = group_brackets(entrants, keys, "_lot", {"last": lambda n: F.least(n, F.lit(size))})
-    cutoffs = cutoffs.select(
-        *keys, F.col("high").alias("_cutoff"), F.greatest(F.col("n") / size, F.lit(1.0)).alias("weight")
-    )
+    brackets = group_brackets(entrants, keys, "_lot", {"last": lambda n: F.least(n, F.lit(size))})
+    weight = F.greatest(F.col("n") / size, F.lit(1.0))
+    cutoffs = brackets.select(*keys, F.col("high").alias("_cutoff"), weight.alias("weight"))
     candidates = join_per_group(drawn, materialize(cutoffs), keys).where("_lot <= _cutoff")
     winners = first_rows_per_group(drop_copies(candidates), keys, ["_lot", id_column], size)
     return winners.select(*df.columns, "weight")

@@ -7,14 +7,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kerbside.operators.joins import busy_keys
 from kerbside.operators.ordering import number_rows, with_neighbours
 
-# Keys are counted in this many hash buckets per shuffle partition, to find the overfull ones.
-BUCKETS_PER_PARTITION = 64
-
-# A key is busy if it makes up more than this share of one shuffle partition's rows.
-BUSY_SHARE = 0.25
-
 
 def drop_copies(df: DataFrame) -> DataFrame:
     """Keep one of each set of copies, in a table whose id tells different rows apart.
@@ -41,17 +36,6 @@ def latest(df: DataFrame, keys: Sequence[str], order: Sequence[str], *extras: Co
     return last.select("*", "_last.*").drop("_last")
 
 
-def _is_busy(df: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A test that holds for all rows of keys too large for one task; None if there are none."""
-    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    bucket = F.pmod(F.xxhash64(*keys), F.lit(partitions * BUCKETS_PER_PARTITION))
-    sizes = df.groupBy(bucket.alias("bucket")).count()
-    fair_share = F.sum("count").over(Window.partitionBy()) / partitions
-    overfull = sizes.withColumn("busy", F.col("count") > BUSY_SHARE * fair_share).where("busy")
-    buckets = [row.bucket for row in overfull.collect()]
-    return bucket.isin(buckets) if buckets else None
-
-
 def history(
     df: DataFrame, keys: Sequence[str], order: Sequence[str], neighbours: Mapping[str, Column]
 ) -> DataFrame:
@@ -60,7 +44,7 @@ def history(
     These are ``lag`` and ``lead`` expressions of one row. Ordinary keys take a single shuffle and a
     window. Keys with too many rows for that are numbered in ranges, by many tasks.
     """
-    busy = _is_busy(df, keys)
+    busy = busy_keys(df, keys)
     ordinary = df if busy is None else df.where(~busy)
     versions = Window.partitionBy(*keys).orderBy(*order)
     columns = {"position": F.row_number(), **neighbours}

@@ -13,7 +13,6 @@ from kerbside.functions.names import quoted
 from kerbside.functions.numbers import round_half_up, sum_rounded
 from kerbside.operators.boxes import beyond_fences, box_plot
 from kerbside.operators.density import kernel_density
-from kerbside.operators.joins import join_per_group
 from kerbside.operators.ordering import first_rows, number_summary
 from kerbside.operators.reshape import pack, spread
 from kerbside.plans.analysis.facts import clean_facts
@@ -25,6 +24,9 @@ from kerbside.workspace import fresh_folder, run_together
 CHART_FOLDER = "visualizations"
 LEADING_CLASSES = 5
 
+# Free text makes no safe column name, so a matrix lists unexpected pollutants or years in this one.
+OTHERS = "others"
+
 
 def trend_points(temporal: DataFrame) -> DataFrame:
     return temporal.select("pollutant", "year", "sum").orderBy("pollutant", "year")
@@ -38,17 +40,17 @@ def trend_series(temporal: DataFrame) -> DataFrame:
 
 
 def vehicle_year_matrix(vehicle: DataFrame, years: Sequence[int] = YEARS) -> DataFrame:
-    return spread(vehicle, ["vehicle_type"], "year", "sum", {y: f"sum_{y}" for y in years})
+    return spread(vehicle, ["vehicle_type"], "year", "sum", {y: f"sum_{y}" for y in years}, OTHERS)
 
 
 def heat_map(contributors: DataFrame, pollutants: Sequence[str] = POLLUTANTS) -> DataFrame:
     names = {name: name for name in pollutants}
-    cells = spread(contributors, ["vehicle_type"], "pollutant", "emissions", names)
+    cells = spread(contributors, ["vehicle_type"], "pollutant", "emissions", names, OTHERS)
     return cells.withColumns({f"{name}_label": cell_label(F.col(quoted(name))) for name in names})
 
 
 def year_pollutant_matrix(summary: DataFrame, pollutants: Sequence[str] = POLLUTANTS) -> DataFrame:
-    return spread(summary, ["year"], "pollutant", "mean", {name: name for name in pollutants})
+    return spread(summary, ["year"], "pollutant", "mean", {p: p for p in pollutants}, OTHERS)
 
 
 def class_totals(vehicle: DataFrame) -> DataFrame:
@@ -121,7 +123,7 @@ def pollutant_trend_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pivot_vehicle_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bar chart: total emissions with a row per vehicle class and a column per year."""
-    return vehicle_year_matrix(VEHICLE.of(clean_facts(spark, data_dir)))
+    return vehicle_year_matrix(VEHICLE.of(clean_facts(spark, data_dir))).drop(OTHERS)
 
 
 def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,7 +138,7 @@ def box_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pivot_vehicle_pollutant(spark: SparkSession, data_dir: str) -> DataFrame:
     """Heat map: total emissions by vehicle class and pollutant, with a label for each cell."""
-    return heat_map(CONTRIBUTORS.of(clean_facts(spark, data_dir)))
+    return heat_map(CONTRIBUTORS.of(clean_facts(spark, data_dir))).drop(OTHERS)
 
 
 def violin_density(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,4 +169,4 @@ def top_k_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pivot_year_pollutant(spark: SparkSession, data_dir: str) -> DataFrame:
     """Comparison chart: mean emissions with a row per year and a column per pollutant."""
-    return year_pollutant_matrix(POLLUTANT.of(clean_facts(spark, data_dir)))
+    return year_pollutant_matrix(POLLUTANT.of(clean_facts(spark, data_dir))).drop(OTHERS)

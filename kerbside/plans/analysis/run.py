@@ -5,33 +5,35 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from kerbside.plans.analysis.charts import write_chart_tables
 from kerbside.plans.analysis.facts import clean
 from kerbside.plans.analysis.report import write_report
 from kerbside.plans.analysis.summaries import STACKED_COLUMNS, save_summaries, stack, summarize
-from kerbside.plans.intake.workbooks import load_folder
+from kerbside.plans.intake.workbooks import load_workbooks
+from kerbside.schema import DECLARED_SCHEMA
 from kerbside.sources.archive import restore_workbooks
-from kerbside.sources.workbooks import sheet_facts
-from kerbside.workspace import fresh_folder, materialize, run_together
+from kerbside.sources.workbooks import declared_facts, read_workbook_files
+from kerbside.workspace import fresh_folder, run_together
 
 
 def run_analysis(
     spark: SparkSession,
     input_dir: str,
     output_dir: str,
+    schema: StructType = DECLARED_SCHEMA,
     all_sheets: bool = False,
     relative_error: float = 0.0,
 ) -> dict[str, DataFrame]:
     """Analyse the .xlsx files in ``input_dir`` and return the four summaries by name.
 
-    ``output_dir`` receives the summaries as CSV and Parquet, the eight chart tables, the text report
-    and a list of unreadable files. Each replaces what an earlier run left, finished or not. The
-    workbooks are decoded once, and every output rests on the same trim bounds.
+    ``output_dir`` receives the summaries as CSV and Parquet, the eight chart tables, the text
+    report and a list of unreadable files. Each replaces what an earlier run left, finished or not.
+    The workbooks are decoded once, and every output rests on the same trim bounds.
     """
-    loaded = sheet_facts(load_folder(spark, input_dir, output_dir, all_sheets), keep=[])
-    analysed = loaded.select("pollutant", "year", "vehicle_type", "emissions")
-    facts = clean(materialize(analysed), relative_error)
+    decoded = load_workbooks(read_workbook_files(spark, input_dir), output_dir, schema, all_sheets)
+    facts = clean(declared_facts(decoded, schema=schema), relative_error)
     summaries = summarize(facts)
     run_together(
         spark,

@@ -33,7 +33,8 @@ def declared_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 def measure_columns(spark: SparkSession, data_dir: str, prefix: str = COLUMN_PREFIX) -> DataFrame:
     """The inventory's measures alone, as a matrix. A longer prefix picks some vehicle classes."""
     inventory = read_table(spark, data_dir, "link_inventory")
-    return inventory.selectExpr([quoted(m.column) for m in find_measures(inventory.columns, prefix)])
+    measures = find_measures(inventory.columns, prefix)
+    return inventory.selectExpr([quoted(measure.column) for measure in measures])
 
 
 def present_facts(spark: SparkSession, data_dir: str) -> DataFrame:

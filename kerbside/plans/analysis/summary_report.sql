@@ -1,6 +1,7 @@
 WITH previews (section, line_no, text) AS (
     SELECT 'TEMPORAL', position,
-           concat(year, '|', pollutant, printf('|%.2f|%.2f|', sum + 0, mean + 0), printf('%.2f', std))
+           concat(year, '|', pollutant, printf('|%.2f|%.2f|', sum + 0, mean + 0),
+                  printf('%.2f', std))
     FROM {{temporal_summary}}
     UNION ALL
     SELECT 'VEHICLE', position,
@@ -8,7 +9,8 @@ WITH previews (section, line_no, text) AS (
     FROM {{vehicle_summary}}
     UNION ALL
     SELECT 'POLLUTANT', position,
-           concat(pollutant, '|', year, printf('|%.2f|%.2f|', sum + 0, mean + 0), printf('%.2f', std))
+           concat(pollutant, '|', year, printf('|%.2f|%.2f|', sum + 0, mean + 0),
+                  printf('%.2f', std))
     FROM {{pollutant_summary}}
     UNION ALL
     SELECT 'TOP_CONTRIBUTORS', position,

@@ -27,7 +27,7 @@ TOTAL_TOLERANCE = 0.001
 
 
 def measure_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per pollutant and measure column: how many cells are missing, impossible, zero or positive."""
+    """Per pollutant and measure: how many cells are missing, impossible, zero or positive."""
     inventory = read_table(spark, data_dir, "link_inventory")
     measures = find_measures(inventory.columns)
     value = F.col("emissions")
@@ -69,7 +69,7 @@ def total_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The links listed more than once for a pollutant, as plain copies or with conflicting values."""
+    """The links listed more than once for a pollutant, as plain copies or in conflict."""
     inventory = read_table(spark, data_dir, "link_inventory").dropna(subset=["toid", "pollutant"])
     values = [quoted(measure.column) for measure in find_measures(inventory.columns)]
     # Grouping by the values first merges copies within each task and scatters a busy link's rows.
@@ -115,7 +115,7 @@ def link_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trim_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each pollutant and vehicle class loses to the one global trim, in facts and emissions."""
+    """What each pollutant and vehicle class loses to the global trim, in facts and emissions."""
     facts = drop_missing(read_facts(spark, data_dir))
     value, (lo, hi) = F.col("emissions"), trim_bounds(facts).columns()
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.functions.numbers import is_quantity
-from kerbside.operators.joins import broadcast_if_small
+from kerbside.operators.joins import broadcast_if_small, join_per_group
 from kerbside.operators.versions import drop_copies
 from kerbside.schema import POLLUTANTS, YEARS
 from kerbside.sources.sinks import write_parquet
@@ -22,9 +22,9 @@ def with_reasons(
 ) -> DataFrame:
     """Add ``reasons``: every check that the record fails. A null value is a valid withdrawal."""
     looked_up = records
-    for key, lookup in {"emissions_units": units, "vehicle_type": classes, "toid": links}.items():
-        known = broadcast_if_small(lookup.select(key)).withColumn(f"known_{key}", F.lit(True))
-        looked_up = looked_up.join(known, key, "left")
+    for key, lookup in {"toid": links, "emissions_units": units, "vehicle_type": classes}.items():
+        known = lookup.select(key, F.lit(True).alias(f"known_{key}"))
+        looked_up = join_per_group(looked_up, known, [key], "left")
     passes = {
         "toid": F.col("known_toid"),
         "pollutant": F.col("pollutant").isin(*POLLUTANTS),

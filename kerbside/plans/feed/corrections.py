@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.functions.dates import month_start
-from kerbside.operators.joins import broadcast_if_small
+from kerbside.operators.joins import join_per_group
 from kerbside.operators.versions import latest
 from kerbside.plans.analysis.facts import read_facts
 from kerbside.plans.feed.revisions import keyed
@@ -25,8 +25,8 @@ _SCHEMA = (
 def _merge(stored: DataFrame) -> DataFrame:
     """Let each key's latest record take the place of its other records and its starting facts."""
     records = materialize(latest(stored.where("record_id IS NOT NULL"), VALUE_KEY, REVISION_ORDER))
-    revised = broadcast_if_small(records.select(*VALUE_KEY))
-    untouched = stored.where("record_id IS NULL").join(revised, list(VALUE_KEY), "left_anti")
+    starting = stored.where("record_id IS NULL")
+    untouched = join_per_group(starting, records.select(*VALUE_KEY), VALUE_KEY, "left_anti")
     return untouched.unionByName(records).select(*_COLUMNS)
 
 

@@ -3,7 +3,8 @@ WITH records AS (
 ),
 standing AS (
     SELECT *
-    FROM records JOIN (SELECT DISTINCT arrival AS month_start FROM records) ON arrival <= month_start
+    FROM records
+    JOIN (SELECT DISTINCT arrival AS month_start FROM records) ON arrival <= month_start
     QUALIFY row_number() OVER (PARTITION BY month_start, toid, pollutant, vehicle_type, year
                                ORDER BY reported_at DESC NULLS LAST, record_id DESC) = 1
 )

@@ -39,7 +39,8 @@ def records_to_wide(spark: SparkSession, data_dir: str) -> DataFrame:
         .dropna(subset=cell)
     )
     columns = {index: measure.column for index, measure in enumerate(measures)}
-    return spread(latest(records, cell, REVISION_ORDER), ID_COLUMNS, "measure", "emissions", columns)
+    current = latest(records, cell, REVISION_ORDER)
+    return spread(current, ID_COLUMNS, "measure", "emissions", columns)
 
 
 def revision_history(spark: SparkSession, data_dir: str) -> DataFrame:

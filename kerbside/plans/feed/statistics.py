@@ -40,7 +40,7 @@ def quantile_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trim_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trim each pollutant, unit and class on its own, so that large-valued groups aren't cut away."""
+    """Trim each pollutant, unit and class on its own, so groups of large values keep theirs."""
     records = drop_missing(_records(spark, data_dir)).select("record_id", *FACT_COLUMNS)
     return trim_groups(materialize(drop_copies(records)), COMPARABLE)
 
@@ -53,7 +53,7 @@ def iterative_outlier_clip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_trim_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trim the feed with estimated bounds, which saves a pass, and summarise by year and pollutant."""
+    """Summarise the feed by year and pollutant after trimming it to estimated bounds."""
     records = _records(spark, data_dir)
     bounds = trim_bounds(records, relative_error=TIGHT_ERROR)
     lo, hi = bounds.columns()
@@ -81,9 +81,11 @@ def approx_distinct_links(spark: SparkSession, data_dir: str) -> DataFrame:
     so_far = F.theta_union_agg("sketch", LINK_SKETCH_BITS).over(
         Window.partitionBy("pollutant").orderBy("month_start")
     )
-    return monthly.withColumns(
-        {"links": F.theta_sketch_estimate("sketch"), "links_so_far": F.theta_sketch_estimate(so_far)}
-    ).drop("sketch")
+    return (
+        monthly.withColumn("links", F.theta_sketch_estimate("sketch"))
+        .withColumn("links_so_far", F.theta_sketch_estimate(so_far))
+        .drop("sketch")
+    )
 
 
 def plot_sample(spark: SparkSession, data_dir: str, size: int = SAMPLE_SIZE) -> DataFrame:

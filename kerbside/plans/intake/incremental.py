@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.functions.dates import month_start
-from kerbside.operators.joins import broadcast_if_small
+from kerbside.operators.joins import broadcast_if_small, join_per_group
 from kerbside.schema import FACT_COLUMNS
 from kerbside.sources.change_table import ChangeTable
 from kerbside.sources.tables import read_table
-from kerbside.sources.workbooks import decode_workbooks, sheet_facts
+from kerbside.sources.workbooks import declared_facts, decode_workbooks
 from kerbside.workspace import fresh_folder, materialize
 
 _LEDGER_SCHEMA = (
@@ -49,8 +49,8 @@ class WorkbookStore:
         )
 
     def _of_current_files(self, facts: DataFrame) -> DataFrame:
-        current = broadcast_if_small(self.current_files().select("load_id", "workbook_id"))
-        return facts.join(current, ["load_id", "workbook_id"], "left_semi")
+        loaded_as = ["workbook_id", "load_id"]
+        return join_per_group(facts, self.current_files().select(loaded_as), loaded_as, "left_semi")
 
     def not_loaded(self, workbooks: DataFrame) -> DataFrame:
         loaded = broadcast_if_small(self.ledger.read().select("workbook_id"))
@@ -62,7 +62,7 @@ class WorkbookStore:
         files = self.not_loaded(workbooks).withColumn("load_id", F.lit(load_id))
         decoded = decode_workbooks(files.select(*_ORIGIN, "received_at", "file_bytes")).persist()
         try:
-            facts = sheet_facts(decoded, [*_ORIGIN, "row_no"])
+            facts = declared_facts(decoded, [*_ORIGIN, "row_no"])
             self.facts.apply(load_id, facts.select(*_ORIGIN, "row_no", *FACT_COLUMNS))
             entries = decoded.where("row_no IS NULL").select(*_ORIGIN, "received_at", "problem")
             self.ledger.apply(load_id, entries.hint("rebalance"))

@@ -3,13 +3,20 @@
 from __future__ import annotations
 
 import logging
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kerbside.operators.joins import join_per_group
-from kerbside.schema import DECLARED_SCHEMA, FACT_COLUMNS, HEADER_PREFIX, find_measures
+from kerbside.schema import (
+    DECLARED_SCHEMA,
+    FACT_COLUMNS,
+    HEADER_PREFIX,
+    find_measures,
+    workbook_schema,
+)
 from kerbside.sources.archive import restore_workbooks, restored_id
 from kerbside.sources.sinks import write_csv, write_parquet
 from kerbside.sources.tables import read_table
@@ -17,10 +24,9 @@ from kerbside.sources.workbooks import (
     declared_rows,
     decode_workbooks,
     read_workbook_files,
-    sheet_facts,
-    unreadable_files,
+    undeclared_facts,
 )
-from kerbside.workspace import fresh_folder, materialize
+from kerbside.workspace import fresh_folder, materialize, run_together
 
 log = logging.getLogger(__name__)
 
@@ -30,42 +36,51 @@ WIDE_TABLE = "wide_inventory.parquet"
 FACT_TABLE = "workbook_facts.parquet"
 
 
-def load_folder(
-    spark: SparkSession, input_dir: str, output_dir: str, all_sheets: bool = False
+def load_workbooks(
+    files: DataFrame, output_dir: str, schema: StructType, all_sheets: bool
 ) -> DataFrame:
-    """Decode a folder of workbooks once, and list those that are unreadable in ``output_dir``."""
-    files = read_workbook_files(spark, input_dir)
-    decoded = materialize(decode_workbooks(files, all_sheets))
+    """Decode workbooks once, and list those that are unreadable in ``output_dir``."""
+    decoded = materialize(decode_workbooks(files, schema, all_sheets))
+    unreadable = decoded.dropna(subset="problem").selectExpr(*_origin(files), "problem AS reason")
     listing = f"{output_dir}/{UNREADABLE_LIST}"
-    if skipped := write_csv(unreadable_files(files, decoded), listing).count():
+    skipped, _ = run_together(
+        files.sparkSession, [unreadable.count, partial(write_csv, unreadable, listing)]
+    )
+    if skipped:
         log.warning("Skipped %d unreadable workbooks; they are listed in %s", skipped, listing)
     return decoded
 
 
-def ingest_folder(
-    spark: SparkSession, input_dir: str, output_dir: str, schema: StructType = DECLARED_SCHEMA
+def _origin(files: DataFrame) -> list[str]:
+    return [column for column in files.columns if column != "file_bytes"]
+
+
+def ingest_wide(
+    files: DataFrame, output_dir: str, schema: StructType = DECLARED_SCHEMA
 ) -> DataFrame:
-    """Stage the first sheets of a folder of workbooks as one typed wide Parquet table."""
-    wide = declared_rows(load_folder(spark, input_dir, output_dir), ["file_name"], schema)
+    """Stage the workbooks' first sheets as one typed wide Parquet table."""
+    decoded = load_workbooks(files, output_dir, schema, all_sheets=False)
+    wide = declared_rows(decoded, _origin(files), schema)
     return write_parquet(wide, f"{output_dir}/{WIDE_TABLE}")
 
 
-def ingest_all_sheets(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
-    """Stage every measure of every sheet of a folder of workbooks as one long Parquet table."""
-    origin = ["file_name", "sheet_no", "row_no"]
-    facts = sheet_facts(load_folder(spark, input_dir, output_dir, all_sheets=True), origin, None)
-    table = facts.select(*origin, "header_text", *FACT_COLUMNS)
-    return write_parquet(table, f"{output_dir}/{FACT_TABLE}")
+def ingest_long(files: DataFrame, output_dir: str) -> DataFrame:
+    """Stage every measure of every sheet of the workbooks as one long Parquet table."""
+    identifiers_only = workbook_schema(classes=())
+    decoded = load_workbooks(files, output_dir, identifiers_only, all_sheets=True)
+    place = [*_origin(files), "sheet_no", "row_no"]
+    facts = undeclared_facts(decoded, place).select(*place, "header_text", *FACT_COLUMNS)
+    return write_parquet(facts, f"{output_dir}/{FACT_TABLE}")
 
 
 def check_workbooks(workbooks: DataFrame, schema: StructType = DECLARED_SCHEMA) -> DataFrame:
     """Compare each workbook's first sheet with the schema, and find files that were sent twice."""
     declared = F.lit(schema.names)
     measures = F.lit([measure.column for measure in find_measures(schema.names, HEADER_PREFIX)])
-    with_text = F.map_keys("texts")
+    with_text = F.col("not_numbers")
     is_header, is_data = F.col("row_no") == 1, F.col("row_no") > 1
 
-    def total(rows, headers):
+    def total(rows: Column, headers: Column) -> Column:
         return F.sum(F.when(rows, F.size(headers)).otherwise(0))
 
     counts = {
@@ -79,7 +94,7 @@ def check_workbooks(workbooks: DataFrame, schema: StructType = DECLARED_SCHEMA)
     sheets = F.max("sheets")
     files = workbooks.withColumn("digest", F.sha2("file_bytes", 256))
     checked = materialize(
-        decode_workbooks(files.select("workbook_id", "file_name", "digest", "file_bytes"))
+        decode_workbooks(files.select("workbook_id", "file_name", "digest", "file_bytes"), schema)
         .groupBy("workbook_id", "file_name", "digest")
         .agg(
             sheets.alias("sheets"),
@@ -107,22 +122,19 @@ def check_workbooks(workbooks: DataFrame, schema: StructType = DECLARED_SCHEMA)
     )
 
 
-def _by_workbook_id(table: DataFrame) -> DataFrame:
-    return table.select(restored_id(), "*").drop("file_name")
-
-
 def workbook_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Stage the first sheet of every archived workbook as one wide table of the declared schema."""
-    output_dir = output_dir or fresh_folder(spark, "ingest")
-    return _by_workbook_id(ingest_folder(spark, restore_workbooks(spark, data_dir), output_dir))
+    """Restore the archived workbooks as files, and stage their first sheets as one wide table."""
+    files = read_workbook_files(spark, restore_workbooks(spark, data_dir))
+    identified = files.select(restored_id(), "file_bytes")
+    return ingest_wide(identified, output_dir or fresh_folder(spark, "ingest"))
 
 
 def workbook_facts_all_sheets(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Load long facts from all sheets and all measure columns, so no pollutant or class is lost."""
-    output_dir = output_dir or fresh_folder(spark, "ingest")
-    return _by_workbook_id(ingest_all_sheets(spark, restore_workbooks(spark, data_dir), output_dir))
+    files = read_table(spark, data_dir, "inventory_workbooks").drop("received_at")
+    return ingest_long(files, output_dir or fresh_folder(spark, "ingest")).drop("file_name")
 
 
 def workbook_validation(

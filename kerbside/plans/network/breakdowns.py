@@ -43,13 +43,13 @@ def unit_normalised_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dominant_vehicle_per_link(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vehicle class that emits most on each link, per pollutant and year. Ties go by name."""
-    links = Tonnes.read(spark, data_dir).summed()
+    links = Tonnes.read(spark, data_dir)
     names = sorted(links.vehicle_types)
     amounts = F.array(*map(quoted, names))
     largest, total = F.col("tonnes"), F.col("link_tonnes")
     place = F.array_position(amounts, largest).cast("int")
     return (
-        links.by_year()
+        links.class_columns()
         .withColumns({"tonnes": F.array_max(amounts), "link_tonnes": row_total(names)})
         .where(total > 0)
         .select(
@@ -78,12 +78,12 @@ def fuel_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Each link's subtotals are added within its row, so its distinct links are a plain count.
     """
-    links = Tonnes.read(spark, data_dir).summed()
+    links = Tonnes.read(spark, data_dir)
     segments = _segments(read_table(spark, data_dir, "vehicle_classes"), links.vehicle_types)
     subtotals = F.array(*map(row_total, segments.values())).cast("array<double>")
     segment, tonnes = F.col("segment"), F.col("tonnes")
     table = (
-        links.by_year()
+        links.class_columns()
         .select("pollutant", "year", F.posexplode(subtotals).alias("segment", "tonnes"))
         .where(tonnes.isNotNull())
         .groupBy("pollutant", "year", segment)
@@ -100,7 +100,7 @@ def fuel_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def district_intensity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each district's yearly tonnes of each pollutant, in all and per kilometre of measured road."""
+    """Each district's yearly tonnes of each pollutant, in all and per kilometre of road."""
     length = F.col("length_m")
     register = read_table(spark, data_dir, "road_links").select(
         "toid", "district", F.when(is_positive(length), length / 1000).alias("km")

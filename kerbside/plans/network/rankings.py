@@ -30,9 +30,9 @@ def link_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_link_series(spark: SparkSession, data_dir: str, k: int = TOP_LINKS) -> DataFrame:
     """The yearly tonnes of the five worst links for each pollutant and vehicle class."""
-    links = Tonnes.read(spark, data_dir).summed()
-    yearly = [Measure(str(year), "tonnes", year) for year in links.years]
-    series = unpivot_types(links.wide, links.measures, LINK_KEYS).withColumn(
+    tonnes = Tonnes.read(spark, data_dir)
+    yearly = [Measure(str(year), "tonnes", year) for year in tonnes.years]
+    series = unpivot_types(tonnes.wide(), tonnes.measures, LINK_KEYS).withColumn(
         "total", row_total([measure.column for measure in yearly])
     )
     group = ["pollutant", "vehicle_type"]

@@ -5,43 +5,50 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.functions.names import quoted
-from kerbside.functions.numbers import row_total
 from kerbside.operators.joins import broadcast_if_small
-from kerbside.operators.reshape import unpivot_measures, unpivot_years
+from kerbside.operators.reshape import unpivot_years
 from kerbside.schema import Measure, class_measures, measure_years, vehicle_types
 from kerbside.sources.tables import read_table
 
 LINK_KEYS = ("toid", "pollutant")
 
 
+# Cells are converted inside the aggregates, where Spark compiles each expression on its own. As one
+# projection they would make a method too long for the JVM to optimise.
+def _usable(measure: Measure) -> str:
+    return f"({quoted(measure.column)} >= 0 AND {quoted(measure.column)} < double('Infinity'))"
+
+
+def _in_tonnes(measure: Measure, otherwise: str = "NULL") -> str:
+    return f"if({_usable(measure)}, {quoted(measure.column)} * factor, {otherwise})"
+
+
+def _total(measures: Sequence[Measure]) -> Column:
+    added = " + ".join(_in_tonnes(measure, "0D") for measure in measures)
+    return F.expr(f"sum(if({' OR '.join(map(_usable, measures))}, {added}, NULL))")
+
+
 @dataclass(frozen=True)
 class Tonnes:
-    """A wide table in tonnes a year, whose unusable cells are null.
+    """The inventory's finite, non-negative cells, each times the factor of its row's unit.
 
-    It stays wide until it has been aggregated: a shuffle then moves one row per link and pollutant
-    instead of one per cell, and the rows of a link that is listed very often merge before it.
+    The table stays wide until it has been aggregated: a shuffle then moves one row per link and
+    pollutant and not one per cell, and the many rows of a busy link merge before it.
     """
 
-    wide: DataFrame
+    rows: DataFrame
     measures: Sequence[Measure]
-    keys: Sequence[str] = LINK_KEYS
 
     @classmethod
     def convert(cls, inventory: DataFrame, unit_factors: DataFrame) -> Tonnes:
-        """Convert the finite, non-negative cells of rows with a link, a pollutant and a known unit."""
-        measures = class_measures(inventory.columns)
-        names = (quoted(measure.column) for measure in measures)
-        cells = [
-            f"CASE WHEN {name} >= 0 AND {name} < double('Infinity') THEN {name} * factor END {name}"
-            for name in names
-        ]
-        rows = inventory.where("toid IS NOT NULL AND pollutant IS NOT NULL")
-        with_factor = rows.join(broadcast_if_small(unit_factors), "emissions_units")
-        return cls(with_factor.selectExpr(*LINK_KEYS, *cells), measures)
+        """Take the rows that have a link, a pollutant and a known unit."""
+        named = inventory.where("toid IS NOT NULL AND pollutant IS NOT NULL")
+        rows = named.join(broadcast_if_small(unit_factors), "emissions_units")
+        return cls(rows, class_measures(inventory.columns))
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> Tonnes:
@@ -57,41 +64,27 @@ class Tonnes:
         return measure_years(self.measures)
 
     def of_pollutants(self, *pollutants: str) -> Tonnes:
-        return replace(self, wide=self.wide.where(F.col("pollutant").isin(*pollutants)))
+        return replace(self, rows=self.rows.where(F.col("pollutant").isin(*pollutants)))
 
     def in_years(self, *years: int) -> Tonnes:
         """Keep some years. The columns of the others are not even read."""
         return replace(self, measures=[m for m in self.measures if m.year in years])
 
-    def summed(self, keys: Sequence[str] = LINK_KEYS, function: str = "sum") -> Tonnes:
-        """One row per value of ``keys``, with every measure aggregated."""
-        names = (quoted(measure.column) for measure in self.measures)
-        sums = (F.expr(f"{function}({name}) AS {name}") for name in names)
-        return replace(self, wide=self.wide.groupBy(*keys).agg(*sums), keys=keys)
-
-    def cells(self) -> DataFrame:
-        """The keys, ``year``, ``vehicle_type`` and ``tonnes``, which may be null."""
-        return unpivot_measures(self.wide, self.measures, self.keys, "tonnes")
-
-    def vectors(self) -> DataFrame:
-        """The keys and ``tonnes``, an array with an element per measure."""
-        names = ", ".join(quoted(measure.column) for measure in self.measures)
-        return self.wide.selectExpr(*self.keys, f"array({names}) AS tonnes")
+    def wide(self, keys: Sequence[str] = LINK_KEYS, function: str = "sum") -> DataFrame:
+        """One row per value of ``keys`` with every measure aggregated, null without values."""
+        cells = (f"{function}({_in_tonnes(m)}) AS {quoted(m.column)}" for m in self.measures)
+        return self.rows.groupBy(*keys).agg(*map(F.expr, cells))
 
-    def by_year(self) -> DataFrame:
-        """The keys, ``year`` and a column per vehicle type."""
-        return unpivot_years(self.wide, self.measures, self.keys)
+    def class_columns(self) -> DataFrame:
+        """Per link, pollutant and ``year``: a column per vehicle type."""
+        return unpivot_years(self.wide(), self.measures, LINK_KEYS)
 
     def year_columns(self) -> DataFrame:
-        """One row per key with ``tonnes_<year>``: the sum over all classes, null without values."""
-        totals = {
-            f"tonnes_{year}": row_total([m.column for m in self.measures if m.year == year])
-            for year in self.years
-        }
-        sums = (F.sum(total).alias(name) for name, total in totals.items())
-        return self.wide.groupBy(*self.keys).agg(*sums)
+        """Per link and pollutant: ``tonnes_<year>`` over all classes, null without values."""
+        sums = (_total(self.in_years(year).measures).alias(f"tonnes_{year}") for year in self.years)
+        return self.rows.groupBy(*LINK_KEYS).agg(*sums)
 
     def year_rows(self) -> DataFrame:
-        """One row per key and ``year`` that has values, with their sum as ``tonnes``."""
+        """Per link, pollutant and ``year`` that has values: their sum as ``tonnes``."""
         totals = [Measure(f"tonnes_{year}", "tonnes", year) for year in self.years]
-        return unpivot_years(self.year_columns(), totals, self.keys).where("tonnes IS NOT NULL")
+        return unpivot_years(self.year_columns(), totals, LINK_KEYS).where("tonnes IS NOT NULL")

@@ -2,23 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kerbside.functions.numbers import round_half_up
+from kerbside.operators.reshape import unpivot_measures
 from kerbside.plans.network.tonnes import LINK_KEYS, Tonnes
 
 FORECAST_YEAR = 2035
 
 
 def vehicle_trend_change(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each vehicle class's change since the previous inventory year, in all and per calendar year."""
-    totals = Tonnes.read(spark, data_dir).summed(["pollutant"]).cells().dropna(subset="tonnes")
+    """Each vehicle class's change since the previous inventory year, in all and per year."""
+    tonnes = Tonnes.read(spark, data_dir)
+    totals = unpivot_measures(tonnes.wide(["pollutant"]), tonnes.measures, ["pollutant"], "tonnes")
     series = Window.partitionBy("pollutant", "vehicle_type").orderBy("year")
     previous_year = F.lag("year").over(series)
     ratio = F.try_divide("tonnes", F.lag("tonnes").over(series))
     annual_ratio = F.pow(ratio, F.try_divide(F.lit(1), F.col("year") - previous_year))
-    return totals.select(
+    return totals.where("tonnes IS NOT NULL").select(
         "pollutant",
         "vehicle_type",
         "year",
@@ -53,7 +55,7 @@ def annual_link_series(spark: SparkSession, data_dir: str) -> DataFrame:
     series = Window.partitionBy(*LINK_KEYS).orderBy("year")
     start, years, slope, offset = map(F.col, ("tonnes", "years", "slope", "offset"))
 
-    def added_up(count):
+    def added_up(count: Column) -> Column:
         """The sum of a stretch's first ``count`` years, an arithmetic series."""
         return count * (start + slope * (count - 1) / 2)
 

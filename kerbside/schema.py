@@ -97,4 +97,3 @@ def workbook_schema(
 
 
 DECLARED_SCHEMA = workbook_schema()
-DECLARED_MEASURES = tuple(find_measures(DECLARED_SCHEMA.names, HEADER_PREFIX))

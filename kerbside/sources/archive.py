@@ -29,16 +29,19 @@ def _write_files(
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for workbook_id, content in zip(batch["workbook_id"], batch["file_bytes"]):
+            target = f"{folder}/{workbook_id}.xlsx"
+            if storage.get_file_info(target).is_file:
+                continue
             # Spark ignores hidden files, so a task that is lost leaves no half file to be read.
             draft = f"{folder}/.{uuid4().hex}"
             with storage.open_output_stream(draft) as stream:
                 stream.write(content.as_buffer())
-            storage.move(draft, f"{folder}/{workbook_id}.xlsx")
+            storage.move(draft, target)
         yield batch.select(["workbook_id"])
 
 
 def write_workbook_files(workbooks: DataFrame, folder: str) -> None:
-    """Have the executors write each archived workbook as ``<workbook_id>.xlsx``."""
+    """Have the executors write each workbook as ``<workbook_id>.xlsx``, unless it is there."""
     storage, path = _storage(folder)
     storage.create_dir(path)
     files = workbooks.select("workbook_id", "file_bytes")

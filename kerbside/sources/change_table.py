@@ -75,7 +75,10 @@ class ChangeTable:
     def _read(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
             return local_table(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{f}" for f in folders))
+        # The oldest folder is the bulk. Scanned apart, it is not lumped together with small files.
+        oldest, *later = (f"{self.path}/{folder}" for folder in folders)
+        bulk = self.spark.read.schema(self.schema).parquet(oldest)
+        return bulk.union(self.spark.read.schema(self.schema).parquet(*later)) if later else bulk
 
     def _write(self, name: str, rows: DataFrame) -> None:
         last = max((int(folder.partition("-")[0]) for folder in self._folders()), default=0)

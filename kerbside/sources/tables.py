@@ -7,6 +7,7 @@ from collections.abc import Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 BATCH_BYTES_PER_CORE = 128 * 1024 * 1024
@@ -42,14 +43,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(f"{data_dir}/{name}.parquet")
 
 
-def batch_limit(spark: SparkSession) -> dict[str, int]:
-    """The stream option that cuts a backlog into batches of about one input split per core."""
-    return {"maxBytesPerTrigger": spark.sparkContext.defaultParallelism * BATCH_BYTES_PER_CORE}
+def file_stream(spark: SparkSession, **options: str | int) -> DataStreamReader:
+    """A reader of arriving files. ``options`` are those of Spark's file source.
+
+    By default no file is too old to count, and a backlog is read in batches of one split per core.
+    """
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    if "maxFilesPerTrigger" not in options:
+        cores = spark.sparkContext.defaultParallelism
+        reader = reader.option("maxBytesPerTrigger", cores * BATCH_BYTES_PER_CORE)
+    return reader.options(**options)
 
 
 def watch_table(spark: SparkSession, data_dir: str, name: str, **options: str | int) -> DataFrame:
-    """An input table as a stream of its files. ``options`` are those of Spark's file source."""
-    reader = spark.readStream.schema(SCHEMAS[name]).options(**(options or batch_limit(spark)))
+    """An input table as a stream of its files, under its declared schema."""
+    reader = file_stream(spark, **options).schema(SCHEMAS[name])
     # A stream's path must be a folder or a pattern. This pattern matches a single file as well.
     return reader.parquet(f"{data_dir}/{{{name}}}.parquet")
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 from itertools import islice
 from urllib.parse import unquote
@@ -11,13 +11,21 @@ from urllib.parse import unquote
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.types import DoubleType, StructType
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
+from pyspark.sql.types import StructType
 
-from kerbside.functions.names import header_vehicle_type, header_year
+from kerbside.functions.names import header_vehicle_type, header_year, quoted
 from kerbside.operators.joins import estimated_bytes
-from kerbside.schema import DECLARED_SCHEMA, HEADER_PREFIX, ID_HEADERS, column_name
-from kerbside.sources.tables import batch_limit, local_table
+from kerbside.operators.reshape import unpivot_measures
+from kerbside.schema import (
+    DECLARED_SCHEMA,
+    HEADER_PREFIX,
+    ID_COLUMNS,
+    ID_HEADERS,
+    column_name,
+    find_measures,
+)
+from kerbside.sources.tables import file_stream, local_table
 from kerbside.sources.xlsx import UNREADABLE, Workbook
 
 FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -28,16 +36,14 @@ BATCH_ROWS = 4096
 # Below this many bytes per core, a scan has too few splits to keep the cores busy decoding.
 SPREAD_BYTES_PER_CORE = 32 * 1024 * 1024
 
-_SHEET_ROW = pa.struct(
-    [
-        ("problem", pa.string()),
-        ("sheets", pa.int32()),
-        ("sheet_no", pa.int32()),
-        ("row_no", pa.int32()),
-        ("numbers", pa.map_(pa.string(), pa.float64())),
-        ("texts", pa.map_(pa.string(), pa.string())),
-    ]
-)
+_ROW_FIELDS = [
+    ("problem", pa.string()),
+    ("sheets", pa.int32()),
+    ("sheet_no", pa.int32()),
+    ("row_no", pa.int32()),
+    ("not_numbers", pa.list_(pa.string())),
+    ("other_numbers", pa.map_(pa.string(), pa.float64())),
+]
 
 
 def _named(files: DataFrame) -> DataFrame:
@@ -46,120 +52,119 @@ def _named(files: DataFrame) -> DataFrame:
 
 
 def read_workbook_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_name`` and ``file_bytes`` of the .xlsx files in a folder. Spark skips empty files."""
-    return _named(spark.read.load(folder, "binaryFile", FILE_SCHEMA, pathGlobFilter=FILE_PATTERN))
+    """``file_name`` and ``file_bytes`` of every .xlsx file in a folder."""
+    files = _named(spark.read.load(folder, "binaryFile", FILE_SCHEMA, pathGlobFilter=FILE_PATTERN))
+    # Spark lists empty files but gives no row for them, so they would go unreported.
+    listed = [(unquote(posixpath.basename(uri)), b"") for uri in files.inputFiles()]
+    empty = local_table(spark, listed, files.schema).join(files, "file_name", "left_anti")
+    return files.union(empty)
 
 
 def watch_workbook_files(spark: SparkSession, folder: str, **options: str | int) -> DataFrame:
     """Like :func:`read_workbook_files`, as a stream of the files that arrive."""
-    reader = spark.readStream.options(**(options or batch_limit(spark)))
+    reader = file_stream(spark, **options)
     return _named(reader.load(folder, "binaryFile", FILE_SCHEMA, pathGlobFilter=FILE_PATTERN))
 
 
-def _file_rows(content: bytes, all_sheets: bool, text_headers: Collection[str]) -> Iterator[tuple]:
+def _file_rows(content: bytes, is_measure: Mapping[str, bool], all_sheets: bool) -> Iterator[dict]:
     try:
         workbook = Workbook(content)
     except UNREADABLE as error:
-        problem = f"not a complete .xlsx file: {error!r}" if content else "the file is empty"
-        yield problem, None, None, None, None, None
+        yield {"problem": f"not a complete .xlsx file: {error!r}" if content else "an empty file"}
         return
-    yield None, len(workbook.sheets), None, None, None, None
+    yield {"sheets": len(workbook.sheets)}
 
     for sheet_no, sheet in enumerate(workbook.sheets[: None if all_sheets else 1], start=1):
         columns: dict[str, int] = {}
         for row_no, cells in workbook.rows(sheet):
+            row = {"sheet_no": sheet_no, "row_no": row_no, "not_numbers": [], "other_numbers": []}
             if row_no == 1:
                 for column in sorted(cells):
                     columns.setdefault(cells[column][0], column)
-            numbers, texts = [], []
+                yield row | {"not_numbers": list(columns)}
+                continue
             for header, column in columns.items():
-                if column not in cells:
-                    continue
-                text, numeric = cells[column]
-                try:
-                    if numeric and row_no > 1 and header not in text_headers:
-                        numbers.append((header, float(text)))
-                        continue
-                except ValueError:
-                    pass
-                texts.append((header, text))
-            yield None, None, sheet_no, row_no, numbers, texts
+                if column in cells:
+                    text, number = cells[column]
+                    if number is None:
+                        row["not_numbers"].append(header)
+                    if header in is_measure:
+                        row[header] = number if is_measure[header] else text
+                    elif number is not None:
+                        row["other_numbers"].append((header, number))
+            yield row
 
 
 def _decode(
-    batches: Iterator[pa.RecordBatch], all_sheets: bool, text_headers: Collection[str]
+    batches: Iterator[pa.RecordBatch], declared: pa.Schema, all_sheets: bool
 ) -> Iterator[pa.RecordBatch]:
+    is_measure = {field.name: field.type == pa.float64() for field in declared}
+    row_type = pa.struct([*_ROW_FIELDS, *declared])
     for batch in batches:
         files = batch.drop_columns("file_bytes")
         rows = (
             (index, row)
             for index, content in enumerate(batch["file_bytes"])
-            for row in _file_rows(content.as_py(), all_sheets, text_headers)
+            for row in _file_rows(content.as_py(), is_measure, all_sheets)
         )
         while chunk := list(islice(rows, BATCH_ROWS)):
             indices, values = zip(*chunk)
             yield pa.record_batch(
-                files.take(list(indices)).columns + pa.array(values, _SHEET_ROW).flatten(),
-                names=files.schema.names + [field.name for field in _SHEET_ROW],
+                files.take(list(indices)).columns + pa.array(values, row_type).flatten(),
+                names=files.schema.names + [field.name for field in row_type],
             )
 
 
 def decode_workbooks(
-    files: DataFrame, all_sheets: bool = False, text_headers: Collection[str] = ID_HEADERS
+    files: DataFrame, schema: StructType = DECLARED_SCHEMA, all_sheets: bool = False
 ) -> DataFrame:
     """Replace ``file_bytes`` by the rows of each file's first sheet, or of all its sheets.
 
     Every file gives one row without a ``row_no``, which holds its number of ``sheets`` or the
-    ``problem`` that makes it unreadable. Every non-empty sheet row gives its ``numbers`` and its
-    other cells as ``texts``, both by header. Row 1 holds the headers, and of a repeated header the
-    leftmost counts. Cells below ``text_headers`` stay text even if they are stored as numbers.
+    ``problem`` that makes it unreadable. Every non-empty sheet row gives a row with:
+
+    - a column per header of ``schema``: the cell's stored text, or its number if it is a measure;
+    - ``other_numbers``: the numbers below all other headers, by header;
+    - ``not_numbers``: the headers of its texts, booleans and errors. For row 1, all headers.
+
+    Headers are matched exactly and in any order, and of a repeated header the leftmost counts.
     """
     cores = files.sparkSession.sparkContext.defaultParallelism
     if not files.isStreaming and estimated_bytes(files) < cores * SPREAD_BYTES_PER_CORE:
         files = files.repartition(cores)
-    decoded = from_arrow_schema(pa.schema(_SHEET_ROW))
-    schema = StructType(files.drop("file_bytes").schema.fields + decoded.fields)
-    decode = partial(_decode, all_sheets=all_sheets, text_headers=frozenset(text_headers))
-    return files.mapInArrow(decode, schema)
+    added = from_arrow_schema(pa.schema(_ROW_FIELDS)).fields + schema.fields
+    decode = partial(_decode, declared=to_arrow_schema(schema), all_sheets=all_sheets)
+    return files.mapInArrow(decode, StructType(files.drop("file_bytes").schema.fields + added))
+
+
+def _data_rows(decoded: DataFrame, headers: Sequence[str]) -> DataFrame:
+    return decoded.where("row_no > 1").withColumnsRenamed({h: column_name(h) for h in headers})
 
 
 def declared_rows(
     decoded: DataFrame, keep: Sequence[str], schema: StructType = DECLARED_SCHEMA
 ) -> DataFrame:
     """The sheet rows that have a value under a header of ``schema``, with a column per header."""
-    numbers, texts = F.col("numbers"), F.col("texts")
-    cells = {
-        column_name(field.name): (numbers if field.dataType == DoubleType() else texts)[field.name]
-        for field in schema
-    }
-    wide = decoded.where("row_no > 1").withColumns(cells).select(*keep, "row_no", *cells)
-    return wide.dropna(how="all", subset=list(cells))
+    columns = [quoted(column_name(header)) for header in schema.names]
+    wide = _data_rows(decoded, schema.names).selectExpr(*keep, "row_no", *columns)
+    return wide.dropna(how="all", subset=columns)
 
 
-def sheet_facts(
-    decoded: DataFrame, keep: Sequence[str], schema: StructType | None = DECLARED_SCHEMA
+def declared_facts(
+    decoded: DataFrame, keep: Sequence[str] = (), schema: StructType = DECLARED_SCHEMA
 ) -> DataFrame:
-    """One fact per numeric cell below a measure header of ``schema``, or of any name if None."""
-    header = F.col("header_text")
-    cells = decoded.select(
-        *keep,
-        *(F.col("texts")[name].alias(column_name(name)) for name in ID_HEADERS),
-        F.explode("numbers").alias("header_text", "emissions"),
-    ).where(header.startswith(HEADER_PREFIX))
-    if schema is not None:
-        cells = cells.where(header.isin(schema.names))
-    return cells.withColumns(
-        {"year": header_year(header), "vehicle_type": header_vehicle_type(header)}
-    )
+    """One fact per numeric cell below a measure header of ``schema``."""
+    measures = find_measures(schema.names, HEADER_PREFIX)
+    cells = unpivot_measures(_data_rows(decoded, ID_HEADERS), measures, [*keep, *ID_COLUMNS])
+    return cells.where("emissions IS NOT NULL")
 
 
-def unreadable_files(files: DataFrame, decoded: DataFrame) -> DataFrame:
-    """``file_name`` and ``reason`` of each file of a folder that could not be read."""
-    names = [(unquote(posixpath.basename(uri)),) for uri in files.inputFiles()]
-    listed = local_table(files.sparkSession, names, "file_name string")
-    opened = decoded.where("row_no IS NULL").select("file_name", "sheets", "problem")
+def undeclared_facts(decoded: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One fact, with its ``header_text``, per numeric cell below any other measure header."""
+    header = F.col("header_text")
     return (
-        listed.join(opened, "file_name", "left")
-        .where("sheets IS NULL")
-        .select("file_name", F.coalesce("problem", F.lit("the file is empty")).alias("reason"))
+        _data_rows(decoded, ID_HEADERS)
+        .select(*keep, *ID_COLUMNS, F.explode("other_numbers").alias("header_text", "emissions"))
+        .where(header.startswith(HEADER_PREFIX))
+        .withColumns({"year": header_year(header), "vehicle_type": header_vehicle_type(header)})
     )

@@ -28,14 +28,21 @@ UNREADABLE = (
 # How the format spells characters that XML cannot hold, such as a carriage return.
 _ESCAPE = re.compile(r"_x(00[0-9A-Fa-f]{2})_")
 
-# A cell's stored text, and whether it is stored as a number.
-Cell = tuple[str, bool]
+# A cell's stored text, and its number if it is stored as one.
+Cell = tuple[str, float | None]
 
 
 def _column_number(letters: str) -> int:
     return sum((ord(letter) - 64) * 26**place for place, letter in enumerate(letters[::-1].upper()))
 
 
+def _number(text: str) -> float | None:
+    try:
+        return float(text)
+    except ValueError:
+        return None
+
+
 def _unescaped(text: str) -> str:
     return _ESCAPE.sub(lambda code: chr(int(code[1], 16)), text) if "_x" in text else text
 
@@ -105,7 +112,7 @@ class Workbook:
                     elif kind == "str":
                         text = _unescaped(text)
                     if text:
-                        cells[column] = (text, kind == "n")
+                        cells[column] = (text, _number(text) if kind == "n" else None)
                 row.clear()
                 if cells:
                     yield row_no, cells

@@ -2,58 +2,69 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside.functions.numbers import is_finite, is_positive
-from kerbside.operators.joins import broadcast_if_small
+from kerbside.functions.names import measure_array, measure_index, quoted
+from kerbside.functions.numbers import is_finite
+from kerbside.operators.joins import broadcast_if_small, join_per_group
 from kerbside.operators.versions import drop_copies
-from kerbside.plans.analysis.facts import read_facts
-from kerbside.schema import FACT_COLUMNS, VALUE_KEY
+from kerbside.schema import FACT_COLUMNS, ID_COLUMNS, Measure, class_measures, find_measures
 from kerbside.sources.change_table import ChangeTable
 from kerbside.sources.sinks import write_once
-from kerbside.sources.tables import watch_table
+from kerbside.sources.tables import read_table, watch_table
 from kerbside.streaming.job import TABLE_FOLDER, StreamJob, apply_batch
 from kerbside.workspace import fresh_folder
 
 ALERT_FACTOR = 2
 
-_CELL = [*VALUE_KEY, "emissions_units"]
+_ALERT_SCHEMA = (
+    "record_id bigint, toid string, pollutant string, emissions_units string, year int, "
+    "vehicle_type string, emissions double, lowest double, highest double, side string"
+)
 
 
-def baseline(facts: DataFrame) -> DataFrame:
-    """The lowest and highest positive value that the inventory holds for each key and unit."""
-    return (
-        facts.where(is_positive(F.col("emissions")))
-        .dropna(subset=_CELL)
-        .groupBy(*_CELL)
-        .agg(F.min("emissions").alias("lowest"), F.max("emissions").alias("highest"))
-    )
+def baseline(inventory: DataFrame) -> DataFrame:
+    """Per link, pollutant and unit: the ``min_`` and ``max_`` positive value of every measure."""
+
+    def extreme(function: str, measure: Measure) -> Column:
+        cell, name = quoted(measure.column), f"{function}_{measure.vehicle_type}_{measure.year}"
+        usable = f"CASE WHEN {cell} > 0 AND {cell} < double('Infinity') THEN {cell} END"
+        return F.expr(f"{function}({usable}) AS {quoted(name)}")
+
+    measures = class_measures(inventory.columns)
+    extremes = (extreme(function, measure) for function in ("min", "max") for measure in measures)
+    return inventory.dropna(subset=ID_COLUMNS).groupBy(*ID_COLUMNS).agg(*extremes)
 
 
 def deviations(records: DataFrame, ranges: DataFrame) -> DataFrame:
     """The records above twice their baseline's highest value or below half its lowest."""
+    lowest, highest = (find_measures(ranges.columns, prefix) for prefix in ("min_", "max_"))
     value = F.col("emissions")
     side = F.when(value > ALERT_FACTOR * F.col("highest"), "high").when(
         value < F.col("lowest") / ALERT_FACTOR, "low"
     )
+    comparable = records.where(is_finite(value)).withColumn("measure", measure_index(lowest))
+    packed = ranges.select(
+        *ID_COLUMNS, measure_array(lowest).alias("lowest"), measure_array(highest).alias("highest")
+    )
     return (
-        records.where(is_finite(value))
-        .join(broadcast_if_small(ranges), _CELL)
+        join_per_group(comparable, packed, ID_COLUMNS)
+        .withColumns({name: F.col(name)[F.col("measure")] for name in ("lowest", "highest")})
         .select("record_id", *FACT_COLUMNS, "lowest", "highest", side.alias("side"))
         .dropna(subset="side")
     )
 
 
-def alerts_job(records: DataFrame, inventory_facts: DataFrame, folder: str) -> StreamJob:
-    """The baseline is stored at the first start.
+def alerts_job(records: DataFrame, inventory: DataFrame, folder: str) -> StreamJob:
+    """Append an alert for each deviating record. The baseline is stored at the first start.
 
     The stream keeps no state: redeliveries are recognised in the alerts table, which is far smaller
-    than the feed. That also lets adaptive execution split a busy link's share of the join.
+    than the feed.
     """
     spark = records.sparkSession
-    ranges = write_once(spark, f"{folder}/baseline", lambda: baseline(inventory_facts))
-    alerts = ChangeTable(spark, f"{folder}/{TABLE_FOLDER}", deviations(records, ranges).schema)
+    ranges = write_once(spark, f"{folder}/baseline", lambda: baseline(inventory))
+    alerts = ChangeTable(spark, f"{folder}/{TABLE_FOLDER}", _ALERT_SCHEMA)
 
     def append(batch: DataFrame, batch_id: int) -> None:
         raised = broadcast_if_small(alerts.read().select("record_id"))
@@ -68,5 +79,5 @@ def stream_revision_alerts(
 ) -> DataFrame:
     """Flag arriving values that are more than double or less than half of the inventory's."""
     records = watch_table(spark, data_dir, "emission_records")
-    folder = output_dir or fresh_folder(spark, "alerts")
-    return alerts_job(records, read_facts(spark, data_dir), folder).catch_up()
+    inventory = read_table(spark, data_dir, "link_inventory")
+    return alerts_job(records, inventory, output_dir or fresh_folder(spark, "alerts")).catch_up()

@@ -22,14 +22,18 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Fill in the state settings that the session leaves open, while a query copies them."""
-    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+def _stream_settings(spark: SparkSession) -> Iterator[None]:
+    """Fill in the settings that the session leaves open, for as long as a query takes to start."""
+    # Left alone, Spark would start a task for every single file of a batch just to list it.
+    listing_tasks = str(spark.sparkContext.defaultParallelism)
+    wanted = _STATE_SETTINGS | {_LISTING_TASKS_SETTING: listing_tasks}
+    unset = [name for name in wanted if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, _STATE_SETTINGS[name])
+        spark.conf.set(name, wanted[name])
     try:
         yield
     finally:
@@ -49,7 +53,7 @@ class StreamJob:
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start with one of Spark's triggers, such as ``processingTime="5 minutes"``."""
         writer = self.writer.trigger(**trigger) if trigger else self.writer
-        with _state_on_disk(self.spark):
+        with _stream_settings(self.spark):
             return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
 
     def catch_up(self) -> DataFrame:
@@ -81,7 +85,7 @@ def replacing(summary: DataFrame, folder: str) -> StreamJob:
 
 
 def apply_batch(table: ChangeTable, changes: DataFrame, batch_id: int) -> None:
-    """Store a micro-batch once. A replayed one is still computed, because that rebuilds its state."""
+    """Store a micro-batch once. A replayed one is still computed, to rebuild its state."""
     if not table.apply(f"batch-{batch_id}", changes):
         changes.write.format("noop").mode("append").save()
     table.compact_if_due()

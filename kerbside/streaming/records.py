@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import astuple
 from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,9 +27,20 @@ from kerbside.workspace import fresh_folder
 _BOUNDS_SCHEMA = "lo double, hi double, loaded bigint, present bigint, kept bigint"
 
 
+def _without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        _, firsts = np.unique(batch["record_id"], return_index=True)
+        yield batch.take(firsts)
+
+
 def first_deliveries(records: DataFrame, *columns: str) -> DataFrame:
-    """Some columns of the records that have not been seen before."""
-    return records.select("record_id", *columns).dropDuplicates(["record_id"])
+    """Some columns of the records that have not been seen before.
+
+    A stream's ``dropDuplicates`` merges nothing before its shuffle, so a storm of redeliveries of
+    one record would all go to one task. They are therefore thinned out where they are read.
+    """
+    wanted = records.select("record_id", *columns)
+    return wanted.mapInArrow(_without_nearby_copies, wanted.schema).dropDuplicates(["record_id"])
 
 
 def cleaning_job(records: DataFrame, inventory_facts: DataFrame, folder: str) -> StreamJob:
@@ -48,7 +62,7 @@ def temporal_summary_job(records: DataFrame, folder: str) -> StreamJob:
 
 
 def latest_values_job(records: DataFrame, folder: str) -> StreamJob:
-    """Each batch stores only the keys that it changed; a key's row with most versions is current."""
+    """Each batch stores only the keys it changed; a key's row with most versions is current."""
     spark = records.sparkSession
     reported = ["emissions_units", "emissions", "reported_at"]
     columns = [*VALUE_KEY, "record_id", *reported, "versions"]

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kerbside.functions.numbers import round_half_up
 from kerbside.operators.statistics import describe
 from kerbside.sources.archive import restore_workbooks
-from kerbside.sources.workbooks import decode_workbooks, sheet_facts, watch_workbook_files
+from kerbside.sources.workbooks import declared_facts, decode_workbooks, watch_workbook_files
 from kerbside.streaming.job import StreamJob, replacing
 from kerbside.workspace import fresh_folder
 
@@ -15,7 +15,7 @@ from kerbside.workspace import fresh_folder
 def workbook_summary_job(files: DataFrame, folder: str) -> StreamJob:
     """Each file is read once. An unreadable one adds nothing and does not stop the stream."""
     keys = ["vehicle_type", "year"]
-    summary = describe(sheet_facts(decode_workbooks(files), keep=[]), keys)
+    summary = describe(declared_facts(decode_workbooks(files)), keys)
     rounded = (round_half_up(name).alias(name) for name in ("sum", "mean"))
     return replacing(summary.select(*keys, *rounded, "count"), folder)
 

@@ -11,9 +11,14 @@ from uuid import uuid4
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbside.filesystem import make_scratch_folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 CONCURRENT_JOBS = 8
 
+# Row groups of a modest length let several tasks share the reading of one file.
+PARQUET_OPTIONS = {"parquet.block.row.count.limit": 200_000}
+
 T = TypeVar("T")
 
 
@@ -37,10 +42,14 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
 
 
 def materialize(df: DataFrame, partition_by: str | None = None) -> DataFrame:
-    """Compute ``df`` once into a Parquet table, which also tells the planner its real size."""
-    path = fresh_folder(df.sparkSession, "scratch")
-    df.write.parquet(path, partitionBy=partition_by)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    """Compute ``df`` once into a Parquet table that lasts as long as the application.
+
+    Besides saving repeated work, this tells the planner the real size of ``df``.
+    """
+    spark = df.sparkSession
+    path = f"{make_scratch_folder(spark, shared_folder(spark))}/table"
+    df.write.options(**PARQUET_OPTIONS).parquet(path, partitionBy=partition_by)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def checkpoint(df: DataFrame) -> DataFrame:

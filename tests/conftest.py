@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from kerbside.operators import joins
 from tests.support.tables import awkward_tables, write_tables
 
 
@@ -44,8 +45,9 @@ def settings(spark):
 
 
 @pytest.fixture
-def many_tasks(settings):
-    """Keep small shuffles spread over all partitions, as large ones would be."""
+def many_tasks(settings, monkeypatch):
+    """Spread small shuffles over all partitions and split their busy keys, as with large ones."""
+    monkeypatch.setattr(joins, "BUSY_ROWS", 0)
     settings({"spark.sql.adaptive.coalescePartitions.enabled": False})
 
 

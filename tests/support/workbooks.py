@@ -73,7 +73,8 @@ def read_naively(content: bytes) -> list[dict[int, dict[str, str | float]]] | No
         return unescape(re.sub(r"<f>.*?</f>|<[^>]*>", "", xml))
 
     shared = re.findall(r"<si>(.*?)</si>", parts.get("xl/sharedStrings.xml", ""), re.DOTALL)
-    targets = dict(re.findall(r'Id="(\w+)"[^>]*Target="(.*?)"', parts["xl/_rels/workbook.xml.rels"]))
+    links = parts["xl/_rels/workbook.xml.rels"]
+    targets = dict(re.findall(r'Id="(\w+)"[^>]*Target="(.*?)"', links))
     tabs = []
     for tab in re.findall(r'r:id="(\w+)"', parts["xl/workbook.xml"]):
         cell = r'<c r="([A-Z]+)(\d+)"(?: t="(\w+)")?>(.*?)</c>'

@@ -31,7 +31,7 @@ def altered(sample_dir, folder, table, toid, change):
     for name in ("link_inventory", "road_links", "unit_factors"):
         content = pq.read_table(f"{sample_dir}/{name}.parquet")
         if name == table:
-            rows = [row | change(row) if row["toid"] == toid else row for row in content.to_pylist()]
+            rows = [r | change(r) if r["toid"] == toid else r for r in content.to_pylist()]
             content = pa.Table.from_pylist(rows, content.schema)
         pq.write_table(content, folder / f"{name}.parquet")
     return str(folder)
@@ -52,7 +52,8 @@ def test_clusters_are_tight_and_their_means_are_written(spark, sample_dir, cells
     means = profiles.groupby(found.cluster).mean()
     distances = np.linalg.norm(profiles.to_numpy()[:, None] - means.to_numpy(), axis=2)
     assert list(means.index) == [0, 1, 2, 3, 4]
-    np.testing.assert_allclose(found.distance, distances[range(len(found)), found.cluster], atol=1e-9)
+    to_own_mean = distances[range(len(found)), found.cluster]
+    np.testing.assert_allclose(found.distance, to_own_mean, atol=1e-9)
     assert (distances.argmin(axis=1) == found.cluster).mean() >= 0.95
     assert (found.distance**2).sum() <= 0.5 * ((profiles - profiles.mean()) ** 2).sum().sum()
     written = pd.read_parquet(tmp_path / "mean_profiles.parquet").set_index("cluster").sort_index()

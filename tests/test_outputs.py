@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 from kerbside.plans.analysis import charts
 from kerbside.plans.analysis.facts import clean_facts, sql_view, unpivot_long
 from kerbside.plans.analysis.report import summary_report, write_report
-from kerbside.plans.analysis.summaries import VEHICLE, save_results, summarize
+from kerbside.plans.analysis.summaries import POLLUTANT, VEHICLE, save_results, summarize
 from kerbside.plans.audits.records import record_validation
 from kerbside.plans.feed.publishing import sorted_facts_export
 from kerbside.sources.sinks import write_csv
@@ -76,7 +76,8 @@ def test_the_report_adds_rounded_sums_and_shows_null_as_nothing(spark, tmp_path)
         "2025|nox|0.00|0.00|",
         "Total emissions: 1,234.50",
     ]
-    assert [block.split()[0] for block in blocks[2:]] == ["VEHICLE", "POLLUTANT", "TOP_CONTRIBUTORS"]
+    titles = [block.split()[0] for block in blocks[2:]]
+    assert titles == ["VEHICLE", "POLLUTANT", "TOP_CONTRIBUTORS"]
 
 
 def test_a_new_report_replaces_the_old_one(spark, sample_dir, empty_dir, tmp_path):
@@ -89,19 +90,27 @@ def test_a_new_report_replaces_the_old_one(spark, sample_dir, empty_dir, tmp_pat
 
 def test_chart_tables_show_gaps_as_null(spark):
     vehicle = VEHICLE.of(local_table(spark, [("nox", "taxi", 2019, 0.0)], FACTS))
-    assert_rows(charts.vehicle_year_matrix(vehicle), [("taxi", 0.0, None, None)])
+    assert_rows(charts.vehicle_year_matrix(vehicle), [("taxi", 0.0, None, None, [])])
     assert_rows(charts.class_shares(vehicle), [("taxi", 0.0, None, None)])
 
 
+def test_a_matrix_lists_the_pollutants_that_have_no_column(spark):
+    rows = [(name, "taxi", 2019, 1.0) for name in ("nox", "NOx", None)]
+    matrix = charts.year_pollutant_matrix(POLLUTANT.of(local_table(spark, rows, FACTS)), ["nox"])
+    assert_rows(matrix, [(2019, 1.0, [(None, 1.0), ("NOx", 1.0)])])
+
+
 def test_a_share_exactly_on_a_half_is_rounded_up(spark):
     vehicle = local_table(spark, [("a", 0.29), ("b", 19.71)], "vehicle_type string, sum double")
-    assert_rows(charts.class_shares(vehicle), [("a", 0.29, 1.5, "1.5%"), ("b", 19.71, 98.6, "98.6%")])
+    shares = charts.class_shares(vehicle)
+    assert_rows(shares, [("a", 0.29, 1.5, "1.5%"), ("b", 19.71, 98.6, "98.6%")])
 
 
 def test_analysts_can_ask_their_own_question(spark, sample_dir, awkward_dir):
     question = "SELECT count(*) FROM emissions_data"
     for data_dir in (sample_dir, awkward_dir):
-        assert_rows(sql_view(spark, data_dir, question), [(len(sql_rows("clean_facts", data_dir)),)])
+        facts = len(sql_rows("clean_facts", data_dir))
+        assert_rows(sql_view(spark, data_dir, question), [(facts,)])
 
 
 def test_fact_counts_are_logged(spark, awkward_dir, caplog):

@@ -8,7 +8,7 @@ from kerbside.plans.analysis.run import emissions_analysis_run, run_analysis
 from kerbside.plans.analysis.steps import scan_workbooks
 from kerbside.plans.intake.incremental import WorkbookStore, workbook_incremental_load
 from kerbside.plans.intake.workbooks import (
-    ingest_folder,
+    ingest_wide,
     workbook_facts_all_sheets,
     workbook_ingest,
     workbook_validation,
@@ -16,7 +16,7 @@ from kerbside.plans.intake.workbooks import (
 from kerbside.schema import DECLARED_SCHEMA, workbook_schema
 from kerbside.sources.change_table import ChangeTable
 from kerbside.sources.tables import read_table
-from kerbside.sources.workbooks import watch_workbook_files
+from kerbside.sources.workbooks import read_workbook_files, watch_workbook_files
 from kerbside.streaming.workbooks import stream_workbook_summary, workbook_summary_job
 from tests.support.compare import assert_rows, grouped, half_up
 from tests.support.tables import read_rows, write_tables
@@ -93,7 +93,8 @@ def test_sample_facts_come_from_all_sheets_and_measures(spark, sample_dir, sampl
             if header.startswith("Road_") and isinstance(value, float):
                 _, *middle, last = header.split("_")
                 year = int(last) if last.strip().isdigit() else None
-                expected.append((*origin, header, *map(row.get, IDS), year, "_".join(middle), value))
+                ids = map(row.get, IDS)
+                expected.append((*origin, header, *ids, year, "_".join(middle), value))
     assert_rows(workbook_facts_all_sheets(spark, sample_dir), expected)
 
 
@@ -155,9 +156,10 @@ def test_every_way_of_storing_a_cell_is_understood(spark, tmp_path):
     )
     (tmp_path / "in").mkdir()
     (tmp_path / "in" / "a b%.XLSX").write_bytes(workbook(sheet, sheet_rows(["x"]), shared=shared))
+    files = read_workbook_files(spark, str(tmp_path / "in"))
     schema = workbook_schema(["Taxi"], [2019, 2025])
     assert_rows(
-        ingest_folder(spark, str(tmp_path / "in"), str(tmp_path / "out"), schema),
+        ingest_wide(files, str(tmp_path / "out"), schema),
         [
             ("a b%.XLSX", 2, "007", " nox\r", None, 2.0, None),
             ("a b%.XLSX", 5, "x", None, None, None, None),
