@@ -39,6 +39,15 @@ def make_scratch_folder(spark: SparkSession, parent: str) -> str:
     return path
 
 
+def copy_only_match(spark: SparkSession, pattern: str, path: str) -> None:
+    """Copy the one small file that matches ``pattern`` to ``path``, replacing an earlier file."""
+    source_storage, glob = _locate(spark, pattern)
+    (match,) = source_storage.globStatus(glob)
+    storage, location = _locate(spark, path)
+    source, target = source_storage.open(match.getPath()), storage.create(location, True)
+    spark._jvm.org.apache.hadoop.io.IOUtils.copyBytes(source, target, storage.getConf())
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write one small UTF-8 file, replacing an earlier one."""
     storage, location = _locate(spark, path)

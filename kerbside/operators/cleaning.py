@@ -51,6 +51,8 @@ def trim_bounds(
     With a ``relative_error``, each bound may lie further out by that share of the values, which
     can save a pass. An error as large as a tail may leave that tail untrimmed.
     """
+    if tails[0] > tails[1]:
+        raise ValueError(f"The lower quantile must come first: {tails}")
     wanted = [Quantile(probability, relative_error) for probability in tails]
     present, missing, brackets = locate_quantiles(df, value, wanted)
     if not present:

@@ -13,10 +13,10 @@ from kerbside.functions.numbers import round_half_up, sum_rounded
 from kerbside.operators.ordering import number_summary
 from kerbside.operators.statistics import describe, pool
 from kerbside.plans.analysis.facts import clean_facts
-from kerbside.sources.sinks import write_csv, write_parquet
+from kerbside.sources.sinks import write_csv_file, write_parquet
 from kerbside.workspace import fresh_folder, materialize, run_together
 
-WRITERS = {"csv": write_csv, "parquet": write_parquet}
+WRITERS = {"csv": write_csv_file, "parquet": write_parquet}
 
 STACKED_COLUMNS = ("year", "pollutant", "vehicle_type", "sum", "mean", "std", "count", "emissions")
 

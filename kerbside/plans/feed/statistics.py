@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kerbside.functions.dates import month_start
 from kerbside.functions.numbers import is_finite, is_positive
 from kerbside.operators.boxes import sketched_boxes
-from kerbside.operators.cleaning import drop_missing, trim, trim_bounds, trim_groups
+from kerbside.operators.cleaning import TrimBounds, drop_missing, trim, trim_bounds, trim_groups
 from kerbside.operators.clipping import clip_ranges
 from kerbside.operators.sampling import sample_per_group
 from kerbside.operators.statistics import describe
@@ -31,14 +31,23 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "emission_records")
 
 
+def _exact_bounds(records: DataFrame) -> TrimBounds:
+    return trim_bounds(drop_missing(records).select("record_id", "emissions").distinct())
+
+
 def quantile_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact 1st and 99th percentile of all reported values, redeliveries counted once."""
-    values = drop_missing(_records(spark, data_dir)).select("record_id", "emissions").distinct()
-    bounds = trim_bounds(values)
+    bounds = _exact_bounds(_records(spark, data_dir))
     row = (bounds.present, bounds.lo, bounds.hi)
     return local_table(spark, [row], "n bigint, lo double, hi double")
 
 
+def trimmed_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct records whose value lies within the feed's own 1st and 99th percentile."""
+    records = _records(spark, data_dir).select("record_id", *FACT_COLUMNS)
+    return drop_copies(trim(records, _exact_bounds(records)))
+
+
 def trim_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trim each pollutant, unit and class on its own, so groups of large values keep theirs."""
     records = drop_missing(_records(spark, data_dir)).select("record_id", *FACT_COLUMNS)

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from kerbside import filesystem
 from kerbside.sources.tables import local_table
-from kerbside.workspace import PARQUET_OPTIONS
+from kerbside.workspace import PARQUET_OPTIONS, scratch_path
 
 MARKER = "_COMPLETE"
 
@@ -60,8 +60,17 @@ def write_csv(df: DataFrame, path: str) -> DataFrame:
     return read_csv(df.sparkSession, path, df.schema)
 
 
+def write_csv_file(summary: DataFrame, path: str) -> DataFrame:
+    """Write a summary as one plain CSV file that a spreadsheet can open; return it as stored."""
+    spark = summary.sparkSession
+    draft = scratch_path(spark)
+    summary.coalesce(1).write.options(**_CSV_DIALECT).csv(draft)
+    filesystem.copy_only_match(spark, f"{draft}/part-*", path)
+    return read_csv(spark, path, summary.schema)
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read what :func:`write_csv` wrote, with line breaks, empty text and nulls intact."""
+    """Read CSV as it is written here, with line breaks, empty text and nulls intact."""
     # Empty fields are null whatever the marker is, but the default marker would claim "" as well.
     unused_marker = uuid4().hex
     reader = spark.read.schema(schema).options(**_CSV_DIALECT)

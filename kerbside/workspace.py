@@ -41,13 +41,18 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid4().hex}"
 
 
+def scratch_path(spark: SparkSession) -> str:
+    """A new path in the shared folder for something that need not outlast the application."""
+    return f"{make_scratch_folder(spark, shared_folder(spark))}/table"
+
+
 def materialize(df: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute ``df`` once into a Parquet table that lasts as long as the application.
 
     Besides saving repeated work, this tells the planner the real size of ``df``.
     """
     spark = df.sparkSession
-    path = f"{make_scratch_folder(spark, shared_folder(spark))}/table"
+    path = scratch_path(spark)
     df.write.options(**PARQUET_OPTIONS).parquet(path, partitionBy=partition_by)
     return spark.read.schema(df.schema).parquet(path)
 

@@ -18,9 +18,9 @@ from tests.support.compare import assert_rows, sql_rows
 FACTS = "pollutant string, vehicle_type string, year int, emissions double"
 
 
-def csv_rows(folder):
+def csv_rows(output):
     rows = []
-    for path in sorted(folder.glob("*.csv")):
+    for path in sorted(output.glob("*.csv")) if output.is_dir() else [output]:
         with path.open(newline="", encoding="utf-8") as lines:
             rows += csv.DictReader(lines)
     return rows
@@ -47,6 +47,7 @@ def test_saved_summaries_are_in_order_and_replace_earlier_ones(
         "top_contributors": "top_contributors",
     }.items():
         expected = sorted(sql_rows(statement, awkward_dir), key=lambda row: row.pop("position"))
+        assert (tmp_path / f"{name}_analysis.csv").is_file()
         stored = csv_rows(tmp_path / f"{name}_analysis.csv")
         assert list(stored[0]) == list(expected[0])
         for key in list(expected[0])[:2]:

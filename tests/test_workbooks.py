@@ -187,7 +187,7 @@ def test_a_run_reports_damaged_files_and_replaces_its_outputs(spark, tmp_path, c
     inbox.mkdir()
     for name, content in (damaged_files() | {"good.xlsx": taxis(*range(1, 201))}).items():
         (inbox / name).write_bytes(content)
-    leftovers = [output / "temporal_analysis.csv", output / "visualizations/1_temporal_trends"]
+    leftovers = [output / "temporal_analysis.parquet", output / "visualizations/1_temporal_trends"]
     for folder in leftovers:
         folder.mkdir(parents=True)
         (folder / "part-from-a-stopped-run").write_text("half")
