@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbside.operators.sizing import estimated_bytes, shuffle_partitions
+
 BROADCAST_BYTES = 8 * 1024 * 1024
 
 # Busy keys are found by counting rows in this many hash buckets per shuffle partition.
@@ -16,20 +18,11 @@ BUCKETS_PER_PARTITION = 32
 BUSY_SHARE, BUSY_ROWS = 0.25, 5000
 
 
-def estimated_bytes(df: DataFrame) -> int:
-    """The planner's size for ``df``: that of its files if it is stored, else a generous guess."""
-    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
 def broadcast_if_small(df: DataFrame) -> DataFrame:
     """Mark ``df`` for broadcast if its size allows; a larger one is joined by shuffle."""
     return F.broadcast(df) if estimated_bytes(df) <= BROADCAST_BYTES else df
 
 
-def shuffle_partitions(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def busy_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition that holds for every key that would overload its task; None if there is none.
 

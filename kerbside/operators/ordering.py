@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.functions.numbers import whole_quotient
-from kerbside.operators.joins import join_per_group, shuffle_partitions
+from kerbside.operators.joins import join_per_group
+from kerbside.operators.sizing import shuffle_partitions
 from kerbside.workspace import checkpoint, materialize
 
 Order = Sequence[Column | str]

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.numbers import round_half_up, sum_rounded
 from kerbside.operators.ordering import number_summary
+from kerbside.operators.sizing import gather_if_small
 from kerbside.operators.statistics import describe, pool
 from kerbside.plans.analysis.facts import clean_facts
 from kerbside.sources.sinks import write_csv_file, write_parquet
@@ -53,7 +54,7 @@ SUMMARIES = (TEMPORAL, VEHICLE, POLLUTANT, CONTRIBUTORS)
 
 def summarize(facts: DataFrame, scale: int | None = 2) -> dict[str, DataFrame]:
     """All four summaries by name, rolled up from a single pass over the facts."""
-    finest = materialize(describe(facts, ("pollutant", "vehicle_type", "year")))
+    finest = gather_if_small(materialize(describe(facts, ("pollutant", "vehicle_type", "year"))))
     return {each.name: each.present(pool(finest, each.keys), scale) for each in SUMMARIES}
 
 
@@ -75,7 +76,7 @@ def save_summaries(
     targets = [(file_format, name) for file_format in WRITERS for name in summaries]
 
     def save(file_format: str, name: str) -> DataFrame:
-        rows = summaries[name].orderBy("position").drop("position")
+        rows = summaries[name].drop("position")
         return WRITERS[file_format](rows, f"{output_dir}/{name}_analysis.{file_format}")
 
     stored = dict(zip(targets, run_together(spark, (partial(save, *t) for t in targets))))

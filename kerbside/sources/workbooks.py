@@ -15,8 +15,8 @@ from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
 from kerbside.functions.names import header_vehicle_type, header_year, quoted
-from kerbside.operators.joins import estimated_bytes
 from kerbside.operators.reshape import unpivot_measures
+from kerbside.operators.sizing import scatter_if_small
 from kerbside.schema import (
     DECLARED_SCHEMA,
     HEADER_PREFIX,
@@ -33,9 +33,6 @@ FILE_PATTERN = "*.[xX][lL][sS][xX]"
 
 BATCH_ROWS = 4096
 
-# Below this many bytes per core, a scan has too few splits to keep the cores busy decoding.
-SPREAD_BYTES_PER_CORE = 32 * 1024 * 1024
-
 _ROW_FIELDS = [
     ("problem", pa.string()),
     ("sheets", pa.int32()),
@@ -129,12 +126,10 @@ def decode_workbooks(
 
     Headers are matched exactly and in any order, and of a repeated header the leftmost counts.
     """
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    if not files.isStreaming and estimated_bytes(files) < cores * SPREAD_BYTES_PER_CORE:
-        files = files.repartition(cores)
+    kept = files.drop("file_bytes").schema.fields
     added = from_arrow_schema(pa.schema(_ROW_FIELDS)).fields + schema.fields
     decode = partial(_decode, declared=to_arrow_schema(schema), all_sheets=all_sheets)
-    return files.mapInArrow(decode, StructType(files.drop("file_bytes").schema.fields + added))
+    return scatter_if_small(files).mapInArrow(decode, StructType(kept + added))
 
 
 def _data_rows(decoded: DataFrame, headers: Sequence[str]) -> DataFrame:
