@@ -114,7 +114,9 @@ def impute(tonnes: Tonnes) -> DataFrame:
     peers = {"fold": link_fold(), "substance": F.coalesce(substance, F.lit(0))}
     means = materialize(tonnes.wide(function="avg")).withColumn("tonnes", measure_array(measures))
     rows = means.where("array_max(tonnes) IS NOT NULL").withColumns(peers)
-    links = rows.groupBy("toid").agg(
+    # Only the main pollutants inform one another, so no group has more rows than there are of them.
+    odd_spelling = F.when(~F.col("pollutant").isin(*POLLUTANTS), F.col("pollutant"))
+    links = rows.groupBy("toid", odd_spelling).agg(
         F.collect_list(F.struct("pollutant", "fold", "substance", "tonnes")).alias("rows")
     )
     return (

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -23,18 +25,21 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if estimated_bytes(df) <= BROADCAST_BYTES else df
 
 
-def busy_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition that holds for every key that would overload its task; None if there is none.
+def tasks_needed(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """Over how many tasks a row's key should be spread; None if one is enough for every key.
 
-    It may hold for some quiet keys too. Finding it takes one pass over the key columns, and what
-    is collected is bounded by the number of shuffle partitions.
+    A quiet key that shares its hash bucket with a busy one is spread as well. This takes one pass
+    over the key columns, and collects a count per bucket.
     """
     partitions = shuffle_partitions(rows)
     bucket = F.pmod(F.xxhash64(*keys), F.lit(partitions * BUCKETS_PER_PARTITION))
-    sizes = dict(rows.groupBy(bucket).count().collect())
-    limit = max(BUSY_SHARE * sum(sizes.values()) / partitions, BUSY_ROWS)
-    busy = [number for number, size in sizes.items() if size > limit]
-    return bucket.isin(busy) if busy else None
+    sizes = Counter(dict(rows.groupBy(bucket).count().collect()))
+    limit = max(BUSY_SHARE * sizes.total() / partitions, BUSY_ROWS)
+    busy = {number: math.ceil(size / limit) for number, size in sizes.most_common() if size > limit}
+    if not busy:
+        return None
+    needed = F.map_from_arrays(F.lit(list(busy)), F.lit(list(busy.values())))
+    return F.when(bucket.isin(*busy), needed[bucket.cast("int")]).otherwise(1)
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -55,10 +60,9 @@ def join_per_group(
     """
     if estimated_bytes(groups) <= BROADCAST_BYTES:
         return join_null_safe(rows, F.broadcast(groups), keys, how)
-    busy = busy_keys(rows, keys)
-    if busy is None:
+    salts = tasks_needed(rows, keys)
+    if salts is None:
         return join_null_safe(rows, groups, keys, how)
-    salts = F.when(busy, shuffle_partitions(rows)).otherwise(1)
     salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
     repeated = groups.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return join_null_safe(salted, repeated, [*keys, "_salt"], how).drop("_salt")

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from kerbside.functions.numbers import whole_quotient
 from kerbside.operators.joins import join_per_group
 from kerbside.operators.reshape import spread
+from kerbside.operators.sizing import gather_if_small
 from kerbside.workspace import materialize
 
 # The natural logarithm of a finite double other than zero lies strictly between these.
@@ -31,6 +32,9 @@ _LOG_FLOOR, _LOG_CEILING = -746, 710
 COARSE_BINS = 64
 FINE_BINS = 16_384
 
+# A group's bracket of up to this many values is sorted within one task, not split further.
+TASK_VALUES = 200_000
+
 RankRule = Callable[[Column], Column]
 
 
@@ -73,10 +77,10 @@ def _coarse_bin(value: Column) -> Column:
     return F.when(~F.isnan(value), (F.signum(value) * magnitude * COARSE_BINS).cast("int"))
 
 
-def _fine_bin(value: Column, low: Column, high: Column, size: Column) -> Column:
-    """Split a bracket evenly, or into its single values once these are few."""
+def _fine_bin(value: Column, low: Column, high: Column, few: Column) -> Column:
+    """Split a bracket evenly, or into its single values once these are ``few``."""
     step = F.floor(F.try_divide(value - low, high - low) * FINE_BINS)
-    return F.when(size <= FINE_BINS, value).otherwise(step)
+    return F.when(few, value).otherwise(step)
 
 
 def _histogram(values: DataFrame, *bins: Column | str) -> DataFrame:
@@ -133,7 +137,7 @@ def locate_quantiles(df: DataFrame, column: str, wanted: Sequence[Quantile]) ->
 
 def _bin_within(bracket: Bracket) -> Column:
     value, low, high = F.col("_value"), F.lit(bracket.low), F.lit(bracket.high)
-    step = _fine_bin(value, low, high, F.lit(bracket.size))
+    step = _fine_bin(value, low, high, F.lit(bracket.size <= FINE_BINS))
     return F.when(value.between(low, high), F.struct(low.alias("bracket"), step.alias("step")))
 
 
@@ -170,7 +174,7 @@ def group_brackets(
 def _narrow(brackets: DataFrame, values: DataFrame, keys: Sequence[str]) -> DataFrame:
     value, low, high = F.col("_value"), F.col("low"), F.col("high")
     inside = join_per_group(values, brackets.where(low < high), [*keys, "_bin"])
-    step = _fine_bin(value, low, high, F.col("size")).alias("_step")
+    step = _fine_bin(value, low, high, F.col("size") <= TASK_VALUES).alias("_step")
     histogram = _histogram(
         inside.where(value.between(low, high)), *keys, "_bin", "n", "target", "_rank", step
     )
@@ -185,14 +189,20 @@ def group_order_statistics(
     """The exact values at some ranks of every group: ``keys``, ``n`` and one column per rank.
 
     Each rule turns a group's number of values, null and NaN left out, into a rank from 1 to n.
-    There may be any number of groups: nothing about them is collected.
+    Passes after the second read a copy of the bracketed values. There may be any number of groups,
+    since only the numbers of the open bins are collected.
     """
     values = _binned_values(df, keys, column)
     brackets = group_brackets(df, keys, column, ranks)
-    while True:
+    widest = math.inf
+    while widest > TASK_VALUES:
         brackets = materialize(brackets)
-        (widest,) = brackets.where("low < high").agg(F.max("size")).first()
-        if widest is not None:
-            brackets = _narrow(brackets, values, keys)
-        if widest is None or widest <= FINE_BINS:
-            return spread(brackets, [*keys, "n"], "target", "low", {name: name for name in ranks})
+        still_open = gather_if_small(brackets).where("low < high")
+        widest, open_bins = still_open.agg(F.max("size"), F.collect_set("_bin")).first()
+        if not open_bins:
+            break
+        values = values.where(f"_bin IN ({', '.join(map(str, open_bins))})")
+        if widest > TASK_VALUES:
+            values = materialize(join_per_group(values, still_open, [*keys, "_bin"], "left_semi"))
+        brackets = _narrow(brackets, values, keys)
+    return spread(brackets, [*keys, "n"], "target", "low", {name: name for name in ranks})

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbside.operators.joins import busy_keys
+from kerbside.operators.joins import tasks_needed
 from kerbside.operators.ordering import number_rows, with_neighbours
 
 
@@ -44,8 +44,8 @@ def history(
     These are ``lag`` and ``lead`` expressions of one row. Ordinary keys take a single shuffle and a
     window. Keys with too many rows for that are numbered in ranges, by many tasks.
     """
-    busy = busy_keys(df, keys)
-    ordinary = df if busy is None else df.where(~busy)
+    tasks = tasks_needed(df, keys)
+    ordinary = df if tasks is None else df.where(tasks == 1)
     versions = Window.partitionBy(*keys).orderBy(*order)
     columns = {"position": F.row_number(), **neighbours}
     result = (
@@ -53,7 +53,7 @@ def history(
         .withColumns({name: column.over(versions) for name, column in columns.items()})
         .withColumn("position", F.col("position").cast("long"))
     )
-    if busy is None:
+    if tasks is None:
         return result
-    numbered = number_rows(drop_copies(df.where(busy)), order, keys).drop("group_size")
+    numbered = number_rows(drop_copies(df.where(tasks > 1)), order, keys).drop("group_size")
     return result.unionByName(with_neighbours(numbered, keys, neighbours))

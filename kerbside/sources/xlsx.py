@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import lzma
 import posixpath
 import re
 import zlib
@@ -16,11 +17,13 @@ from zipfile import BadZipFile, ZipFile
 UNREADABLE = (
     BadZipFile,
     zlib.error,
+    lzma.LZMAError,
     expat.ExpatError,
     ElementTree.ParseError,
     EOFError,
     LookupError,
     OSError,
+    OverflowError,
     RuntimeError,
     ValueError,
 )

@@ -64,6 +64,7 @@ def test_crowded_values_are_narrowed_down_over_several_passes(spark, monkeypatch
 
 def test_groups_are_narrowed_down_independently(spark, monkeypatch):
     monkeypatch.setattr(quantiles, "FINE_BINS", 256)
+    monkeypatch.setattr(quantiles, "TASK_VALUES", 256)
     groups = {
         "crowded": crowded(2000),
         "negative": [-value for value in crowded(900)],

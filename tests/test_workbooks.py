@@ -17,6 +17,7 @@ from kerbside.schema import DECLARED_SCHEMA, workbook_schema
 from kerbside.sources.change_table import ChangeTable
 from kerbside.sources.tables import read_table
 from kerbside.sources.workbooks import read_workbook_files, watch_workbook_files
+from kerbside.sources.xlsx import UNREADABLE, Workbook
 from kerbside.streaming.workbooks import stream_workbook_summary, workbook_summary_job
 from tests.support.compare import assert_rows, grouped, half_up
 from tests.support.tables import read_rows, write_tables
@@ -182,6 +183,21 @@ def damaged_files():
     }
 
 
+def test_damage_to_any_byte_is_either_harmless_or_noticed_on_opening():
+    content = taxis(1.0, 2.0)
+    sound = Workbook(content)
+    expected = list(sound.rows(sound.sheets[0]))
+    for place in range(len(content)):
+        for flip in (0x01, 0x06, 0xFF):
+            damaged = bytearray(content)
+            damaged[place] ^= flip
+            try:
+                opened = Workbook(bytes(damaged))
+            except UNREADABLE:
+                continue
+            assert list(opened.rows(opened.sheets[0])) == expected
+
+
 def test_a_run_reports_damaged_files_and_replaces_its_outputs(spark, tmp_path, caplog):
     inbox, output = tmp_path / "in", tmp_path / "out"
     inbox.mkdir()
