@@ -112,8 +112,8 @@ def impute(tonnes: Tonnes) -> DataFrame:
     # Odd spellings learn from the main pollutant that they mean, and all the rest from each other.
     substance = F.array_position(F.lit(list(POLLUTANTS)), normalise_pollutant(F.col("pollutant")))
     peers = {"fold": link_fold(), "substance": F.coalesce(substance, F.lit(0))}
-    means = materialize(tonnes.wide(function="avg")).withColumn("tonnes", measure_array(measures))
-    rows = means.where("array_max(tonnes) IS NOT NULL").withColumns(peers)
+    means = materialize(tonnes.wide(function="avg").withColumns(peers))
+    rows = means.withColumn("tonnes", measure_array(measures)).where("array_max(tonnes) >= 0")
     # Only the main pollutants inform one another, so no group has more rows than there are of them.
     odd_spelling = F.when(~F.col("pollutant").isin(*POLLUTANTS), F.col("pollutant"))
     links = rows.groupBy("toid", odd_spelling).agg(

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,10 +20,10 @@ ACCEPTED_TABLE = "accepted_records.parquet"
 QUARANTINE_TABLE = "quarantined_records.parquet"
 
 
-def with_reasons(
+def failing_records(
     records: DataFrame, links: DataFrame, classes: DataFrame, units: DataFrame
 ) -> DataFrame:
-    """Add ``reasons``: every check that the record fails. A null value is a valid withdrawal."""
+    """The records that fail any check, with their ``reasons``. A null value is a withdrawal."""
     looked_up = records
     for key, lookup in {"toid": links, "emissions_units": units, "vehicle_type": classes}.items():
         known = lookup.select(key, F.lit(True).alias(f"known_{key}"))
@@ -33,8 +36,10 @@ def with_reasons(
         "vehicle_type": F.col("known_vehicle_type"),
         "emissions": F.col("emissions").isNull() | is_quantity(F.col("emissions")),
     }
-    failures = (F.when(~passed.eqNullSafe(True), check) for check, passed in passes.items())
-    return looked_up.select(*records.columns, F.array_compact(F.array(*failures)).alias("reasons"))
+    fails = {check: ~passed.eqNullSafe(True) for check, passed in passes.items()}
+    reasons = F.array_compact(F.array(*(F.when(failed, check) for check, failed in fails.items())))
+    failing = looked_up.where(reduce(or_, fails.values()))
+    return failing.select(*records.columns, reasons.alias("reasons"))
 
 
 def record_validation(
@@ -46,7 +51,7 @@ def record_validation(
         read_table(spark, data_dir, name)
         for name in ("emission_records", "road_links", "vehicle_classes", "unit_factors")
     )
-    failing = with_reasons(records, links, classes, units).where("size(reasons) > 0")
+    failing = failing_records(records, links, classes, units)
     quarantined = write_parquet(drop_copies(failing), f"{output_dir}/{QUARANTINE_TABLE}")
     rejected_ids = broadcast_if_small(quarantined.select("record_id"))
     accepted = drop_copies(records).join(rejected_ids, "record_id", "left_anti")

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from kerbside import filesystem
 from kerbside.sources.tables import local_table
-from kerbside.workspace import PARQUET_OPTIONS, scratch_path
+from kerbside.workspace import parquet_writer, scratch_path
 
 MARKER = "_COMPLETE"
 
@@ -26,7 +26,7 @@ _CSV_DIALECT = {
 
 def write_parquet(df: DataFrame, path: str) -> DataFrame:
     """Write a Parquet table and return it as stored."""
-    df.write.mode("overwrite").options(**PARQUET_OPTIONS).parquet(path)
+    parquet_writer(df).mode("overwrite").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside.functions.names import measure_array, measure_index, quoted
+from kerbside.functions.names import measure_index, quoted
 from kerbside.functions.numbers import is_finite
 from kerbside.operators.joins import broadcast_if_small, join_per_group
 from kerbside.operators.versions import drop_copies
-from kerbside.schema import FACT_COLUMNS, ID_COLUMNS, Measure, class_measures, find_measures
+from kerbside.schema import FACT_COLUMNS, ID_COLUMNS, class_measures
 from kerbside.sources.change_table import ChangeTable
 from kerbside.sources.sinks import write_once
 from kerbside.sources.tables import read_table, watch_table
@@ -25,31 +25,32 @@ _ALERT_SCHEMA = (
 
 
 def baseline(inventory: DataFrame) -> DataFrame:
-    """Per link, pollutant and unit: the ``min_`` and ``max_`` positive value of every measure."""
+    """Per link, pollutant and unit: arrays of each measure's ``lowest`` and ``highest`` value.
 
-    def extreme(function: str, measure: Measure) -> Column:
-        cell, name = quoted(measure.column), f"{function}_{measure.vehicle_type}_{measure.year}"
-        usable = f"CASE WHEN {cell} > 0 AND {cell} < double('Infinity') THEN {cell} END"
-        return F.expr(f"{function}({usable}) AS {quoted(name)}")
+    Only finite values above zero count. The arrays name their measures in their metadata, so a
+    stored baseline stays readable when the inventory gains columns.
+    """
+    columns = [measure.column for measure in class_measures(inventory.columns)]
+    usable = [f"if({c} > 0 AND {c} < double('Infinity'), {c}, NULL)" for c in map(quoted, columns)]
+
+    def extremes(function: str, name: str) -> Column:
+        array = F.expr(f"array({', '.join(f'{function}({cell})' for cell in usable)})")
+        return array.alias(name, metadata={"measures": columns})
 
-    measures = class_measures(inventory.columns)
-    extremes = (extreme(function, measure) for function in ("min", "max") for measure in measures)
-    return inventory.dropna(subset=ID_COLUMNS).groupBy(*ID_COLUMNS).agg(*extremes)
+    links = inventory.dropna(subset=ID_COLUMNS).groupBy(*ID_COLUMNS)
+    return links.agg(extremes("min", "lowest"), extremes("max", "highest"))
 
 
 def deviations(records: DataFrame, ranges: DataFrame) -> DataFrame:
     """The records above twice their baseline's highest value or below half its lowest."""
-    lowest, highest = (find_measures(ranges.columns, prefix) for prefix in ("min_", "max_"))
+    own_measure = measure_index(class_measures(ranges.schema["lowest"].metadata["measures"]))
     value = F.col("emissions")
     side = F.when(value > ALERT_FACTOR * F.col("highest"), "high").when(
         value < F.col("lowest") / ALERT_FACTOR, "low"
     )
-    comparable = records.where(is_finite(value)).withColumn("measure", measure_index(lowest))
-    packed = ranges.select(
-        *ID_COLUMNS, measure_array(lowest).alias("lowest"), measure_array(highest).alias("highest")
-    )
+    comparable = records.where(is_finite(value)).withColumn("measure", own_measure)
     return (
-        join_per_group(comparable, packed, ID_COLUMNS)
+        join_per_group(comparable, ranges, ID_COLUMNS)
         .withColumns({name: F.col(name)[F.col("measure")] for name in ("lowest", "highest")})
         .select("record_id", *FACT_COLUMNS, "lowest", "highest", side.alias("side"))
         .dropna(subset="side")

@@ -9,7 +9,7 @@ from typing import TypeVar
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from kerbside.filesystem import make_scratch_folder
 
@@ -17,7 +17,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 CONCURRENT_JOBS = 8
 
 # Row groups of a modest length let several tasks share the reading of one file.
-PARQUET_OPTIONS = {"parquet.block.row.count.limit": 200_000}
+ROW_GROUP_ROWS = 200_000
 
 T = TypeVar("T")
 
@@ -46,6 +46,13 @@ def scratch_path(spark: SparkSession) -> str:
     return f"{make_scratch_folder(spark, shared_folder(spark))}/table"
 
 
+def parquet_writer(df: DataFrame) -> DataFrameWriter:
+    """A writer that wastes no time on dictionaries for measured values, which hardly repeat."""
+    doubles = (name for name, data_type in df.dtypes if data_type == "double")
+    plain = {f"parquet.enable.dictionary#{name}": False for name in doubles}
+    return df.write.option("parquet.block.row.count.limit", ROW_GROUP_ROWS).options(**plain)
+
+
 def materialize(df: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute ``df`` once into a Parquet table that lasts as long as the application.
 
@@ -53,7 +60,7 @@ def materialize(df: DataFrame, partition_by: str | None = None) -> DataFrame:
     """
     spark = df.sparkSession
     path = scratch_path(spark)
-    df.write.options(**PARQUET_OPTIONS).parquet(path, partitionBy=partition_by)
+    parquet_writer(df).parquet(path, partitionBy=partition_by)
     return spark.read.schema(df.schema).parquet(path)
 
 
