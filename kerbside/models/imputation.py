@@ -27,6 +27,9 @@ from kerbside.workspace import materialize
 # Keeps the exponential finite.
 MAX_LOG = 700.0
 
+# A cell that is 1,000 times too large drags its neighbours' estimates about 30 times off.
+SUSPECT_FACTOR = 100.0
+
 
 def _ratio(total: np.ndarray, count: np.ndarray) -> np.ndarray:
     return np.divide(total, count, out=np.full(total.shape, np.nan), where=count > 0)
@@ -131,3 +134,14 @@ def impute(tonnes: Tonnes) -> DataFrame:
 def missing_value_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate every inventory cell in tonnes, missing or not, from the link's other values."""
     return impute(Tonnes.read(spark, data_dir))
+
+
+def suspect_cells(spark: SparkSession, data_dir: str, factor: float = SUSPECT_FACTOR) -> DataFrame:
+    """The cells over a hundred times larger than their link's other values suggest.
+
+    These are mostly slips of unit. Unlike a trim, this finds them on quiet roads too, and spares
+    the large values of busy ones.
+    """
+    cells = missing_value_imputation(spark, data_dir)
+    compared = cells.withColumn("times_expected", F.try_divide("observed", "estimate"))
+    return compared.where(F.col("times_expected") > factor)

@@ -37,13 +37,13 @@ _OUTCOME = pa.struct(
 
 
 def _play(bins: dict[str, np.ndarray], reach: float) -> dict:
-    """Clip one group's sorted bins until nothing is beyond the limit or a cut splits a bin."""
+    """Clip one group's bins until nothing is beyond the limit or a cut splits a bin."""
     rounds = 0
     while True:
         size, low, high = bins["size"], bins["low"], bins["high"]
         kept = int(size.sum())
-        outcome = {"kept": kept, "lowest": bins["lowest"][0], "highest": bins["highest"][-1]}
-        if low[0] == high[-1]:
+        outcome = {"kept": kept, "lowest": bins["lowest"].min(), "highest": bins["highest"].max()}
+        if low.min() == high.max():
             return outcome | {"settled": True, "rounds": rounds}
         mean = (size * bins["mean"]).sum() / kept
         squares = (size * (bins["variance"] + (bins["mean"] - mean) ** 2)).sum()
@@ -53,7 +53,7 @@ def _play(bins: dict[str, np.ndarray], reach: float) -> dict:
             return outcome | {"settled": True, "rounds": rounds}
         rounds += 1
         if (~inside & (high >= mean - limit) & (low <= mean + limit)).any():
-            cuts = {"low": max(low[0], mean - limit), "high": min(high[-1], mean + limit)}
+            cuts = {"low": max(low.min(), mean - limit), "high": min(high.max(), mean + limit)}
             return cuts | {"settled": False, "rounds": rounds, "mean": mean, "limit": limit}
         bins = {name: column[inside] for name, column in bins.items()}
 

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kerbside.functions.numbers import round_half_up
-from kerbside.operators.reshape import unpivot_measures
+from kerbside.functions.numbers import percent, round_half_up
+from kerbside.operators.joins import broadcast_if_small
+from kerbside.operators.reshape import unpivot_measures, unpivot_types
 from kerbside.plans.network.tonnes import LINK_KEYS, Tonnes
+from kerbside.sources.tables import read_table
 
 FORECAST_YEAR = 2035
 
@@ -31,6 +33,29 @@ def vehicle_trend_change(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def change_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many percentage points each vehicle class adds to a district's change over all years.
+
+    A district's points add up to its change in percent. A link's class counts only if it has a
+    value in both the first and the last year, so that a gap is not mistaken for a fall.
+    """
+    tonnes = Tonnes.read(spark, data_dir)
+    first, last = tonnes.years[0], tonnes.years[-1]
+    ends = tonnes.in_years(first, last)
+    districts = read_table(spark, data_dir, "road_links").select("toid", "district")
+    links = ends.wide().join(broadcast_if_small(districts), "toid", "left")
+    area = ["district", "pollutant"]
+    before, after = F.col(f"tonnes_{first}"), F.col(f"tonnes_{last}")
+    area_before = F.sum(before).over(Window.partitionBy(*area))
+    return (
+        unpivot_types(links, ends.measures, area)
+        .dropna(subset=[str(year) for year in ends.years])
+        .groupBy(*area, "vehicle_type")
+        .agg(*(F.sum(str(year)).alias(f"tonnes_{year}") for year in ends.years))
+        .withColumn("change_points", percent(after - before, area_before))
+    )
+
+
 def link_trend_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each link's yearly tonnes side by side, and whether they rise from first year to last."""
     tonnes = Tonnes.read(spark, data_dir)

@@ -190,6 +190,7 @@ def test_clipping_is_exact_however_coarse_the_bins(spark, bins):
     groups = {
         "heavy tails": np.exp(rng.standard_t(3, 4000)).tolist(),
         "one at a time": [1.0] * 40 + [math.exp(2.5**power) for power in range(-12, 7)],
+        "within one bin": rng.uniform(1.00001, 1.00002, 50).tolist(),
         None: [0.1] * 30,
         "single": [7.0],
     }

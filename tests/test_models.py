@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from kerbside.models.anomalies import link_anomaly_scores
-from kerbside.models.imputation import missing_value_imputation
+from kerbside.models.imputation import missing_value_imputation, suspect_cells
 from kerbside.models.profiles import link_profile_clusters
 from kerbside.models.projection import projection_model
 from kerbside.models.road_class import road_class_prediction
@@ -134,6 +134,21 @@ def test_an_estimate_does_not_use_its_own_cell(spark, sample_dir, complete_link,
     assert after.estimate == pytest.approx(before.estimate, rel=1e-12)
 
 
+def test_a_slip_of_unit_makes_that_cell_suspect_and_no_other(
+    spark, sample_dir, complete_link, tmp_path
+):
+    def in_kilograms(row):
+        return {"road_taxi_2019": 1000 * row["road_taxi_2019"]} if row["pollutant"] == "nox" else {}
+
+    changed = altered(sample_dir, tmp_path, "link_inventory", complete_link, in_kilograms)
+    before, after = (
+        {row[:4] for row in suspect_cells(spark, folder).collect()}
+        for folder in (sample_dir, changed)
+    )
+    assert len(before) < 50
+    assert after - before == {(complete_link, "nox", "taxi", 2019)}
+
+
 def test_a_mistyped_cell_stands_out_but_a_busy_road_does_not(
     spark, sample_dir, complete_link, tmp_path
 ):

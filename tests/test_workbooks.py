@@ -7,6 +7,7 @@ import pytest
 from kerbside.plans.analysis.run import emissions_analysis_run, run_analysis
 from kerbside.plans.analysis.steps import scan_workbooks
 from kerbside.plans.intake.incremental import WorkbookStore, workbook_incremental_load
+from kerbside.plans.intake.resends import workbook_resend_changes
 from kerbside.plans.intake.workbooks import (
     ingest_wide,
     workbook_facts_all_sheets,
@@ -285,6 +286,25 @@ def test_loading_is_safe_against_late_repeated_and_stopped_batches(spark, tmp_pa
     assert_rows(store.facts.read().select("workbook_id", "emissions"), [(2, 2.0), (2, 2.0)])
 
 
+def test_a_resend_is_compared_with_the_last_readable_version(spark, tmp_path):
+    def links(*rows):
+        return workbook(sheet_rows(["TOID", "Road_Taxi_2019"], *rows))
+
+    sections = [["ring", 0.1], ["ring", 0.2], ["ring", 0.3]]
+    files = [
+        delivery(7, links(*sections, [None, 0.0], ["gone", 1.0], ["fixed", 0.0]), month=1),
+        delivery(2, b"", month=2),
+        delivery(3, links(*sections[::-1], [None, 0.0], ["new", 1.0], ["fixed", 2.0]), month=3),
+        delivery(4, links(), month=3),
+        delivery(5, links(), month=4),
+        delivery(6, links(["once", 1.0]), "b.xlsx"),
+    ]
+    assert_rows(
+        workbook_resend_changes(spark, write_tables(tmp_path, inventory_workbooks=files)),
+        [("a.xlsx", 3, 7, 1, 1, 1, 2), ("a.xlsx", 4, 3, 0, 4, 0, 0), ("a.xlsx", 5, 4, 0, 0, 0, 0)],
+    )
+
+
 def test_a_watched_folder_counts_each_file_once_across_restarts(spark, tmp_path):
     inbox = tmp_path / "in"
     inbox.mkdir()
