@@ -16,8 +16,8 @@ from kerbside.filesystem import make_scratch_folder
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 CONCURRENT_JOBS = 8
 
-# Row groups of a modest length let several tasks share the reading of one file.
-ROW_GROUP_ROWS = 200_000
+# Row groups of a modest size let several tasks share the reading of one file.
+ROW_GROUP_CELLS = 1_000_000
 
 T = TypeVar("T")
 
@@ -50,7 +50,8 @@ def parquet_writer(df: DataFrame) -> DataFrameWriter:
     """A writer that wastes no time on dictionaries for measured values, which hardly repeat."""
     doubles = (name for name, data_type in df.dtypes if data_type == "double")
     plain = {f"parquet.enable.dictionary#{name}": False for name in doubles}
-    return df.write.option("parquet.block.row.count.limit", ROW_GROUP_ROWS).options(**plain)
+    group_rows = ROW_GROUP_CELLS // len(df.columns)
+    return df.write.option("parquet.block.row.count.limit", group_rows).options(**plain)
 
 
 def materialize(df: DataFrame, partition_by: str | None = None) -> DataFrame:

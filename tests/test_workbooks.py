@@ -218,7 +218,9 @@ def test_a_run_reports_damaged_files_and_replaces_its_outputs(spark, tmp_path, c
     reasons = dict(spark.read.csv(str(output / "unreadable_workbooks.csv"), header=True).collect())
     assert reasons.keys() == damaged_files().keys() and all(reasons.values())
     assert not any((folder / "part-from-a-stopped-run").exists() for folder in leftovers)
-    assert len(list(output.glob("*_analysis.*"))) == 8
+    saved = {f"{name}_analysis.{ending}" for name in summaries for ending in ("csv", "parquet")}
+    assert len(saved) == 8
+    assert {path.name for path in output.glob("[a-z]*_analysis.*")} == saved
     assert len(list(output.glob("visualizations/[1-8]_*"))) == 8
     assert "Total emissions: 19,700.00" in (output / "analysis_report.txt").read_text()
 
