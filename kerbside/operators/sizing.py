@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 GATHER_BYTES = 1024 * 1024
-SCATTER_BYTES_PER_CORE = 32 * 1024 * 1024
+
+# What Spark gives one task to read, unless told otherwise.
+SPLIT_BYTES = 128 * 1024 * 1024
 
 
 def estimated_bytes(df: DataFrame) -> int:
@@ -17,13 +19,11 @@ def shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def wave_bytes(spark: SparkSession) -> int:
+    """How much input gives every core one task."""
+    return spark.sparkContext.defaultParallelism * SPLIT_BYTES
+
+
 def gather_if_small(df: DataFrame) -> DataFrame:
     """Read a tiny table in one task, which can then group and sort it without any shuffle."""
     return df.coalesce(1) if estimated_bytes(df) <= GATHER_BYTES else df
-
-
-def scatter_if_small(df: DataFrame) -> DataFrame:
-    """Before costly work on each row, deal out a table that has too few splits for the cores."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    is_small = not df.isStreaming and estimated_bytes(df) < cores * SCATTER_BYTES_PER_CORE
-    return df.repartition(cores) if is_small else df

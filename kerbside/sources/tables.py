@@ -10,7 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-BATCH_BYTES_PER_CORE = 128 * 1024 * 1024
+from kerbside.operators.sizing import wave_bytes
 
 # The wide inventory is not listed: it has a column for whichever classes and years were reported.
 SCHEMAS = {
@@ -50,8 +50,7 @@ def file_stream(spark: SparkSession, **options: str | int) -> DataStreamReader:
     """
     reader = spark.readStream.option("maxFileAge", "36500d")
     if "maxFilesPerTrigger" not in options:
-        cores = spark.sparkContext.defaultParallelism
-        reader = reader.option("maxBytesPerTrigger", cores * BATCH_BYTES_PER_CORE)
+        reader = reader.option("maxBytesPerTrigger", wave_bytes(spark))
     return reader.options(**options)
 
 

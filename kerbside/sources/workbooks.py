@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from kerbside.functions.names import header_vehicle_type, header_year, quoted
 from kerbside.operators.reshape import unpivot_measures
-from kerbside.operators.sizing import scatter_if_small
+from kerbside.operators.sizing import estimated_bytes, wave_bytes
 from kerbside.schema import (
     DECLARED_SCHEMA,
     HEADER_PREFIX,
@@ -26,13 +26,17 @@ from kerbside.schema import (
     find_measures,
 )
 from kerbside.sources.tables import file_stream, local_table
-from kerbside.sources.xlsx import UNREADABLE, Workbook
+from kerbside.sources.xlsx import UNREADABLE, Cells, Workbook
 
 FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 FILE_PATTERN = "*.[xX][lL][sS][xX]"
 
 BATCH_ROWS = 4096
 
+# Every task that shares a file must unzip all of it, so more pieces than this gain little.
+PIECE_BYTES, MAX_PIECES = 512 * 1024, 8
+
+_PIECE_COLUMNS = ["file_bytes", "_piece", "_pieces"]
 _ROW_FIELDS = [
     ("problem", pa.string()),
     ("sheets", pa.int32()),
@@ -63,33 +67,44 @@ def watch_workbook_files(spark: SparkSession, folder: str, **options: str | int)
     return _named(reader.load(folder, "binaryFile", FILE_SCHEMA, pathGlobFilter=FILE_PATTERN))
 
 
-def _file_rows(content: bytes, is_measure: Mapping[str, bool], all_sheets: bool) -> Iterator[dict]:
+def _bound_row(cells: Cells, columns: Mapping[str, int], is_measure: Mapping[str, bool]) -> dict:
+    row = {"not_numbers": [], "other_numbers": []}
+    for header, column in columns.items():
+        if column in cells:
+            text, number = cells[column]
+            if number is None:
+                row["not_numbers"].append(header)
+            if header in is_measure:
+                row[header] = number if is_measure[header] else text
+            elif number is not None:
+                row["other_numbers"].append((header, number))
+    return row
+
+
+def _piece_rows(
+    is_measure: Mapping[str, bool], all_sheets: bool, content: bytes, piece: int, pieces: int
+) -> Iterator[dict]:
+    """The data rows of one piece of a file. The first piece also describes file and headers."""
     try:
         workbook = Workbook(content)
+        sheets, description = workbook.sheets, {"sheets": len(workbook.sheets)}
     except UNREADABLE as error:
-        yield {"problem": f"not a complete .xlsx file: {error!r}" if content else "an empty file"}
-        return
-    yield {"sheets": len(workbook.sheets)}
+        problem = f"not a complete .xlsx file: {error!r}" if content else "an empty file"
+        sheets, description = [], {"problem": problem}
+    if piece == 0:
+        yield description
 
-    for sheet_no, sheet in enumerate(workbook.sheets[: None if all_sheets else 1], start=1):
+    for sheet_no, sheet in enumerate(sheets if all_sheets else sheets[:1], start=1):
         columns: dict[str, int] = {}
-        for row_no, cells in workbook.rows(sheet):
-            row = {"sheet_no": sheet_no, "row_no": row_no, "not_numbers": [], "other_numbers": []}
-            if row_no == 1:
-                for column in sorted(cells):
-                    columns.setdefault(cells[column][0], column)
-                yield row | {"not_numbers": list(columns)}
+        for row_no, cells in workbook.rows(sheet, piece, pieces):
+            place = {"sheet_no": sheet_no, "row_no": row_no}
+            if row_no > 1:
+                yield place | _bound_row(cells, columns, is_measure)
                 continue
-            for header, column in columns.items():
-                if column in cells:
-                    text, number = cells[column]
-                    if number is None:
-                        row["not_numbers"].append(header)
-                    if header in is_measure:
-                        row[header] = number if is_measure[header] else text
-                    elif number is not None:
-                        row["other_numbers"].append((header, number))
-            yield row
+            for column in sorted(cells):
+                columns.setdefault(cells[column][0], column)
+            if piece == 0:
+                yield place | {"not_numbers": list(columns)}
 
 
 def _decode(
@@ -98,11 +113,11 @@ def _decode(
     is_measure = {field.name: field.type == pa.float64() for field in declared}
     row_type = pa.struct([*_ROW_FIELDS, *declared])
     for batch in batches:
-        files = batch.drop_columns("file_bytes")
+        files = batch.drop_columns(_PIECE_COLUMNS)
         rows = (
             (index, row)
-            for index, content in enumerate(batch["file_bytes"])
-            for row in _file_rows(content.as_py(), is_measure, all_sheets)
+            for index, piece in enumerate(zip(*batch.select(_PIECE_COLUMNS).columns))
+            for row in _piece_rows(is_measure, all_sheets, *(value.as_py() for value in piece))
         )
         while chunk := list(islice(rows, BATCH_ROWS)):
             indices, values = zip(*chunk)
@@ -112,6 +127,22 @@ def _decode(
             )
 
 
+def _in_pieces(files: DataFrame) -> DataFrame:
+    """Deal out files that are too few to keep all cores busy, letting tasks share large ones.
+
+    Many files are decoded where they are read, without a shuffle.
+    """
+    spark = files.sparkSession
+    if files.isStreaming or estimated_bytes(files) >= wave_bytes(spark):
+        return files.withColumns({"_piece": F.lit(0), "_pieces": F.lit(1)})
+    pieces = F.least(F.floor(F.length("file_bytes") / PIECE_BYTES) + 1, F.lit(MAX_PIECES))
+    return (
+        files.withColumn("_pieces", pieces)
+        .withColumn("_piece", F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1)))
+        .repartition(spark.sparkContext.defaultParallelism)
+    )
+
+
 def decode_workbooks(
     files: DataFrame, schema: StructType = DECLARED_SCHEMA, all_sheets: bool = False
 ) -> DataFrame:
@@ -129,7 +160,7 @@ def decode_workbooks(
     kept = files.drop("file_bytes").schema.fields
     added = from_arrow_schema(pa.schema(_ROW_FIELDS)).fields + schema.fields
     decode = partial(_decode, declared=to_arrow_schema(schema), all_sheets=all_sheets)
-    return scatter_if_small(files).mapInArrow(decode, StructType(kept + added))
+    return _in_pieces(files).mapInArrow(decode, StructType(kept + added))
 
 
 def _data_rows(decoded: DataFrame, headers: Sequence[str]) -> DataFrame:

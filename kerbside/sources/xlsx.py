@@ -28,11 +28,13 @@ UNREADABLE = (
     ValueError,
 )
 
+BLOCK_BYTES = 32 * 1024
+
 # How the format spells characters that XML cannot hold, such as a carriage return.
 _ESCAPE = re.compile(r"_x(00[0-9A-Fa-f]{2})_")
 
-# A cell's stored text, and its number if it is stored as one.
-Cell = tuple[str, float | None]
+# By column number: a cell's stored text, and its number if it is stored as one.
+Cells = dict[int, tuple[str, float | None]]
 
 
 def _column_number(letters: str) -> int:
@@ -46,6 +48,11 @@ def _number(text: str) -> float | None:
         return None
 
 
+def _row_number(attributes: dict[str, str]) -> int | None:
+    stated = attributes.get("r", "")
+    return int(stated) if stated.isdecimal() and len(stated) < 10 else None
+
+
 def _unescaped(text: str) -> str:
     return _ESCAPE.sub(lambda code: chr(int(code[1], 16)), text) if "_x" in text else text
 
@@ -71,9 +78,7 @@ class Workbook:
         ]
         if not self.sheets:
             raise ValueError("the archive has no sheets")
-        for sheet in self.sheets:
-            with self._archive.open(sheet) as stream:
-                expat.ParserCreate(namespace_separator="}").ParseFile(stream)
+        self._cuts = {sheet: self._check(sheet) for sheet in self.sheets}
         shared = dict(parts.values()).get("sharedStrings")
         items = self._parse(shared).iterfind("{*}si") if shared else ()
         self._shared = {str(index): _joined_text(item) for index, item in enumerate(items)}
@@ -92,30 +97,58 @@ class Workbook:
             for link in self._parse(posixpath.join(folder, "_rels", f"{name}.rels"))
         }
 
-    def rows(self, sheet: str) -> Iterator[tuple[int, dict[int, Cell]]]:
-        """Stream a sheet's rows as their number and their non-empty cells by column number."""
-        row_no, columns = 0, {}
+    def _check(self, sheet: str) -> list[int]:
+        """Check a sheet's XML, which is far quicker than reading it, and find where it can be cut.
+
+        Returns the offset of its second row, and of about one numbered row per block after that.
+        """
+        parser, offsets = expat.ParserCreate(namespace_separator="}"), []
+
+        def note(tag: str, attributes: dict[str, str]) -> None:
+            if tag.endswith("}row") and (len(offsets) < 2 or _row_number(attributes)):
+                offsets.append(parser.CurrentByteIndex)
+                parser.StartElementHandler = note if len(offsets) < 2 else None
+
         with self._archive.open(sheet) as stream:
-            for _, row in ElementTree.iterparse(stream):
-                if not row.tag.endswith("}row"):
-                    continue
-                stated = row.get("r", "")
-                row_no = int(stated) if stated.isdecimal() and len(stated) < 10 else row_no + 1
-                value_tag, column, cells = row.tag.removesuffix("row") + "v", 0, {}
-                for cell in row:
-                    letters = cell.get("r", "").rstrip("0123456789")
-                    if letters not in columns:
-                        columns[letters] = _column_number(letters)
-                    column = columns[letters] or column + 1
-                    kind, text = cell.get("t", "n"), cell.findtext(value_tag, "")
-                    if kind == "s":
-                        text = self._shared.get(text.strip())
-                    elif kind == "inlineStr":
-                        text = "".join(map(_joined_text, cell))
-                    elif kind == "str":
-                        text = _unescaped(text)
-                    if text:
-                        cells[column] = (text, _number(text) if kind == "n" else None)
-                row.clear()
-                if cells:
-                    yield row_no, cells
+            while block := stream.read(BLOCK_BYTES):
+                parser.StartElementHandler = note
+                parser.Parse(block)
+        parser.Parse(b"", True)
+        return offsets[1:]
+
+    def _row_elements(self, sheet: str, piece: int, pieces: int) -> Iterator[Element]:
+        """The sheet's first row, and then one of ``pieces`` even shares of the rest."""
+        cuts = [*self._cuts[sheet], self._archive.getinfo(sheet).file_size]
+        share = (cuts[(len(cuts) - 1) * edge // pieces] for edge in (piece, piece + 1))
+        parser = ElementTree.XMLPullParser()
+        with self._archive.open(sheet) as stream:
+            for start, end in ((0, cuts[0]), share):
+                stream.seek(start)
+                while block := stream.read(min(BLOCK_BYTES, end - stream.tell())):
+                    parser.feed(block)
+                    parser.flush()
+                    yield from (row for _, row in parser.read_events() if row.tag.endswith("}row"))
+
+    def rows(self, sheet: str, piece: int = 0, pieces: int = 1) -> Iterator[tuple[int, Cells]]:
+        """Stream the number and cells of a piece's non-empty rows. Every piece includes row 1."""
+        row_no, columns = 0, {}
+        for index, row in enumerate(self._row_elements(sheet, piece, pieces)):
+            row_no = _row_number(row.attrib) or row_no + 1
+            value_tag, column, cells = row.tag.removesuffix("row") + "v", 0, {}
+            for cell in row:
+                letters = cell.get("r", "").rstrip("0123456789")
+                if letters not in columns:
+                    columns[letters] = _column_number(letters)
+                column = columns[letters] or column + 1
+                kind, text = cell.get("t", "n"), cell.findtext(value_tag, "")
+                if kind == "s":
+                    text = self._shared.get(text.strip())
+                elif kind == "inlineStr":
+                    text = "".join(map(_joined_text, cell))
+                elif kind == "str":
+                    text = _unescaped(text)
+                if text:
+                    cells[column] = (text, _number(text) if kind == "n" else None)
+            row.clear()
+            if cells and (row_no == 1 or index > 0 or piece == 0):
+                yield row_no, cells

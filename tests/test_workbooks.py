@@ -4,6 +4,7 @@ from datetime import datetime
 
 import pytest
 
+from kerbside.operators import sizing
 from kerbside.plans.analysis.run import emissions_analysis_run, run_analysis
 from kerbside.plans.analysis.steps import scan_workbooks
 from kerbside.plans.intake.incremental import WorkbookStore, workbook_incremental_load
@@ -15,6 +16,8 @@ from kerbside.plans.intake.workbooks import (
     workbook_validation,
 )
 from kerbside.schema import DECLARED_SCHEMA, workbook_schema
+from kerbside.sources import workbooks as workbook_source
+from kerbside.sources import xlsx
 from kerbside.sources.change_table import ChangeTable
 from kerbside.sources.tables import read_table
 from kerbside.sources.workbooks import read_workbook_files, watch_workbook_files
@@ -171,6 +174,29 @@ def test_every_way_of_storing_a_cell_is_understood(spark, tmp_path):
     assert spark.read.csv(str(tmp_path / "out/unreadable_workbooks.csv"), header=True).isEmpty()
 
 
+@pytest.mark.parametrize("first_row", ['<row r="1">{}</row>', '<row r="2">{}</row>', "<row/>", ""])
+def test_the_pieces_of_a_sheet_hold_each_row_once(first_row, monkeypatch):
+    monkeypatch.setattr(xlsx, "BLOCK_BYTES", 64)
+    cell = '<c t="str"><v><![CDATA[</row><row r="9">]]></v></c>'
+    numbered = (f'<row r="{10 * n}">{cell}</row><row/><row>{cell}</row>' for n in range(1, 12))
+    book = Workbook(workbook(first_row.format(cell) + f"<row>{cell}</row>" + "".join(numbered)))
+    whole = list(book.rows(book.sheets[0]))
+    assert [row_no for row_no, _ in whole[-3:]] == [102, 110, 112]
+    for count in (2, 5, 40):
+        pieces = [list(book.rows(book.sheets[0], piece, count)) for piece in range(count)]
+        assert [r for rows in pieces for r in rows if r[0] > 1] == [r for r in whole if r[0] > 1]
+        for rows in pieces:
+            assert [r for r in rows if r[0] == 1] == [r for r in whole if r[0] == 1]
+
+
+def test_sharing_files_among_tasks_changes_nothing(spark, sample_dir, monkeypatch):
+    files = read_table(spark, sample_dir, "inventory_workbooks")
+    monkeypatch.setattr(workbook_source, "PIECE_BYTES", 1000)
+    in_pieces = workbook_source.decode_workbooks(files, all_sheets=True)
+    monkeypatch.setattr(sizing, "SPLIT_BYTES", 0)
+    assert_rows(in_pieces, workbook_source.decode_workbooks(files, all_sheets=True).collect())
+
+
 def damaged_files():
     """Files that are made up and damaged on purpose, each in another way."""
     good = sheet_rows(["Road_Taxi_2019"], [1.0])
