@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside.operators.cleaning import TAILS, trim, trim_bounds
+from kerbside.operators.cleaning import TAILS, TrimBounds, trim, trim_bounds
 from kerbside.operators.quantiles import Quantile, locate_quantiles
 from kerbside.operators.reshape import unpivot_measures
 from kerbside.schema import ID_COLUMNS, class_measures, find_measures
@@ -38,15 +38,20 @@ def read_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return class_facts(read_table(spark, data_dir, "link_inventory"))
 
 
+def cleaning_bounds(facts: DataFrame, relative_error: float = 0.0) -> TrimBounds:
+    """Find the facts' 1st and 99th percentile, and log the counts before and after cleaning."""
+    bounds = trim_bounds(facts, relative_error=relative_error)
+    log.info("Loaded %d facts, %d of them with a value", bounds.loaded, bounds.present)
+    log.info("Kept %d facts from %s to %s after cleaning", bounds.kept, bounds.lo, bounds.hi)
+    return bounds
+
+
 def clean(facts: DataFrame, relative_error: float = 0.0) -> DataFrame:
     """Drop missing values and trim the rest to one pair of 1st and 99th percentile bounds.
 
     The bounds are found here, once, so everything built on the result shares them.
     """
-    bounds = trim_bounds(facts, relative_error=relative_error)
-    log.info("Loaded %d facts, %d of them with a value", bounds.loaded, bounds.present)
-    log.info("Kept %d facts from %s to %s after cleaning", bounds.kept, bounds.lo, bounds.hi)
-    return trim(facts, bounds)
+    return trim(facts, cleaning_bounds(facts, relative_error))
 
 
 def unpivot_long(spark: SparkSession, data_dir: str) -> DataFrame:

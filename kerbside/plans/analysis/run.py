@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import json
+from dataclasses import asdict
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from kerbside import filesystem
+from kerbside.operators.cleaning import trim
 from kerbside.plans.analysis.charts import write_chart_tables
-from kerbside.plans.analysis.facts import clean
+from kerbside.plans.analysis.facts import cleaning_bounds
 from kerbside.plans.analysis.report import write_report
 from kerbside.plans.analysis.summaries import STACKED_COLUMNS, save_summaries, stack, summarize
 from kerbside.plans.intake.workbooks import load_workbooks
@@ -17,6 +21,8 @@ from kerbside.sources.archive import restore_workbooks
 from kerbside.sources.workbooks import declared_facts, read_workbook_files
 from kerbside.workspace import fresh_folder, run_together
 
+COUNTS_FILE = "fact_counts.json"
+
 
 def run_analysis(
     spark: SparkSession,
@@ -29,11 +35,14 @@ def run_analysis(
     """Analyse the .xlsx files in ``input_dir`` and return the four summaries by name.
 
     ``output_dir`` receives the summaries as CSV and Parquet, the eight chart tables, the text
-    report and a list of unreadable files. Each replaces what an earlier run left, finished or not.
-    The workbooks are decoded once, and every output rests on the same trim bounds.
+    report, the fact counts and a list of unreadable files. Each replaces what an earlier run left,
+    finished or not. The workbooks are decoded once, and all outputs rest on the same trim bounds.
     """
     decoded = load_workbooks(read_workbook_files(spark, input_dir), output_dir, schema, all_sheets)
-    facts = clean(declared_facts(decoded, schema=schema), relative_error)
+    loaded = declared_facts(decoded, schema=schema)
+    bounds = cleaning_bounds(loaded, relative_error)
+    filesystem.write_text(spark, f"{output_dir}/{COUNTS_FILE}", json.dumps(asdict(bounds)) + "\n")
+    facts = trim(loaded, bounds)
     summaries = summarize(facts)
     run_together(
         spark,

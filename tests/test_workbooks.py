@@ -1,3 +1,4 @@
+import json
 import logging
 import statistics
 from datetime import datetime
@@ -44,6 +45,12 @@ def delivery(workbook_id, content, name="a.xlsx", month=1):
     }
 
 
+@pytest.fixture(scope="module")
+def sample_dir(data_root):
+    """The largest sample, because only it has every kind of faulty workbook."""
+    return str(data_root / "sf0.1")
+
+
 @pytest.fixture(scope="module")
 def samples(sample_dir):
     files = read_rows(sample_dir, "inventory_workbooks")
@@ -120,6 +127,23 @@ def test_sample_resends_replace_earlier_versions(spark, sample_dir, samples):
     assert_rows(workbook_incremental_load(spark, sample_dir), expected)
 
 
+def test_sample_workbooks_are_validated(spark, sample_dir, samples):
+    expected = []
+    for file in samples:
+        twins = [other for other in samples if other["file_bytes"] == file["file_bytes"]]
+        original = min(twin["workbook_id"] for twin in twins)
+        findings = ["unreadable"] + [None] * 5
+        if file["tabs"]:
+            headers, rows = set(file["tabs"][0].get(1, ())), [row for *_, row in data_rows([file])]
+            missing, extra = len(set(DECLARED) - headers), len(headers - set(DECLARED))
+            bad = sum(isinstance(row.get(name), str) for row in rows for name in MEASURES)
+            status = "missing_columns" if missing else "ok" if rows else "empty"
+            findings = [status, len(file["tabs"]), len(rows), missing, extra, bad]
+        copy_of = None if original == file["workbook_id"] else original
+        expected.append((file["workbook_id"], *findings, copy_of))
+    assert_rows(workbook_validation(spark, sample_dir), expected)
+
+
 def test_sample_workbooks_are_analysed(spark, sample_dir, samples):
     facts = declared_facts(samples)
     ordered, n = sorted(fact["value"] for fact in facts), len(facts)
@@ -241,6 +265,8 @@ def test_a_run_reports_damaged_files_and_replaces_its_outputs(spark, tmp_path, c
     assert_rows(summaries["vehicle"], [("Taxi", 2019, 19700.0, 100.0, 197, 1)])
     for message in ("Skipped 6 unreadable", "Loaded 200 facts", "Kept 197 facts"):
         assert message in caplog.text
+    counts = json.loads((output / "fact_counts.json").read_text())
+    assert counts == {"lo": 2.0, "hi": 198.0, "loaded": 200, "present": 200, "kept": 197}
     reasons = dict(spark.read.csv(str(output / "unreadable_workbooks.csv"), header=True).collect())
     assert reasons.keys() == damaged_files().keys() and all(reasons.values())
     assert not any((folder / "part-from-a-stopped-run").exists() for folder in leftovers)
