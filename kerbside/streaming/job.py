@@ -13,6 +13,7 @@ from kerbside.sources.change_table import ChangeTable
 from kerbside.sources.sinks import read_parquet_or_empty, write_parquet
 
 TABLE_FOLDER = "table"
+MIN_STATE_PARTITIONS = 8
 
 # No record is ever too late, so state never expires and must not be held on the heap.
 _STATE_SETTINGS = {
@@ -25,11 +26,14 @@ _STATE_SETTINGS = {
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+def _state_settings(spark: SparkSession) -> Iterator[None]:
     """Fill in the state settings that the session leaves open, while a query copies them."""
-    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+    # Every partition has a store of its own to open and commit, and Spark never merges them.
+    partitions = max(spark.sparkContext.defaultParallelism, MIN_STATE_PARTITIONS)
+    wanted = _STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(partitions)}
+    unset = [name for name in wanted if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, _STATE_SETTINGS[name])
+        spark.conf.set(name, wanted[name])
     try:
         yield
     finally:
@@ -49,7 +53,7 @@ class StreamJob:
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start with one of Spark's triggers, such as ``processingTime="5 minutes"``."""
         writer = self.writer.trigger(**trigger) if trigger else self.writer
-        with _state_on_disk(self.spark):
+        with _state_settings(self.spark):
             return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
 
     def catch_up(self) -> DataFrame:
