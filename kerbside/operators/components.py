@@ -7,19 +7,12 @@ steps, and each step is smaller than the one before.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.operators.joins import join_per_group
 from kerbside.workspace import materialize
 
-# A graph that has shrunk to this many edges, 4 MB of them, is finished within a single task.
-TASK_EDGES = 250_000
-
 
 def _simple(edges: DataFrame) -> DataFrame:
     """Store a graph without its loops and parallel edges."""
@@ -27,7 +20,7 @@ def _simple(edges: DataFrame) -> DataFrame:
     return materialize(ends.distinct())
 
 
-def _relabel(df: DataFrame, column: str, labels: DataFrame) -> DataFrame:
+def relabel(df: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` by their labels; those without one stay."""
     joined = join_per_group(df, labels.toDF(column, "_label"), [column], "left")
     return joined.withColumn(column, F.coalesce("_label", column)).drop("_label")
@@ -43,35 +36,27 @@ def _choose_labels(edges: DataFrame, step: int) -> DataFrame:
     return offers.groupBy("node").agg(F.min_by("offer.node", "offer.lot").alias("component"))
 
 
-def _label_remainder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    ends = [np.stack([batch["a"], batch["b"]]) for batch in batches]
-    if not ends:
-        return
-    nodes, indices = np.unique(np.hstack(ends), return_inverse=True)
-    a, b = indices.reshape(2, -1)
-    root = np.arange(len(nodes))
-    while (root[a] != root[b]).any():
-        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-        while (root != root[root]).any():
-            root = root[root]
-    yield pa.record_batch({"node": nodes, "component": nodes[root]})
-
+def component_labels(edges: DataFrame, start: str, end: str) -> DataFrame:
+    """A stored table of ``node`` and ``component``, for the nodes linked to some other node.
 
-def with_component(
-    edges: DataFrame, start: str, end: str, task_edges: int = TASK_EDGES
-) -> DataFrame:
-    """Add ``component``: a node id shared by exactly those edges that are connected.
-
-    Null ends connect nothing, and an edge with two of them gets a null component.
+    The label of a component is one of its nodes.
     """
     graph = _simple(edges.select(F.col(start).alias("a"), F.col(end).alias("b")))
     merges: list[DataFrame] = []
-    while graph.count() > task_edges:
+    while not graph.isEmpty():
         merges.append(materialize(_choose_labels(graph, step=len(merges))))
-        graph = _simple(_relabel(_relabel(graph, "a", merges[-1]), "b", merges[-1]))
+        graph = _simple(relabel(relabel(graph, "a", merges[-1]), "b", merges[-1]))
 
-    remainder = graph.coalesce(1).mapInArrow(_label_remainder, "node bigint, component bigint")
-    labels = materialize(remainder)
+    labels = merges.pop() if merges else graph.toDF("node", "component")
     for merge in reversed(merges):
-        labels = materialize(_relabel(merge, "component", labels))
-    return _relabel(edges.withColumn("component", F.coalesce(start, end)), "component", labels)
+        labels = materialize(relabel(merge, "component", labels))
+    return labels
+
+
+def with_component(edges: DataFrame, start: str, end: str) -> DataFrame:
+    """Add ``component``: a node id shared by exactly those edges that are connected.
+
+    Null ends connect nothing, and an edge with two of them gets a null component.
+    """
+    labels = component_labels(edges, start, end)
+    return relabel(edges.withColumn("component", F.coalesce(start, end)), "component", labels)

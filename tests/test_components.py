@@ -1,15 +1,13 @@
 import random
 
-import pytest
-
-from kerbside.operators.components import TASK_EDGES, with_component
+from kerbside.operators import components
+from kerbside.operators.components import with_component
 from kerbside.plans.network.corridors import corridors
 from kerbside.sources.tables import local_table
 from tests.support.compare import assert_rows
 
 
-@pytest.mark.parametrize("task_edges", [TASK_EDGES, 100, 0])
-def test_chains_stars_and_rings_each_form_one_component(spark, task_edges):
+def test_chains_stars_and_rings_each_form_one_component(spark):
     nodes = random.Random(4).sample(range(-(10**12), 10**12), 500)
     chain, star, ring = nodes[:200], nodes[200:400], nodes[400:450]
     shapes = {
@@ -21,12 +19,26 @@ def test_chains_stars_and_rings_each_form_one_component(spark, task_edges):
     }
     rows = [(shape, *edge) for shape, edges in shapes.items() for edge in edges]
     edges = local_table(spark, rows, "shape string, start bigint, end bigint")
-    labelled = with_component(edges, "start", "end", task_edges).collect()
+    labelled = with_component(edges, "start", "end").collect()
     assert len(labelled) == len(rows)
     assert len({row.component for row in labelled}) == len(shapes)
     assert len({(row.shape, row.component) for row in labelled}) == len(shapes)
 
 
+def test_even_a_tiny_graph_is_contracted_by_joins_and_never_in_one_task(spark, monkeypatch):
+    plans = []
+
+    def recording(df, store=components.materialize):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return store(df)
+
+    monkeypatch.setattr(components, "materialize", recording)
+    edges = local_table(spark, [(1, 2), (2, 3), (7, 8)], "start bigint, end bigint")
+    assert with_component(edges, "start", "end").select("component").distinct().count() == 2
+    for operator in ("Coalesce", "SinglePartition", "MapInArrow"):
+        assert plans and not any(operator in plan for plan in plans)
+
+
 def test_links_meet_at_either_end_but_not_at_unknown_junctions(spark):
     rows = [
         ("b", 1.0, 1, 2),
