@@ -2,16 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbside.llm.corpus import in_first_fold
 from kerbside.llm.exact_dedup import find_exact_duplicates, without_whitespace
+from kerbside.llm.lm_scoring import score_documents
 from kerbside.llm.packing import cut_documents, place_pieces
+from kerbside.llm.piece_codec import encode_documents
+from kerbside.llm.quality_classifier import score_quality, train_quality_model
 from kerbside.llm.quality_rules import MINIMAL, ablate, apply_policy, build_ledger
+from kerbside.llm.secret_patterns import BASE_PATTERNS
+from kerbside.llm.secret_scan import find_secrets, starter_model
 from kerbside.llm.simhash import find_near_duplicates
+from kerbside.llm.suffix_dedup import remove_repeated_passages
 from kerbside.sources.tables import read_table
 from kerbside.workspace import materialize
 
+# Below one half, because losing a good document costs more than keeping a poor one.
+QUALITY_THRESHOLD = 0.3
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents")
@@ -23,6 +33,16 @@ def packing_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     return place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove all but the first occurrence of every passage of 50 words or more."""
+    return remove_repeated_passages(read_documents(spark, data_dir))
+
+
+def piece_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode each document as SentencePiece ids, and check that they decode to its text."""
+    return encode_documents(read_documents(spark, data_dir), verify=True)
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group documents whose SimHash fingerprints are linked by steps of at most four bits."""
     found = find_near_duplicates(read_documents(spark, data_dir)).drop("text_hash")
@@ -36,6 +56,21 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.drop("text_hash")
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for quality, having learnt from the labels of four fifths of them."""
+    docs, held_out = read_documents(spark, data_dir), in_first_fold(5)
+    model = train_quality_model(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= QUALITY_THRESHOLD).cast("int")
+    return score_quality(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted")
+    )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document's log probability, having learnt from nine tenths of them."""
+    return score_documents(read_documents(spark, data_dir), held_out=in_first_fold(10))
+
+
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge each document by the standard quality rules, and say what a deciding rule costs."""
     ledger = materialize(build_ledger(read_documents(spark, data_dir)))
@@ -48,3 +83,22 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
         (~MINIMAL.accepts()).alias("base_failed"),
         *("kept", "failure_bits", "policy_version", "decisive_rule", "gained_without_rule"),
     )
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List where each document holds secrets, with counts and a checksum of the base matches."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        names = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(names, ",")
+
+    docs = read_documents(spark, data_dir)
+    return find_secrets(docs, starter_model(docs)).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in BASE_PATTERNS),
+        F.sha2(listed(of_kinds(*BASE_PATTERNS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )

@@ -5,10 +5,11 @@ from __future__ import annotations
 import os
 import random
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -103,3 +104,16 @@ def assert_matches_sql(actual: DataFrame, name: str, data_dir: str) -> None:
 
 def plan_of(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
+
+
+def assert_gradients(weights: dict, gradients: dict, loss: Callable[[], float]) -> None:
+    """Compare each gradient with the change in ``loss`` along a random direction."""
+    assert gradients.keys() == weights.keys()
+    draw = np.random.default_rng(0)
+    for name, original in list(weights.items()):
+        step, losses = draw.normal(0, 1e-7, original.shape), []
+        for sign in (1, -1, 0):
+            weights[name] = original + sign * step
+            losses.append(loss())
+        change = (losses[0] - losses[1]) / 2
+        assert np.isclose((gradients[name] * step).sum(), change, rtol=1e-4, atol=0), name
