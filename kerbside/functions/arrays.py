@@ -14,6 +14,11 @@ def known_sum(array: Column | str) -> Column:
     return F.aggregate(array, F.lit(0.0), lambda total, value: F.coalesce(total + value, total))
 
 
+def known_median(array: Column | str) -> Column:
+    """The middle known value, or the lower of the two in the middle."""
+    return F.get(F.sort_array(array, asc=False), (known_count(array) / 2).cast("int"))
+
+
 def difference(left: Column | str, right: Column | str) -> Column:
     """Element by element, null where either is unknown."""
     return F.zip_with(left, right, lambda a, b: a - b)

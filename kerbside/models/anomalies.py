@@ -13,7 +13,6 @@ from kerbside.functions.numbers import finite_log
 from kerbside.operators.joins import broadcast_if_small, join_per_group
 from kerbside.operators.reshape import pack
 from kerbside.plans.network.tonnes import Tonnes
-from kerbside.schema import POLLUTANTS
 from kerbside.sources.tables import read_table
 from kerbside.workspace import materialize
 
@@ -23,31 +22,56 @@ MIN_SPREAD = 0.1
 # No cell widens its peers' spread by more than this, so gross errors cannot hide one another.
 MAX_INFLUENCE = 1.5
 
+# A cell is normally zero if at most this share of the peers, or only one of several, has a value.
+RARE_SHARE = 0.05
+
 _PEERS = ("road_class", "pollutant")
 
 
-def _with_peer_figure(links: DataFrame, array: str, name: str, figure: Column) -> DataFrame:
-    """Add the array ``name``: an aggregate of each cell's ``value`` among the link's peers."""
+def _with_peer_figures(links: DataFrame, array: str, **figures: Column) -> DataFrame:
+    """Add an array per figure: an aggregate of each cell's ``value`` among the link's peers."""
     cells = links.select(*_PEERS, F.posexplode(array).alias("cell", "value"))
-    figures = pack(cells.groupBy(*_PEERS, "cell").agg(figure.alias(name)), _PEERS, "cell", name)
-    return join_per_group(links, materialize(figures.drop("cell")), _PEERS)
+    per_cell = cells.groupBy(*_PEERS, "cell").agg(*(f.alias(name) for name, f in figures.items()))
+    packed = pack(per_cell, _PEERS, "cell", *figures).drop("cell")
+    return join_per_group(links, materialize(packed), _PEERS)
 
 
 def _patterns(tonnes: Tonnes, register: DataFrame) -> DataFrame:
-    """The logarithm of each cell, less what is typical of that cell and less the link's size."""
+    """Two arrays for each link and pollutant.
+
+    ``pattern`` is the logarithm of each cell above zero, less what is typical of that cell and less
+    the link's size. A cell that is normally zero is measured against the peers' smallest other
+    cell. ``surprise`` is the squared deviation of a cell's being zero, or not being so.
+    """
     classes = broadcast_if_small(register.select("toid", "road_class"))
-    logs = F.transform(measure_array(tonnes.measures), finite_log).alias("logs")
-    links = materialize(tonnes.wide().join(classes, "toid", "left").select("toid", *_PEERS, logs))
-    same_link = Window.partitionBy("toid")
+    means = tonnes.wide(function="avg").join(classes, "toid", "left")
+    cells = measure_array(tonnes.measures).alias("cells")
+    links = materialize(means.select("toid", *_PEERS, cells))
+    value, same_link = F.col("value"), Window.partitionBy("toid")
+    emitters, known = F.count_if(value > 0), F.count(value)
+    is_rare = (emitters < known) & (emitters <= F.greatest(RARE_SHARE * known, F.lit(1)))
+    figures = {
+        "typical": F.when(~is_rare, F.avg(finite_log(value))),
+        "emitting": F.try_divide(emitters, known),
+    }
     size = F.try_divide(
         F.sum(known_sum("excess")).over(same_link), F.sum(known_count("excess")).over(same_link)
     )
+
+    def pattern(log: Column, typical: Column) -> Column:
+        return log - F.coalesce(typical, F.array_min("typical")) - F.col("size")
+
+    def surprise(cell: Column, share: Column) -> Column:
+        return (F.signum(cell) - share) ** 2 / (share * (1 - share) + MIN_SPREAD**2)
+
     return (
-        _with_peer_figure(links, "logs", "typical", F.avg("value"))
+        _with_peer_figures(links, "cells", **figures)
+        .withColumn("logs", F.transform("cells", finite_log))
         .withColumn("excess", difference("logs", "typical"))
-        .withColumn("size", size)
-        .withColumn("pattern", F.transform("excess", lambda excess: excess - F.col("size")))
-        .select("toid", *_PEERS, "pattern")
+        .withColumn("size", F.coalesce(size, F.lit(0.0)))
+        .withColumn("pattern", F.zip_with("logs", "typical", pattern))
+        .withColumn("surprise", F.zip_with("cells", "emitting", surprise))
+        .select("toid", *_PEERS, "typical", "pattern", "surprise")
     )
 
 
@@ -56,14 +80,18 @@ def anomaly_scores(tonnes: Tonnes, register: DataFrame) -> DataFrame:
 
     The ``score`` is the root mean square of the link's pattern, in standard deviations of its
     peers: about 1 for an ordinary link, however long or busy. Links without a known road class are
-    one another's peers.
+    one another's peers. A value where the peers have zero counts too, and so does the reverse.
     """
     distance = F.abs("value")
     mean_distance = F.avg(F.when(distance > MAX_INFLUENCE, MAX_INFLUENCE).otherwise(distance))
     spread = F.greatest(mean_distance * math.sqrt(math.pi / 2), F.lit(MIN_SPREAD))
-    links = _with_peer_figure(materialize(_patterns(tonnes, register)), "pattern", "spread", spread)
+    links = _with_peer_figures(materialize(_patterns(tonnes, register)), "pattern", spread=spread)
+
+    def square(cell: Column) -> Column:
+        unit = F.when(cell["typical"].isNull(), MIN_SPREAD).otherwise(cell["spread"])
+        return cell["surprise"] + F.coalesce((cell["pattern"] / unit) ** 2, F.lit(0.0))
 
-    squares = F.zip_with("pattern", "spread", lambda x, unit: x * x / (unit * unit))
+    squares = F.transform(F.arrays_zip("typical", "pattern", "spread", "surprise"), square)
     worst = F.array_max("squares")
     cell = F.array_position("squares", worst).cast("int") - 1
     labels = measure_labels(tonnes.measures, cell)
@@ -72,7 +100,7 @@ def anomaly_scores(tonnes: Tonnes, register: DataFrame) -> DataFrame:
         F.col("pollutant").alias("oddest_pollutant"),
         labels["vehicle_type"].alias("oddest_vehicle_type"),
         labels["year"].alias("oddest_year"),
-        F.exp(F.col("pattern")[cell]).alias("times_expected"),
+        F.coalesce(F.exp(F.col("pattern")[cell]), F.lit(0.0)).alias("times_expected"),
     )
     cells = F.sum(known_count("squares"))
     return (
@@ -91,5 +119,5 @@ def anomaly_scores(tonnes: Tonnes, register: DataFrame) -> DataFrame:
 
 def link_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score links by how unlike other roads of their class they are, to pick some for checking."""
-    tonnes = Tonnes.read(spark, data_dir).of_pollutants(*POLLUTANTS)
+    tonnes = Tonnes.read(spark, data_dir).tidied()
     return anomaly_scores(tonnes, read_table(spark, data_dir, "road_links"))

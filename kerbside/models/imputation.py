@@ -9,6 +9,7 @@ the estimates with the observed values is a held-out test.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 
@@ -17,9 +18,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbside.functions.arrays import known_count, known_median
 from kerbside.functions.names import measure_array, measure_labels, normalise_pollutant
 from kerbside.functions.numbers import finite_log
 from kerbside.models.folds import FOLDS, from_other_folds, link_fold
+from kerbside.operators.joins import join_per_group
 from kerbside.plans.network.tonnes import LINK_KEYS, Tonnes
 from kerbside.schema import POLLUTANTS, Measure
 from kerbside.workspace import materialize
@@ -109,9 +112,9 @@ def _estimator(measures: Sequence[Measure], typical: np.ndarray, emitting: np.nd
     return estimate("rows")
 
 
-def impute(tonnes: Tonnes) -> DataFrame:
-    """Every cell of each link and pollutant: its mean ``observed`` value and an ``estimate``."""
-    measures, cell = tonnes.measures, F.col("cell")
+def _estimate_links(tonnes: Tonnes) -> DataFrame:
+    """Per link and pollutant: arrays of its cells' mean ``tonnes`` and of their ``estimates``."""
+    measures = tonnes.measures
     # Odd spellings learn from the main pollutant that they mean, and all the rest from each other.
     substance = F.array_position(F.lit(list(POLLUTANTS)), normalise_pollutant(F.col("pollutant")))
     peers = {"fold": link_fold(), "substance": F.coalesce(substance, F.lit(0))}
@@ -125,23 +128,55 @@ def impute(tonnes: Tonnes) -> DataFrame:
     return (
         links.withColumn("estimates", _estimator(measures, *_learn(rows, len(measures))))
         .select("toid", F.inline(F.arrays_zip("rows", "estimates")))
-        .select("*", "rows.pollutant", F.posexplode("rows.tonnes").alias("cell", "observed"))
+        .select("toid", "rows.pollutant", "rows.tonnes", "estimates")
+    )
+
+
+def _cells(rows: DataFrame, measures: Sequence[Measure]) -> DataFrame:
+    cell = F.col("cell")
+    return (
+        rows.select("*", F.posexplode("tonnes").alias("cell", "observed"))
         .withColumns(measure_labels(measures, cell) | {"estimate": F.col("estimates")[cell]})
         .select(*LINK_KEYS, "vehicle_type", "year", "observed", "estimate")
     )
 
 
+def impute(tonnes: Tonnes) -> DataFrame:
+    """Every cell of each link and pollutant: its mean ``observed`` value and an ``estimate``."""
+    return _cells(_estimate_links(tonnes), tonnes.measures)
+
+
+def estimate_stored_cells(tonnes: Tonnes) -> DataFrame:
+    """Like :func:`impute`, but for the cells of every stored row and not for their means.
+
+    The rows of one link can be sections of very different length, so the link's estimates are
+    scaled to each row by the median ratio of its cells, which no single slip can move far.
+    """
+    stored = tonnes.rows.select(*LINK_KEYS, tonnes.cell_array().alias("tonnes"))
+    estimates = materialize(_estimate_links(tonnes).drop("tonnes"))
+    ratios = F.zip_with("tonnes", "estimates", lambda x, y: F.when(x > 0, F.try_divide(x, y)))
+    size = F.when(known_count("ratios") > 2, known_median("ratios")).otherwise(1.0)
+    rows = (
+        join_per_group(stored, estimates, LINK_KEYS)
+        .withColumn("ratios", ratios)
+        .withColumn("size", F.explode(F.array(size)))
+        .withColumn("estimates", F.transform("estimates", lambda value: value * F.col("size")))
+    )
+    return _cells(rows, tonnes.measures)
+
+
 def missing_value_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate every inventory cell in tonnes, missing or not, from the link's other values."""
     return impute(Tonnes.read(spark, data_dir))
 
 
 def suspect_cells(spark: SparkSession, data_dir: str, factor: float = SUSPECT_FACTOR) -> DataFrame:
-    """The cells over a hundred times larger than their link's other values suggest.
+    """The stored cells over a hundred times larger than their link's other values suggest.
 
     These are mostly slips of unit. Unlike a trim, this finds them on quiet roads too, and spares
-    the large values of busy ones.
+    the large values of busy ones. Where zero is expected, ``times_expected`` is infinite.
     """
-    cells = missing_value_imputation(spark, data_dir)
-    compared = cells.withColumn("times_expected", F.try_divide("observed", "estimate"))
-    return compared.where(F.col("times_expected") > factor)
+    observed, estimate = F.col("observed"), F.col("estimate")
+    cells = estimate_stored_cells(Tonnes.read(spark, data_dir)).where(observed > factor * estimate)
+    times_expected = F.coalesce(F.try_divide(observed, estimate), F.lit(math.inf))
+    return cells.withColumn("times_expected", times_expected)

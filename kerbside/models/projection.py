@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,14 +12,12 @@ from pyspark.sql import functions as F
 from kerbside.functions.names import measure_array
 from kerbside.functions.numbers import is_positive, row_total
 from kerbside.models.folds import cross_predict
-from kerbside.operators.joins import broadcast_if_small
+from kerbside.operators.joins import broadcast_if_small, join_per_group
 from kerbside.plans.network.tonnes import Tonnes
 from kerbside.sources.tables import read_table
 from kerbside.workspace import materialize
 
-# The commonest districts and road classes get an effect of their own, which keeps the model
-# solvable in one pass. Links elsewhere are projected from their vehicle mix alone.
-MAX_PLACES = 2000
+PLACES = ("road_class", "district")
 
 # Mistyped cells make some ratios absurd, so training pulls the outer ones in to these quantiles.
 CREDIBLE_RANGE = [0.03, 0.97]
@@ -31,32 +28,45 @@ PRIOR_LINKS = 40
 
 def _examples(tonnes: Tonnes, register: DataFrame, base_year: int, target_year: int) -> DataFrame:
     base, target = (tonnes.in_years(year).measures for year in (base_year, target_year))
-    places = (F.concat_ws("=", F.lit(name), name) for name in ("district", "road_class"))
     return (
         tonnes.in_years(base_year, target_year)
         .wide()
-        .join(broadcast_if_small(register.select("toid", "district", "road_class")), "toid", "left")
+        .join(broadcast_if_small(register.select("toid", *PLACES)), "toid", "left")
         .select(
             "toid",
             row_total([measure.column for measure in base]).alias("base"),
             row_total([measure.column for measure in target]).alias("target"),
             measure_array(base).alias("cells"),
-            F.array(*places).alias("places"),
+            *PLACES,
         )
     )
 
 
+def _place_effects(training: DataFrame, place: str) -> DataFrame:
+    """The shrunk mean residual of every value of ``place``, however many there are."""
+    effect = F.sum(F.col("label") - F.col("prediction")) / (F.count("*") + PRIOR_LINKS)
+    return materialize(training.groupBy(place).agg(effect.alias("effect")))
+
+
+def _with_effect(links: DataFrame, effects: DataFrame, place: str) -> DataFrame:
+    """Add each link's effect to its ``prediction``. A place that is new has none."""
+    joined = join_per_group(links, effects, [place], "left")
+    return joined.withColumn("prediction", F.expr("prediction + ifnull(effect, 0)")).drop("effect")
+
+
 def _with_features(links: DataFrame) -> DataFrame:
-    """Each class's share of the base year, whether its cell is missing, and where the link lies."""
+    """Each class's share of the base year, and whether its cell is missing."""
     shares = F.transform("cells", lambda cell: F.coalesce(cell / F.col("base"), F.lit(0.0)))
     gaps = F.transform("cells", lambda cell: cell.isNull().cast("double"))
-    encoder = CountVectorizer(inputCol="places", outputCol="place", vocabSize=MAX_PLACES).fit(links)
-    encoded = encoder.transform(links).withColumn("mix", array_to_vector(F.concat(shares, gaps)))
-    return VectorAssembler(inputCols=["mix", "place"], outputCol="features").transform(encoded)
+    return links.withColumn("features", array_to_vector(F.concat(shares, gaps)))
 
 
 def _project(ridge: float, training: DataFrame, held_out: DataFrame) -> DataFrame:
-    """Ridge regression of the logarithm of target over base. Without examples, nothing changes."""
+    """Predict the logarithm of target over base. Without examples, nothing changes.
+
+    A ridge regression on the vehicle mix comes first. Each kind of place then explains, in one
+    aggregation, what is still left.
+    """
     training = training.withColumn("label", F.log("target") - F.log("base"))
     credible = training.approxQuantile("label", CREDIBLE_RANGE, 0.001)
     if not credible:
@@ -65,9 +75,13 @@ def _project(ridge: float, training: DataFrame, held_out: DataFrame) -> DataFram
     def clamped(column: str) -> Column:
         return F.least(F.greatest(column, F.lit(credible[0])), F.lit(credible[1]))
 
-    regression = LinearRegression(solver="normal", regParam=ridge)
-    model = regression.fit(training.withColumn("label", clamped("label")))
-    return model.transform(held_out).withColumn("prediction", clamped("prediction"))
+    training = training.withColumn("label", clamped("label"))
+    model = LinearRegression(solver="normal", regParam=ridge).fit(training)
+    training, held_out = materialize(model.transform(training)), model.transform(held_out)
+    for place in PLACES:
+        effects = _place_effects(training, place)
+        training, held_out = (_with_effect(links, effects, place) for links in (training, held_out))
+    return held_out.withColumn("prediction", clamped("prediction"))
 
 
 def projection_model(

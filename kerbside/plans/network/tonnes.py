@@ -8,7 +8,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside.functions.names import quoted
+from kerbside.functions.names import measure_array, normalise_pollutant, quoted
+from kerbside.functions.numbers import is_quantity
 from kerbside.operators.joins import broadcast_if_small
 from kerbside.operators.reshape import unpivot_years
 from kerbside.schema import Measure, class_measures, measure_years, vehicle_types
@@ -66,10 +67,22 @@ class Tonnes:
     def of_pollutants(self, *pollutants: str) -> Tonnes:
         return replace(self, rows=self.rows.where(F.col("pollutant").isin(*pollutants)))
 
+    def tidied(self) -> Tonnes:
+        """Give each pollutant one spelling, and count rows that are then alike only once."""
+        pollutant = F.coalesce(normalise_pollutant(F.col("pollutant")), F.lit(""))
+        cells = (quoted(measure.column) for measure in self.measures)
+        rows = self.rows.select("toid", pollutant.alias("pollutant"), "factor", *cells)
+        return replace(self, rows=rows.distinct())
+
     def in_years(self, *years: int) -> Tonnes:
         """Keep some years. The columns of the others are not even read."""
         return replace(self, measures=[m for m in self.measures if m.year in years])
 
+    def cell_array(self) -> Column:
+        """The cells of one of the ``rows`` as an array, null where a cell is not usable."""
+        cells, factor = measure_array(self.measures), F.col("factor")
+        return F.transform(cells, lambda cell: F.when(is_quantity(cell), cell * factor))
+
     def wide(self, keys: Sequence[str] = LINK_KEYS, function: str = "sum") -> DataFrame:
         """One row per value of ``keys`` with every measure aggregated, null without values."""
         cells = (f"{function}({_in_tonnes(m)}) AS {quoted(m.column)}" for m in self.measures)

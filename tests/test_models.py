@@ -26,17 +26,25 @@ def complete_link(cells):
     return sizes[sizes == 180].index[0]
 
 
-def altered(sample_dir, folder, table, toid, change):
-    """A copy of the sample tables in which ``change`` has been applied to one link's rows."""
+def rewritten(sample_dir, folder, table, rewrite):
+    """A copy of the sample tables in which ``rewrite`` has been applied to the rows of one."""
     for name in ("link_inventory", "road_links", "unit_factors"):
         content = pq.read_table(f"{sample_dir}/{name}.parquet")
         if name == table:
-            rows = [r | change(r) if r["toid"] == toid else r for r in content.to_pylist()]
-            content = pa.Table.from_pylist(rows, content.schema)
+            content = pa.Table.from_pylist(rewrite(content.to_pylist()), content.schema)
         pq.write_table(content, folder / f"{name}.parquet")
     return str(folder)
 
 
+def altered(sample_dir, folder, table, toid, change):
+    """A copy of the sample tables in which ``change`` has been applied to one link's rows."""
+
+    def rewrite(rows):
+        return [row | change(row) if row["toid"] == toid else row for row in rows]
+
+    return rewritten(sample_dir, folder, table, rewrite)
+
+
 def nox_row(toid, **measures):
     return {"toid": toid, "pollutant": "nox", "emissions_units": "tonnes/year"} | measures
 
@@ -69,6 +77,18 @@ def test_projections_are_close_and_beat_a_single_ratio(spark, data_root, scale):
     assert len(links) < 2000 or error <= 0.85 * (ratios - ratios.median()).abs().median()
 
 
+def test_every_one_of_many_districts_has_an_effect_on_projections(spark, tmp_path):
+    ratios = {f"{district}-{n}": 1 + district % 2 for district in range(2600) for n in range(12)}
+    data_dir = write_tables(
+        tmp_path,
+        link_inventory=[nox_row(t, road_taxi_2019=1.0, road_taxi_2030=ratios[t]) for t in ratios],
+        road_links=[{"toid": toid, "district": toid.split("-")[0]} for toid in ratios],
+    )
+    links = projection_model(spark, data_dir).toPandas()
+    errors, without_districts = np.log(links.predicted_2030 / links.tonnes_2030), np.log(2) / 2
+    assert (errors.abs() < 0.95 * without_districts).mean() > 0.99
+
+
 def test_a_projection_does_not_see_its_own_answer(spark, sample_dir, complete_link, tmp_path):
     def tripled(row):
         return {name: 3 * value for name, value in row.items() if name.endswith("_2030")}
@@ -166,6 +186,47 @@ def test_a_mistyped_cell_stands_out_but_a_busy_road_does_not(
     assert 300 < mistyped.times_expected < 3000
 
 
+def test_a_value_where_zero_is_normal_is_suspect_and_among_the_highest_scores(
+    spark, sample_dir, complete_link, tmp_path
+):
+    def with_exhaust(row):
+        return {"road_car_electric_2025": 1e6} if row["pollutant"] == "nox" else {}
+
+    changed = altered(sample_dir, tmp_path, "link_inventory", complete_link, with_exhaust)
+    suspects = {row[:4]: row.times_expected for row in suspect_cells(spark, changed).collect()}
+    assert suspects[complete_link, "nox", "car_electric", 2025] == np.inf
+    scores = link_anomaly_scores(spark, changed).toPandas().set_index("toid")
+    assert scores.score.rank(pct=True)[complete_link] > 0.99
+    assert scores.oddest_vehicle_type[complete_link] == "car_electric"
+
+
+def test_a_slip_in_the_smallest_section_of_the_ring_road_is_suspect(
+    spark, sample_dir, cells, tmp_path
+):
+    ring = nox_row(cells.toid.mode()[0])
+
+    def with_slip(rows):
+        sections = [r for r in rows if r | ring == r and 0 < (r["road_taxi_2019"] or 0) < np.inf]
+        min(sections, key=lambda row: row["road_taxi_2019"])["road_taxi_2019"] *= 1000
+        return rows
+
+    changed = rewritten(sample_dir, tmp_path, "link_inventory", with_slip)
+    cell = f"(toid, pollutant, vehicle_type, year) = ('{ring['toid']}', 'nox', 'taxi', 2019)"
+    before, after = (suspect_cells(spark, d).where(cell).count() for d in (sample_dir, changed))
+    assert after == before + 1
+
+
+def test_copied_rows_and_odd_spellings_change_no_score(spark, sample_dir, cells, tmp_path):
+    def untidy(rows):
+        respelt = [r | {"pollutant": " NOx"} if r["pollutant"] == "nox" else r for r in rows]
+        return respelt + rows[::7]
+
+    scores = link_anomaly_scores(spark, sample_dir).select("toid", "score").collect()
+    changed = rewritten(sample_dir, tmp_path, "link_inventory", untidy)
+    assert_rows(link_anomaly_scores(spark, changed).select("toid", "score"), scores)
+    assert {row.toid for row in scores} == set(cells.toid)
+
+
 def test_models_give_usable_numbers_for_awkward_and_lone_links(spark, awkward_dir, tmp_path):
     lone = nox_row("a", road_taxi_2019=2.0, road_taxi_2030=1.0)
     for data_dir in (awkward_dir, write_tables(tmp_path, link_inventory=[lone])):
