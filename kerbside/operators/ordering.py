@@ -12,6 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kerbside.functions.names import label_at
 from kerbside.functions.numbers import whole_quotient
 from kerbside.operators.joins import join_per_group
 from kerbside.operators.sizing import shuffle_partitions
@@ -47,6 +48,17 @@ def first_rows_per_group(df: DataFrame, keys: Sequence[str], order: Order, k: in
     return df.withColumn("position", position).where(F.col("position") <= k)
 
 
+def _as_constants(shifts: DataFrame) -> dict[str, Column]:
+    """A lookup of the one row per range that, unlike a join, can never move the ranges' rows."""
+    rows = shifts.collect()
+    shift_of = {row["_range"]: row["_shift"] for row in rows}
+    listed = [shift_of.get(number) for number in range(max(shift_of, default=0) + 1)]
+    return {
+        "_shift": label_at(listed, F.col("_range"), "bigint"),
+        "group_size": F.lit(rows[0].group_size if rows else 0).cast("bigint"),
+    }
+
+
 def number_rows(df: DataFrame, order: Order, within: Sequence[str] = ()) -> DataFrame:
     """Add ``position``, from 1 within each group of any size, and ``group_size``.
 
@@ -69,7 +81,10 @@ def number_rows(df: DataFrame, order: Order, within: Sequence[str] = ()) -> Data
         (F.sum("_size").over(group.orderBy("_range")) - F.col("_last_row")).alias("_shift"),
         F.sum("_size").over(group).alias("group_size"),
     )
-    shifted = join_per_group(ranges, materialize(shifts), ["_range", *within])
+    if within:
+        shifted = join_per_group(ranges, materialize(shifts), ["_range", *within])
+    else:
+        shifted = ranges.withColumns(_as_constants(shifts))
     position = F.col("_row") + F.col("_shift")
     return shifted.withColumn("position", position).drop("_range", "_row", "_shift")
 
