@@ -12,9 +12,6 @@ from kerbside.sources.tables import read_table
 from kerbside.sources.workbooks import declared_facts, decode_workbooks
 from kerbside.workspace import materialize
 
-# Repeated rows are added up, so the same values in another order may differ by this share.
-SUM_TOLERANCE = 1e-12
-
 
 def _versions(decoded: DataFrame) -> DataFrame:
     """Each readable workbook with the ones before and after it under the same file name."""
@@ -24,42 +21,46 @@ def _versions(decoded: DataFrame) -> DataFrame:
     return materialize(history(readable, ["file_name"], arrival, neighbours))
 
 
-def _paired_cells(facts: DataFrame, versions: DataFrame) -> DataFrame:
-    """Per resent workbook and cell, the value ``before`` and ``after``, null where it is absent."""
+def _matched_values(facts: DataFrame, versions: DataFrame) -> DataFrame:
+    """Per resent workbook and key: how many values it had ``before``, ``after`` and in ``both``."""
     as_new = F.when(F.col("replaces").isNotNull(), F.col("workbook_id"))
     roles = F.posexplode(F.array("replaced_by", as_new)).alias("is_new", "resend")
-    value = F.col("emissions")
+    key = ["resend", *ID_COLUMNS, "vehicle_type", "year"]
     return (
         join_per_group(facts, versions, ["workbook_id"])
         .select("*", roles)
         .dropna(subset="resend")
-        .groupBy(F.col("resend").alias("workbook_id"), *ID_COLUMNS, "vehicle_type", "year")
-        .agg(
-            F.sum(F.when(F.col("is_new") == 0, value)).alias("before"),
-            F.sum(F.when(F.col("is_new") == 1, value)).alias("after"),
-        )
+        .groupBy(*key, "emissions")
+        .agg(F.sum(1 - F.col("is_new")).alias("before"), F.sum("is_new").alias("after"))
+        .withColumn("both", F.least("before", "after"))
+        .groupBy(*key)
+        .agg(*(F.sum(name).alias(name) for name in ("before", "after", "both")))
     )
 
 
 def compare_resends(workbooks: DataFrame) -> DataFrame:
-    """Compare every readable workbook with the one it replaces. Files sent once are not decoded."""
+    """Compare every readable workbook with the one it replaces. Files sent once are not decoded.
+
+    A key can have several rows. Its equal values are matched first and are unchanged. The rest are
+    paired off as changed, and any surplus was added or removed.
+    """
     resent = materialize(workbooks.groupBy("file_name").count().where("count > 1"))
     candidates = join_per_group(workbooks, resent, ["file_name"], "left_semi")
     decoded = materialize(decode_workbooks(candidates))
     versions = _versions(decoded)
 
-    before, after = F.col("before"), F.col("after")
-    differs = (before != after) & (F.abs(after - before) >= SUM_TOLERANCE * F.abs(before))
+    before, after, both = F.col("before"), F.col("after"), F.col("both")
+    paired = F.least(before, after)
     kinds = {
-        "added": before.isNull(),
-        "removed": after.isNull(),
-        "changed": differs,
-        "unchanged": ~differs,
+        "added": after - paired,
+        "removed": before - paired,
+        "changed": paired - both,
+        "unchanged": both,
     }
     counts = (
-        _paired_cells(declared_facts(decoded, ["workbook_id"]), versions)
-        .groupBy("workbook_id")
-        .agg(*(F.count_if(condition).alias(kind) for kind, condition in kinds.items()))
+        _matched_values(declared_facts(decoded, ["workbook_id"]), versions)
+        .groupBy(F.col("resend").alias("workbook_id"))
+        .agg(*(F.sum(values).alias(kind) for kind, values in kinds.items()))
     )
     return (
         versions.dropna(subset="replaces")
