@@ -13,7 +13,7 @@ from kerbside.catalog import jobs
 from kerbside.plans.analysis.run import run_analysis
 from kerbside.sources.sinks import write_parquet
 
-JOB_OPTIONS = ("output_dir", "sql")
+JOB_OPTIONS = ("output_dir", "sql", "state_partitions")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -34,6 +34,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("data_dir", help="the folder of input tables")
     run.add_argument("--output-dir", help="where a job that writes or resumes keeps its tables")
     run.add_argument("--sql", help="the question for sql_view")
+    run.add_argument("--state-partitions", type=int, help="how a new stream divides its state")
     run.add_argument("--save", help="write the result here as Parquet instead of showing it")
     return parser
 
@@ -41,7 +42,8 @@ def _parser() -> argparse.ArgumentParser:
 def _session() -> SparkSession:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("kerbside").setLevel(logging.INFO)
-    return SparkSession.builder.appName("kerbside").getOrCreate()
+    builder = SparkSession.builder.appName("kerbside")
+    return builder.config("spark.cleaner.referenceTracking.cleanCheckpoints", True).getOrCreate()
 
 
 def main(argv: Sequence[str] | None = None) -> None:

@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from functools import reduce
+from itertools import count, takewhile
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+# The folders that this process has created for a table's versions. No others are ever removed.
+_own_folders: set[str] = set()
 
 
 def _locate(spark: SparkSession, path: str):
@@ -17,6 +23,37 @@ def exists(spark: SparkSession, path: str) -> bool:
     return storage.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The full address at which Spark looks for a path that may lack a scheme."""
+    storage, location = _locate(spark, path)
+    return storage.makeQualified(location).toString()
+
+
+def paths_below(spark: SparkSession, folder: str, name_pattern: str) -> DataFrame:
+    """The ``path`` of each matching file at any depth, also if Spark's readers pass over it.
+
+    The listing stays in the JVM and its tasks. Only names that start with a dot or an underscore,
+    which no input format will show, are fetched.
+    """
+    storage, root = _locate(spark, qualified(spark, folder))
+    session, strings = spark._jsparkSession, spark._jvm.org.apache.spark.sql.Encoders.STRING()
+
+    def matches(pattern: str):
+        return storage.globStatus(_locate(spark, pattern)[1]) or []
+
+    hidden, listings = [], []
+    levels = (root.toString() + "/*" * depth for depth in count())
+    for level in takewhile(lambda level: len(matches(f"{level}/*")), levels):
+        here = [match.getPath().toString() for match in matches(f"{level}/[._]{name_pattern}")]
+        hidden += here
+        if len(matches(f"{level}/{name_pattern}")) > len(here):
+            # A bare comma would separate two patterns. The files' contents are never opened.
+            files = spark._jsc.binaryFiles(f"{level}/{name_pattern}".replace(",", r"{\,}"))
+            listings.append(session.createDataset(files.keys().rdd(), strings))
+    listed = reduce(lambda a, b: a.union(b), listings, session.createDataset(hidden, strings))
+    return DataFrame(listed.toDF(), spark).toDF("path")
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of everything below a folder."""
     storage, location = _locate(spark, path)
@@ -27,7 +64,7 @@ def folders_holding(spark: SparkSession, parent: str, file_name: str) -> list[st
     """The sorted names of the folders in ``parent`` that hold a file of the given name."""
     storage, pattern = _locate(spark, f"{parent}/*/{file_name}")
     matches = storage.globStatus(pattern) or []
-    return sorted(match.getPath().getParent().getName() for match in matches)
+    return sorted({match.getPath().getParent().getName() for match in matches})
 
 
 def make_scratch_folder(spark: SparkSession, parent: str) -> str:
@@ -39,6 +76,33 @@ def make_scratch_folder(spark: SparkSession, parent: str) -> str:
     return path
 
 
+def make_own_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder that :func:`discard_own` may remove, unless something is there already."""
+    storage, location = _locate(spark, path)
+    if not storage.exists(location) and storage.mkdirs(location):
+        _own_folders.add(path)
+
+
+def discard_own(spark: SparkSession, parent: str, keep: Iterable[str]) -> None:
+    """Remove the folders that this process made in ``parent``, but for the paths to ``keep``.
+
+    These are relative to ``parent``, and name one of its folders or something directly in one.
+    """
+    kept = {f"{parent}/{name}" for name in keep}
+    partly_kept = {path.rpartition("/")[0] for path in kept}
+    for path in _own_folders - kept:
+        if path.rpartition("/")[0] != parent:
+            continue
+        storage, location = _locate(spark, path)
+        if path in partly_kept:
+            for entry in (status.getPath() for status in storage.listStatus(location)):
+                if f"{path}/{entry.getName()}" not in kept:
+                    storage.delete(entry, True)
+        else:
+            storage.delete(location, True)
+            _own_folders.discard(path)
+
+
 def copy_only_match(spark: SparkSession, pattern: str, path: str) -> None:
     """Copy the one small file that matches ``pattern`` to ``path``, replacing an earlier file."""
     source_storage, glob = _locate(spark, pattern)
@@ -56,3 +120,21 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(text.encode())
     finally:
         stream.close()
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write one small, new UTF-8 file in such a way that nobody can find it half written."""
+    storage, draft = _locate(spark, f"{path}.{uuid4().hex}")
+    write_text(spark, draft.toString(), text)
+    if not storage.rename(draft, _locate(spark, path)[1]):
+        raise FileExistsError(f"Could not publish {path}; is another writer at work?")
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of one small UTF-8 file."""
+    storage, location = _locate(spark, path)
+    stream = storage.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()

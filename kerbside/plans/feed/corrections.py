@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,47 +13,46 @@ from kerbside.operators.versions import latest
 from kerbside.plans.analysis.facts import read_facts
 from kerbside.plans.feed.revisions import keyed
 from kerbside.schema import FACT_COLUMNS, REVISION_ORDER, VALUE_KEY
-from kerbside.sources.change_table import ChangeTable
+from kerbside.sources.keyed_table import MIN_BUCKETS, KeyedTable, buckets_for
 from kerbside.sources.tables import read_table
-from kerbside.workspace import fresh_folder, materialize
+from kerbside.workspace import cached, fresh_folder, materialize
 
 _COLUMNS = (*FACT_COLUMNS, *REVISION_ORDER)
-_SCHEMA = (
-    "toid string, pollutant string, emissions_units string, year int, vehicle_type string, "
-    "emissions double, reported_at timestamp_ntz, record_id bigint"
-)
 
 
-def _merge(stored: DataFrame) -> DataFrame:
+def _merge(stored: DataFrame, records: DataFrame) -> DataFrame:
     """Let each key's latest record take the place of its other records and its starting facts."""
-    records = materialize(latest(stored.where("record_id IS NOT NULL"), VALUE_KEY, REVISION_ORDER))
-    starting = stored.where("record_id IS NULL")
+    starting, revised = stored.where("record_id IS NULL"), stored.where("record_id IS NOT NULL")
     untouched = join_per_group(starting, records.select(*VALUE_KEY), VALUE_KEY, "left_anti")
-    return untouched.unionByName(records).select(*_COLUMNS)
+    return untouched.unionByName(latest(revised.unionByName(records), VALUE_KEY, REVISION_ORDER))
 
 
 class CorrectedInventory:
     """Long facts that records insert, replace and delete.
 
+    Each batch rewrites the buckets of its keys, so the stored table is always the current one.
     A withdrawal stays in the table as a row without a value, so that an older record that arrives
     after it cannot bring the key back. The outcome does not depend on how records are batched.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = ChangeTable(spark, path, _SCHEMA, _merge)
+        self.table = KeyedTable(spark, path, VALUE_KEY)
 
-    def start_from(self, facts: DataFrame) -> None:
+    def start_from(self, facts: DataFrame, buckets: int = MIN_BUCKETS) -> None:
         """Store the starting facts, unless an earlier run has done so."""
         unrevised = facts.where("emissions IS NOT NULL").selectExpr(
             *FACT_COLUMNS,
             "CAST(NULL AS timestamp_ntz) AS reported_at",
             "CAST(NULL AS bigint) AS record_id",
         )
-        self.table.apply("start", unrevised)
+        self.table.create(unrevised, buckets)
 
     def apply(self, batch: str, records: DataFrame) -> None:
         """Merge a batch of records, unless one of that name has been merged before."""
-        self.table.apply(batch, latest(keyed(records).select(*_COLUMNS), VALUE_KEY, REVISION_ORDER))
+        if batch not in self.table.version().batches:
+            newest = latest(keyed(records).select(*_COLUMNS), VALUE_KEY, REVISION_ORDER)
+            with cached(newest) as changes:
+                self.table.merge(batch, changes, partial(_merge, records=changes))
 
     def apply_by_month(self, records: DataFrame) -> None:
         """Merge records in one batch per calendar month of their arrival.
@@ -61,7 +62,7 @@ class CorrectedInventory:
         """
         arrivals = records.withColumn("month", month_start("received_at"))
         name = F.concat_ws("-", "month", F.count("*"), F.max("record_id"))
-        applied = self.table.applied()
+        applied = self.table.version().batches
         due = {
             month: batch
             for month, batch in sorted(arrivals.groupBy("month").agg(name).collect())
@@ -71,7 +72,6 @@ class CorrectedInventory:
             pending = materialize(arrivals.where(F.col("month").isin(*due)), partition_by="month")
             for month, batch in due.items():
                 self.apply(batch, pending.where(F.col("month") == month))
-        self.table.compact_if_due()
 
     def facts(self) -> DataFrame:
         """The current facts. ``record_id`` is null for those that no record has touched."""
@@ -83,6 +83,7 @@ def corrections_upsert(
 ) -> DataFrame:
     """Merge the feed's new values, corrections and withdrawals into the stored long inventory."""
     inventory = CorrectedInventory(spark, output_dir or fresh_folder(spark, "inventory"))
-    inventory.start_from(read_facts(spark, data_dir))
+    buckets = buckets_for(read_table(spark, data_dir, "link_inventory"))
+    inventory.start_from(read_facts(spark, data_dir), buckets)
     inventory.apply_by_month(read_table(spark, data_dir, "emission_records"))
     return inventory.facts()

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import json
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,14 +18,27 @@ MAX_PENDING_BATCHES = 64
 _SNAPSHOT = "snapshot"
 
 
+def _number(folder: str) -> int:
+    return int(folder.partition("-")[0])
+
+
+def _stands_in_from(folder: str) -> int:
+    """The number of the first folder that this one replaces, or else its own."""
+    number, name, *first = folder.split("-", 2)
+    return int(max(first, default=0) if name == _SNAPSHOT else number)
+
+
 @dataclass(frozen=True)
 class ChangeTable:
-    """A snapshot and the batches of changes since, each in its own numbered folder.
+    """Batches of changes, each in a numbered folder, and snapshots that stand in for runs of them.
+
+    A batch costs what it holds, however large the table is. ``resolve`` turns the rows of any run
+    of folders into those that are current, dropping what later rows replace; without it, rows only
+    accumulate. A folder counts once its marker file exists, so a stop at any moment leaves the
+    table as it was after the last whole batch. There must be only one writer at a time.
 
-    A batch costs what it holds, however large the table is. ``resolve`` turns the stored rows into
-    the current ones, dropping what later rows replace; without it, rows only accumulate. A folder
-    counts once its marker file exists, so a stop at any moment leaves the table as it was after the
-    last whole batch. There must be only one writer at a time.
+    Replaced folders stay until the next snapshot, for readers that have already begun. They are
+    then removed if this process wrote them, and otherwise listed by :meth:`superseded`.
     """
 
     spark: SparkSession
@@ -34,13 +48,11 @@ class ChangeTable:
 
     def read(self) -> DataFrame:
         """The current rows."""
-        snapshot, pending = self._live_folders()
-        stored = self._read([*snapshot, *pending])
-        return self.resolve(stored) if pending and self.resolve else stored
+        return self._read(self._live_folders())
 
     def applied(self) -> set[str]:
-        """The names of all batches applied so far."""
-        return {folder.partition("-")[2] for folder in self._folders()} - {_SNAPSHOT}
+        """The names of all batches that make up the current rows."""
+        return self._batches_in(self._live_folders())
 
     def apply(self, batch: str, changes: DataFrame) -> bool:
         """Store a batch of changes. A batch of a name seen before is skipped, giving False."""
@@ -49,37 +61,73 @@ class ChangeTable:
             self._write(batch, changes)
         return is_new
 
-    def compact(self) -> None:
-        """Write the current rows as a new snapshot. Earlier folders are not read again."""
-        self._write(_SNAPSHOT, self.read())
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table. A reader sees either all the old rows or all the new."""
+        self._write_snapshot(0, rows, batches=())
+
+    def compact(self, keep_oldest: int = 0) -> None:
+        """Merge the folders in use, but for the oldest few, into one snapshot."""
+        if merged := self._live_folders()[keep_oldest:]:
+            rows = self._read(merged)
+            self._write_snapshot(_stands_in_from(merged[0]), rows, self._batches_in(merged))
 
     def compact_if_due(self) -> None:
-        """Compact once later batches outweigh the oldest folder in use, or are very many."""
-        snapshot, pending = self._live_folders()
+        """Compact from the oldest folder that the later ones outweigh, if it is the first in use.
+
+        Once there are very many folders it need not be the first. A rewritten row thus lands in a
+        folder of about twice the size, and is rewritten only logarithmically often.
+        """
         sizes = [
             filesystem.size_in_bytes(self.spark, f"{self.path}/{folder}")
-            for folder in (*snapshot, *pending)
+            for folder in self._live_folders()
         ]
-        if len(pending) > MAX_PENDING_BATCHES or sum(sizes[1:]) > sum(sizes[:1]):
-            self.compact()
+        outweighed = [place for place, size in enumerate(sizes) if sum(sizes[place + 1 :]) > size]
+        if 0 in outweighed or len(sizes) > MAX_PENDING_BATCHES:
+            self.compact(keep_oldest=min(outweighed, default=len(sizes) - 2))
+
+    def superseded(self) -> list[str]:
+        """The paths of the folders that are no longer read, and that the owner may expire."""
+        live = self._live_folders()
+        return [f"{self.path}/{folder}" for folder in self._folders() if folder not in live]
 
     def _folders(self) -> list[str]:
         return filesystem.folders_holding(self.spark, self.path, MARKER)
 
-    def _live_folders(self) -> tuple[list[str], list[str]]:
-        """The latest snapshot, if there is one, and the batches after it."""
-        folders = self._folders()
-        snapshot = [folder for folder in folders if folder.partition("-")[2] == _SNAPSHOT][-1:]
-        return snapshot, [folder for folder in folders if folder > max(snapshot, default="")]
+    def _live_folders(self) -> list[str]:
+        live: list[str] = []
+        for folder in reversed(self._folders()):
+            if not live or _number(folder) < _stands_in_from(live[0]):
+                live.insert(0, folder)
+        return live
+
+    def _batches_in(self, folders: Iterable[str]) -> set[str]:
+        names = set()
+        for folder in folders:
+            if _stands_in_from(folder) == _number(folder):
+                names.add(folder.partition("-")[2])
+            else:
+                listed = filesystem.read_text(self.spark, f"{self.path}/{folder}/{MARKER}")
+                names.update(json.loads(listed))
+        return names
 
     def _read(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
             return local_table(self.spark, [], self.schema)
         # The oldest folder is the bulk. Scanned apart, it is not lumped together with small files.
         oldest, *later = (f"{self.path}/{folder}" for folder in folders)
-        bulk = self.spark.read.schema(self.schema).parquet(oldest)
-        return bulk.union(self.spark.read.schema(self.schema).parquet(*later)) if later else bulk
-
-    def _write(self, name: str, rows: DataFrame) -> None:
-        last = max((int(folder.partition("-")[0]) for folder in self._folders()), default=0)
-        write_marked(rows, f"{self.path}/{last + 1:08d}-{name}")
+        rows = self.spark.read.schema(self.schema).parquet(oldest)
+        if later:
+            rows = rows.union(self.spark.read.schema(self.schema).parquet(*later))
+        is_resolved = not later and _stands_in_from(folders[0]) < _number(folders[0])
+        return self.resolve(rows) if self.resolve and not is_resolved else rows
+
+    def _write(self, name: str, rows: DataFrame, note: str = "") -> str:
+        folder = f"{max(map(_number, self._folders()), default=0) + 1:08d}-{name}"
+        filesystem.make_own_folder(self.spark, f"{self.path}/{folder}")
+        write_marked(rows, f"{self.path}/{folder}", note)
+        return folder
+
+    def _write_snapshot(self, first: int, rows: DataFrame, batches: Iterable[str]) -> None:
+        being_read = self._live_folders()
+        folder = self._write(f"{_SNAPSHOT}-{first}", rows, json.dumps(sorted(batches)))
+        filesystem.discard_own(self.spark, self.path, keep=[*being_read, folder])

@@ -30,10 +30,10 @@ def write_parquet(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def write_marked(df: DataFrame, path: str) -> DataFrame:
-    """Write a Parquet table, then a marker file that vouches for it being whole."""
+def write_marked(df: DataFrame, path: str, note: str = "") -> DataFrame:
+    """Write a Parquet table, then a marker file, holding ``note``, that shows it to be whole."""
     stored = write_parquet(df, path)
-    filesystem.write_text(df.sparkSession, f"{path}/{MARKER}", "")
+    filesystem.publish_text(df.sparkSession, f"{path}/{MARKER}", note)
     return stored
 
 

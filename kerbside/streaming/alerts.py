@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.names import measure_index, quoted
 from kerbside.functions.numbers import is_finite
-from kerbside.operators.joins import broadcast_if_small, join_per_group
-from kerbside.operators.versions import drop_copies
+from kerbside.operators.joins import join_per_group
 from kerbside.schema import FACT_COLUMNS, ID_COLUMNS, class_measures
 from kerbside.sources.change_table import ChangeTable
-from kerbside.sources.sinks import write_once
+from kerbside.sources.keyed_table import KeyedTable, buckets_for
 from kerbside.sources.tables import read_table, watch_table
 from kerbside.streaming.job import TABLE_FOLDER, StreamJob, apply_batch
-from kerbside.workspace import fresh_folder
+from kerbside.streaming.records import first_deliveries
+from kerbside.workspace import cached, fresh_folder
 
 ALERT_FACTOR = 2
 
@@ -60,25 +60,33 @@ def deviations(records: DataFrame, ranges: DataFrame) -> DataFrame:
 def alerts_job(records: DataFrame, inventory: DataFrame, folder: str) -> StreamJob:
     """Append an alert for each deviating record. The baseline is stored at the first start.
 
-    The stream keeps no state: redeliveries are recognised in the alerts table, which is far smaller
-    than the feed.
+    Redeliveries are dropped by the stream's state, and a batch fetches only its own links from the
+    baseline, so its cost follows neither the inventory nor the alerts raised so far.
     """
     spark = records.sparkSession
-    ranges = write_once(spark, f"{folder}/baseline", lambda: baseline(inventory))
+    ranges = KeyedTable(spark, f"{folder}/baseline", ID_COLUMNS)
+    ranges.create(baseline(inventory), buckets_for(inventory))
     alerts = ChangeTable(spark, f"{folder}/{TABLE_FOLDER}", _ALERT_SCHEMA)
 
-    def append(batch: DataFrame, batch_id: int) -> None:
-        raised = broadcast_if_small(alerts.read().select("record_id"))
-        new = drop_copies(deviations(batch, ranges)).join(raised, "record_id", "left_anti")
-        apply_batch(alerts, new, batch_id)
+    def append(arrived: DataFrame, batch_id: int) -> None:
+        with cached(arrived) as batch:
+            links = batch.select(*ID_COLUMNS).distinct()
+            wanted = join_per_group(ranges.read_near(batch), links, ID_COLUMNS, "left_semi")
+            with cached(wanted) as own_ranges:
+                apply_batch(alerts, deviations(batch, own_ranges), batch_id)
 
-    return StreamJob(spark, folder, records.writeStream.foreachBatch(append), alerts.read)
+    new = first_deliveries(records.where(is_finite("emissions")), *FACT_COLUMNS)
+    return StreamJob(spark, folder, new.writeStream.foreachBatch(append), alerts.read)
 
 
 def stream_revision_alerts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Flag arriving values that are more than double or less than half of the inventory's."""
     records = watch_table(spark, data_dir, "emission_records")
     inventory = read_table(spark, data_dir, "link_inventory")
-    return alerts_job(records, inventory, output_dir or fresh_folder(spark, "alerts")).catch_up()
+    job = alerts_job(records, inventory, output_dir or fresh_folder(spark, "alerts"))
+    return job.catch_up(state_partitions)

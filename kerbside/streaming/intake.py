@@ -5,75 +5,62 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside.operators.versions import latest
 from kerbside.sources.change_table import ChangeTable
 from kerbside.sources.tables import watch_table
 from kerbside.streaming.job import TABLE_FOLDER, StreamJob, apply_batch
-from kerbside.streaming.records import first_deliveries
+from kerbside.streaming.records import first_deliveries, first_sightings
 from kerbside.workspace import fresh_folder
 
 LATE_AFTER_HOURS = 24
 
 _DAY = ("report_day", "pollutant")
-_COUNTS = ("records", "missing", "late")
-_SIGHTINGS_SCHEMA = (
-    "batch_id bigint, report_day date, pollutant string, toid string, "
-    "records bigint, missing bigint, late bigint"
-)
+_COUNTS = ("records", "links", "missing", "late")
 _FIGURES_SCHEMA = (
     "report_day date, pollutant string, records bigint, links bigint, missing bigint, late bigint"
 )
 
 
-def _sightings(records: DataFrame, batch_id: int) -> DataFrame:
-    """A batch's counts per day, pollutant and link, sorted so that reading a day skips the rest."""
+def _added_up(counts: DataFrame) -> DataFrame:
+    totals = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in _COUNTS)
+    return counts.groupBy(*_DAY).agg(*totals)
+
+
+def _increments(records: DataFrame) -> DataFrame:
+    """A row of counts for each new record, and one for each link first seen on a day."""
     value = F.col("emissions")
     deadline = F.col("reported_at") + F.make_dt_interval(hours=F.lit(LATE_AFTER_HOURS))
-    return (
-        records.groupBy(F.col("reported_at").cast("date").alias("report_day"), "pollutant", "toid")
-        .agg(
-            F.count("*").alias("records"),
-            F.count_if(value.isNull() | value.isNaN()).alias("missing"),
-            F.count_if(F.col("received_at") > deadline).alias("late"),
-        )
-        .withColumn("batch_id", F.lit(batch_id).cast("long"))
-        .sortWithinPartitions("report_day")
+    dated = records.where("reported_at IS NOT NULL").withColumns(
+        {
+            "report_day": F.col("reported_at").cast("date"),
+            "missing": (value.isNull() | value.isNaN()).cast("int"),
+            "late": (F.col("received_at") > deadline).cast("int"),
+        }
     )
+    new_records = first_deliveries(dated, *_DAY, "missing", "late").withColumn("records", F.lit(1))
+    links = dated.where("toid IS NOT NULL").select(*_DAY, "toid")
+    new_links = first_sightings(links, links.columns).select(*_DAY, F.lit(1).alias("links"))
+    return new_records.unionByName(new_links, allowMissingColumns=True)
 
 
 def daily_intake_job(records: DataFrame, folder: str) -> StreamJob:
-    """A stream can't count distinct links, so each batch stores which links it saw on which day.
-
-    It then recounts the days that it touched. A day's row with the most records is current.
-    """
+    """The stream remembers records and links, so each batch stores only what it adds to a day."""
     spark = records.sparkSession
-    sightings = ChangeTable(spark, f"{folder}/sightings", _SIGHTINGS_SCHEMA)
-    figures = ChangeTable(
-        spark,
-        f"{folder}/{TABLE_FOLDER}",
-        _FIGURES_SCHEMA,
-        lambda stored: latest(stored, _DAY, ["records"]).select(*stored.columns),
-    )
+    figures = ChangeTable(spark, f"{folder}/{TABLE_FOLDER}", _FIGURES_SCHEMA, _added_up)
 
-    def update(batch: DataFrame, batch_id: int) -> None:
-        apply_batch(sightings, _sightings(batch, batch_id), batch_id)
-        seen = sightings.read()
-        touched = seen.where(F.col("batch_id") == batch_id).select("report_day").distinct()
-        recounted = (
-            seen.where(F.col("report_day").isin([day for (day,) in touched.collect()]))
-            .groupBy(*_DAY)
-            .agg(F.count_distinct("toid").alias("links"), *(F.sum(c).alias(c) for c in _COUNTS))
-        )
-        apply_batch(figures, recounted, batch_id)
+    def add(increments: DataFrame, batch_id: int) -> None:
+        apply_batch(figures, _added_up(increments), batch_id)
 
-    columns = ["toid", "pollutant", "emissions", "reported_at", "received_at"]
-    dated = first_deliveries(records.where("reported_at IS NOT NULL"), *columns)
-    return StreamJob(spark, folder, dated.writeStream.foreachBatch(update), figures.read)
+    writer = _increments(records).writeStream.foreachBatch(add)
+    return StreamJob(spark, folder, writer, figures.read)
 
 
 def stream_daily_intake(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Per reporting day and pollutant: records, links covered, missing values and late arrivals."""
     records = watch_table(spark, data_dir, "emission_records")
-    return daily_intake_job(records, output_dir or fresh_folder(spark, "intake")).catch_up()
+    job = daily_intake_job(records, output_dir or fresh_folder(spark, "intake"))
+    return job.catch_up(state_partitions)

@@ -10,10 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from kerbside.sources.change_table import ChangeTable
-from kerbside.sources.sinks import read_parquet_or_empty, write_parquet
+from kerbside.sources.sinks import read_parquet_or_empty
+from kerbside.workspace import is_local
 
 TABLE_FOLDER = "table"
-MIN_STATE_PARTITIONS = 8
+
+# A cluster may start with few executors and grow, but a stream's state is never divided again.
+MIN_CLUSTER_PARTITIONS = 200
+
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
 # No record is ever too late, so state never expires and must not be held on the heap.
 _STATE_SETTINGS = {
@@ -25,20 +30,28 @@ _STATE_SETTINGS = {
 }
 
 
+def default_state_partitions(spark: SparkSession) -> int:
+    """The session's shuffle partitions if it sets them, and else at least one for each core."""
+    cores = spark.sparkContext.defaultParallelism
+    fallback = cores if is_local(spark) else max(cores, MIN_CLUSTER_PARTITIONS)
+    return int(spark.conf.get(_PARTITIONS, None) or fallback)
+
+
 @contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
+def _state_settings(spark: SparkSession, partitions: int) -> Iterator[None]:
     """Fill in the state settings that the session leaves open, while a query copies them."""
-    # Every partition has a store of its own to open and commit, and Spark never merges them.
-    partitions = max(spark.sparkContext.defaultParallelism, MIN_STATE_PARTITIONS)
-    wanted = _STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(partitions)}
-    unset = [name for name in wanted if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, wanted[name])
+    before = {name: spark.conf.get(name, None) for name in (*_STATE_SETTINGS, _PARTITIONS)}
+    for name, value in _STATE_SETTINGS.items():
+        spark.conf.set(name, before[name] or value)
+    spark.conf.set(_PARTITIONS, partitions)
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 @dataclass(frozen=True)
@@ -50,15 +63,19 @@ class StreamJob:
     writer: DataStreamWriter
     table: Callable[[], DataFrame]
 
-    def start(self, **trigger: str | bool) -> StreamingQuery:
-        """Start with one of Spark's triggers, such as ``processingTime="5 minutes"``."""
+    def start(self, state_partitions: int | None = None, **trigger: str | bool) -> StreamingQuery:
+        """Start with one of Spark's triggers, such as ``processingTime="5 minutes"``.
+
+        The ``state_partitions`` of the first start hold for good, so size them for the whole feed.
+        """
+        partitions = state_partitions or default_state_partitions(self.spark)
         writer = self.writer.trigger(**trigger) if trigger else self.writer
-        with _state_settings(self.spark):
+        with _state_settings(self.spark, partitions):
             return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
 
-    def catch_up(self) -> DataFrame:
+    def catch_up(self, state_partitions: int | None = None) -> DataFrame:
         """Process everything that has arrived, stop, and return the table."""
-        query = self.start(availableNow=True)
+        query = self.start(state_partitions, availableNow=True)
         try:
             query.awaitTermination()
         finally:
@@ -74,14 +91,14 @@ def appending(rows: DataFrame, folder: str) -> StreamJob:
 
 
 def replacing(summary: DataFrame, folder: str) -> StreamJob:
-    """Keep a small streaming aggregate in a Parquet table that every batch writes anew."""
-    spark, path, schema = summary.sparkSession, f"{folder}/{TABLE_FOLDER}", summary.schema
+    """Keep a small streaming aggregate in a table of which every batch publishes a new version."""
+    table = ChangeTable(summary.sparkSession, f"{folder}/{TABLE_FOLDER}", summary.schema)
 
     def publish(current: DataFrame, batch_id: int) -> None:
-        write_parquet(current, path)
+        table.replace(current)
 
     writer = summary.writeStream.outputMode("complete").foreachBatch(publish)
-    return StreamJob(spark, folder, writer, lambda: read_parquet_or_empty(spark, path, schema))
+    return StreamJob(summary.sparkSession, folder, writer, table.read)
 
 
 def apply_batch(table: ChangeTable, changes: DataFrame, batch_id: int) -> None:

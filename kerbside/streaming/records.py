@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import astuple
 from functools import partial
 
@@ -27,20 +27,28 @@ from kerbside.workspace import fresh_folder
 _BOUNDS_SCHEMA = "lo double, hi double, loaded bigint, present bigint, kept bigint"
 
 
-def _without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _without_nearby_copies(
+    batches: Iterator[pa.RecordBatch], keys: list[str]
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        _, firsts = np.unique(batch["record_id"], return_index=True)
-        yield batch.take(firsts)
+        numbered = pa.table(batch.select(keys)).append_column("_row", [np.arange(len(batch))])
+        firsts = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
+        yield batch.take(firsts["_row_min"].combine_chunks())
 
 
-def first_deliveries(records: DataFrame, *columns: str) -> DataFrame:
-    """Some columns of the records that have not been seen before.
+def first_sightings(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row of a stream for each value of ``keys`` that has not been seen before.
 
-    A stream's ``dropDuplicates`` merges nothing before its shuffle, so a storm of redeliveries of
-    one record would all go to one task. They are therefore thinned out where they are read.
+    A stream's ``dropDuplicates`` merges nothing before its shuffle, so a storm of rows with one key
+    would all go to one task. They are therefore thinned out where they are read.
     """
-    wanted = records.select("record_id", *columns)
-    return wanted.mapInArrow(_without_nearby_copies, wanted.schema).dropDuplicates(["record_id"])
+    thin = partial(_without_nearby_copies, keys=list(keys))
+    return rows.mapInArrow(thin, rows.schema).dropDuplicates(list(keys))
+
+
+def first_deliveries(records: DataFrame, *columns: str) -> DataFrame:
+    """Some columns of the records that have not been seen before."""
+    return first_sightings(records.select("record_id", *columns), ["record_id"])
 
 
 def cleaning_job(records: DataFrame, inventory_facts: DataFrame, folder: str) -> StreamJob:
@@ -77,25 +85,37 @@ def latest_values_job(records: DataFrame, folder: str) -> StreamJob:
 
 
 def stream_clean_facts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Append the arriving records that lie within the inventory's trim bounds to a fact table."""
     records = watch_table(spark, data_dir, "emission_records")
     folder = output_dir or fresh_folder(spark, "clean-facts")
-    return cleaning_job(records, read_facts(spark, data_dir), folder).catch_up()
+    job = cleaning_job(records, read_facts(spark, data_dir), folder)
+    return job.catch_up(state_partitions)
 
 
 def stream_temporal_summary(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Keep count, total, mean and spread of the reported values current, per year and pollutant."""
     records = watch_table(spark, data_dir, "emission_records")
-    return temporal_summary_job(records, output_dir or fresh_folder(spark, "temporal")).catch_up()
+    job = temporal_summary_job(records, output_dir or fresh_folder(spark, "temporal"))
+    return job.catch_up(state_partitions)
 
 
 def stream_latest_values(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Keep the current value of every link, pollutant, class and year, in any order of arrival."""
     records = watch_table(spark, data_dir, "emission_records")
-    return latest_values_job(records, output_dir or fresh_folder(spark, "latest")).catch_up()
+    job = latest_values_job(records, output_dir or fresh_folder(spark, "latest"))
+    return job.catch_up(state_partitions)

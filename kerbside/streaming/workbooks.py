@@ -21,9 +21,13 @@ def workbook_summary_job(files: DataFrame, folder: str) -> StreamJob:
 
 
 def stream_workbook_summary(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Keep total, mean and count per vehicle class and year current as workbooks arrive."""
     folder = output_dir or fresh_folder(spark, "workbook-summary")
     inbox = restore_workbooks(spark, data_dir, f"{folder}/inbox")
-    return workbook_summary_job(watch_workbook_files(spark, inbox), folder).catch_up()
+    job = workbook_summary_job(watch_workbook_files(spark, inbox), folder)
+    return job.catch_up(state_partitions)

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 from uuid import uuid4
 
@@ -22,6 +23,10 @@ ROW_GROUP_CELLS = 1_000_000
 T = TypeVar("T")
 
 
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's own folder below ``spark.checkpoint.dir``.
 
@@ -30,7 +35,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         configured = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not configured and context.master.partition("[")[0] != "local":
+        if not configured and not is_local(spark):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="kerbside-"))
     return context.getCheckpointDir()
@@ -71,6 +76,16 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Hold a small batch on the executors for a while, which also tells the planner its size."""
+    try:
+        df.persist().count()
+        yield df.select("*")
+    finally:
+        df.unpersist()
+
+
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark jobs at once, so that small ones do not leave the cluster idle."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:

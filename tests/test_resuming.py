@@ -1,9 +1,13 @@
 """Jobs that keep a table give the same result however their input is cut and they are stopped."""
 
+import json
 import math
+from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
+from kerbside.operators import joins
 from kerbside.plans.analysis.facts import read_facts
 from kerbside.plans.feed.corrections import CorrectedInventory, corrections_upsert
 from kerbside.sources import change_table
@@ -11,6 +15,7 @@ from kerbside.sources.change_table import ChangeTable
 from kerbside.sources.tables import local_table, read_table
 from kerbside.streaming.alerts import stream_revision_alerts
 from kerbside.streaming.intake import stream_daily_intake
+from kerbside.streaming.job import default_state_partitions
 from kerbside.streaming.records import (
     stream_clean_facts,
     stream_latest_values,
@@ -18,6 +23,7 @@ from kerbside.streaming.records import (
 )
 from tests.support.compare import assert_matches_sql, assert_rows
 from tests.support.tables import add_file, awkward_tables, record, write_tables
+from tests.support.work import rows_moved
 
 
 def forget_last_batch(folder):
@@ -59,12 +65,12 @@ def test_a_stream_keeps_the_bounds_it_started_with(spark, tmp_path):
     assert_rows(facts.select("record_id"), [(1,), (3,)])
 
 
-def test_corrections_do_not_depend_on_batching_or_compaction(spark, awkward_dir, tmp_path):
+def test_corrections_do_not_depend_on_batching_or_restarts(spark, awkward_dir, tmp_path):
     records = read_table(spark, awkward_dir, "emission_records")
     inventory = CorrectedInventory(spark, str(tmp_path))
     inventory.start_from(read_facts(spark, awkward_dir))
     inventory.apply("newest first", records.where("record_id >= 900"))
-    inventory.table.compact()
+    inventory = CorrectedInventory(spark, str(tmp_path))
     inventory.apply("overlapping", records.where("record_id BETWEEN 300 AND 1000"))
     inventory.apply("oldest", records.where("record_id < 300"))
     inventory.apply("oldest again", records.where("record_id < 300"))
@@ -97,13 +103,79 @@ def test_a_half_written_batch_is_not_part_of_the_table(spark, tmp_path):
     assert_rows(table.read(), [(0,), (1,), (2,)])
 
 
-def test_many_small_batches_are_folded_into_a_snapshot(spark, tmp_path, monkeypatch):
+def test_many_small_batches_are_folded_without_rewriting_a_large_one(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(change_table, "MAX_PENDING_BATCHES", 2)
     table = ChangeTable(spark, str(tmp_path), "id bigint", lambda rows: rows.distinct())
     table.apply("large", spark.range(50_000))
-    for name in ("a", "b"):
-        table.apply(name, local_table(spark, [(1,)], "id bigint"))
+    for number, name in enumerate("abcd"):
+        table.apply(name, local_table(spark, [(-number,)], "id bigint"))
         table.compact_if_due()
-    assert all("snapshot" in path for path in table.read().inputFiles())
-    assert table.read().count() == 50_000
-    assert table.applied() == {"large", "a", "b"}
+    in_use = {path.split("/")[-2].split("-")[1] for path in table.read().inputFiles()}
+    assert in_use == {"large", "snapshot"}
+    assert table.read().count() == 50_003
+    assert table.applied() == {"large", *"abcd"}
+    assert len(table.superseded()) == 2
+
+
+def test_a_replacement_is_atomic_and_removes_only_this_process_s_old_versions(spark, tmp_path):
+    earlier_run = tmp_path / "00000001-snapshot-0"
+    spark.range(1).write.parquet(str(earlier_run))
+    (earlier_run / "_COMPLETE").write_text("[]")
+    table = ChangeTable(spark, str(tmp_path), "id bigint")
+    for size in (2, 3, 4):
+        begun = table.read()
+        table.replace(spark.range(size))
+        assert (begun.count(), table.read().count()) == (size - 1, size)
+    with pytest.raises(Exception, match="stopped"):
+        table.replace(spark.range(1).selectExpr("bigint(raise_error('stopped')) AS id"))
+    assert table.read().count() == 4
+    assert [path.parent.name[7] for path in sorted(tmp_path.glob("*/_COMPLETE"))] == [*"134"]
+
+
+def test_a_correction_rewrites_only_its_bucket_and_any_reader_sees_it(spark, tmp_path):
+    links = [{"toid": f"link{n}", "pollutant": "nox", "road_taxi_2019": 1.0} for n in range(200)]
+    records = [record(n, value, toid="link0") for n, value in enumerate([5.0, 6.0, None])]
+    data_dir = write_tables(tmp_path, link_inventory=links, emission_records=records)
+    inventory, store = CorrectedInventory(spark, str(tmp_path / "store")), tmp_path / "store"
+    inventory.start_from(read_facts(spark, data_dir))
+    for each in records:
+        batch = f"record_id = {each['record_id']}"
+        inventory.apply(batch, read_table(spark, data_dir, "emission_records").where(batch))
+        paths = json.loads(max(store.glob("*/_COMPLETE")).read_text())["paths"]
+        rows = [row for path in paths for row in pq.read_table(store / path).to_pylist()]
+        assert [row["emissions"] for row in rows if row["toid"] == "link0"] == [each["emissions"]]
+        assert len(rows) == 200 and sum(not path.startswith("00000001") for path in paths) == 1
+        assert len(list(store.glob("*/bucket=*"))) == len(paths) + 1
+    plan = inventory.facts()._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and "Exchange" not in plan
+
+
+@pytest.mark.parametrize("job", [stream_daily_intake, stream_revision_alerts])
+def test_a_small_batch_shuffles_no_more_after_a_long_history(
+    spark, tmp_path, job, settings, monkeypatch
+):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 4000)
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    shuffled = []
+    for history in (400, 4000):
+        folder = tmp_path / str(history)
+        records = [record(n, 9.0, toid=f"link{n}") for n in range(history)]
+        inventory = [each | {"road_taxi_2019": 1.0} for each in records]
+        data_dir = write_tables(folder, link_inventory=inventory, emission_records=records[10:])
+        job(spark, data_dir, str(folder / "job"), state_partitions=2)
+        add_file(data_dir, "emission_records", records[:20])
+        with rows_moved(spark, folder / "log") as moved:
+            job(spark, data_dir, str(folder / "job"))
+        shuffled.append(moved["shuffled"])
+        assert {path.name for path in folder.glob("job/checkpoint/state/0/[0-9]*")} == {"0", "1"}
+    assert 20 <= shuffled[1] <= 1.2 * shuffled[0] < 200
+
+
+def test_a_cluster_that_starts_small_still_gets_many_state_partitions():
+    def session(master, settings):
+        context = SimpleNamespace(master=master, defaultParallelism=8)
+        return SimpleNamespace(sparkContext=context, conf=settings)
+
+    assert default_state_partitions(session("yarn", {})) == 200
+    assert default_state_partitions(session("yarn", {"spark.sql.shuffle.partitions": "64"})) == 64
+    assert default_state_partitions(session("local[8]", {})) == 8
