@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.numbers import whole_quotient
-from kerbside.operators.cleaning import drop_missing
+from kerbside.operators.cleaning import TAILS, TrimBounds, drop_missing
 from kerbside.operators.joins import join_per_group
-from kerbside.operators.quantiles import group_order_statistics
+from kerbside.operators.quantiles import Quantile, group_order_statistics, ranks_between_quantiles
 from kerbside.workspace import materialize
 
 QUARTERS = {"q1": 1, "median": 2, "q3": 3}
@@ -26,40 +26,65 @@ def _rank_beside(quarters: int, above: bool, n: Column) -> Column:
     return whole_quotient((n - 1) * quarters + (3 if above else 0), 4) + 1
 
 
-def quartiles(df: DataFrame, keys: Sequence[str], value: str = "emissions") -> DataFrame:
-    """Each group's size ``n`` and its exact, interpolated ``q1``, ``median`` and ``q3``."""
-    ranks, interpolated = {}, []
+_RANKS = {
+    f"{name}_{side}": partial(_rank_beside, quarters, side == "above")
+    for name, quarters in QUARTERS.items()
+    for side in ("below", "above")
+}
+
+
+def _interpolated(ranked: DataFrame, keys: Sequence[str]) -> DataFrame:
+    interpolated = []
     for name, quarters in QUARTERS.items():
-        ranks[f"{name}_below"] = partial(_rank_beside, quarters, False)
-        ranks[f"{name}_above"] = partial(_rank_beside, quarters, True)
         below, above = F.col(f"{name}_below"), F.col(f"{name}_above")
         weight = (F.col("n") - 1) * quarters % 4 / 4
         between = below * (1 - weight) + above * weight
         interpolated.append(F.when(below == above, below).otherwise(between).alias(name))
-    return group_order_statistics(df, keys, value, ranks).select(*keys, "n", *interpolated)
+    return ranked.select(*keys, "n", *interpolated)
 
 
-def _with_box(df: DataFrame, keys: Sequence[str], value: str, reach: float) -> DataFrame:
+def quartiles(df: DataFrame, keys: Sequence[str], value: str = "emissions") -> DataFrame:
+    """Each group's size ``n`` and its exact, interpolated ``q1``, ``median`` and ``q3``."""
+    return _interpolated(group_order_statistics(df, keys, value, _RANKS), keys)
+
+
+def bounds_and_quartiles(
+    df: DataFrame, keys: Sequence[str], value: str = "emissions", relative_error: float = 0.0
+) -> tuple[TrimBounds, DataFrame]:
+    """The overall trim bounds and the ``quartiles`` of what they keep, from just two scans."""
+    ends = [Quantile(probability, relative_error) for probability in TAILS]
+    located, ranked = ranks_between_quantiles(df, keys, value, _RANKS, ends)
+    return TrimBounds.between(located), _interpolated(ranked, keys)
+
+
+def _with_box(
+    df: DataFrame, keys: Sequence[str], value: str, reach: float, boxes: DataFrame | None
+) -> DataFrame:
     """Add each row's quartiles, and the ``side`` on which it is beyond a fence (else null)."""
     present = drop_missing(df, value)
     margin = reach * (F.col("q3") - F.col("q1"))
     side = F.when(F.col(value) < F.col("q1") - margin, "low").when(
         F.col(value) > F.col("q3") + margin, "high"
     )
-    boxes = materialize(quartiles(present, keys, value))
+    boxes = materialize(quartiles(present, keys, value) if boxes is None else boxes)
     return join_per_group(present, boxes, keys).withColumn("side", side)
 
 
 def box_plot(
-    df: DataFrame, keys: Sequence[str], value: str = "emissions", reach: float = FENCE_REACH
+    df: DataFrame,
+    keys: Sequence[str],
+    value: str = "emissions",
+    reach: float = FENCE_REACH,
+    boxes: DataFrame | None = None,
 ) -> DataFrame:
     """Per group: ``facts``, exact quartiles, whiskers and ``n_outliers``.
 
-    A whisker ends at the furthest value inside its fence, and never inside the box.
+    A whisker ends at the furthest value inside its fence, and never inside the box. Giving the
+    groups' ``quartiles`` as ``boxes`` saves two of the three scans.
     """
     fenced = F.when(F.col("side").isNull(), F.col(value))
     return (
-        _with_box(df.select(*keys, value), keys, value, reach)
+        _with_box(df.select(*keys, value), keys, value, reach, boxes)
         .groupBy(*keys)
         .agg(
             F.count("*").alias("facts"),
@@ -72,10 +97,15 @@ def box_plot(
 
 
 def beyond_fences(
-    df: DataFrame, keys: Sequence[str], value: str = "emissions", reach: float = FENCE_REACH
+    df: DataFrame,
+    keys: Sequence[str],
+    value: str = "emissions",
+    reach: float = FENCE_REACH,
+    boxes: DataFrame | None = None,
 ) -> DataFrame:
     """The rows that a box plot draws as points, each with its ``side``, ``low`` or ``high``."""
-    return _with_box(df, keys, value, reach).dropna(subset="side").select(*df.columns, "side")
+    boxed = _with_box(df, keys, value, reach, boxes)
+    return boxed.dropna(subset="side").select(*df.columns, "side")
 
 
 def sketched_boxes(

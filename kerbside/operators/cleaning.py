@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from kerbside.operators.joins import join_per_group
 from kerbside.operators.quantiles import (
+    Located,
     Quantile,
     group_order_statistics,
     locate_quantiles,
@@ -31,6 +32,16 @@ class TrimBounds:
     present: int
     kept: int
 
+    @classmethod
+    def between(cls, located: Located) -> TrimBounds:
+        """The bounds that keep everything from a lower to an upper bracket."""
+        present, missing, brackets = located
+        if not present:
+            return cls(None, None, loaded=missing, present=0, kept=0)
+        lower, upper = brackets
+        kept = upper.before + upper.size - lower.before
+        return cls(lower.low, upper.high, loaded=present + missing, present=present, kept=kept)
+
     def columns(self) -> tuple[Column, Column]:
         return F.lit(self.lo).cast("double"), F.lit(self.hi).cast("double")
 
@@ -54,12 +65,7 @@ def trim_bounds(
     if tails[0] > tails[1]:
         raise ValueError(f"The lower quantile must come first: {tails}")
     wanted = [Quantile(probability, relative_error) for probability in tails]
-    present, missing, brackets = locate_quantiles(df, value, wanted)
-    if not present:
-        return TrimBounds(None, None, loaded=missing, present=0, kept=0)
-    lower, upper = brackets
-    kept = upper.before + upper.size - lower.before
-    return TrimBounds(lower.low, upper.high, loaded=present + missing, present=present, kept=kept)
+    return TrimBounds.between(locate_quantiles(df, value, wanted))
 
 
 def trim(df: DataFrame, bounds: TrimBounds, value: str = "emissions") -> DataFrame:

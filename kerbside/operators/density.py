@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from kerbside.functions.numbers import is_positive
 from kerbside.operators.cleaning import drop_missing
 from kerbside.operators.joins import join_null_safe, join_per_group
+from kerbside.operators.statistics import describe
 from kerbside.workspace import materialize
 
 GRID_POINTS = 100
@@ -22,18 +23,17 @@ GRID_MARGIN = 2.0
 KERNEL_REACH = 12.0
 
 
-def _grids(df: DataFrame, keys: Sequence[str], value: str, points: int, margin: float) -> DataFrame:
+def _grids(moments: DataFrame, keys: Sequence[str], points: int, margin: float) -> DataFrame:
     """For each group whose values vary: Scott's bandwidth and the grid's start and step."""
-    bandwidth = F.stddev_samp(value) * F.pow(F.count(value), -0.2)
-    start, end = F.min(value) - margin * bandwidth, F.max(value) + margin * bandwidth
-    grids = df.groupBy(*keys).agg(
-        F.count(value).alias("_n"),
+    bandwidth = F.col("std") * F.pow("count", -0.2)
+    start, end = F.col("min") - margin * bandwidth, F.col("max") + margin * bandwidth
+    return moments.where("min < max").select(
+        *keys,
+        F.col("count").alias("_n"),
         bandwidth.alias("_bandwidth"),
         start.alias("_start"),
         ((end - start) / (points - 1)).alias("_step"),
-        (F.min(value) < F.max(value)).alias("_varies"),
     )
-    return grids.where("_varies").drop("_varies")
 
 
 def _grid_x() -> Column:
@@ -47,16 +47,19 @@ def kernel_density(
     points: int = GRID_POINTS,
     margin: float = GRID_MARGIN,
     bins_per_bandwidth: int | None = None,
+    moments: DataFrame | None = None,
 ) -> DataFrame:
     """The ``density`` of each group at ``points`` even steps ``x``, numbered by ``grid_index``.
 
     A value contributes only to the grid points that its kernel reaches, and these get fewer as a
     group grows. With ``bins_per_bandwidth``, nearby values are first merged at their mean, so that
     kernels are evaluated per bin; 32 keeps the error well under 1%. Groups without two distinct
-    values give no rows, and groups with an infinite value give NaN.
+    values give no rows, and groups with an infinite value give NaN. One of the two scans is saved
+    by giving the groups' ``moments``, as ``describe`` with extremes returns them.
     """
     values = drop_missing(df.select(*keys, value), value)
-    grids = materialize(_grids(values, keys, value, points, margin))
+    moments = describe(values, keys, value, extremes=True) if moments is None else moments
+    grids = materialize(_grids(moments, keys, points, margin))
     centre, bandwidth, start, step = map(F.col, (value, "_bandwidth", "_start", "_step"))
     drawable = is_positive(bandwidth) & is_positive(step)
 

@@ -104,19 +104,30 @@ def locate_quantiles(df: DataFrame, column: str, wanted: Sequence[Quantile]) ->
     ``low`` equals ``high``. ``df`` is scanned twice at most: if more passes are needed, they read a
     copy of the bracketed values. Only histograms, whose size is bounded, are collected.
     """
+    values = df.select(F.col(column).cast("double").alias("_value"))
+    coarse = _first_brackets(_histogram(values, _coarse_bin(F.col("_value")).alias("_bin")), wanted)
+    return _refined(coarse, values, wanted)
+
+
+def _ranks(wanted: Sequence[Quantile], present: int) -> list[int]:
+    return [max(1, math.ceil(Fraction(str(q.probability)) * present)) for q in wanted]
+
+
+def _first_brackets(histogram: DataFrame, wanted: Sequence[Quantile]) -> Located:
+    """The bins of an ungrouped coarse histogram that hold the wanted quantiles."""
     if not all(0 <= probability <= 1 and error >= 0 for probability, error in wanted):
         raise ValueError(f"Probabilities must lie in [0, 1] and errors be at least 0: {wanted}")
-    value = F.col("_value")
-    values = df.select(F.col(column).cast("double").alias("_value"))
-    counted = _histogram(values, _coarse_bin(value).alias("bin")).collect()
-    bins = [row for row in counted if row.bin is not None]
+    counted = histogram.collect()
+    bins = [row for row in counted if row["_bin"] is not None]
     present = sum(row.size for row in bins)
-    missing = sum(row.size for row in counted) - present
-    if not present:
-        return Located(present, missing, [])
+    brackets = [_bracket_of(rank, bins) for rank in _ranks(wanted, present)] if present else []
+    return Located(present, sum(row.size for row in counted) - present, brackets)
 
-    ranks = [max(1, math.ceil(Fraction(str(q.probability)) * present)) for q in wanted]
-    brackets = [_bracket_of(rank, bins) for rank in ranks]
+
+def _refined(coarse: Located, values: DataFrame, wanted: Sequence[Quantile]) -> Located:
+    """Narrow brackets as far as is wanted. ``values`` need hold only those in the open ones."""
+    present, missing, brackets = coarse
+    value, ranks = F.col("_value"), _ranks(wanted, present)
     while too_wide := {
         bracket
         for bracket, quantile in zip(brackets, wanted)
@@ -160,8 +171,14 @@ def group_brackets(
     One row per group and named ``target``, with the group's size ``n`` and the bracket's ``low``,
     ``high`` and ``size``.
     """
+    return _brackets_in(_histogram(_binned_values(df, keys, column), *keys, "_bin"), keys, ranks)
+
+
+def _brackets_in(
+    histogram: DataFrame, keys: Sequence[str], ranks: Mapping[str, RankRule]
+) -> DataFrame:
     group = Window.partitionBy(*keys)
-    histogram = _histogram(_binned_values(df, keys, column), *keys, "_bin").withColumns(
+    histogram = histogram.withColumns(
         {"n": F.sum("size").over(group), "_through": F.sum("size").over(group.orderBy("_bin"))}
     )
     targets = [
@@ -192,8 +209,13 @@ def group_order_statistics(
     Passes after the second read a copy of the bracketed values. There may be any number of groups,
     since only the numbers of the open bins are collected.
     """
-    values = _binned_values(df, keys, column)
     brackets = group_brackets(df, keys, column, ranks)
+    return _settled(brackets, _binned_values(df, keys, column), keys, ranks)
+
+
+def _settled(
+    brackets: DataFrame, values: DataFrame, keys: Sequence[str], ranks: Iterable[str]
+) -> DataFrame:
     widest = math.inf
     while widest > TASK_VALUES:
         brackets = materialize(brackets)
@@ -206,3 +228,66 @@ def group_order_statistics(
             values = materialize(join_per_group(values, still_open, [*keys, "_bin"], "left_semi"))
         brackets = _narrow(brackets, values, keys)
     return spread(brackets, [*keys, "n"], "target", "low", {name: name for name in ranks})
+
+
+def _in_open(brackets: Iterable[Bracket], value: Column) -> Column:
+    spans = (value.between(each.low, each.high) for each in brackets if each.low < each.high)
+    return reduce(or_, spans, F.lit(False))
+
+
+def _candidate_bins(
+    histogram: DataFrame, keys: Sequence[str], ranks: Iterable[RankRule], ends: Sequence[Bracket]
+) -> DataFrame:
+    """The open bins that can hold one of the two ends, or a rank among the values between them.
+
+    While the ends are only bracketed, a group's values below each are known to within a bin.
+    """
+    low, high, size, (lower, upper) = F.col("low"), F.col("high"), F.col("size"), ends
+    group = Window.partitionBy(*keys)
+
+    def position(rule: RankRule, cut_off: Column, not_above: Column) -> Column:
+        below, top = (F.sum(size * bins.cast("int")).over(group) for bins in (cut_off, not_above))
+        return below + rule(F.greatest(top - below, F.lit(1)))
+
+    through = F.sum(size).over(group.orderBy("_bin"))
+    near_a_rank = (
+        (through >= position(rule, high < lower.low, high <= upper.low))
+        & (through - size < position(rule, low < lower.high, low <= upper.high))
+        for rule in ranks
+    )
+    is_candidate = _in_open(ends, low) | ((low < high) & reduce(or_, near_a_rank))
+    return histogram.withColumn("_open", is_candidate).where("_open").select(*keys, "_bin")
+
+
+def ranks_between_quantiles(
+    df: DataFrame,
+    keys: Sequence[str],
+    column: str,
+    ranks: Mapping[str, RankRule],
+    ends: Sequence[Quantile],
+) -> tuple[Located, DataFrame]:
+    """Two overall quantiles, and ``group_order_statistics`` of the values from one to the other.
+
+    Both come from the same two scans of ``df``: a histogram by group, and a copy of the few bins
+    that can hold any of the wanted values. No rule may grow faster than the number it is given.
+    """
+    value, low, high = F.col("_value"), F.col("low"), F.col("high")
+    values = df.select(*keys, F.col(column).cast("double").alias("_value"))
+    values = values.withColumn("_bin", _coarse_bin(value))
+    counted = gather_if_small(materialize(_histogram(values, *keys, "_bin")))
+    overall = counted.groupBy("_bin").agg(
+        F.min(low).alias("low"), F.max(high).alias("high"), F.sum("size").alias("size")
+    )
+    coarse, histogram = _first_brackets(overall, ends), counted.where("_bin IS NOT NULL")
+    if not coarse.present:
+        return coarse, _settled(_brackets_in(histogram, keys, ranks), values, keys, ranks)
+
+    bins = _candidate_bins(histogram, keys, ranks.values(), coarse.brackets)
+    copied = materialize(join_per_group(values, bins, [*keys, "_bin"], "left_semi"))
+    located = _refined(coarse, gather_if_small(copied), ends)
+    first, last = located.brackets[0].low, located.brackets[1].high
+    kept = gather_if_small(copied).where(value.between(first, last))
+    whole_bins = histogram.where(low.between(first, last) & ~_in_open(coarse.brackets, low))
+    cut_bins = _histogram(kept.where(_in_open(coarse.brackets, value)), *keys, "_bin")
+    trimmed = whole_bins.union(cut_bins)
+    return located, _settled(_brackets_in(trimmed, keys, ranks), kept, keys, ranks)

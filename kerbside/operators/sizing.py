@@ -19,6 +19,12 @@ def shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def working_tasks(spark: SparkSession) -> int:
+    """Tasks for work that is heavy for its size: one per core, or the session's setting if more."""
+    chosen = spark.conf.get("spark.sql.shuffle.partitions", None)
+    return max(int(chosen or 0), spark.sparkContext.defaultParallelism)
+
+
 def wave_bytes(spark: SparkSession) -> int:
     """How much input gives every core one task."""
     return spark.sparkContext.defaultParallelism * SPLIT_BYTES

@@ -7,14 +7,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+_EXTREMES = {"min": F.min, "max": F.max}
 
-def describe(df: DataFrame, keys: Sequence[str], value: str = "emissions") -> DataFrame:
-    """``count``, ``sum``, ``mean`` and sample ``std`` (null for one value) of each group."""
+
+def describe(
+    df: DataFrame, keys: Sequence[str], value: str = "emissions", extremes: bool = False
+) -> DataFrame:
+    """``count``, ``sum``, ``mean`` and sample ``std`` (null for one value) of each group.
+
+    ``extremes`` adds ``min`` and ``max``.
+    """
     return df.groupBy(*keys).agg(
         F.count(value).alias("count"),
         F.sum(value).alias("sum"),
         F.avg(value).alias("mean"),
         F.stddev_samp(value).alias("std"),
+        *(extreme(value).alias(name) for name, extreme in _EXTREMES.items() if extremes),
     )
 
 
@@ -36,5 +44,6 @@ def pool(described: DataFrame, keys: Sequence[str]) -> DataFrame:
             F.sum("sum").alias("sum"),
             F.try_divide(F.sum("sum"), F.sum(count)).alias("mean"),
             F.sqrt(F.try_divide(F.sum("_squares"), F.sum(count) - 1)).alias("std"),
+            *(_EXTREMES[name](name).alias(name) for name in described.columns if name in _EXTREMES),
         )
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -13,10 +13,19 @@ from kerbside.functions.names import quoted
 from kerbside.functions.numbers import round_half_up, sum_rounded
 from kerbside.operators.boxes import beyond_fences, box_plot
 from kerbside.operators.density import kernel_density
+from kerbside.operators.matrices import cell_labels, matrix
 from kerbside.operators.ordering import first_rows, number_summary
 from kerbside.operators.reshape import pack, spread
-from kerbside.plans.analysis.facts import clean_facts
-from kerbside.plans.analysis.summaries import CONTRIBUTORS, POLLUTANT, TEMPORAL, VEHICLE, summarize
+from kerbside.operators.statistics import pool
+from kerbside.plans.analysis.facts import clean_facts, clean_with_quartiles, read_facts
+from kerbside.plans.analysis.summaries import (
+    CONTRIBUTORS,
+    POLLUTANT,
+    TEMPORAL,
+    VEHICLE,
+    finest_moments,
+    roll_up,
+)
 from kerbside.schema import POLLUTANTS, YEARS
 from kerbside.sources.sinks import write_parquet
 from kerbside.workspace import fresh_folder, run_together
@@ -24,7 +33,7 @@ from kerbside.workspace import fresh_folder, run_together
 CHART_FOLDER = "visualizations"
 LEADING_CLASSES = 5
 
-# Free text makes no safe column name, so a matrix lists unexpected pollutants or years in this one.
+# A matrix with fixed columns lists the pollutants or years that have none in this one.
 OTHERS = "others"
 
 
@@ -43,10 +52,19 @@ def vehicle_year_matrix(vehicle: DataFrame, years: Sequence[int] = YEARS) -> Dat
     return spread(vehicle, ["vehicle_type"], "year", "sum", {y: f"sum_{y}" for y in years}, OTHERS)
 
 
+def _with_cell_texts(cells: DataFrame, names: Iterable[str]) -> DataFrame:
+    return cells.withColumns({f"{name}_label": cell_label(F.col(quoted(name))) for name in names})
+
+
+def _full_heat_map(contributors: DataFrame) -> DataFrame:
+    cells = matrix(contributors, "vehicle_type", "pollutant", "emissions")
+    return _with_cell_texts(cells, cell_labels(cells))
+
+
 def heat_map(contributors: DataFrame, pollutants: Sequence[str] = POLLUTANTS) -> DataFrame:
     names = {name: name for name in pollutants}
     cells = spread(contributors, ["vehicle_type"], "pollutant", "emissions", names, OTHERS)
-    return cells.withColumns({f"{name}_label": cell_label(F.col(quoted(name))) for name in names})
+    return _with_cell_texts(cells, names)
 
 
 def year_pollutant_matrix(summary: DataFrame, pollutants: Sequence[str] = POLLUTANTS) -> DataFrame:
@@ -81,19 +99,25 @@ def leading_series(vehicle: DataFrame, k: int = LEADING_CLASSES) -> DataFrame:
 
 
 def write_chart_tables(
-    facts: DataFrame, summaries: Mapping[str, DataFrame], output_dir: str
+    facts: DataFrame, boxes: DataFrame, moments: DataFrame, output_dir: str
 ) -> DataFrame:
-    """Write ``visualizations/<chart_no>_<chart_name>`` for every chart, and list the tables."""
-    temporal, vehicle = summaries[TEMPORAL.name], summaries[VEHICLE.name]
+    """Write ``visualizations/<chart_no>_<chart_name>`` for every chart, and list the tables.
+
+    Given their quartiles by pollutant and their ``finest_moments``, the facts are scanned twice.
+    The three matrices have a column for every year or pollutant that occurs.
+    """
+    summaries = roll_up(moments)
+    vehicle, pollutant = summaries[VEHICLE.name], summaries[POLLUTANT.name]
+    yearly = pool(moments, ["year"])
     charts: dict[str, Callable[[], DataFrame]] = {
-        "temporal_trends": lambda: trend_points(temporal),
-        "vehicle_emissions": lambda: vehicle_year_matrix(vehicle),
-        "pollutant_distribution": lambda: box_plot(facts, ["pollutant"]),
-        "emissions_heatmap": lambda: heat_map(summaries[CONTRIBUTORS.name]),
-        "yearly_distribution": lambda: kernel_density(facts, ["year"]),
+        "temporal_trends": lambda: trend_points(summaries[TEMPORAL.name]),
+        "vehicle_emissions": lambda: matrix(vehicle, "vehicle_type", "year", "sum", "sum_"),
+        "pollutant_distribution": lambda: box_plot(facts, ["pollutant"], boxes=boxes),
+        "emissions_heatmap": lambda: _full_heat_map(summaries[CONTRIBUTORS.name]),
+        "yearly_distribution": lambda: kernel_density(facts, ["year"], moments=yearly),
         "vehicle_contribution_pie": lambda: class_shares(vehicle),
         "vehicle_trends": lambda: leading_series(vehicle),
-        "yearly_pollutant_comparison": lambda: year_pollutant_matrix(summaries[POLLUTANT.name]),
+        "yearly_pollutant_comparison": lambda: matrix(pollutant, "year", "pollutant", "mean"),
     }
 
     def write(number: int, name: str) -> DataFrame:
@@ -112,8 +136,9 @@ def chart_tables_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write the tables of all eight charts from one set of cleaned facts, and list them."""
-    facts = clean_facts(spark, data_dir)
-    return write_chart_tables(facts, summarize(facts), output_dir or fresh_folder(spark, "charts"))
+    facts, boxes = clean_with_quartiles(read_facts(spark, data_dir), ["pollutant"])
+    output_dir = output_dir or fresh_folder(spark, "charts")
+    return write_chart_tables(facts, boxes, finest_moments(facts), output_dir)
 
 
 def pollutant_trend_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,12 +153,14 @@ def pivot_vehicle_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box plot: exact quartiles, whiskers and the number of outliers of each pollutant."""
-    return box_plot(clean_facts(spark, data_dir), ["pollutant"])
+    facts, boxes = clean_with_quartiles(read_facts(spark, data_dir), ["pollutant"])
+    return box_plot(facts, ["pollutant"], boxes=boxes)
 
 
 def box_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box plot: the facts beyond their pollutant's fences, with the links they belong to."""
-    return beyond_fences(clean_facts(spark, data_dir), ["pollutant"])
+    facts, boxes = clean_with_quartiles(read_facts(spark, data_dir), ["pollutant"])
+    return beyond_fences(facts, ["pollutant"], boxes=boxes)
 
 
 def pivot_vehicle_pollutant(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,7 +175,8 @@ def violin_density(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def violin_inner_box(spark: SparkSession, data_dir: str) -> DataFrame:
     """Violin plot: exact quartiles and whiskers of each year's emissions."""
-    return box_plot(clean_facts(spark, data_dir), ["year"]).drop("n_outliers")
+    facts, boxes = clean_with_quartiles(read_facts(spark, data_dir), ["year"])
+    return box_plot(facts, ["year"], boxes=boxes).drop("n_outliers")
 
 
 def approx_violin_density(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbside.operators.boxes import bounds_and_quartiles
 from kerbside.operators.cleaning import TAILS, TrimBounds, trim, trim_bounds
 from kerbside.operators.quantiles import Quantile, locate_quantiles
 from kerbside.operators.reshape import unpivot_measures
@@ -38,12 +40,20 @@ def read_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return class_facts(read_table(spark, data_dir, "link_inventory"))
 
 
-def cleaning_bounds(facts: DataFrame, relative_error: float = 0.0) -> TrimBounds:
-    """Find the facts' 1st and 99th percentile, and log the counts before and after cleaning."""
-    bounds = trim_bounds(facts, relative_error=relative_error)
+def fact_counts(facts: DataFrame) -> dict[str, int]:
+    """How many facts were ``loaded`` and, if they were cleaned, ``present`` and ``kept``.
+
+    Loading and cleaning attach these numbers to the table that they return, so no job is run.
+    """
+    return facts.schema["emissions"].metadata
+
+
+def trim_and_report(facts: DataFrame, bounds: TrimBounds) -> DataFrame:
+    """Apply the bounds, and both log and attach the counts before and after."""
     log.info("Loaded %d facts, %d of them with a value", bounds.loaded, bounds.present)
     log.info("Kept %d facts from %s to %s after cleaning", bounds.kept, bounds.lo, bounds.hi)
-    return bounds
+    counts = {"loaded": bounds.loaded, "present": bounds.present, "kept": bounds.kept}
+    return trim(facts, bounds).withMetadata("emissions", counts)
 
 
 def clean(facts: DataFrame, relative_error: float = 0.0) -> DataFrame:
@@ -51,15 +61,23 @@ def clean(facts: DataFrame, relative_error: float = 0.0) -> DataFrame:
 
     The bounds are found here, once, so everything built on the result shares them.
     """
-    return trim(facts, cleaning_bounds(facts, relative_error))
+    return trim_and_report(facts, trim_bounds(facts, relative_error=relative_error))
+
+
+def clean_with_quartiles(facts: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The cleaned facts and the quartiles of their groups, in no more scans than cleaning takes."""
+    bounds, boxes = bounds_and_quartiles(facts, keys)
+    return trim_and_report(facts, bounds), boxes
 
 
 def unpivot_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every measure cell of the inventory as a long fact, empty cells and stated totals too."""
     inventory = read_table(spark, data_dir, "link_inventory")
     measures = find_measures(inventory.columns)
-    log.info("Loaded %d facts", inventory.count() * len(measures))
-    return unpivot_measures(inventory, measures, ID_COLUMNS)
+    loaded = inventory.count() * len(measures)
+    log.info("Loaded %d facts", loaded)
+    facts = unpivot_measures(inventory, measures, ID_COLUMNS)
+    return facts.withMetadata("emissions", {"loaded": loaded})
 
 
 def clean_facts(spark: SparkSession, data_dir: str) -> DataFrame:

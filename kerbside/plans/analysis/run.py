@@ -10,16 +10,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from kerbside import filesystem
-from kerbside.operators.cleaning import trim
+from kerbside.operators.boxes import bounds_and_quartiles
 from kerbside.plans.analysis.charts import write_chart_tables
-from kerbside.plans.analysis.facts import cleaning_bounds
+from kerbside.plans.analysis.facts import trim_and_report
 from kerbside.plans.analysis.report import write_report
-from kerbside.plans.analysis.summaries import STACKED_COLUMNS, save_summaries, stack, summarize
-from kerbside.plans.intake.workbooks import load_workbooks
+from kerbside.plans.analysis.summaries import (
+    STACKED_COLUMNS,
+    finest_moments,
+    roll_up,
+    save_summaries,
+    stack,
+)
+from kerbside.plans.intake.workbooks import list_unreadable
 from kerbside.schema import DECLARED_SCHEMA
 from kerbside.sources.archive import restore_workbooks
-from kerbside.sources.workbooks import declared_facts, read_workbook_files
-from kerbside.workspace import fresh_folder, run_together
+from kerbside.sources.workbooks import declared_facts, decode_workbooks, read_workbook_files
+from kerbside.workspace import fresh_folder, materialize, run_together
 
 COUNTS_FILE = "fact_counts.json"
 
@@ -32,22 +38,25 @@ def run_analysis(
     all_sheets: bool = False,
     relative_error: float = 0.0,
 ) -> dict[str, DataFrame]:
-    """Analyse the .xlsx files in ``input_dir`` and return the four summaries by name.
+    """Analyse the .xlsx files below ``input_dir`` and return the four summaries by name.
 
     ``output_dir`` receives the summaries as CSV and Parquet, the eight chart tables, the text
     report, the fact counts and a list of unreadable files. Each replaces what an earlier run left,
     finished or not. The workbooks are decoded once, and all outputs rest on the same trim bounds.
     """
-    decoded = load_workbooks(read_workbook_files(spark, input_dir), output_dir, schema, all_sheets)
+    files = read_workbook_files(spark, input_dir)
+    decoded = materialize(decode_workbooks(files, schema, all_sheets))
     loaded = declared_facts(decoded, schema=schema)
-    bounds = cleaning_bounds(loaded, relative_error)
+    bounds, boxes = bounds_and_quartiles(loaded, ["pollutant"], relative_error=relative_error)
     filesystem.write_text(spark, f"{output_dir}/{COUNTS_FILE}", json.dumps(asdict(bounds)) + "\n")
-    facts = trim(loaded, bounds)
-    summaries = summarize(facts)
+    facts = trim_and_report(loaded, bounds)
+    moments = finest_moments(facts)
+    summaries = roll_up(moments)
     run_together(
         spark,
         [
-            partial(write_chart_tables, facts, summaries, output_dir),
+            partial(write_chart_tables, facts, boxes, moments, output_dir),
+            partial(list_unreadable, decoded, ["file_name"], output_dir),
             partial(save_summaries, spark, summaries, output_dir),
             partial(write_report, spark, summaries, output_dir),
         ],

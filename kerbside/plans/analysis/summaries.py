@@ -52,10 +52,20 @@ CONTRIBUTORS = Summary(
 SUMMARIES = (TEMPORAL, VEHICLE, POLLUTANT, CONTRIBUTORS)
 
 
+def finest_moments(facts: DataFrame) -> DataFrame:
+    """One pass over the facts that describes each pollutant, class and year, with extremes."""
+    keys = ("pollutant", "vehicle_type", "year")
+    return gather_if_small(materialize(describe(facts, keys, extremes=True)))
+
+
+def roll_up(moments: DataFrame, scale: int | None = 2) -> dict[str, DataFrame]:
+    """All four summaries by name, from :func:`finest_moments`."""
+    return {each.name: each.present(pool(moments, each.keys), scale) for each in SUMMARIES}
+
+
 def summarize(facts: DataFrame, scale: int | None = 2) -> dict[str, DataFrame]:
     """All four summaries by name, rolled up from a single pass over the facts."""
-    finest = gather_if_small(materialize(describe(facts, ("pollutant", "vehicle_type", "year"))))
-    return {each.name: each.present(pool(finest, each.keys), scale) for each in SUMMARIES}
+    return roll_up(finest_moments(facts), scale)
 
 
 def stack(tables: Mapping[str, DataFrame], label: str = "analysis") -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,6 +22,7 @@ from kerbside.sources.archive import restore_workbooks, restored_id
 from kerbside.sources.sinks import write_csv, write_parquet
 from kerbside.sources.tables import read_table
 from kerbside.sources.workbooks import (
+    check_files,
     declared_rows,
     decode_workbooks,
     read_workbook_files,
@@ -36,41 +38,45 @@ WIDE_TABLE = "wide_inventory.parquet"
 FACT_TABLE = "workbook_facts.parquet"
 
 
-def load_workbooks(
-    files: DataFrame, output_dir: str, schema: StructType, all_sheets: bool
-) -> DataFrame:
-    """Decode workbooks once, and list those that are unreadable in ``output_dir``."""
-    decoded = materialize(decode_workbooks(files, schema, all_sheets))
-    unreadable = decoded.dropna(subset="problem").selectExpr(*_origin(files), "problem AS reason")
+def list_unreadable(checked: DataFrame, origin: Sequence[str], output_dir: str) -> None:
+    """Write the ``origin`` columns and the reason of every row that has a ``problem``."""
+    unreadable = checked.dropna(subset="problem").selectExpr(*origin, "problem AS reason")
     listing = f"{output_dir}/{UNREADABLE_LIST}"
-    skipped, _ = run_together(
-        files.sparkSession, [unreadable.count, partial(write_csv, unreadable, listing)]
-    )
-    if skipped:
+    if skipped := write_csv(unreadable, listing).count():
         log.warning("Skipped %d unreadable workbooks; they are listed in %s", skipped, listing)
-    return decoded
 
 
 def _origin(files: DataFrame) -> list[str]:
     return [column for column in files.columns if column != "file_bytes"]
 
 
+def _stage(files: DataFrame, rows: DataFrame, output_dir: str, table: str) -> DataFrame:
+    """Write the rows straight to their table, and list the unreadable files beside it."""
+    jobs = [
+        partial(write_parquet, rows, f"{output_dir}/{table}"),
+        partial(list_unreadable, check_files(files), _origin(files), output_dir),
+    ]
+    return run_together(files.sparkSession, jobs)[0]
+
+
 def ingest_wide(
     files: DataFrame, output_dir: str, schema: StructType = DECLARED_SCHEMA
 ) -> DataFrame:
     """Stage the workbooks' first sheets as one typed wide Parquet table."""
-    decoded = load_workbooks(files, output_dir, schema, all_sheets=False)
-    wide = declared_rows(decoded, _origin(files), schema)
-    return write_parquet(wide, f"{output_dir}/{WIDE_TABLE}")
+    wide = declared_rows(decode_workbooks(files, schema), _origin(files), schema)
+    return _stage(files, wide, output_dir, WIDE_TABLE)
+
+
+def all_sheet_facts(files: DataFrame) -> DataFrame:
+    """A fact for every number below a measure header on any sheet, with the place it came from."""
+    decoded = decode_workbooks(files, workbook_schema(classes=()), all_sheets=True)
+    place = [*_origin(files), "sheet_no", "row_no"]
+    return undeclared_facts(decoded, place).select(*place, "header_text", *FACT_COLUMNS)
 
 
 def ingest_long(files: DataFrame, output_dir: str) -> DataFrame:
     """Stage every measure of every sheet of the workbooks as one long Parquet table."""
-    identifiers_only = workbook_schema(classes=())
-    decoded = load_workbooks(files, output_dir, identifiers_only, all_sheets=True)
-    place = [*_origin(files), "sheet_no", "row_no"]
-    facts = undeclared_facts(decoded, place).select(*place, "header_text", *FACT_COLUMNS)
-    return write_parquet(facts, f"{output_dir}/{FACT_TABLE}")
+    return _stage(files, all_sheet_facts(files), output_dir, FACT_TABLE)
 
 
 def check_workbooks(workbooks: DataFrame, schema: StructType = DECLARED_SCHEMA) -> DataFrame:

@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterator
 from functools import partial
-from urllib.parse import urlsplit
 from uuid import uuid4
 
 import pyarrow as pa
@@ -13,15 +11,17 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbside import filesystem
 from kerbside.sources.tables import read_table
-from kerbside.workspace import fresh_folder
+from kerbside.workspace import scratch_path
 
 
-def _storage(folder: str) -> tuple[fs.FileSystem, str]:
-    address = urlsplit(folder)
-    if address.scheme in ("", "file"):
-        return fs.LocalFileSystem(), os.path.abspath(address.path)
-    return fs.FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))
+def _storage(spark: SparkSession, folder: str) -> tuple[fs.FileSystem, str]:
+    """The storage and path that Spark means by ``folder``, in a form that tasks can write to."""
+    address = filesystem.qualified(spark, folder)
+    if address.startswith("file:"):
+        return fs.LocalFileSystem(), address.removeprefix("file:")
+    return fs.FileSystem.from_uri(address.replace("s3a://", "s3://", 1))
 
 
 def _write_files(
@@ -42,7 +42,7 @@ def _write_files(
 
 def write_workbook_files(workbooks: DataFrame, folder: str) -> None:
     """Have the executors write each workbook as ``<workbook_id>.xlsx``, unless it is there."""
-    storage, path = _storage(folder)
+    storage, path = _storage(workbooks.sparkSession, folder)
     storage.create_dir(path)
     files = workbooks.select("workbook_id", "file_bytes")
     written = files.mapInArrow(partial(_write_files, storage, path), "workbook_id bigint")
@@ -50,8 +50,8 @@ def write_workbook_files(workbooks: DataFrame, folder: str) -> None:
 
 
 def restore_workbooks(spark: SparkSession, data_dir: str, folder: str | None = None) -> str:
-    """Restore all of ``inventory_workbooks`` into a folder, a new one by default, and name it."""
-    folder = folder or fresh_folder(spark, "workbooks")
+    """Restore all of ``inventory_workbooks`` into a folder, by default a temporary one."""
+    folder = folder or scratch_path(spark)
     write_workbook_files(read_table(spark, data_dir, "inventory_workbooks"), folder)
     return folder
 

@@ -2,21 +2,20 @@
 
 from __future__ import annotations
 
-import posixpath
 from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 from itertools import islice
-from urllib.parse import unquote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
+from kerbside import filesystem
 from kerbside.functions.names import header_vehicle_type, header_year, quoted
 from kerbside.operators.reshape import unpivot_measures
-from kerbside.operators.sizing import estimated_bytes, wave_bytes
+from kerbside.operators.sizing import working_tasks
 from kerbside.schema import (
     DECLARED_SCHEMA,
     HEADER_PREFIX,
@@ -25,18 +24,20 @@ from kerbside.schema import (
     column_name,
     find_measures,
 )
-from kerbside.sources.tables import file_stream, local_table
+from kerbside.sources.tables import file_stream
 from kerbside.sources.xlsx import UNREADABLE, Cells, Workbook
 
 FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 FILE_PATTERN = "*.[xX][lL][sS][xX]"
+_FILE_OPTIONS = {"pathGlobFilter": FILE_PATTERN, "recursiveFileLookup": True}
 
 BATCH_ROWS = 4096
 
-# Every task that shares a file must unzip all of it, so more pieces than this gain little.
-PIECE_BYTES, MAX_PIECES = 512 * 1024, 8
+# Every task that shares a file must unzip it, so one of n times this size is shared by sqrt(n).
+PIECE_BYTES = 128 * 1024
 
-_PIECE_COLUMNS = ["file_bytes", "_piece", "_pieces"]
+_PIECE_COLUMNS = ["file_bytes", "problem", "cuts", "_piece", "_pieces"]
+_CHECK_FIELDS = [("problem", pa.string()), ("cuts", pa.list_(pa.list_(pa.int64())))]
 _ROW_FIELDS = [
     ("problem", pa.string()),
     ("sheets", pa.int32()),
@@ -47,24 +48,57 @@ _ROW_FIELDS = [
 ]
 
 
-def _named(files: DataFrame) -> DataFrame:
-    name = F.substring_index("path", "/", -1)
-    return files.select(name.alias("file_name"), F.col("content").alias("file_bytes"))
+def _file_name(spark: SparkSession, folder: str) -> Column:
+    """A file's ``path`` within ``folder``."""
+    path, prefix = F.col("path"), filesystem.qualified(spark, folder).rstrip("/") + "/"
+    within = F.when(path.startswith(prefix), F.substr(path, F.lit(len(prefix) + 1)))
+    return F.coalesce(within, F.substring_index(path, "/", -1)).alias("file_name")
 
 
 def read_workbook_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_name`` and ``file_bytes`` of every .xlsx file in a folder."""
-    files = _named(spark.read.load(folder, "binaryFile", FILE_SCHEMA, pathGlobFilter=FILE_PATTERN))
-    # Spark lists empty files but gives no row for them, so they would go unreported.
-    listed = [(unquote(posixpath.basename(uri)), b"") for uri in files.inputFiles()]
-    empty = local_table(spark, listed, files.schema).join(files, "file_name", "left_anti")
-    return files.union(empty)
+    """``file_name`` and ``file_bytes`` of every .xlsx file below a folder.
+
+    Spark does not read files that are empty, or hidden by a name that starts with a dot or an
+    underscore. These get empty and null bytes respectively, so that they can be reported.
+    """
+    files = spark.read.load(folder, "binaryFile", FILE_SCHEMA, **_FILE_OPTIONS)
+    unread = filesystem.paths_below(spark, folder, FILE_PATTERN).join(files, "path", "left_anti")
+    name = _file_name(spark, folder)
+    nothing = F.when(~name.rlike("(^|/)[._]"), F.lit(b""))
+    named = files.select(name, F.col("content").alias("file_bytes"))
+    return named.union(unread.select(name, nothing))
 
 
 def watch_workbook_files(spark: SparkSession, folder: str, **options: str | int) -> DataFrame:
-    """Like :func:`read_workbook_files`, as a stream of the files that arrive."""
+    """Like :func:`read_workbook_files`, as a stream of the readable files that arrive."""
     reader = file_stream(spark, **options)
-    return _named(reader.load(folder, "binaryFile", FILE_SCHEMA, pathGlobFilter=FILE_PATTERN))
+    files = reader.load(folder, "binaryFile", FILE_SCHEMA, **_FILE_OPTIONS)
+    return files.select(_file_name(spark, folder), F.col("content").alias("file_bytes"))
+
+
+def _verdict(content: bytes | None) -> dict:
+    if content is None:
+        return {"problem": "hidden from Spark by a name that starts with a dot or an underscore"}
+    try:
+        return {"cuts": Workbook(content).cuts}
+    except UNREADABLE as error:
+        return {"problem": f"not a complete .xlsx file: {error!r}" if content else "an empty file"}
+
+
+def _check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        verdicts = (_verdict(content.as_py()) for content in batch["file_bytes"])
+        added = pa.array(list(verdicts), pa.struct(_CHECK_FIELDS)).flatten()
+        yield pa.record_batch(batch.columns + added, [*batch.schema.names, *dict(_CHECK_FIELDS)])
+
+
+def check_files(files: DataFrame) -> DataFrame:
+    """Add the ``problem`` that makes a file unreadable, or else the ``cuts`` of its sheets.
+
+    This is several times quicker than decoding the files.
+    """
+    added = from_arrow_schema(pa.schema(_CHECK_FIELDS)).fields
+    return files.mapInArrow(_check, StructType(files.schema.fields + added))
 
 
 def _bound_row(cells: Cells, columns: Mapping[str, int], is_measure: Mapping[str, bool]) -> dict:
@@ -82,19 +116,22 @@ def _bound_row(cells: Cells, columns: Mapping[str, int], is_measure: Mapping[str
 
 
 def _piece_rows(
-    is_measure: Mapping[str, bool], all_sheets: bool, content: bytes, piece: int, pieces: int
+    is_measure: Mapping[str, bool],
+    all_sheets: bool,
+    content: bytes | None,
+    problem: str | None,
+    cuts: list[list[int]] | None,
+    piece: int,
+    pieces: int,
 ) -> Iterator[dict]:
     """The data rows of one piece of a file. The first piece also describes file and headers."""
-    try:
-        workbook = Workbook(content)
-        sheets, description = workbook.sheets, {"sheets": len(workbook.sheets)}
-    except UNREADABLE as error:
-        problem = f"not a complete .xlsx file: {error!r}" if content else "an empty file"
-        sheets, description = [], {"problem": problem}
     if piece == 0:
-        yield description
+        yield {"problem": problem} if problem else {"sheets": len(cuts)}
+    if problem:
+        return
 
-    for sheet_no, sheet in enumerate(sheets if all_sheets else sheets[:1], start=1):
+    workbook = Workbook(content, cuts)
+    for sheet_no, sheet in enumerate(workbook.sheets[: None if all_sheets else 1], start=1):
         columns: dict[str, int] = {}
         for row_no, cells in workbook.rows(sheet, piece, pieces):
             place = {"sheet_no": sheet_no, "row_no": row_no}
@@ -128,18 +165,16 @@ def _decode(
 
 
 def _in_pieces(files: DataFrame) -> DataFrame:
-    """Deal out files that are too few to keep all cores busy, letting tasks share large ones.
+    """Check each file once, and deal its pieces out evenly. Their number depends on it alone.
 
-    Many files are decoded where they are read, without a shuffle.
+    Shuffling zipped bytes costs about a hundredth of decoding them.
     """
-    spark = files.sparkSession
-    if files.isStreaming or estimated_bytes(files) >= wave_bytes(spark):
-        return files.withColumns({"_piece": F.lit(0), "_pieces": F.lit(1)})
-    pieces = F.least(F.floor(F.length("file_bytes") / PIECE_BYTES) + 1, F.lit(MAX_PIECES))
+    pieces = F.greatest(F.ceil(F.sqrt(F.length("file_bytes") / PIECE_BYTES)), F.lit(1))
     return (
-        files.withColumn("_pieces", pieces)
+        check_files(files)
+        .withColumn("_pieces", pieces)
         .withColumn("_piece", F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1)))
-        .repartition(spark.sparkContext.defaultParallelism)
+        .repartition(working_tasks(files.sparkSession))
     )
 
 

@@ -7,7 +7,7 @@ import lzma
 import posixpath
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 from xml.parsers import expat
@@ -64,9 +64,12 @@ def _joined_text(item: Element) -> str:
 
 
 class Workbook:
-    """An .xlsx file. Opening it checks every sheet, so that a damaged file gives no rows at all."""
+    """An .xlsx file. Opening it checks every sheet, so that a damaged file gives no rows at all.
 
-    def __init__(self, content: bytes):
+    The check is skipped if the ``cuts`` of an earlier opening are given.
+    """
+
+    def __init__(self, content: bytes, cuts: Sequence[list[int]] | None = None):
         self._archive = ZipFile(io.BytesIO(content))
         book = dict(self._related("").values())["officeDocument"]
         parts = self._related(book)
@@ -78,7 +81,7 @@ class Workbook:
         ]
         if not self.sheets:
             raise ValueError("the archive has no sheets")
-        self._cuts = {sheet: self._check(sheet) for sheet in self.sheets}
+        self.cuts = cuts or [self._check(sheet) for sheet in self.sheets]
         shared = dict(parts.values()).get("sharedStrings")
         items = self._parse(shared).iterfind("{*}si") if shared else ()
         self._shared = {str(index): _joined_text(item) for index, item in enumerate(items)}
@@ -118,7 +121,7 @@ class Workbook:
 
     def _row_elements(self, sheet: str, piece: int, pieces: int) -> Iterator[Element]:
         """The sheet's first row, and then one of ``pieces`` even shares of the rest."""
-        cuts = [*self._cuts[sheet], self._archive.getinfo(sheet).file_size]
+        cuts = [*self.cuts[self.sheets.index(sheet)], self._archive.getinfo(sheet).file_size]
         share = (cuts[(len(cuts) - 1) * edge // pieces] for edge in (piece, piece + 1))
         parser = ElementTree.XMLPullParser()
         with self._archive.open(sheet) as stream:
