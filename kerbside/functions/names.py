@@ -81,6 +81,6 @@ def normalise_pollutant(pollutant: Column) -> Column:
     return F.nullif(F.regexp_replace(plain, "[^a-z0-9]", ""), F.lit(""))
 
 
-def normalise_unit(unit: Column) -> Column:
-    """A unit without surrounding spaces and capitals."""
-    return _ascii_lower(F.trim(unit))
+def trimmed_lower(text: Column) -> Column:
+    """A unit or another name without surrounding spaces and ASCII capitals."""
+    return _ascii_lower(F.trim(text))

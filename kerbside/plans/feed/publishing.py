@@ -2,21 +2,34 @@
 
 from __future__ import annotations
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.functions.labels import cell_label, total_label
 from kerbside.functions.numbers import is_finite, round_half_up
 from kerbside.operators.cleaning import drop_missing
+from kerbside.operators.matrices import matrix, matrix_cells
 from kerbside.operators.ordering import number_rows
+from kerbside.operators.statistics import pool
 from kerbside.operators.versions import drop_copies
+from kerbside.plans.analysis.summaries import finest_moments
+from kerbside.plans.feed.statistics import trimmed_records
 from kerbside.schema import FACT_COLUMNS
-from kerbside.sources.sinks import write_csv
+from kerbside.sources.sinks import write_csv, write_parquet
 from kerbside.sources.tables import read_table
-from kerbside.workspace import fresh_folder
+from kerbside.workspace import fresh_folder, run_together
 
 EXPORT_FOLDER = "sorted_facts.csv"
 
+# By chart number: its name, what its rows and columns are, and the figure in its cells.
+MATRICES = {
+    2: ("vehicle_emissions", "vehicle_type", "year", "sum"),
+    4: ("emissions_heatmap", "vehicle_type", "pollutant", "sum"),
+    8: ("yearly_pollutant_comparison", "year", "pollutant", "mean"),
+}
+
 
 def format_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Round each reported value, and label it as the report's totals and the heat map would."""
@@ -39,3 +52,24 @@ def sorted_facts_export(
     export = numbered.select("position", *columns)
     write_csv(export, f"{output_dir or fresh_folder(spark, 'export')}/{EXPORT_FOLDER}")
     return export
+
+
+def chart_matrices_export(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Write the trimmed feed's three matrices with a column for every year or pollutant in it.
+
+    Each goes to ``<chart_no>_<name>``, replacing an earlier one, and its cells are returned as they
+    read back. A label that is no safe column name is kept exactly in its column's metadata.
+    """
+    output_dir = output_dir or fresh_folder(spark, "matrices")
+    moments = finest_moments(trimmed_records(spark, data_dir))
+
+    def write(number: int, name: str, rows: str, columns: str, figure: str) -> DataFrame:
+        summary = pool(moments, [rows, columns]).withColumn(figure, round_half_up(figure))
+        path = f"{output_dir}/{number}_{name}"
+        write_parquet(matrix(summary, rows, columns, figure), path)
+        return matrix_cells(spark.read.parquet(path)).select(F.lit(number).alias("chart_no"), "*")
+
+    jobs = (partial(write, number, *layout) for number, layout in MATRICES.items())
+    return reduce(DataFrame.union, run_together(spark, jobs))

@@ -8,7 +8,7 @@ from itertools import product
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kerbside.functions.names import label_at, normalise_pollutant, normalise_unit, quoted
+from kerbside.functions.names import label_at, normalise_pollutant, trimmed_lower, quoted
 from kerbside.functions.numbers import is_positive, is_quantity, percent, row_total
 from kerbside.operators.joins import broadcast_if_small
 from kerbside.plans.analysis.facts import read_facts
@@ -30,7 +30,7 @@ def unit_normalised_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     factors = broadcast_if_small(read_table(spark, data_dir, "unit_factors"))
     has_factor = F.col("factor").isNotNull()
     return (
-        as_spelled.withColumn("emissions_units", normalise_unit(F.col("emissions_units")))
+        as_spelled.withColumn("emissions_units", trimmed_lower(F.col("emissions_units")))
         .join(factors, "emissions_units", "left")
         .groupBy(normalise_pollutant(F.col("pollutant")).alias("pollutant"), "year")
         .agg(

@@ -5,7 +5,7 @@ from bisect import bisect_left, bisect_right
 import numpy as np
 import pytest
 
-from kerbside.operators.boxes import beyond_fences, box_plot
+from kerbside.operators.boxes import beyond_fences, bounds_and_quartiles, box_plot
 from kerbside.operators.clipping import clip_ranges
 from kerbside.operators.density import kernel_density
 from kerbside.operators.sampling import sample_per_group
@@ -52,6 +52,22 @@ def test_whiskers_end_at_values_and_never_inside_the_box(spark):
     assert_rows(beyond_fences(df, ["key"]), [(None, 100.0, "high"), ("lopsided", 0.0, "low")])
 
 
+@pytest.mark.parametrize("spread", [0.001, 0.02, 3.0])
+def test_quartiles_found_with_the_bounds_are_those_of_the_trimmed_values(spark, spread):
+    rng = np.random.default_rng(3)
+    values = np.sort(np.exp(rng.normal(0, spread, 3000)))
+    groups = {"all": values, None: values[::7], "low": values[:60], "high": values[-50:]}
+    groups |= {"gone": values[:2], "tied": np.full(40, values[1500])}
+    ordered = np.sort(np.concatenate(list(groups.values())))
+    lo, hi = (ordered[math.ceil(percent * len(ordered) / 100) - 1] for percent in (1, 99))
+    kept = {key: own[(own >= lo) & (own <= hi)] for key, own in groups.items() if key != "gone"}
+    bounds, boxes = bounds_and_quartiles(table_of(spark, groups), ["key"])
+    assert (bounds.lo, bounds.hi) == (lo, hi)
+    assert_rows(
+        boxes, [(key, len(v), *np.percentile(v, [25, 50, 75]).tolist()) for key, v in kept.items()]
+    )
+
+
 def test_pooling_stays_precise_when_the_mean_dwarfs_the_spread(spark):
     rows = [("all", number // 2, 1e9 + number) for number in range(9)] + [("one", 0, 3.0)]
     df = local_table(spark, rows, "key string, part int, emissions double")

@@ -4,16 +4,26 @@ import re
 from datetime import datetime
 
 import pyarrow.parquet as pq
+import pytest
 
+from kerbside.operators import joins
+from kerbside.operators.matrices import cell_labels, matrix
 from kerbside.plans.analysis import charts
-from kerbside.plans.analysis.facts import clean_facts, sql_view, unpivot_long
+from kerbside.plans.analysis.facts import (
+    clean_facts,
+    fact_counts,
+    read_facts,
+    sql_view,
+    unpivot_long,
+)
 from kerbside.plans.analysis.report import summary_report, write_report
 from kerbside.plans.analysis.summaries import POLLUTANT, VEHICLE, save_results, summarize
 from kerbside.plans.audits.records import record_validation
-from kerbside.plans.feed.publishing import sorted_facts_export
+from kerbside.plans.feed.publishing import chart_matrices_export, sorted_facts_export
 from kerbside.sources.sinks import write_csv
 from kerbside.sources.tables import local_table
-from tests.support.compare import assert_rows, sql_rows
+from tests.support.compare import assert_matches_sql, assert_rows, sql_rows
+from tests.support.work import metered
 
 FACTS = "pollutant string, vehicle_type string, year int, emissions double"
 
@@ -55,9 +65,12 @@ def test_saved_summaries_are_in_order_and_replace_earlier_ones(
         assert pq.read_table(tmp_path / f"{name}_analysis.parquet").to_pylist() == expected
 
 
+@pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, -1])
 def test_exported_files_in_name_order_hold_the_rows_in_order(
-    spark, awkward_dir, tmp_path, many_tasks
+    spark, awkward_dir, tmp_path, many_tasks, settings, monkeypatch, broadcast_bytes
 ):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+    settings({"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes})
     size = sorted_facts_export(spark, awkward_dir, str(tmp_path)).count()
     folder = tmp_path / "sorted_facts.csv"
     assert len(list(folder.glob("*.csv"))) > 4
@@ -101,6 +114,38 @@ def test_a_matrix_lists_the_pollutants_that_have_no_column(spark):
     assert_rows(matrix, [(2019, 1.0, [(None, 1.0), ("NOx", 1.0)])])
 
 
+def test_every_label_gets_a_column_of_its_own_and_can_be_read_back(spark, tmp_path):
+    labels = [None, "", "NOx", "None", "Year", "a.`b", "co2", "column_1", "nox"]
+    rows = [(label, "taxi", 2019, float(number)) for number, label in enumerate(labels)]
+    wide = matrix(local_table(spark, rows[::-1], FACTS), "year", "pollutant", "emissions")
+    wide.write.parquet(str(tmp_path / "wide"))
+    stored = spark.read.parquet(str(tmp_path / "wide"))
+    assert list(cell_labels(stored).values()) == labels and "co2" in stored.columns
+    assert_rows(stored, [(2019, *(row[3] for row in rows))])
+
+
+def test_new_matrices_replace_ones_with_other_columns(spark, sample_dir, awkward_dir, tmp_path):
+    chart_matrices_export(spark, awkward_dir, str(tmp_path))
+    cells = chart_matrices_export(spark, sample_dir, str(tmp_path))
+    assert_matches_sql(cells, "chart_matrix_cells", sample_dir)
+
+
+@pytest.mark.parametrize(
+    "job, scans",
+    [
+        (charts.box_stats, 3),
+        (charts.box_outliers, 3),
+        (charts.violin_inner_box, 3),
+        (charts.chart_tables_export, 5),
+    ],
+)
+def test_charts_share_their_scans_of_the_facts(spark, sample_dir, monkeypatch, job, scans):
+    facts, rows_read = read_facts(spark, sample_dir), spark.sparkContext.accumulator(0)
+    monkeypatch.setattr(charts, "read_facts", lambda *_: metered(facts, rows_read))
+    job(spark, sample_dir).collect()
+    assert rows_read.value == scans * facts.count()
+
+
 def test_a_share_exactly_on_a_half_is_rounded_up(spark):
     vehicle = local_table(spark, [("a", 0.29), ("b", 19.71)], "vehicle_type string, sum double")
     shares = charts.class_shares(vehicle)
@@ -114,11 +159,13 @@ def test_analysts_can_ask_their_own_question(spark, sample_dir, awkward_dir):
         assert_rows(sql_view(spark, data_dir, question), [(facts,)])
 
 
-def test_fact_counts_are_logged(spark, awkward_dir, caplog):
+def test_fact_counts_are_logged_and_attached(spark, awkward_dir, caplog):
     with caplog.at_level(logging.INFO, "kerbside"):
         loaded, kept = unpivot_long(spark, awkward_dir), clean_facts(spark, awkward_dir)
     assert f"Loaded {loaded.count()} facts" in caplog.text
     assert f"Kept {kept.count()} facts" in caplog.text
+    assert fact_counts(loaded)["loaded"] == loaded.count()
+    assert fact_counts(kept)["kept"] == kept.count()
 
 
 def test_every_record_is_either_accepted_or_quarantined_whole(spark, awkward_dir, tmp_path):

@@ -1,14 +1,19 @@
 import json
 import logging
+import math
+import re
 import statistics
+from collections import defaultdict
 from datetime import datetime
+from unittest import mock
 
 import pytest
 
-from kerbside.operators import sizing
+from kerbside.plans.analysis import run
 from kerbside.plans.analysis.run import emissions_analysis_run, run_analysis
 from kerbside.plans.analysis.steps import scan_workbooks
 from kerbside.plans.intake.incremental import WorkbookStore, workbook_incremental_load
+from kerbside.plans.intake.release import inventory_release
 from kerbside.plans.intake.resends import workbook_resend_changes
 from kerbside.plans.intake.workbooks import (
     ingest_wide,
@@ -17,8 +22,8 @@ from kerbside.plans.intake.workbooks import (
     workbook_validation,
 )
 from kerbside.schema import DECLARED_SCHEMA, workbook_schema
+from kerbside.sources import archive, xlsx
 from kerbside.sources import workbooks as workbook_source
-from kerbside.sources import xlsx
 from kerbside.sources.change_table import ChangeTable
 from kerbside.sources.tables import read_table
 from kerbside.sources.workbooks import read_workbook_files, watch_workbook_files
@@ -26,6 +31,7 @@ from kerbside.sources.xlsx import UNREADABLE, Workbook
 from kerbside.streaming.workbooks import stream_workbook_summary, workbook_summary_job
 from tests.support.compare import assert_rows, grouped, half_up
 from tests.support.tables import read_rows, write_tables
+from tests.support.work import metered
 from tests.support.workbooks import read_naively, sheet_rows, workbook
 
 DECLARED = DECLARED_SCHEMA.names
@@ -217,10 +223,45 @@ def test_sharing_files_among_tasks_changes_nothing(spark, sample_dir, monkeypatc
     files = read_table(spark, sample_dir, "inventory_workbooks")
     monkeypatch.setattr(workbook_source, "PIECE_BYTES", 1000)
     in_pieces = workbook_source.decode_workbooks(files, all_sheets=True)
-    monkeypatch.setattr(sizing, "SPLIT_BYTES", 0)
+    monkeypatch.setattr(workbook_source, "PIECE_BYTES", 10**9)
     assert_rows(in_pieces, workbook_source.decode_workbooks(files, all_sheets=True).collect())
 
 
+def test_streams_are_decoded_by_the_same_plan_as_batches(spark, tmp_path):
+    for read in (read_workbook_files, watch_workbook_files):
+        decoded = workbook_source.decode_workbooks(read(spark, str(tmp_path)))
+        plan = decoded._jdf.queryExecution().analyzed().toString()
+        assert "Repartition" in plan and "SQRT" in plan
+
+
+def test_every_workbook_below_a_folder_is_read_or_reported(spark, tmp_path):
+    inbox, output = tmp_path / "in, 1", tmp_path / "out"
+    readable, empty = ["a.xlsx", "sub/a.xlsx", "sub/k=v/c.XLSX"], ["e.xlsx", "sub/e.xlsx"]
+    hidden = ["_b.xlsx", "sub/.d.xlsx", "_old/f.xlsx", "x/y/z/_g.xlsx"]
+    for name in readable + empty + hidden:
+        (inbox / name).parent.mkdir(parents=True, exist_ok=True)
+        (inbox / name).write_bytes(b"" if name in empty else taxis(1.0))
+    files = read_workbook_files(spark, str(inbox))
+    assert "a.xlsx" not in files._jdf.queryExecution().analyzed().toJSON()
+    assert_rows(ingest_wide(files, str(output)).select("file_name"), zip(readable))
+    listed = spark.read.csv(str(output / "unreadable_workbooks.csv"), header=True).collect()
+    assert {name: reason.split()[0] for name, reason in listed} == (
+        dict.fromkeys(empty, "an") | dict.fromkeys(hidden, "hidden")
+    )
+
+
+def test_files_are_restored_where_spark_would_look_for_a_path_without_a_scheme(spark, tmp_path):
+    settings = spark._jsc.hadoopConfiguration()
+    settings.set("fs.viewfs.mounttable.shared.link./data", tmp_path.as_uri())
+    settings.set("fs.defaultFS", "viewfs://shared/")
+    try:
+        with mock.patch.object(archive.fs, "FileSystem") as storage:
+            archive._storage(spark, "/data/inbox")
+    finally:
+        settings.set("fs.defaultFS", "file:///")
+    storage.from_uri.assert_called_once_with("viewfs://shared/data/inbox")
+
+
 def damaged_files():
     """Files that are made up and damaged on purpose, each in another way."""
     good = sheet_rows(["Road_Taxi_2019"], [1.0])
@@ -277,6 +318,61 @@ def test_a_run_reports_damaged_files_and_replaces_its_outputs(spark, tmp_path, c
     assert "Total emissions: 19,700.00" in (output / "analysis_report.txt").read_text()
 
 
+def test_a_run_scans_its_facts_five_times_and_its_charts_follow_them(spark, tmp_path, monkeypatch):
+    inbox, output, rows_read = tmp_path / "in", tmp_path / "out", spark.sparkContext.accumulator(0)
+    inbox.mkdir()
+    rows = sheet_rows(["pollutant", "Road_Tram_2022"], *(["NOx", 1 + n / 1024] for n in range(9)))
+    (inbox / "a.xlsx").write_bytes(workbook(rows))
+
+    def metered_facts(decoded, schema):
+        return metered(workbook_source.declared_facts(decoded, schema=schema), rows_read)
+
+    monkeypatch.setattr(run, "declared_facts", metered_facts)
+    run_analysis(spark, str(inbox), str(output), workbook_schema(["Tram"], [2022]))
+    assert rows_read.value == 5 * 9
+    for number, row in {
+        2: {"vehicle_type": "Tram", "sum_2022": 9.04},
+        4: {"vehicle_type": "Tram", "NOx": 9.04, "NOx_label": "9"},
+        8: {"year": 2022, "NOx": 1.0},
+    }.items():
+        assert spark.read.parquet(f"{output}/visualizations/{number}_*").first().asDict() == row
+
+
+def test_sample_workbooks_are_released_and_every_fact_is_accounted_for(
+    spark, sample_dir, samples, tmp_path
+):
+    links = {row["toid"] for row in read_rows(sample_dir, "road_links")}
+    types = {r["header_label"]: r["vehicle_type"] for r in read_rows(sample_dir, "vehicle_classes")}
+    factors = {r["emissions_units"]: r["factor"] for r in read_rows(sample_dir, "unit_factors")}
+    arrivals = sorted(samples, key=lambda file: (file["received_at"], file["workbook_id"]))
+    current = {file["file_name"]: file["workbook_id"] for file in arrivals if file["tabs"]}
+    offers, refused = defaultdict(lambda: defaultdict(list)), []
+    taken = [file for file in arrivals if file["workbook_id"] in current.values()]
+    for *place, row in data_rows(taken, tabs=None):
+        toid, pollutant, unit = (str(row.get(name)).strip(" ").lower() for name in IDS)
+        known = toid in links and pollutant in ("nox", "pm10", "pm25", "co2") and unit in factors
+        for header, value in row.items():
+            parts = re.fullmatch("Road_(.*)_([0-9]{4})", header)
+            if parts and parts[1] in types and isinstance(value, float):
+                if known and 0 <= value < math.inf:
+                    key = toid, pollutant, types[parts[1]], int(parts[2])
+                    offers[key][place[0]].append(value * factors[unit])
+                else:
+                    refused.append((*place, header))
+    expected = []
+    for key, by_workbook in offers.items():
+        last, values = by_workbook.popitem()
+        expected.append((*key, last, len(values), sum(values), sum(map(len, by_workbook.values()))))
+
+    inventory_release(spark, write_tables(tmp_path / "nothing"), str(tmp_path))
+    assert_rows(inventory_release(spark, sample_dir, str(tmp_path)), expected)
+    quarantined = spark.read.parquet(str(tmp_path / "quarantined_facts.parquet"))
+    assert_rows(quarantined.select("workbook_id", "sheet_no", "row_no", "header_text"), refused)
+    read, *parts = json.loads((tmp_path / "release_counts.json").read_text()).values()
+    assert parts == [len(refused), *(sum(row[place] for row in expected) for place in (7, 5))]
+    assert read == sum(parts)
+
+
 def test_validation_counts_what_is_wrong_and_quarantines(spark, tmp_path):
     dirty = sheet_rows(
         [*DECLARED, "Notes", "Notes", "toid", MEASURES[0]],
@@ -355,10 +451,29 @@ def test_a_resend_is_compared_with_the_last_readable_version(spark, tmp_path):
     ]
     assert_rows(
         workbook_resend_changes(spark, write_tables(tmp_path, inventory_workbooks=files)),
-        [("a.xlsx", 3, 7, 1, 1, 1, 2), ("a.xlsx", 4, 3, 0, 4, 0, 0), ("a.xlsx", 5, 4, 0, 0, 0, 0)],
+        [("a.xlsx", 3, 7, 1, 1, 1, 4), ("a.xlsx", 4, 3, 0, 6, 0, 0), ("a.xlsx", 5, 4, 0, 0, 0, 0)],
     )
 
 
+def test_the_values_of_a_repeated_key_are_matched_one_by_one(spark, tmp_path):
+    versions = [taxis(1.0, 5.0), taxis(2.0, 4.0), taxis(4.0, 2.0, 2.0), taxis(2.0, 9.0)]
+    files = [delivery(number, content) for number, content in enumerate(versions)]
+    changes = workbook_resend_changes(spark, write_tables(tmp_path, inventory_workbooks=files))
+    assert_rows(
+        changes.select("workbook_id", "added", "removed", "changed", "unchanged"),
+        [(1, 0, 0, 2, 0), (2, 1, 0, 0, 2), (3, 0, 1, 1, 1)],
+    )
+
+
+def test_sample_resends_account_for_every_old_and_new_fact(spark, sample_dir, samples):
+    sizes = {file["workbook_id"]: len(declared_facts([file])) for file in samples}
+    changes = workbook_resend_changes(spark, sample_dir).collect()
+    assert changes
+    for row in changes:
+        assert row.added + row.changed + row.unchanged == sizes[row.workbook_id]
+        assert row.removed + row.changed + row.unchanged == sizes[row.replaces]
+
+
 def test_a_watched_folder_counts_each_file_once_across_restarts(spark, tmp_path):
     inbox = tmp_path / "in"
     inbox.mkdir()
