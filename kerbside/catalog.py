@@ -6,6 +6,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -18,11 +19,16 @@ def _is_job(member: object) -> bool:
     return list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]
 
 
+def jobs_in(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """A module's own public functions of ``(spark, data_dir, ...)``, readers aside."""
+    members = inspect.getmembers(module, _is_job)
+    return {name: job for name, job in members if job.__module__ == module.__name__}
+
+
 def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function of ``(spark, data_dir, ...)`` in the job packages, readers aside."""
+    """Every job on emission inventories, by name."""
     found = {}
     for package in (plans, streaming, models):
         for info in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            members = inspect.getmembers(importlib.import_module(info.name), _is_job)
-            found |= {name: job for name, job in members if job.__module__ == info.name}
+            found |= jobs_in(importlib.import_module(info.name))
     return dict(sorted(found.items()))

@@ -25,7 +25,7 @@ def _number(folder: str) -> int:
 def _stands_in_from(folder: str) -> int:
     """The number of the first folder that this one replaces, or else its own."""
     number, name, *first = folder.split("-", 2)
-    return int(max(first, default=0) if name == _SNAPSHOT else number)
+    return int(first[0] if name == _SNAPSHOT else number)
 
 
 @dataclass(frozen=True)
