@@ -32,7 +32,7 @@ def views(findings: Sequence[Finding]) -> tuple[np.ndarray, np.ndarray]:
     rows, counts = [], []
     for before, value, after in findings:
         last = max(len(value) - VALUE_WIDTH, 0)
-        parts = [value[start : start + VALUE_WIDTH] for start in (*range(0, last, VALUE_WIDTH), last)]
+        parts = [value[at : at + VALUE_WIDTH] for at in (*range(0, last, VALUE_WIDTH), last)]
         left = before[-CONTEXT_BEFORE:].rjust(CONTEXT_BEFORE, "\0")
         right = after[:CONTEXT_AFTER].ljust(CONTEXT_AFTER, "\0")
         rows += [left + part.ljust(VALUE_WIDTH, "\0") + right for part in parts]
@@ -96,7 +96,8 @@ class Judgement:
         d_responses *= self.responses > 0
 
         batch, width, _ = d_responses.shape
-        d_patches = back("filters", d_responses.reshape(-1, FILTERS)).reshape(batch, width, KERNEL, -1)
+        d_patches = back("filters", d_responses.reshape(-1, FILTERS))
+        d_patches = d_patches.reshape(batch, width, KERNEL, EMBEDDING)
         d_embedded = np.zeros((*self.codes.shape, EMBEDDING), d_patches.dtype)
         for shift in range(KERNEL):
             d_embedded[:, shift : shift + width] += d_patches[:, :, shift]

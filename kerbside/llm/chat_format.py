@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from kerbside.functions.numbers import whole_quotient
 from kerbside.llm.batches import slices
 from kerbside.llm.corpus import whole_text
 from kerbside.llm.tool_json import canonical, check_schema, parse_object, violations
@@ -53,14 +54,15 @@ _PARSED = pa.schema(
 
 
 def _parse_call(body: dict[str, Any], tools: Tools) -> dict[str, Any] | None:
-    name, arguments, needs = body.get("name"), body.get("arguments", {}), body.get("depends_on") or []
+    name, arguments = body.get("name"), body.get("arguments", {})
+    needs = body.get("depends_on") or []
     if not (isinstance(needs, list) and all(isinstance(text, str) for text in (name, *needs))):
         return None
     if isinstance(arguments, str) and (unpacked := parse_object(arguments)) is not None:
         arguments = unpacked
     needs = sorted(set(needs))
     call = {"id": body["id"], "name": name, "arguments": arguments, "depends_on": needs}
-    faults = {f"invalid_arguments:{fault}" for fault in violations(arguments, tools.get(name, True))}
+    faults = {f"invalid_arguments:{fault}" for fault in violations(arguments, tools.get(name, {}))}
     return {
         "tool": name,
         "needs": needs,
@@ -107,7 +109,7 @@ def _link(calls: DataFrame, results: DataFrame) -> DataFrame:
     call, result = calls.alias("call"), results.alias("result").hint("shuffle_hash")
     same_id = [F.col(f"call.{key}").eqNullSafe(F.col(f"result.{key}")) for key in _CALL_KEY]
     linked = call.join(result, same_id, "full").select(
-        *(F.coalesce(f"call.{name}", f"result.{name}").alias(name) for name in (*_CALL_KEY, "turn")),
+        *(F.coalesce(f"call.{key}", f"result.{key}").alias(key) for key in (*_CALL_KEY, "turn")),
         "call.tool",
         "call.problems",
         F.array("call.message", "result.message").alias("messages"),
@@ -125,18 +127,19 @@ def _dependency_depths(calls: DataFrame) -> DataFrame:
     """
     needs = calls.select(*_CALL_KEY, "turn", F.explode("needs").alias("needed"))
     issued = materialize(calls.selectExpr("conv_id", "call_id AS needed", "turn AS needed_turn"))
-    edges = materialize(join_per_group(needs, issued, ["conv_id", "needed"], "left"))
-    outcomes = [edges.where("needed_turn IS NULL OR needed_turn > turn").withColumn("why", F.lit("unmet"))]
+    target = ["conv_id", "needed"]
+    edges = materialize(join_per_group(needs, issued, target, "left"))
+    outcomes = [("unmet", edges.where("needed_turn IS NULL OR needed_turn > turn"))]
     waiting = edges.where("needed_turn = turn")
     before, left = None, waiting.count()
     while left not in (0, before):
         blocked = materialize(waiting.select(*_CALL_KEY).distinct())
-        outcomes.append(blocked.withColumn("why", F.lit("waited")))
-        still_needed = blocked.toDF("conv_id", "needed")
-        waiting = materialize(join_per_group(waiting, still_needed, still_needed.columns, "left_semi"))
+        outcomes.append(("waited", blocked))
+        waiting = materialize(join_per_group(waiting, blocked.toDF(*target), target, "left_semi"))
         before, left = left, waiting.count()
-    outcomes.append(waiting.withColumn("why", F.lit("cyclic")))
-    reasons = reduce(DataFrame.union, (part.select(*_CALL_KEY, "why") for part in outcomes))
+    outcomes.append(("cyclic", waiting))
+    labelled = (rows.select(*_CALL_KEY, F.lit(why).alias("why")) for why, rows in outcomes)
+    reasons = reduce(DataFrame.union, labelled)
     return reasons.groupBy(*_CALL_KEY).agg(
         F.expr("count_if(why = 'waited') AS waited"),
         F.expr("bool_or(why = 'unmet') AS unmet"),
@@ -170,10 +173,11 @@ def _entries(log: DataFrame, tools: Tools) -> DataFrame:
 
 def _with_part(entries: DataFrame, size: int) -> DataFrame:
     """Add ``part``, cutting only the long conversations by a distributed sort."""
-    long_ids = materialize(entries.groupBy("conv_id").count().where(F.col("count") > size).drop("count"))
+    long_ids = materialize(entries.groupBy("conv_id").count().where(F.col("count") > size))
     short, long = (join_per_group(entries, long_ids, ["conv_id"], how) for how in ("anti", "semi"))
-    cut = number_rows(long, _ORDER, ["conv_id"]).withColumn("part", F.expr(f"(position - 1) div {size}"))
-    return short.withColumn("part", F.lit(0)).union(cut.select(*entries.columns, "part"))
+    part = whole_quotient(F.col("position") - 1, size)
+    cut = number_rows(long, _ORDER, ["conv_id"]).select(*entries.columns, part)
+    return short.withColumn("part", F.lit(0)).union(cut)
 
 
 def format_conversations(
@@ -206,10 +210,8 @@ def format_conversations(
     )
     messages = F.flatten("entries.messages")
     problems = F.sort_array(F.array_distinct(F.flatten("entries.problems")))
-    used = (
-        F.when(F.array_contains("entries.tool", name), canonical({"name": name, "parameters": schema}))
-        for name, schema in tools.items()
-    )
+    declared = {name: canonical({"name": name, "parameters": tools[name]}) for name in tools}
+    used = (F.when(F.array_contains("entries.tool", name), text) for name, text in declared.items())
     record = F.concat(
         F.lit('{"messages":['),
         F.array_join(messages, ","),

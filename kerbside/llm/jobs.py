@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbside.llm.chat_format import format_conversations
 from kerbside.llm.corpus import in_first_fold
 from kerbside.llm.exact_dedup import find_exact_duplicates, without_whitespace
 from kerbside.llm.lm_scoring import score_documents
@@ -66,6 +67,11 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def chat_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write each conversation as canonical JSON. No tools are declared, so any call is flagged."""
+    return format_conversations(read_table(spark, data_dir, "conversations"))
+
+
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document's log probability, having learnt from nine tenths of them."""
     return score_documents(read_documents(spark, data_dir), held_out=in_first_fold(10))
@@ -85,6 +91,11 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def rule_ablations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say for each quality rule how many documents and words hang on enforcing it."""
+    return ablate(build_ledger(read_documents(spark, data_dir)))
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """List where each document holds secrets, with counts and a checksum of the base matches."""
 

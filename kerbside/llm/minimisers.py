@@ -155,9 +155,8 @@ def compare_neighbours(
     reach = sampling.reach
     for batch in whole_groups(batches, ["seed", "block"]):
         size, starts_group = len(batch), group_starts(batch, ["seed", "block"])
-        before, after = (
-            from_binary(batch[side], np.uint32)[0].reshape(size, reach) for side in ("before", "after")
-        )
+        before = from_binary(batch["before"], np.uint32)[0].reshape(size, reach)
+        after = from_binary(batch["after"], np.uint32)[0].reshape(size, reach)
         keys = [(name, "ascending") for name in ("seed", "block", "before")]
         leftwards = pc.sort_indices(batch, keys).to_numpy()
         right_match = _shared_with_previous(after, starts_group)

@@ -38,6 +38,9 @@ SPACE_MARK = "▁"
 # One suffix array covers this many bytes of distinct words, or one longer word.
 INDEX_BYTES = MEGABYTE // 2
 
+# How many bytes a code point below each limit takes in UTF-8. The separator takes none.
+_UTF8_LIMITS, _UTF8_BYTES = [0x80, 0x800, 0x10000, SEPARATOR], np.array([1, 2, 3, 4, 0])
+
 
 def _is_unigram(processor: SentencePieceProcessor) -> bool:
     """Only unigram models can rank segmentations, and the library has no other way to ask."""
@@ -81,11 +84,12 @@ class PieceCodec:
         points = np.insert(points, ends, SEPARATOR)
         start, piece = self.segmenter.segment(points)
 
-        n_bytes = (1 + np.searchsorted([0x80, 0x800, 0x10000], points, "right")) * (points < SEPARATOR)
+        n_bytes = _UTF8_BYTES[np.searchsorted(_UTF8_LIMITS, points, "right")]
         lone = piece == UNKNOWN
         n_ids = np.where(lone, n_bytes[start], 1)
+        lone_bytes = data[ranges(bounds_of(n_bytes)[start[lone]], n_ids[lone])]
         ids = np.repeat(piece, n_ids).astype(np.int32)
-        ids[ids == UNKNOWN] = self.byte_ids[data[ranges(bounds_of(n_bytes)[start[lone]], n_ids[lone])]]
+        ids[ids == UNKNOWN] = self.byte_ids[lone_bytes]
         return as_lists(ids, np.append(0, np.cumsum(n_ids)[points[start] == SEPARATOR]))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
@@ -121,7 +125,8 @@ def _encode(
 ) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, 6 * MEGABYTE):
         ids = codec().encode(batch["text"])
-        columns = {"doc_id": batch["doc_id"], "ids": ids, "n_tokens": ids.value_lengths().cast("int64")}
+        n_tokens = ids.value_lengths().cast(pa.int64())
+        columns = {"doc_id": batch["doc_id"], "ids": ids, "n_tokens": n_tokens}
         if verify:
             columns["round_trip"] = pc.equal(codec().decode(ids), batch["text"])
         yield pa.record_batch(columns)

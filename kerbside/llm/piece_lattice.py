@@ -61,7 +61,8 @@ class MergeOrder:
         if not all(part in ids for part in parts):
             return False
         for step in range(len(piece)):
-            self.first_part[number, step], self.last_part[number, step] = ids[parts[0]], ids[parts[-1]]
+            self.first_part[number, step] = ids[parts[0]]
+            self.last_part[number, step] = ids[parts[-1]]
             joined = (left + right for left, right in pairwise(parts))
             offers = [(-scores[ids[both]], at) for at, both in enumerate(joined) if both in ids]
             if not offers:
@@ -82,8 +83,9 @@ class MergeOrder:
             across = np.where(self.pairs[found] == border, self.pair_scores[found], -np.inf)
             merged = (across > in_left) & (across >= in_right)
             apart[live[merged]] = False
-            going, left_turn = ~merged & (np.maximum(in_left, in_right) > -np.inf), in_left >= in_right
-            live, at_left, at_right = live[going], (at_left + left_turn)[going], (at_right + ~left_turn)[going]
+            going = ~merged & (np.maximum(in_left, in_right) > -np.inf)
+            live, left_merges = live[going], (in_left >= in_right)[going]
+            at_left, at_right = at_left[going] + left_merges, at_right[going] + ~left_merges
         return apart
 
     def can_follow(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -134,7 +134,8 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _class_counts(examples: DataFrame) -> np.ndarray:
     counted = examples.select("label", "features").mapInArrow(_count, "cell bigint, n bigint")
     totals = counted.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    return np.bincount(totals["cell"].to_numpy(), totals["n"].to_numpy(), 2 * FEATURES).reshape(2, -1)
+    counts = np.bincount(totals["cell"].to_numpy(), totals["n"].to_numpy(), 2 * FEATURES)
+    return counts.reshape(2, FEATURES)
 
 
 def _sample(examples: DataFrame, rows: int, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -179,11 +180,12 @@ def train_quality_model(
             _featurize, "label int, lot bigint, kept_back boolean, features binary"
         ).withColumn("row_id", F.monotonically_increasing_id())
     )
-    training = examples.where("NOT kept_back")
+    training, kept_back = examples.where("NOT kept_back"), examples.where("kept_back")
     ratios = log_count_ratios(_class_counts(training))
     features, bounds, truth = _sample(training, sample_rows, sample_indicators)
-    model = dual_coordinate_descent(np.split(features, bounds[1:])[:-1], 2 * truth - 1, ratios, cost)
-    features, bounds, truth = _sample(examples.where("kept_back"), sample_rows, sample_indicators // 4)
+    rows = np.split(features, bounds[1:])[:-1]
+    model = dual_coordinate_descent(rows, 2 * truth - 1, ratios, cost)
+    features, bounds, truth = _sample(kept_back, sample_rows, sample_indicators // 4)
     calibration = Calibration.fit(model.margins(features, bounds), truth, prior_slope=3.0)
     return replace(model, calibration=calibration)
 

@@ -27,27 +27,31 @@ _ALPHABETS = {
     "typed": _ALPHANUMERIC + "!#$%&*?^~",
 }
 _FORMS = {
-    "token": (
-        "ghp_{mixed:36-36} glpat-{url:20-20} sk-{mixed:32-48} sk_live_{mixed:24-32} AIza{url:35-35} "
-        "xoxb-{digits:10-13}-{digits:10-13}-{mixed:24-24} ASIA{upper:16-16} npm_{mixed:36-36} "
-        "eyJ{url:17-33}.eyJ{url:20-60}.{url:43-43} {mixed:20-64} {base64:40-64} {base64:22-42}== "
-        "{url:24-48} {lower:24-40} {upper:24-40} {HEX:32-64}"
-    ).split(),
-    "password": "{typed:8-20} {mixed:8-24} {Word}{digits:2-4}! {token}".split(),
-    "placeholder": (
-        "${{WORD}_{WORD}} ${WORD} <{word}-{word}> os.environ.get( self.{word} get_{word}() xxxxxxxx "
-        "******** YOUR_{WORD}_HERE {word}.{word} {word}{word} {word} {word}{Word} [REDACTED]"
-    ).split(),
-    "harmless": (
-        "{digits:16-24} {digits:4-4}-{digits:4-4}-{digits:4-4}-{digits:4-4} 0.{digits:15-17} "
-        "20{digits:2-2}-{digits:2-2}-{digits:2-2}T{digits:6-6} +{digits:1-2}-{digits:3-3}-{digits:9-9} "
-        "{hex:8-8}-{hex:4-4}-{hex:4-4}-{hex:4-4}-{hex:12-12} {word}{Word}{Word}{Word} "
-        "{Word}{Word}{Word}{digits:0-2} {word}_{word}_{word}_{digits:1-4} {WORD}_{WORD}_{digits:1-3} "
-        "/{word}/{word}{digits:1-2}/{word}.{word} {word}-{word}-{digits:1-2}.{digits:1-2}.tar.gz "
-        "https://{word}.example/{word}/{digits:1-8}/{word}-{word} {word}-{word}-{word}-{digits:2-4} "
-        "{word}{word}.{digits:1-4}@{word}{digits:0-2}.{word}.com {word}{digits:1-2}.{word}.{word}.org "
-        "{WORD}{WORD}.{digits:1-4}@{WORD}{digits:0-2}.{WORD}.COM"
-    ).split(),
+    "token": """
+        ghp_{mixed:36-36}  glpat-{url:20-20}  npm_{mixed:36-36}  AIza{url:35-35}  ASIA{upper:16-16}
+        sk-{mixed:32-48}  sk_live_{mixed:24-32}  xoxb-{digits:10-13}-{digits:10-13}-{mixed:24-24}
+        eyJ{url:17-33}.eyJ{url:20-60}.{url:43-43}  {mixed:20-64}  {base64:40-64}  {base64:22-42}==
+        {url:24-48}  {lower:24-40}  {upper:24-40}  {HEX:32-64}
+        """.split(),
+    "password": "{typed:8-20}  {mixed:8-24}  {Word}{digits:2-4}!  {token}".split(),
+    "placeholder": """
+        ${{WORD}_{WORD}}  ${WORD}  <{word}-{word}>  YOUR_{WORD}_HERE  xxxxxxxx  ********  [REDACTED]
+        os.environ.get(  self.{word}  get_{word}()  {word}.{word}
+        {word}  {word}{word}  {word}{Word}
+        """.split(),
+    "harmless": """
+        {digits:16-24}  0.{digits:15-17}  {digits:4-4}-{digits:4-4}-{digits:4-4}-{digits:4-4}
+        +{digits:1-2}-{digits:3-3}-{digits:9-9}
+        20{digits:2-2}-{digits:2-2}-{digits:2-2}T{digits:6-6}
+        {hex:8-8}-{hex:4-4}-{hex:4-4}-{hex:4-4}-{hex:12-12}
+        {word}{Word}{Word}{Word}  {Word}{Word}{Word}{digits:0-2}  {WORD}_{WORD}_{digits:1-3}
+        {word}_{word}_{word}_{digits:1-4}  {word}-{word}-{word}-{digits:2-4}
+        /{word}/{word}{digits:1-2}/{word}.{word}  {word}-{word}-{digits:1-2}.{digits:1-2}.tar.gz
+        https://{word}.example/{word}/{digits:1-8}/{word}-{word}
+        {word}{digits:1-2}.{word}.{word}.org
+        {word}{word}.{digits:1-4}@{word}{digits:0-2}.{word}.com
+        {WORD}{WORD}.{digits:1-4}@{WORD}{digits:0-2}.{WORD}.COM
+        """.split(),
     "key": (
         "pwd pass db_pass access_key private_key auth credentials secret_key SECRET_ACCESS_KEY "
         "{word}_key {WORD}_KEY {word}Key X-Auth-Key"

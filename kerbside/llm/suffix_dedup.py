@@ -1,4 +1,4 @@
-"""Removing passages that repeat anywhere in a corpus (Lee and others, 2022), by sparse suffix array.
+"""Removing passages that repeat in a corpus (Lee and others, 2022), by a sparse suffix array.
 
 About one suffix in sixteen is retained, and at first only its seed is shuffled: a suffix whose seed
 is unique has no neighbour to match. The others fetch the words around them, and are sorted and

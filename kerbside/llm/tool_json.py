@@ -28,7 +28,8 @@ _LIMITS = {
     "maxItems": ((list,), lambda value, limit: len(value) <= limit),
     "required": ((dict,), lambda value, names: value.keys() >= set(names)),
 }
-_OTHER_KEYWORDS = "type enum properties additionalProperties items title description default".split()
+_OTHER_KEYWORDS = ("type", "enum", "properties", "additionalProperties", "items")
+_ANNOTATIONS = ("title", "description", "default")
 
 
 def _whole_if_exact(digits: str) -> float | int:
@@ -57,7 +58,7 @@ def check_schema(schema: Mapping[str, Any] | bool) -> None:
     """Refuse a schema with keywords that ``violations`` would silently pass over."""
     if isinstance(schema, bool):
         return
-    if unsupported := schema.keys() - {*_LIMITS, *_OTHER_KEYWORDS}:
+    if unsupported := schema.keys() - {*_LIMITS, *_OTHER_KEYWORDS, *_ANNOTATIONS}:
         raise ValueError(f"These schema keywords are not supported: {sorted(unsupported)}")
     nested = [schema.get("items", True), schema.get("additionalProperties", True)]
     for inner in (*schema.get("properties", {}).values(), *nested):

@@ -51,7 +51,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def score_common_words(
     words: pa.DictionaryArray, bounds: np.ndarray, common: pa.Table
 ) -> dict[str, np.ndarray | pa.Array]:
-    """The ``PARTIAL_SCORES`` of some texts: sums over their common words, and a list of the rest."""
+    """The ``PARTIAL_SCORES`` of some texts: sums over common words, and a list of the rest."""
     found_at = pc.index_in(common["word"], words.dictionary).fill_null(-1).to_numpy()
     count_of = np.full(len(words.dictionary), -1)
     count_of[found_at[found_at >= 0]] = common["n"].to_numpy()[found_at >= 0]

@@ -44,7 +44,8 @@ def outline(row):
 
 def test_a_record_is_canonical_json_with_each_result_after_its_call(spark):
     asked = call(1, "c", arguments='{ "terms": [1.0, 2.50, 1e2] }')
-    turns = [(0, "user", "Sum é?\n"), asked, (2, "assistant", "Done"), result(9, "c", {"z": 1, "a": 2})]
+    answered = result(9, "c", {"z": 1, "a": 2})
+    turns = [(0, "user", "Sum é?\n"), asked, (2, "assistant", "Done"), answered]
     (row,) = formatted(spark, {7: turns + turns})
     assert row[:5] == (7, 0, 4, [], True)
     assert row.record == (
@@ -66,28 +67,30 @@ def test_calls_follow_their_dependencies_even_across_the_parts_of_a_record(spark
 
 
 def test_faults_are_named_and_lose_no_message(spark):
-    answered = [call(0, "a"), result(1, "a")]
+    answered = [call(1, "a"), result(1, "a")]
+    mistyped = call(1, "a", arguments={"terms": [True]})
     cases = {
         "unknown_role": [(0, None, "Hi"), (0, "robot", "Hi")],
         "malformed_tool_call": [(0, CALL, "{"), (1, CALL, None), call(2, "a", depends_on="b")],
         "malformed_tool_result": [(0, RESULT, '{"id": 5}'), (1, RESULT, "[" * 100_000)],
         "unknown_tool": [call(0, "a", name="divide"), result(1, "a")],
-        "invalid_arguments:$.terms[]:type": [call(0, "a", arguments={"terms": [True]}), answered[1]],
+        "invalid_arguments:$.terms[]:type": [mistyped, answered[1]],
         "unanswered_call": answered[:1],
         "orphan_result": answered[1:],
         "repeated_id": [*answered, call(2, "a"), result(3, "a")],
-        "unknown_dependency": [call(0, "a", "b", "c"), result(0, "a"), call(1, "b"), result(1, "b")],
+        "unknown_dependency": [call(0, "b", "a", "c"), result(0, "b"), *answered],
         "dependency_cycle": [call(0, "a", "b"), call(0, "b", "a"), result(1, "a"), result(1, "b")],
     }
     rows = formatted(spark, dict(enumerate(cases.values())))
-    assert [row[2:5] for row in rows] == [(len(turns), [name], False) for name, turns in cases.items()]
+    assert [row[2:5] for row in rows] == [(len(cases[name]), [name], False) for name in cases]
     assert all(canonical(json.loads(row.record)) == row.record for row in rows)
 
 
 def test_nulls_ties_and_long_texts(spark):
     long = "word " * 200_000
     turns = [(None, "user", "last"), (1, "user", "b"), (1, "user", "a"), (0, "system", None)]
-    rows = formatted(spark, {None: [*turns, call(None, "c"), result(None, "c")], 1: [(0, "user", long)]})
+    turns += [call(None, "c"), result(None, "c")]
+    rows = formatted(spark, {None: turns, 1: [(0, "user", long)]})
     assert [(row.conv_id, row.valid, outline(row)) for row in rows] == [
         (None, True, ["", "a", "b", "last", "c", "c"]),
         (1, True, [long]),
@@ -98,7 +101,11 @@ def test_nulls_ties_and_long_texts(spark):
 def test_stored_conversations_survive_a_round_trip(spark, sample_dir):
     log = read_table(spark, sample_dir, "conversations")
     records = format_conversations(log).orderBy("conv_id").collect()
-    found = [(r.conv_id, m["role"], m["content"]) for r in records for m in json.loads(r.record)["messages"]]
+    found = [
+        (row.conv_id, message["role"], message["content"])
+        for row in records
+        for message in json.loads(row.record)["messages"]
+    ]
     assert found == log.orderBy("conv_id", "turn").select("conv_id", "role", "text").collect()
 
 

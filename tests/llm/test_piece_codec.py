@@ -82,11 +82,11 @@ def test_a_unigram_lattice_has_every_occurrence_and_yields_its_best_path(text, l
     segmenter = Segmenter(
         {piece: number for number, piece in enumerate(pieces)}, np.array([*scores.values()]), False
     )
-    ends = [(at, piece) for at in range(len(text)) for piece in pieces if text.startswith(piece, at)]
+    edges = [(at, p) for at in range(len(text)) for p in pieces if text.startswith(p, at)]
     found = zip(*segmenter.occurrences(code_points(text)))
-    assert sorted((at, pieces[number]) for at, number in found) == sorted(ends)
+    assert sorted((at, pieces[number]) for at, number in found) == sorted(edges)
     best = [0] + [-np.inf] * len(text)
-    for at, piece in ends:
+    for at, piece in edges:
         best[at + len(piece)] = max(best[at + len(piece)], best[at] + scores[piece])
     path = [pieces[number] for number in segmenter.segment(code_points(text))[1]]
     assert "".join(path) == text and sum(map(scores.get, path)) == best[-1]

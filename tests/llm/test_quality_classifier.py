@@ -21,12 +21,13 @@ from tests.llm.support import documents, odd_documents, prose
 from tests.support.compare import assert_rows
 
 # Made-up prose, of which every third text is spoilt on purpose.
-EXAMPLES = [(n, prose(n, 40) if n % 3 else prose(n, 40).replace(" ", "$$ ")) for n in range(10, 130)]
+EXAMPLES = [(n, prose(n, 40).replace(" ", " " if n % 3 else "$$ ")) for n in range(10, 130)]
 LABELS = [(n, int(n % 3 > 0)) for n, _ in EXAMPLES]
 
 
 def labels(spark, rows):
-    return local_table(spark, [(*row, "x") for row in rows], "doc_id long, quality int, text string")
+    clashing = [(*row, "other") for row in rows]
+    return local_table(spark, clashing, "doc_id long, quality int, text string")
 
 
 def is_held_out(doc_id):
@@ -60,7 +61,8 @@ def test_odd_rows_and_labels_are_scored_like_any_others(spark, as_if_large):
 
 def test_without_labels_every_text_scores_one_half(spark):
     model = train_quality_model(documents(spark, []), labels(spark, []))
-    assert {row.score for row in score_quality(documents(spark, odd_documents()), model).collect()} == {0.5}
+    scored = score_quality(documents(spark, odd_documents()), model)
+    assert {row.score for row in scored.collect()} == {0.5}
     assert score_quality(documents(spark, []), model).count() == 0
 
 

@@ -84,8 +84,9 @@ def test_ablations_equal_rerunning_the_policy_with_one_rule_switched(spark, samp
 
 
 def test_junk_is_rejected_and_the_added_rules_spare_good_documents(spark, sample_dir):
-    judged = rule_verdicts(spark, sample_dir).join(read_table(spark, sample_dir, "labels"), "doc_id")
-    judged = judged.where("NOT base_failed").collect()
+    labels = read_table(spark, sample_dir, "labels")
+    judged = rule_verdicts(spark, sample_dir).where("NOT base_failed").join(labels, "doc_id")
+    judged = judged.collect()
     good, junk = ([row.kept for row in judged if row.quality == label] for label in (1, 0))
     assert sum(good) >= 0.98 * len(good) and sum(junk) <= 0.5 * len(junk)
 

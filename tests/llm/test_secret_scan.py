@@ -27,14 +27,18 @@ from tests.support.compare import assert_rows
 
 RANDOM = "".join(random.Random(1).choices(string.ascii_letters + string.digits, k=40))
 HEX = "0123456789abcdef" * 2
-ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
+RULES = [
+    ("assign", ASSIGNMENT, 2, 6),
+    ("access", "AKIA[A-Z0-9]+", 0, 20),
+    ("hex", "[0-9a-f]+", 0, 24),
+]
 
 
 def base_matches(text):
-    rules = [("assign", ASSIGNMENT, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
     found = [
         (kind, *match.span(group))
-        for kind, pattern, group, least in rules
+        for kind, pattern, group, least in RULES
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
     ]
@@ -128,7 +132,7 @@ def test_redaction_changes_only_secrets_and_the_count_of_characters(spark, model
 def test_gradients_match_finite_differences():
     draw = np.random.default_rng(1)
     weights = char_network.initial_weights()
-    weights = {name: values + draw.normal(0, 0.01, values.shape) for name, values in weights.items()}
+    weights = {name: w + draw.normal(0, 0.01, w.shape) for name, w in weights.items()}
     codes, _ = char_network.views([Finding("key = ", RANDOM * 2, " é"), Finding("", "plain", "")])
     labels = np.array([1, 1, 0])
 

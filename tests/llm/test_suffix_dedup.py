@@ -36,7 +36,7 @@ def by_every_window(rows, width):
         words = list(re.finditer(r"([^\x20\x09-\x0D]+)[\x20\x09-\x0D]*", row[1]))
         spans = []
         for marked in (repeated[row], removed[row]):
-            runs = [list(run) for hit, run in groupby(range(len(words)), marked.__contains__) if hit]
+            runs = [[*run] for hit, run in groupby(range(len(words)), marked.__contains__) if hit]
             spans.append([(words[run[0]].start(), words[run[-1]].end(1)) for run in runs])
         left = "".join(word[0] for number, word in enumerate(words) if number not in removed[row])
         opening = row[1][: words[0].start()] if words else row[1]
