@@ -44,8 +44,9 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document: its token ids, their checksum and its place in a sequence."""
-    return pack_documents(docs).withColumn("ids_crc32", F.crc32("ids")).select(
+    """One row per piece of a document: its token ids, their checksum and their place."""
+    pieces = pack_documents(docs).withColumn("ids_crc32", F.crc32("ids"))
+    return pieces.select(
         "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids"
     )
 
