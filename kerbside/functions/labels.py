@@ -5,10 +5,30 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from kerbside.functions.numbers import is_finite
+
+# From here on doubles are whole numbers, and the JVM does not always spell them the shortest way.
+_HUGE = 2.0**53
+
+
+def _huge_formatted(value: Column, pattern: str) -> Column:
+    """The fewest digits that identify the value, filled up with zeros."""
+    size = F.abs(value)
+    trials = (F.format_string(f"%.{decimals}e", size) for decimals in (14, 15, 16))
+    shortest = F.coalesce(*(F.when(trial.try_cast("double") == size, trial) for trial in trials))
+    mantissa, exponent = (F.substring_index(shortest, "e", side) for side in (1, -1))
+    digits = F.rpad(F.replace(mantissa, F.lit(".")), exponent.try_cast("int") + 1, "0")
+    if "," in pattern:
+        digits = F.regexp_replace(digits, r"\B(?=(\d{3})+$)", ",")
+    decimals = "".join(pattern.partition(".")[1:])
+    return F.concat(F.when(value < 0, "-").otherwise(""), digits, F.lit(decimals))
+
 
 def _formatted(value: Column, pattern: str) -> Column:
     # Adding zero turns -0.0 into 0.0, which would otherwise be shown with a minus sign.
-    return F.call_function("format_number", value + 0.0, F.lit(pattern))
+    plain = F.call_function("format_number", value + 0.0, F.lit(pattern))
+    is_huge = (F.abs(value) >= _HUGE) & is_finite(value)
+    return F.when(is_huge, _huge_formatted(value, pattern)).otherwise(plain)
 
 
 def total_label(value: Column) -> Column:

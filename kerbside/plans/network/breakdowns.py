@@ -8,7 +8,7 @@ from itertools import product
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kerbside.functions.names import label_at, normalise_pollutant, trimmed_lower, quoted
+from kerbside.functions.names import label_at, normalise_pollutant, quoted, trimmed_lower
 from kerbside.functions.numbers import is_positive, is_quantity, percent, row_total
 from kerbside.operators.joins import broadcast_if_small
 from kerbside.plans.analysis.facts import read_facts

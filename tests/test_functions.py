@@ -75,3 +75,12 @@ def test_rounded_values_add_up_without_binary_error(spark):
 def test_a_row_total_is_null_only_without_any_value(spark):
     df = local_table(spark, [(1.0, 2.0), (None, 0.0), (None, None)], "`a-1` double, b double")
     assert_rows(df.select(row_total(["a-1", "b"])), [(3.0,), (0.0,), (None,)])
+
+
+def test_huge_values_are_labelled_by_their_shortest_decimal_form(spark, tmp_path):
+    records = [record(1, 2e23), record(2, -1.2345678901234568e20), record(3, 1e300)]
+    labelled = format_measures(spark, write_tables(tmp_path, emission_records=records))
+    assert_rows(
+        labelled.select("total_label", "cell_label"),
+        [(f"{n:,}.00", str(n)) for n in (2 * 10**23, -12345678901234568 * 10**4, 10**300)],
+    )
