@@ -87,6 +87,8 @@ def slices(
     for batch in batches:
         for first, last in blocks(bounds_of(pc.binary_length(batch[column])), size):
             yield batch.slice(first, last - first)
+        # A worker outlives its task, and would otherwise hold on to the most it ever needed.
+        pa.default_memory_pool().release_unused()
 
 
 def group_starts(batch: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:

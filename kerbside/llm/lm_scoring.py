@@ -29,7 +29,7 @@ from kerbside.llm.batches import (
 )
 from kerbside.llm.corpus import document_id, in_first_fold, read_vocabulary, whole_text
 from kerbside.llm.fitting import Adam, Weights
-from kerbside.llm.subwords import DEFAULT_TOKENIZER, SubwordEncoder
+from kerbside.llm.subwords import DEFAULT_RANKS, SubwordEncoder
 from kerbside.llm.word_counts import (
     COMMON_WORDS,
     PARTIAL_SCORES,
@@ -46,7 +46,10 @@ STAGES = ((4, 0.03), (16, 0.02), (44, 0.01), (100, 0.004))
 
 BATCH_TOKENS = 6000
 
-ID_TYPE = "<u4"
+
+def id_type(n_ids: int) -> str:
+    """How ids are stored in a binary column: in two bytes each if they fit, else in four."""
+    return "<u2" if n_ids <= 2**16 else "<u4"
 
 
 @dataclass(frozen=True)
@@ -113,11 +116,12 @@ def _encode(
         lists = encoder().encode_distinct(spaced).take(words.indices)
         id_bounds = lists.offsets.to_numpy()[bounds]
         ids = np.insert(lists.values.to_numpy(), id_bounds[1:], encoder().size)
+        ids = ids.astype(id_type(encoder().size + 1))
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
                 "held_out": batch["held_out"],
-                "ids": as_binary(ids.astype(ID_TYPE), id_bounds + np.arange(len(bounds))),
+                "ids": as_binary(ids, id_bounds + np.arange(len(bounds))),
                 **score_common_words(words, bounds, common()),
             }
         )
@@ -126,7 +130,7 @@ def _encode(
 def _count_ids(batches: Iterator[pa.RecordBatch], n_ids: int) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(n_ids, np.int64)
     for batch in slices(batches, column="ids"):
-        counts += np.bincount(from_binary(batch["ids"], ID_TYPE)[0], minlength=n_ids)
+        counts += np.bincount(from_binary(batch["ids"], id_type(n_ids))[0], minlength=n_ids)
     yield pa.record_batch({"id": np.flatnonzero(counts), "n": counts[counts > 0]})
 
 
@@ -135,8 +139,8 @@ def _train_locally(
 ) -> Iterator[pa.RecordBatch]:
     model = replace(start, weights={name: values.copy() for name, values in start.weights.items()})
     optimiser, tokens = Adam(model.weights), 0
-    for batch in slices(batches, 4 * MEGABYTE, "ids"):
-        ids, bounds = from_binary(batch["ids"], ID_TYPE)
+    for batch in slices(batches, column="ids"):
+        ids, bounds = from_binary(batch["ids"], id_type(len(model.symbol_of)))
         model.learn(ids, bounds, optimiser, rate)
         tokens += len(ids)
     if tokens:
@@ -159,8 +163,8 @@ def _train_stage(model: LanguageModel, encoded: DataFrame, rate: float) -> Langu
         return model
     flat = averaged.sort_by("place")["value"].to_numpy().astype(np.float32)
     parts = np.split(flat, np.cumsum([values.size for values in model.weights.values()]))
-    weights = {name: part.reshape(old.shape) for (name, old), part in zip(model.weights.items(), parts)}
-    return replace(model, weights=weights)
+    shaped = (part.reshape(old.shape) for part, old in zip(parts, model.weights.values()))
+    return replace(model, weights=dict(zip(model.weights, shaped)))
 
 
 def train_language_model(encoded: DataFrame, n_ids: int, shape: ModelShape) -> LanguageModel:
@@ -178,8 +182,8 @@ def train_language_model(encoded: DataFrame, n_ids: int, shape: ModelShape) -> L
 
 
 def _score(batches: Iterator[pa.RecordBatch], model: LanguageModel) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, column="ids"):
-        ids, bounds = from_binary(batch["ids"], ID_TYPE)
+    for batch in slices(batches, MEGABYTE, "ids"):
+        ids, bounds = from_binary(batch["ids"], id_type(len(model.symbol_of)))
         scores = np.add.reduceat(model.token_log_probabilities(ids, bounds), bounds[:-1])
         scored = batch.drop_columns("ids").append_column("score", pa.array(scores / np.log(10)))
         yield scored.append_column("n_subwords", pa.array(np.diff(bounds)))
@@ -195,7 +199,7 @@ def score_documents(
     docs: DataFrame,
     held_out: Column | None = None,
     shape: ModelShape = ModelShape(),
-    tokenizer_path: str | None = None,
+    ranks_path: str | None = None,
     common_words: int = COMMON_WORDS,
 ) -> DataFrame:
     """Learn from the rows that are not ``held_out``, by default nine tenths, and score all rows.
@@ -213,17 +217,17 @@ def score_documents(
     held_out = F.coalesce(in_first_fold(10) if held_out is None else held_out, F.lit(True))
     rows = docs.select(document_id(), held_out.alias("held_out"), whole_text())
     counts = WordCounts.of(rows)
-    definition = read_vocabulary(tokenizer_path, DEFAULT_TOKENIZER)
+    definition = read_vocabulary(ranks_path, DEFAULT_RANKS)
     encode = partial(
         _encode,
-        encoder=per_worker(spark, SubwordEncoder, definition),
+        encoder=per_worker(spark, SubwordEncoder.from_ranks, definition),
         common=per_worker(spark, pa.table, counts.commonest(common_words)),
     )
     encoded = materialize(
         rows.mapInArrow(encode, f"doc_id bigint, held_out boolean, ids binary, {PARTIAL_SCORES}")
         .withColumn("row_id", F.monotonically_increasing_id())
     )
-    n_ids = SubwordEncoder(definition).size + 1
+    n_ids = SubwordEncoder.from_ranks(definition).size + 1
     model = train_language_model(encoded.where("NOT held_out"), n_ids, shape)
     scored = counts.complete_scores(score_encoded(encoded.drop("rare_words"), model), encoded)
     return scored.select(

@@ -74,7 +74,7 @@ def cut_documents(
     before the piece, and ``ids`` holds little-endian unsigned 32-bit numbers.
     """
     definition = read_vocabulary(tokenizer_path, DEFAULT_TOKENIZER)
-    encoder = per_worker(docs.sparkSession, SubwordEncoder, definition)
+    encoder = per_worker(docs.sparkSession, SubwordEncoder.from_tokenizer, definition)
     return texts(docs).mapInArrow(
         partial(_cut, encoder=encoder, capacity=capacity, end_id=end_id),
         "doc_id bigint, piece int, start bigint, length bigint, ids binary",

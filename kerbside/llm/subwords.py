@@ -2,17 +2,25 @@
 
 from __future__ import annotations
 
-from itertools import chain
+import base64
+from collections.abc import Callable, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import tiktoken
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from kerbside.llm.batches import MEGABYTE, as_binary, as_lists, blocks, bounds_of, from_binary
 
+# One vocabulary, in the formats of two libraries.
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
+DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
+
+# How a byte-level tokenizer splits text before merging. A file of ranks does not say.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # With more than this remembered, an encoder keeps only the half it met first: the commoner words.
 MEMORY_BYTES = 32 * MEGABYTE
@@ -44,31 +52,44 @@ def _works_word_by_word(tokenizer: Tokenizer) -> bool:
 
 
 class SubwordEncoder:
-    """Gives the ids that the tokenizer itself gives when it adds no special tokens."""
+    """Gives the ids that ``tokenize`` gives. ``token_bytes`` has the length of each id's text."""
 
-    def __init__(self, definition: bytes) -> None:
-        self.tokenizer = Tokenizer.from_buffer(definition)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        if not _works_word_by_word(self.tokenizer):
-            raise ValueError("The tokenizer must be byte-level, and neither alter nor join words.")
-        self.size = self.tokenizer.get_vocab_size()
-        self._token_bytes = np.zeros(self.size, np.int64)
-        for token, number in self.tokenizer.get_vocab().items():
-            self._token_bytes[number] = len(token)
-        for number, token in self.tokenizer.get_added_tokens_decoder().items():
-            self._token_bytes[number] = len(token.content.encode())
+    def __init__(self, tokenize: Callable[[str], Sequence[int]], token_bytes: dict[int, int]):
+        self.size = max(token_bytes) + 1
+        self._ids_of = tokenize
+        self._token_bytes = np.array([token_bytes.get(number, 0) for number in range(self.size)])
         self._words = pa.array([], pa.binary())
         self._ids = pa.array([], pa.list_(pa.uint32()))
 
+    @classmethod
+    def from_tokenizer(cls, definition: bytes) -> SubwordEncoder:
+        """From a file of the ``tokenizers`` library, which is asked to add no special tokens."""
+        tokenizer = Tokenizer.from_buffer(definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        if not _works_word_by_word(tokenizer):
+            raise ValueError("The tokenizer must be byte-level, and neither alter nor join words.")
+        token_bytes = {number: len(token) for token, number in tokenizer.get_vocab().items()}
+        for number, token in tokenizer.get_added_tokens_decoder().items():
+            token_bytes[number] = len(token.content.encode())
+        return cls(lambda text: tokenizer.encode(text, add_special_tokens=False).ids, token_bytes)
+
+    @classmethod
+    def from_ranks(cls, definition: bytes) -> SubwordEncoder:
+        """From a file of the ``tiktoken`` library, which is leaner but knows no special tokens."""
+        lines = map(bytes.split, definition.splitlines())
+        ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
+        bpe = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        token_bytes = {rank: len(token) for token, rank in ranks.items()}
+        return cls(partial(bpe.encode_to_numpy, disallowed_special=()), token_bytes)
+
     def _tokenize(self, words: pa.Array) -> pa.ListArray:
         """Tokenize words many at a time, and tell their ids apart by the bytes that they cover."""
         data, bounds = from_binary(words)
         must_cut = ~np.isin(bounds, _word_starts(data, bounds[:0]), kind="table")
         must_cut[[first for first, _ in blocks(bounds, CALL_BYTES)]] = True
         calls = as_binary(data, bounds[must_cut]).cast(pa.string()).to_pylist()
-        encoded = (self.tokenizer.encode(text, add_special_tokens=False).ids for text in calls)
-        ids = np.fromiter(chain.from_iterable(encoded), np.uint32)
+        ids = np.concatenate([np.asarray(self._ids_of(text), np.uint32) for text in calls])
         return as_lists(ids, np.searchsorted(bounds_of(self._token_bytes[ids]), bounds))
 
     def encode_distinct(self, words: pa.Array) -> pa.ListArray:

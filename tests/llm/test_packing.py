@@ -15,7 +15,7 @@ from kerbside.llm import subwords
 from kerbside.llm.jobs import packing_manifest
 from kerbside.llm.length_patterns import best_fit, enumerate_patterns, fit_repeats, plan_layouts
 from kerbside.llm.packing import assemble_sequences, pack_documents, place_pieces
-from kerbside.llm.subwords import DEFAULT_TOKENIZER, SubwordEncoder
+from kerbside.llm.subwords import DEFAULT_RANKS, DEFAULT_TOKENIZER, SubwordEncoder
 from tests.llm.support import documents, odd_documents, prose, stored_documents, tokenizer_file
 
 FRAGMENTS = [*" \n\t  \x85\x1ca1.'sé漢😀", "  ", "the", " of", "'ll", "<|endoftext|>"]
@@ -28,7 +28,7 @@ def tokenizer():
 
 @pytest.fixture(scope="module")
 def encoder():
-    return SubwordEncoder(Path(tokenizer_file(DEFAULT_TOKENIZER)).read_bytes())
+    return SubwordEncoder.from_tokenizer(Path(tokenizer_file(DEFAULT_TOKENIZER)).read_bytes())
 
 
 def plain_pieces(tokenizer, rows, capacity):
@@ -114,6 +114,12 @@ def test_remembering_words_changes_no_id(tokenizer, encoder, texts):
     assert found == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
 
 
+def test_both_formats_of_the_vocabulary_give_the_same_ids(encoder):
+    from_ranks = SubwordEncoder.from_ranks(Path(tokenizer_file(DEFAULT_RANKS)).read_bytes())
+    texts = pa.array([prose(1, 2000), "".join(FRAGMENTS[:-1]), "x" * 100_000])
+    assert from_ranks.encode(texts)[0].tolist() == encoder.encode(texts)[0].tolist()
+
+
 def test_the_memory_for_words_is_bounded(tokenizer, encoder, monkeypatch):
     monkeypatch.setattr(subwords, "MEMORY_BYTES", 2000)
     for seed in range(10):
@@ -124,4 +130,4 @@ def test_the_memory_for_words_is_bounded(tokenizer, encoder, monkeypatch):
 
 def test_a_tokenizer_that_alters_text_is_refused():
     with pytest.raises(ValueError, match="byte-level"):
-        SubwordEncoder(Path(tokenizer_file("word_bpe_49k.json")).read_bytes())
+        SubwordEncoder.from_tokenizer(Path(tokenizer_file("word_bpe_49k.json")).read_bytes())
