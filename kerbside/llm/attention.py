@@ -8,6 +8,7 @@ in the group (Goodman, 2001), which costs the square root of a full softmax.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -16,8 +17,9 @@ import numpy as np
 from kerbside.llm.batches import bounds_of
 from kerbside.llm.fitting import Weights
 
-# Scores are clipped to this, so that a softmax can exponentiate them as they are.
-SCORE_LIMIT = 25.0
+# Scores are computed in bits, as powers of two are quicker to take, and are clipped to this many.
+SCORE_LIMIT = 36.0
+_BITS = math.log2(math.e)
 
 
 @dataclass(frozen=True)
@@ -33,6 +35,8 @@ class ModelShape:
     def __post_init__(self) -> None:
         if not 0 < self.stride <= self.window:
             raise ValueError("The stride must be from 1 to the length of the window.")
+        if self.width % 2:
+            raise ValueError("The width must be even.")
 
     @property
     def symbols(self) -> int:
@@ -57,7 +61,7 @@ def initial_weights(shape: ModelShape, frequencies: np.ndarray, seed: int = 0) -
 
 
 def _to_odds(scores: np.ndarray) -> np.ndarray:
-    return np.exp(scores.clip(-SCORE_LIMIT, SCORE_LIMIT, out=scores), out=scores)
+    return np.exp2(scores.clip(-SCORE_LIMIT, SCORE_LIMIT, out=scores), out=scores)
 
 
 class _Choice:
@@ -78,36 +82,41 @@ class _Choice:
 
 
 class Prediction:
-    """One forward pass over a batch of windows, given as rows of input and of target symbols."""
+    """One forward pass over a batch of windows, given as rows of input symbols.
+
+    ``targets`` has the symbols that follow the last few inputs of each row, or all of them.
+    """
 
     def __init__(self, weights: Weights, inputs: np.ndarray, targets: np.ndarray) -> None:
-        self.weights, self.inputs = weights, inputs
+        self.weights, self.inputs, self.targets = weights, inputs, targets
         self.windows = weights["embedding"].take(inputs, axis=0)
-        self.tokens = self.windows.reshape(inputs.size, -1)
-        self._attend()
-        self.state = np.tanh(self.tokens + self.context @ weights["value"])
+        asking = self.windows[:, -targets.shape[1] :]
+        self._attend(asking)
+        state = self.context @ weights["value"]
+        state += asking
+        self.state = np.tanh(state, out=state).reshape(targets.size, -1)
         self.state[:, -1] = 1
         self._choose(targets.ravel())
 
-    def _attend(self) -> None:
+    def _attend(self, asking: np.ndarray) -> None:
         places = np.arange(self.inputs.shape[1])
-        self.distance = np.subtract.outer(places, places)
-        self.queries = (self.tokens @ self.weights["query_key"]).reshape(self.windows.shape)
+        self.distance = np.subtract.outer(places[-asking.shape[1] :], places)
+        self.queries = asking @ (self.weights["query_key"] * _BITS)
         self.keys = np.ascontiguousarray(self.windows.mT)
         self.attention = _to_odds(self.queries @ self.keys)
-        self.attention *= np.tril(np.exp(self.weights["distance"])[self.distance])
+        self.attention *= np.exp(self.weights["distance"])[self.distance] * (self.distance >= 0)
         self.attention /= _row_sums(self.attention)
-        self.context = (self.attention @ self.windows).reshape(self.tokens.shape)
+        self.context = self.attention @ self.windows
 
     def _choose(self, targets: np.ndarray) -> None:
         groups, group_size, _ = self.weights["member"].shape
         group = targets // group_size
-        self.group = _Choice(self.weights["group"] @ self.state.T, group)
+        self.group = _Choice((self.weights["group"] * _BITS) @ self.state.T, group)
         self.order = np.argsort(group.astype(np.uint16), kind="stable")
         self.runs = [slice(*run) for run in pairwise(bounds_of(np.bincount(group, None, groups)))]
         self.sorted_state = self.state.take(self.order, axis=0)
         scores = np.empty((group_size, len(targets)), self.state.dtype)
-        for members, run in zip(self.weights["member"], self.runs):
+        for members, run in zip(self.weights["member"] * _BITS, self.runs):
             np.matmul(members, self.sorted_state[run].T, out=scores[:, run])
         self.member = _Choice(scores, (targets - group * group_size)[self.order])
 
@@ -115,18 +124,21 @@ class Prediction:
         """The natural logarithm of each target's probability."""
         total = self.group.log_probability()
         total[self.order] += self.member.log_probability()
-        return total.reshape(self.inputs.shape)
+        return total.reshape(self.targets.shape)
 
     def gradients(self, share: np.ndarray) -> Weights:
-        """Of the loss ``-sum(share * log_probabilities())``. It can be asked for only once."""
+        """Of the loss ``-sum(share * log_probabilities())``, if every input has a target.
+
+        They can be asked for only once.
+        """
         found: Weights = {}
-        d_tokens = self._back_through_choices(share.astype(self.state.dtype).ravel(), found)
-        d_tokens *= 1 - self.state * self.state
-        found["value"] = self.context.T @ d_tokens
-        d_tokens += self._back_through_attention(d_tokens @ self.weights["value"].T, found)
-        symbols, inputs = len(self.weights["embedding"]), self.inputs.ravel()
-        columns = [np.bincount(inputs, column, symbols) for column in d_tokens.T]
-        return found | {"embedding": np.stack(columns, axis=1, dtype=d_tokens.dtype)}
+        d_state = self._back_through_choices(share.astype(self.state.dtype).ravel(), found)
+        d_state *= 1 - self.state * self.state
+        d_windows = d_state.reshape(self.windows.shape)
+        found["value"] = (self.context.mT @ d_windows).sum(axis=0)
+        d_windows += self._back_through_attention(d_windows @ self.weights["value"].T.copy(), found)
+        found["embedding"] = _sum_rows(d_windows, self.inputs, len(self.weights["embedding"]))
+        return found
 
     def _back_through_choices(self, share: np.ndarray, found: Weights) -> np.ndarray:
         d_group, d_member = self.group.gradient(share), self.member.gradient(share[self.order])
@@ -137,22 +149,33 @@ class Prediction:
             np.matmul(d_member[:, run].T, members, out=d_sorted[run])
         place = np.empty_like(self.order)
         place[self.order] = np.arange(len(place))
-        return d_group.T @ self.weights["group"] + d_sorted.take(place, axis=0)
+        d_state = d_sorted.take(place, axis=0)
+        d_state += np.matmul(d_group.T, self.weights["group"], out=d_sorted)
+        return d_state
 
     def _back_through_attention(self, d_context: np.ndarray, found: Weights) -> np.ndarray:
-        d_context = d_context.reshape(self.windows.shape)
         d_scores = d_context @ self.keys
+        d_scores -= _row_sums(d_scores * self.attention)
         d_scores *= self.attention
-        d_scores -= _row_sums(d_scores) * self.attention
         by_distance = np.bincount(abs(self.distance).ravel(), d_scores.sum(axis=0).ravel())
         found["distance"] = by_distance.astype(d_scores.dtype)
-        d_queries = (d_scores @ self.windows).reshape(self.tokens.shape)
-        found["query_key"] = self.tokens.T @ d_queries
-        as_key_and_value = d_scores.mT @ self.queries + self.attention.mT @ d_context
-        return as_key_and_value.reshape(self.tokens.shape) + d_queries @ self.weights["query_key"].T
+        d_queries = d_scores @ self.windows
+        found["query_key"] = (self.windows.mT @ d_queries).sum(axis=0)
+        d_windows = d_scores.mT @ self.queries
+        d_windows /= _BITS
+        d_windows += d_queries @ self.weights["query_key"].T.copy()
+        d_windows += np.matmul(self.attention.mT, d_context, out=d_queries)
+        return d_windows
 
 
-def _row_sums(squares: np.ndarray) -> np.ndarray:
+def _row_sums(scores: np.ndarray) -> np.ndarray:
     """Each row's sum in all of its places. For short rows a product is faster than a reduction."""
-    size = squares.shape[-1]
-    return (squares.reshape(-1, size) @ np.ones((size, size), squares.dtype)).reshape(squares.shape)
+    return scores @ np.ones((scores.shape[-1],) * 2, scores.dtype)
+
+
+def _sum_rows(rows: np.ndarray, labels: np.ndarray, n_labels: int) -> np.ndarray:
+    """The sum of the rows of each label. Read as complex numbers, they take half as many steps."""
+    sums, pairs = np.zeros((n_labels, rows.shape[-1]), rows.dtype), np.result_type(rows.dtype, 1j)
+    cells = np.arange(sums.size // 2).reshape(n_labels, -1).take(labels, axis=0)
+    np.add.at(sums.view(pairs).ravel(), cells.ravel(), rows.view(pairs).ravel())
+    return sums

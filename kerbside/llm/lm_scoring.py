@@ -74,37 +74,51 @@ class LanguageModel:
         return cls(shape, symbol_of, within_symbol, initial_weights(shape, frequencies))
 
     def _predict(
-        self, ids: np.ndarray, bounds: np.ndarray, stride: int, shuffled: bool = False
+        self, symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray, overlap: int = 0
     ) -> Iterator[tuple[Prediction, np.ndarray, np.ndarray]]:
         """Per batch of windows: the prediction, the places of its targets, and which ones count.
 
-        Every token counts in exactly one window, and sees only earlier tokens of its own text.
+        The first ``overlap`` places of a window are only context, and those from the end of its
+        text on do not count.
         """
-        window, columns = self.shape.window, np.arange(self.shape.window)
-        n_windows = 1 - (-np.maximum(np.diff(bounds) - window, 0) // stride)
-        text, number = owners(n_windows), ranges(0, n_windows)
-        start, end = bounds[text] + number * stride, bounds[text + 1]
-        first_new = start + (number > 0) * (window - stride)
-        symbols = self.symbol_of[ids]
-        order = np.random.default_rng(0).permutation(len(text)) if shuffled else np.arange(len(text))
-        for rows in np.array_split(order[:, None], -(-len(order) // -(-BATCH_TOKENS // window))):
-            places = start[rows] + columns
-            inputs, targets = (symbols.take(places - back, mode="wrap") for back in (1, 0))
-            counted = (places >= first_new[rows]) & (places < end[rows])
-            yield Prediction(self.weights, inputs, targets), places, counted
+        columns, per_batch = np.arange(self.shape.window), -(-BATCH_TOKENS // self.shape.window)
+        for first in range(0, len(starts), per_batch):
+            rows = slice(first, first + per_batch)
+            places = starts[rows, None] + columns
+            inputs, places = symbols.take(places - 1, mode="wrap"), places[:, overlap:]
+            targets = symbols.take(places, mode="wrap")
+            yield Prediction(self.weights, inputs, targets), places, places < ends[rows, None]
 
     def token_log_probabilities(self, ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """The natural log probability of each id of some texts, from overlapping windows."""
-        found = self.within_symbol[ids]
-        for prediction, places, counted in self._predict(ids, bounds, self.shape.stride):
-            found[places[counted]] += prediction.log_probabilities()[counted]
+        """The natural log probability of each id of some texts, from overlapping windows.
+
+        Every id counts in exactly one window, and sees only earlier ids of its own text.
+        """
+        window, stride = self.shape.window, self.shape.stride
+        starts, ends, is_first = _windows(bounds, window, stride)
+        found, symbols = self.within_symbol[ids], self.symbol_of[ids]
+        for chosen, overlap in ((is_first, 0), (~is_first, window - stride)):
+            batches = self._predict(symbols, starts[chosen], ends[chosen], overlap)
+            for prediction, places, counted in batches:
+                found[places[counted]] += prediction.log_probabilities()[counted]
         return found
 
     def learn(self, ids: np.ndarray, bounds: np.ndarray, optimiser: Adam, rate: float) -> None:
-        for prediction, _, counted in self._predict(ids, bounds, self.shape.window, shuffled=True):
+        """Descend on every id of some texts once, taking their windows in a shuffled order."""
+        starts, ends, _ = _windows(bounds, self.shape.window, self.shape.window)
+        order = np.random.default_rng(0).permutation(len(starts))
+        batches = self._predict(self.symbol_of[ids], starts[order], ends[order])
+        for prediction, _, counted in batches:
             optimiser.step(prediction.gradients(counted / BATCH_TOKENS), rate)
 
 
+def _windows(bounds: np.ndarray, window: int, stride: int) -> tuple[np.ndarray, ...]:
+    """For windows that cover some texts: the start, the text's end, and whether it is its first."""
+    n_windows = 1 - (-np.maximum(np.diff(bounds) - window, 0) // stride)
+    text, number = owners(n_windows), ranges(0, n_windows)
+    return bounds[text] + number * stride, bounds[text + 1], number == 0
+
+
 def _encode(
     batches: Iterator[pa.RecordBatch],
     encoder: Callable[[], SubwordEncoder],
