@@ -50,6 +50,17 @@ def in_first_fold(folds: int) -> Column:
     return F.coalesce(F.crc32(document_id().cast("string")) % folds == 0, F.lit(True))
 
 
+def lowest_lots(rows: DataFrame, size: int) -> DataFrame:
+    """A random sample of at most ``size`` distinct rows, which each have a 64-bit hash as ``lot``.
+
+    A bare limit would have every task send ``size`` rows. Counting first gives a lot that hardly
+    more than ``size`` rows in all stay below, and only those move.
+    """
+    share = min(1.2 * (size + 20) / max(rows.count(), 1), 1)
+    entrants = rows.where(F.col("lot") <= int(share * 2**64) - 2**63 - 1)
+    return entrants.distinct().orderBy("lot").limit(size)
+
+
 def keep_chosen(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The rows of ``docs`` that ``verdicts`` marks as ``kept``, with their columns unchanged.
 
