@@ -149,8 +149,9 @@ def compare_neighbours(
     before give that to the left. A passage occurs twice if two suffixes lie in one run of both
     orders. Its bit is then set in ``repeated``, and in ``later`` except at its first occurrence.
 
-    The blocks of a divided seed cannot settle their own first occurrences. Each of those comes out
-    as a row of its own with a hash of the ``passage``, to be compared between blocks.
+    A block of a divided seed cannot know whether another holds an earlier occurrence, and assumes
+    so. For each of its own first occurrences it adds an appeal: a row with a hash of the
+    ``passage``, and the bits to take back if no other block has an earlier or any occurrence.
     """
     reach = sampling.reach
     for batch in whole_groups(batches, ["seed", "block"]):
@@ -174,13 +175,15 @@ def compare_neighbours(
             first_rank = np.full(len(rows), size + 1)
             np.minimum.at(first_rank, passage, rank[rows])
             is_later = rank[rows] > first_rank[passage]
-            later[rows[is_later]] |= bit
-            repeated[rows[np.bincount(passage, is_later)[passage] > 0]] |= bit
+            is_repeated = np.bincount(passage, is_later)[passage] > 0
+            later[rows[is_later | divided[rows]]] |= bit
+            repeated[rows[is_repeated | divided[rows]]] |= bit
 
-            unsettled = divided[rows] & ~is_later
-            if len(rows := rows[unsettled][np.unique(passage[unsettled], return_index=True)[1]]):
+            firsts = np.flatnonzero(divided[rows] & ~is_later)
+            if len(firsts := firsts[np.unique(passage[firsts], return_index=True)[1]]):
+                rows, bits = rows[firsts], np.full(len(firsts), bit)
                 words = np.hstack([before[rows, :left], seed[rows], after[rows, : reach - left]])
                 hashes = pa.array([xxhash.xxh3_128_digest(row, left) for row in words])
-                yield _matches(batch.take(rows), *np.full((2, len(rows)), bit), hashes)
+                yield _matches(batch.take(rows), bits * ~is_repeated[firsts], bits, hashes)
         rows = np.flatnonzero(repeated)
         yield _matches(batch.take(rows), repeated[rows], later[rows], pa.nulls(len(rows), "binary"))

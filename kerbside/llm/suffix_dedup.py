@@ -13,7 +13,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -26,7 +26,7 @@ from kerbside.workspace import materialize
 
 MIN_WORDS = 50
 SEED_WORDS = 19
-BLOCK_SUFFIXES = 20_000
+BLOCK_SUFFIXES = 1000
 
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 _RESULT = pa.schema(
@@ -56,22 +56,26 @@ def _suffixes_with_neighbours(rows: DataFrame, sampling: Sampling, block_size: i
     return wanted.agg(F.collect_set(suffix).alias("wanted"))
 
 
-def _merge_blocks(matches: DataFrame) -> DataFrame:
-    """Settle the passages of divided seeds, which come at most once from each block."""
-    own_key = F.when(F.isnull("passage"), F.hash(*IDENTITY, "position"))
-    occurrences = Window.partitionBy("passage", own_key).orderBy(
-        F.asc_nulls_last("doc_id"), "text_hash", "position"
+def _decide_appeals(matches: DataFrame) -> DataFrame:
+    """Of the blocks' appeals for a passage, keep the earliest. Other rows pass, without copies."""
+    nameless = F.isnull("doc_id").alias("nameless")
+    match = F.struct(nameless, *IDENTITY, "position", "repeated", "later")
+    return (
+        matches.groupBy("passage", F.when(F.isnull("passage"), match))
+        .agg(F.min(match).alias("earliest"), F.count("passage").alias("appeals"))
+        .select("earliest.*", "appeals")
+        .withColumn("repeated", F.expr("IF(appeals > 1, 0, repeated)"))
     )
-    stands = F.isnull("passage") | F.lag("position").over(occurrences).isNotNull()
-    recurs = F.lead("position").over(occurrences).isNotNull()
-    settled = matches.withColumns({"stands": stands, "recurs": recurs}).where("stands OR recurs")
-    return settled.withColumn("later", F.expr("IF(stands, later, 0)"))
 
 
 def _covered(position: np.ndarray, bits: np.ndarray, min_words: int) -> np.ndarray:
-    """Rows of first word and last-plus-one: the marked passages, joined where they meet."""
+    """Rows of first word and last-plus-one: the marked passages, joined where they meet.
+
+    A second mark is that of a successful appeal, and takes the first one back.
+    """
     suffix, left = np.nonzero(bits[:, None] >> np.arange(63) & 1)
-    starts = np.sort(position[suffix] - left)
+    starts, marks = np.unique(position[suffix] - left, return_counts=True)
+    starts = starts[marks == 1]
     apart = np.flatnonzero(np.diff(starts, prepend=-np.inf, append=np.inf) > min_words)
     return np.column_stack([starts[apart[:-1]], starts[apart[1:] - 1] + min_words])
 
@@ -128,9 +132,9 @@ def remove_repeated_passages(
         .mapInArrow(partial(minimisers.compare_neighbours, sampling=sampling), minimisers.MATCHES)
     )
     per_document = (
-        _merge_blocks(matches)
+        _decide_appeals(matches)
         .groupBy(*IDENTITY)
-        .agg(F.collect_set(F.struct("position", "repeated", "later")).alias("matches"))
+        .agg(F.collect_list(F.struct("position", "repeated", "later")).alias("matches"))
     )
     # Both joins with the texts are in one plan, so that they share a single shuffle of them.
     return join_null_safe(rows, per_document, IDENTITY, "left").mapInArrow(
