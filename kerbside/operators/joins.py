@@ -49,20 +49,26 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
-def join_per_group(
+def join_salted(
     rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join ``rows`` to a stored table with about one row per key, however skewed the rows are.
+    """A shuffle join of ``rows`` to a table with about one row per key, with busy keys salted.
 
-    A small table is broadcast. A large one is shuffled, and busy keys are then salted: their rows
-    stay as spread out as they were, and their entry is repeated for each salt. The keys must have
-    the same types on both sides, and ``how`` must not keep unmatched groups.
+    Their rows stay as spread out as they were, and their entry is repeated for each salt. The keys
+    must have the same types on both sides, and ``how`` must not keep unmatched groups.
     """
-    if estimated_bytes(groups) <= BROADCAST_BYTES:
-        return join_null_safe(rows, F.broadcast(groups), keys, how)
     salts = tasks_needed(rows, keys)
     if salts is None:
         return join_null_safe(rows, groups, keys, how)
     salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
     repeated = groups.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return join_null_safe(salted, repeated, [*keys, "_salt"], how).drop("_salt")
+
+
+def join_per_group(
+    rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Like :func:`join_salted`, but a stored table that is small enough is broadcast instead."""
+    if estimated_bytes(groups) <= BROADCAST_BYTES:
+        return join_null_safe(rows, F.broadcast(groups), keys, how)
+    return join_salted(rows, groups, keys, how)
