@@ -28,7 +28,7 @@ from kerbside.llm.batches import (
     slices,
     split_words,
 )
-from kerbside.llm.corpus import document_id, texts
+from kerbside.llm.corpus import document_id, lowest_lots, texts
 from kerbside.llm.fitting import Calibration
 from kerbside.operators.joins import broadcast_if_small, join_per_group
 from kerbside.workspace import materialize
@@ -142,7 +142,7 @@ def _sample(examples: DataFrame, rows: int, size: int) -> tuple[np.ndarray, np.n
     """Features, bounds and labels of random examples: at most ``rows``, and ``size`` features."""
     lots = examples.select("row_id", "lot", (F.length("features") / 4).alias("size"))
     running = F.sum("size").over(Window.orderBy("lot", "row_id"))
-    drawn = lots.orderBy("lot", "row_id").limit(rows).select("row_id", running.alias("running"))
+    drawn = lowest_lots(lots, rows).select("row_id", running.alias("running"))
     fitting = broadcast_if_small(drawn.where(F.col("running") <= size))
     table = examples.join(fitting, "row_id", "left_semi").toArrow().sort_by("lot")
     return *from_binary(table["features"].combine_chunks(), np.int32), table["label"].to_numpy()
