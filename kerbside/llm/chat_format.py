@@ -37,7 +37,8 @@ Tools = Mapping[str, Mapping[str, Any]]
 
 _CALL_KEY = ["conv_id", "call_id"]
 _ORDER = ["turn", "depth", "call_id", "messages"]
-_LAST_TURN = 2**63 - 1
+_ENTRY = ["conv_id", *_ORDER, "tool", "problems"]
+_LAST = 2**63 - 1
 _STRINGS = pa.list_(pa.string())
 _PARSED = pa.schema(
     {
@@ -147,37 +148,46 @@ def _dependency_depths(calls: DataFrame) -> DataFrame:
     )
 
 
-def _entries(log: DataFrame, tools: Tools) -> DataFrame:
-    """One row for each call with its result, and one for each other message."""
-    turn = F.coalesce(F.col("turn").cast("bigint"), F.lit(_LAST_TURN)).alias("turn")
-    rows = log.select(F.col("conv_id").cast("bigint"), turn, "role", whole_text())
-    parse = partial(_parse, tools=tools)
-    parsed = materialize(rows.mapInArrow(parse, from_arrow_schema(_PARSED)).distinct())
+def _parsed(rows: DataFrame, tools: Tools) -> DataFrame:
+    return rows.mapInArrow(partial(_parse, tools=tools), from_arrow_schema(_PARSED))
+
+
+def _singly(messages: DataFrame, depth: int = -1) -> DataFrame:
+    entries = messages.withColumns({"messages": F.array("message"), "depth": F.lit(depth)})
+    return entries.select(*_ENTRY)
+
+
+def _tool_entries(rows: DataFrame, tools: Tools) -> DataFrame:
+    """One entry for each call with its result, and one for each message that can't be linked."""
+    parsed = materialize(_parsed(rows, tools).distinct())
     traffic = _mark_repeats(parsed.where("call_id IS NOT NULL"))
     calls, results = (traffic.where(f"NOT repeat AND role = '{role}'") for role in (CALL, RESULT))
-
     depths = materialize(_dependency_depths(calls))
     exchanges = _with_problems(
         join_per_group(materialize(_link(calls, results)), depths, _CALL_KEY, "left"),
         unknown_dependency=F.col("unmet"),
         dependency_cycle=F.col("cyclic"),
-    ).withColumn("depth", F.expr(f"IF(cyclic, {_LAST_TURN}, coalesce(waited, 0))"))
+    ).withColumn("depth", F.expr(f"IF(cyclic, {_LAST}, coalesce(waited, 0))"))
     repeats = _with_problems(traffic.where("repeat"), repeated_id=F.lit(True))
-    singles = (
-        part.withColumns({"messages": F.array("message"), "depth": F.lit(depth)})
-        for part, depth in ((parsed.where("call_id IS NULL"), -1), (repeats, _LAST_TURN))
-    )
-    columns = ["conv_id", *_ORDER, "tool", "problems"]
-    return reduce(DataFrame.union, (part.select(*columns) for part in (exchanges, *singles)))
+    malformed = parsed.where("call_id IS NULL")
+    return exchanges.select(*_ENTRY).union(_singly(repeats, _LAST)).union(_singly(malformed))
+
+
+def _entries_by_part(log: DataFrame, tools: Tools, size: int) -> DataFrame:
+    """All entries with their ``part``. Only long conversations are cut, by a distributed sort."""
+    turn = F.coalesce(F.col("turn").cast("bigint"), F.lit(_LAST)).alias("turn")
+    rows = log.select(F.col("conv_id").cast("bigint"), turn, "role", whole_text())
+    is_traffic = F.col("role").isin(CALL, RESULT).eqNullSafe(True)
+    tables = rows.where(~is_traffic), _tool_entries(rows.where(is_traffic), tools)
+    long_ids = materialize(rows.groupBy("conv_id").count().where(F.col("count") > size))
 
+    def entries(how: str) -> DataFrame:
+        speech, traffic = (join_per_group(table, long_ids, ["conv_id"], how) for table in tables)
+        return traffic.union(_singly(_parsed(speech, tools)))
 
-def _with_part(entries: DataFrame, size: int) -> DataFrame:
-    """Add ``part``, cutting only the long conversations by a distributed sort."""
-    long_ids = materialize(entries.groupBy("conv_id").count().where(F.col("count") > size))
-    short, long = (join_per_group(entries, long_ids, ["conv_id"], how) for how in ("anti", "semi"))
-    part = whole_quotient(F.col("position") - 1, size)
-    cut = number_rows(long, _ORDER, ["conv_id"]).select(*entries.columns, part)
-    return short.withColumn("part", F.lit(0)).union(cut)
+    long = number_rows(entries("left_semi").distinct(), _ORDER, ["conv_id"])
+    cut = long.select(*_ENTRY, whole_quotient(F.col("position") - 1, size))
+    return entries("left_anti").withColumn("part", F.lit(0)).union(cut)
 
 
 def format_conversations(
@@ -204,9 +214,9 @@ def format_conversations(
     for schema in tools.values():
         check_schema(schema)
     grouped = (
-        _with_part(_entries(log, tools), record_entries)
+        _entries_by_part(log, tools, record_entries)
         .groupBy("conv_id", "part")
-        .agg(F.sort_array(F.collect_list(F.struct(*_ORDER, "tool", "problems"))).alias("entries"))
+        .agg(F.sort_array(F.collect_set(F.struct(*_ORDER, "tool", "problems"))).alias("entries"))
     )
     messages = F.flatten("entries.messages")
     problems = F.sort_array(F.array_distinct(F.flatten("entries.problems")))
