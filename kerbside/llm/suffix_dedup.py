@@ -21,7 +21,7 @@ from kerbside.llm import minimisers
 from kerbside.llm.batches import slices
 from kerbside.llm.corpus import IDENTITY, document_id, text_hash, whole_text
 from kerbside.llm.minimisers import Sampling
-from kerbside.operators.joins import join_null_safe, join_per_group
+from kerbside.operators.joins import join_null_safe, join_salted
 from kerbside.workspace import materialize
 
 MIN_WORDS = 50
@@ -52,7 +52,7 @@ def _suffixes_with_neighbours(rows: DataFrame, sampling: Sampling, block_size: i
         F.pmod(F.xxhash64(*IDENTITY, "position"), "blocks").cast("int").alias("block"),
         (F.col("blocks") > 1).alias("divided"),
     )
-    wanted = join_per_group(seeds, shared, ["seed"]).groupBy(*IDENTITY)
+    wanted = join_salted(seeds, shared, ["seed"]).groupBy(*IDENTITY)
     return wanted.agg(F.collect_set(suffix).alias("wanted"))
 
 
