@@ -65,18 +65,18 @@ def _to_odds(scores: np.ndarray) -> np.ndarray:
 
 
 class _Choice:
-    """A softmax down each column of ``scores``, and one row picked in each."""
+    """A softmax along each row of ``scores``, and one place picked in each."""
 
     def __init__(self, scores: np.ndarray, picks: np.ndarray) -> None:
-        self.picked = picks * len(picks) + np.arange(len(picks))
-        self.odds = _to_odds(scores)
-        self.total = self.odds.sum(axis=0)
+        self.odds = _to_odds(scores.reshape(len(picks), -1))
+        self.picked = np.arange(0, scores.size, scores.shape[-1]) + picks
+        self.total = self.odds @ np.ones(scores.shape[-1], scores.dtype)
 
     def log_probability(self) -> np.ndarray:
         return np.log(self.odds.take(self.picked) / self.total)
 
     def gradient(self, share: np.ndarray) -> np.ndarray:
-        self.odds *= share / self.total
+        self.odds *= (share / self.total)[:, None]
         self.odds.ravel()[self.picked] -= share
         return self.odds
 
@@ -109,16 +109,22 @@ class Prediction:
         self.context = self.attention @ self.windows
 
     def _choose(self, targets: np.ndarray) -> None:
-        groups, group_size, _ = self.weights["member"].shape
+        to_group, to_member = (self.weights[name].mT.copy() * _BITS for name in ("group", "member"))
+        groups, _, group_size = to_member.shape
         group = targets // group_size
-        self.group = _Choice((self.weights["group"] * _BITS) @ self.state.T, group)
-        self.order = np.argsort(group.astype(np.uint16), kind="stable")
-        self.runs = [slice(*run) for run in pairwise(bounds_of(np.bincount(group, None, groups)))]
+        self.group = _Choice(self._by_window(self.state) @ to_group, group)
+        self.order = np.argsort(group.astype(np.min_scalar_type(groups)), kind="stable")
+        bounds = bounds_of(np.bincount(group, minlength=groups)).tolist()
+        self.runs = [slice(*run) for run in pairwise(bounds)]
         self.sorted_state = self.state.take(self.order, axis=0)
-        scores = np.empty((group_size, len(targets)), self.state.dtype)
-        for members, run in zip(self.weights["member"] * _BITS, self.runs):
-            np.matmul(members, self.sorted_state[run].T, out=scores[:, run])
-        self.member = _Choice(scores, (targets - group * group_size)[self.order])
+        scores = np.empty((len(targets), group_size), self.state.dtype)
+        for members, run in zip(to_member, self.runs):
+            np.dot(self.sorted_state[run], members, out=scores[run])
+        self.member = _Choice(scores, (targets - group * group_size).take(self.order))
+
+    def _by_window(self, rows: np.ndarray) -> np.ndarray:
+        """Many small products are quicker than a tall one, as their operands need no repacking."""
+        return rows.reshape(*self.targets.shape, -1)
 
     def log_probabilities(self) -> np.ndarray:
         """The natural logarithm of each target's probability."""
@@ -142,15 +148,16 @@ class Prediction:
 
     def _back_through_choices(self, share: np.ndarray, found: Weights) -> np.ndarray:
         d_group, d_member = self.group.gradient(share), self.member.gradient(share[self.order])
-        found["group"] = d_group @ self.state
-        found["member"] = np.stack([d_member[:, run] @ self.sorted_state[run] for run in self.runs])
+        members = self.weights["member"]
+        found["group"], found["member"] = d_group.T @ self.state, np.empty_like(members)
         d_sorted = np.empty_like(self.state)
-        for members, run in zip(self.weights["member"], self.runs):
-            np.matmul(d_member[:, run].T, members, out=d_sorted[run])
+        for number, run in enumerate(self.runs):
+            np.dot(d_member[run].T, self.sorted_state[run], out=found["member"][number])
+            np.dot(d_member[run], members[number], out=d_sorted[run])
         place = np.empty_like(self.order)
         place[self.order] = np.arange(len(place))
         d_state = d_sorted.take(place, axis=0)
-        d_state += np.matmul(d_group.T, self.weights["group"], out=d_sorted)
+        d_state += (self._by_window(d_group) @ self.weights["group"]).reshape(d_state.shape)
         return d_state
 
     def _back_through_attention(self, d_context: np.ndarray, found: Weights) -> np.ndarray:

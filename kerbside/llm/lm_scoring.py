@@ -71,6 +71,7 @@ class LanguageModel:
         symbol_of, smoothed = np.minimum(rank, shape.symbols - 1), id_counts + SMOOTHING
         frequencies = np.maximum(np.bincount(symbol_of, smoothed, shape.symbols), SMOOTHING)
         within_symbol = np.log(smoothed / frequencies[symbol_of])
+        symbol_of = symbol_of.astype(np.min_scalar_type(shape.symbols))
         return cls(shape, symbol_of, within_symbol, initial_weights(shape, frequencies))
 
     def _predict(
@@ -96,7 +97,7 @@ class LanguageModel:
         """
         window, stride = self.shape.window, self.shape.stride
         starts, ends, is_first = _windows(bounds, window, stride)
-        found, symbols = self.within_symbol[ids], self.symbol_of[ids]
+        found, symbols = self.within_symbol.take(ids), self.symbol_of.take(ids)
         for chosen, overlap in ((is_first, 0), (~is_first, window - stride)):
             batches = self._predict(symbols, starts[chosen], ends[chosen], overlap)
             for prediction, places, counted in batches:
@@ -107,7 +108,7 @@ class LanguageModel:
         """Descend on every id of some texts once, taking their windows in a shuffled order."""
         starts, ends, _ = _windows(bounds, self.shape.window, self.shape.window)
         order = np.random.default_rng(0).permutation(len(starts))
-        batches = self._predict(self.symbol_of[ids], starts[order], ends[order])
+        batches = self._predict(self.symbol_of.take(ids), starts[order], ends[order])
         for prediction, _, counted in batches:
             optimiser.step(prediction.gradients(counted / BATCH_TOKENS), rate)
 

@@ -1,7 +1,8 @@
 """Exact word counts of a corpus, and the smoothed word-frequency score that follows from them.
 
 The vocabulary grows with the corpus, so it stays a table. A bounded number of the commonest words
-is looked up inside tasks, and the others by a join, which thereby has no busy keys.
+is looked up inside tasks, and the others by a join. Only an overlong word can then be a busy key,
+and Spark's handling of skewed joins divides that.
 """
 
 from __future__ import annotations
