@@ -8,7 +8,6 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from kerbside.llm import subwords
@@ -72,8 +71,8 @@ def test_sequences_hold_the_real_ids(spark, tokenizer, as_if_large):
 
 
 def test_one_length_may_be_most_of_the_pieces(spark, as_if_large):
-    length = F.expr("IF(id % 4 = 0, 1 + id % 50, 7)").alias("length")
-    pieces = spark.range(6000).select("id", length, F.lit("x").alias("rank"), F.lit(5).alias("offset"))
+    length = "IF(id % 4 = 0, 1 + id % 50, 7) AS length"
+    pieces = spark.range(6000).selectExpr("id", length, "'other' AS rank", "5 AS offset")
     placed = place_pieces(pieces, 50).collect()
     assert sorted(row.id for row in placed) == list(range(6000))
     assert count_gapless_sequences(placed, 50) <= 1.05 * sum(row.length for row in placed) / 50
