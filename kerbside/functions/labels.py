@@ -24,16 +24,19 @@ def _huge_formatted(value: Column, pattern: str) -> Column:
     return F.concat(F.when(value < 0, "-").otherwise(""), digits, F.lit(decimals))
 
 
-def _formatted(value: Column, pattern: str) -> Column:
+def _formatted(value: Column, pattern: str, any_size: bool = False) -> Column:
+    """``any_size`` gets the last digits of huge values right too, but is far slower to plan."""
     # Adding zero turns -0.0 into 0.0, which would otherwise be shown with a minus sign.
     plain = F.call_function("format_number", value + 0.0, F.lit(pattern))
+    if not any_size:
+        return plain
     is_huge = (F.abs(value) >= _HUGE) & is_finite(value)
     return F.when(is_huge, _huge_formatted(value, pattern)).otherwise(plain)
 
 
-def total_label(value: Column) -> Column:
+def total_label(value: Column, any_size: bool = False) -> Column:
     """A total of two decimal places, like ``1,234.50``."""
-    return _formatted(value, "#,##0.00")
+    return _formatted(value, "#,##0.00", any_size)
 
 
 def decimal_label(value: Column) -> Column:
@@ -41,9 +44,9 @@ def decimal_label(value: Column) -> Column:
     return _formatted(value, "0.00")
 
 
-def cell_label(value: Column) -> Column:
+def cell_label(value: Column, any_size: bool = False) -> Column:
     """A heat map cell: a whole number in plain digits, exact halves going to the even one."""
-    return _formatted(F.rint(value), "0")
+    return _formatted(F.rint(value), "0", any_size)
 
 
 def share_label(value: Column) -> Column:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -20,6 +20,9 @@ QUARTERS = {"q1": 1, "median": 2, "q3": 3}
 # Tukey's fences lie this many interquartile ranges beyond the box.
 FENCE_REACH = 1.5
 
+# Finishes a search for quartiles whose scans have already been made.
+Quartiles = Callable[[], DataFrame]
+
 
 def _rank_beside(quarters: int, above: bool, n: Column) -> Column:
     """The rank just below or above the zero-based position ``quarters / 4 * (n - 1)``."""
@@ -50,15 +53,15 @@ def quartiles(df: DataFrame, keys: Sequence[str], value: str = "emissions") -> D
 
 def bounds_and_quartiles(
     df: DataFrame, keys: Sequence[str], value: str = "emissions", relative_error: float = 0.0
-) -> tuple[TrimBounds, DataFrame]:
+) -> tuple[TrimBounds, Quartiles]:
     """The overall trim bounds and the ``quartiles`` of what they keep, from just two scans."""
     ends = [Quantile(probability, relative_error) for probability in TAILS]
     located, ranked = ranks_between_quantiles(df, keys, value, _RANKS, ends)
-    return TrimBounds.between(located), _interpolated(ranked, keys)
+    return TrimBounds.between(located), lambda: _interpolated(ranked(), keys)
 
 
 def _with_box(
-    df: DataFrame, keys: Sequence[str], value: str, reach: float, boxes: DataFrame | None
+    df: DataFrame, keys: Sequence[str], value: str, reach: float, boxes: Quartiles | None
 ) -> DataFrame:
     """Add each row's quartiles, and the ``side`` on which it is beyond a fence (else null)."""
     present = drop_missing(df, value)
@@ -66,7 +69,7 @@ def _with_box(
     side = F.when(F.col(value) < F.col("q1") - margin, "low").when(
         F.col(value) > F.col("q3") + margin, "high"
     )
-    boxes = materialize(quartiles(present, keys, value) if boxes is None else boxes)
+    boxes = materialize(quartiles(present, keys, value) if boxes is None else boxes())
     return join_per_group(present, boxes, keys).withColumn("side", side)
 
 
@@ -75,12 +78,12 @@ def box_plot(
     keys: Sequence[str],
     value: str = "emissions",
     reach: float = FENCE_REACH,
-    boxes: DataFrame | None = None,
+    boxes: Quartiles | None = None,
 ) -> DataFrame:
     """Per group: ``facts``, exact quartiles, whiskers and ``n_outliers``.
 
     A whisker ends at the furthest value inside its fence, and never inside the box. Giving the
-    groups' ``quartiles`` as ``boxes`` saves two of the three scans.
+    ``boxes`` of :func:`bounds_and_quartiles` saves two of the three scans.
     """
     fenced = F.when(F.col("side").isNull(), F.col(value))
     return (
@@ -101,7 +104,7 @@ def beyond_fences(
     keys: Sequence[str],
     value: str = "emissions",
     reach: float = FENCE_REACH,
-    boxes: DataFrame | None = None,
+    boxes: Quartiles | None = None,
 ) -> DataFrame:
     """The rows that a box plot draws as points, each with its ``side``, ``low`` or ``high``."""
     boxed = _with_box(df, keys, value, reach, boxes)

@@ -12,7 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from fractions import Fraction
-from functools import reduce
+from functools import partial, reduce
 from operator import or_
 from typing import NamedTuple
 
@@ -244,19 +244,26 @@ def _candidate_bins(
     """
     low, high, size, (lower, upper) = F.col("low"), F.col("high"), F.col("size"), ends
     group = Window.partitionBy(*keys)
-
-    def position(rule: RankRule, cut_off: Column, not_above: Column) -> Column:
-        below, top = (F.sum(size * bins.cast("int")).over(group) for bins in (cut_off, not_above))
+    counted = {
+        "_least_below": high < lower.low,
+        "_least_top": high <= upper.low,
+        "_most_below": low < lower.high,
+        "_most_top": low <= upper.high,
+    }
+    totals = {name: F.sum(size * bins.cast("int")).over(group) for name, bins in counted.items()}
+    totals["_through"] = F.sum(size).over(group.orderBy("_bin"))
+
+    def position(rule: RankRule, case: str) -> Column:
+        below, top = F.col(f"_{case}_below"), F.col(f"_{case}_top")
         return below + rule(F.greatest(top - below, F.lit(1)))
 
-    through = F.sum(size).over(group.orderBy("_bin"))
+    through = F.col("_through")
     near_a_rank = (
-        (through >= position(rule, high < lower.low, high <= upper.low))
-        & (through - size < position(rule, low < lower.high, low <= upper.high))
+        (through >= position(rule, "least")) & (through - size < position(rule, "most"))
         for rule in ranks
     )
     is_candidate = _in_open(ends, low) | ((low < high) & reduce(or_, near_a_rank))
-    return histogram.withColumn("_open", is_candidate).where("_open").select(*keys, "_bin")
+    return histogram.withColumns(totals).where(is_candidate).select(*keys, "_bin")
 
 
 def ranks_between_quantiles(
@@ -265,11 +272,12 @@ def ranks_between_quantiles(
     column: str,
     ranks: Mapping[str, RankRule],
     ends: Sequence[Quantile],
-) -> tuple[Located, DataFrame]:
+) -> tuple[Located, Callable[[], DataFrame]]:
     """Two overall quantiles, and ``group_order_statistics`` of the values from one to the other.
 
     Both come from the same two scans of ``df``: a histogram by group, and a copy of the few bins
     that can hold any of the wanted values. No rule may grow faster than the number it is given.
+    The statistics come as a function, so that work which needs only the quantiles need not wait.
     """
     value, low, high = F.col("_value"), F.col("low"), F.col("high")
     values = df.select(*keys, F.col(column).cast("double").alias("_value"))
@@ -280,7 +288,7 @@ def ranks_between_quantiles(
     )
     coarse, histogram = _first_brackets(overall, ends), counted.where("_bin IS NOT NULL")
     if not coarse.present:
-        return coarse, _settled(_brackets_in(histogram, keys, ranks), values, keys, ranks)
+        return coarse, partial(_settled, _brackets_in(histogram, keys, ranks), values, keys, ranks)
 
     bins = _candidate_bins(histogram, keys, ranks.values(), coarse.brackets)
     copied = materialize(join_per_group(values, bins, [*keys, "_bin"], "left_semi"))
@@ -289,5 +297,5 @@ def ranks_between_quantiles(
     kept = gather_if_small(copied).where(value.between(first, last))
     whole_bins = histogram.where(low.between(first, last) & ~_in_open(coarse.brackets, low))
     cut_bins = _histogram(kept.where(_in_open(coarse.brackets, value)), *keys, "_bin")
-    trimmed = whole_bins.union(cut_bins)
-    return located, _settled(_brackets_in(trimmed, keys, ranks), kept, keys, ranks)
+    trimmed = gather_if_small(whole_bins.union(cut_bins))
+    return located, partial(_settled, _brackets_in(trimmed, keys, ranks), kept, keys, ranks)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from kerbside.functions.labels import cell_label, share_label
 from kerbside.functions.names import quoted
 from kerbside.functions.numbers import round_half_up, sum_rounded
-from kerbside.operators.boxes import beyond_fences, box_plot
+from kerbside.operators.boxes import Quartiles, beyond_fences, box_plot
 from kerbside.operators.density import kernel_density
 from kerbside.operators.matrices import cell_labels, matrix
 from kerbside.operators.ordering import first_rows, number_summary
@@ -99,7 +99,7 @@ def leading_series(vehicle: DataFrame, k: int = LEADING_CLASSES) -> DataFrame:
 
 
 def write_chart_tables(
-    facts: DataFrame, boxes: DataFrame, moments: DataFrame, output_dir: str
+    facts: DataFrame, boxes: Quartiles, moments: DataFrame, output_dir: str
 ) -> DataFrame:
     """Write ``visualizations/<chart_no>_<chart_name>`` for every chart, and list the tables.
 

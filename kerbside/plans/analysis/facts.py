@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside.operators.boxes import bounds_and_quartiles
+from kerbside.operators.boxes import Quartiles, bounds_and_quartiles
 from kerbside.operators.cleaning import TAILS, TrimBounds, trim, trim_bounds
 from kerbside.operators.quantiles import Quantile, locate_quantiles
 from kerbside.operators.reshape import unpivot_measures
@@ -64,7 +64,7 @@ def clean(facts: DataFrame, relative_error: float = 0.0) -> DataFrame:
     return trim_and_report(facts, trim_bounds(facts, relative_error=relative_error))
 
 
-def clean_with_quartiles(facts: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+def clean_with_quartiles(facts: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Quartiles]:
     """The cleaned facts and the quartiles of their groups, in no more scans than cleaning takes."""
     bounds, boxes = bounds_and_quartiles(facts, keys)
     return trim_and_report(facts, bounds), boxes

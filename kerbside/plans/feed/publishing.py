@@ -38,7 +38,8 @@ def format_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         drop_copies(records)
         .withColumn("rounded", F.when(is_finite("emissions"), round_half_up("emissions")))
-        .withColumns({"total_label": total_label(rounded), "cell_label": cell_label(rounded)})
+        .withColumn("total_label", total_label(rounded, any_size=True))
+        .withColumn("cell_label", cell_label(rounded, any_size=True))
     )
 
 

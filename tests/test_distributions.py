@@ -63,9 +63,8 @@ def test_quartiles_found_with_the_bounds_are_those_of_the_trimmed_values(spark,
     kept = {key: own[(own >= lo) & (own <= hi)] for key, own in groups.items() if key != "gone"}
     bounds, boxes = bounds_and_quartiles(table_of(spark, groups), ["key"])
     assert (bounds.lo, bounds.hi) == (lo, hi)
-    assert_rows(
-        boxes, [(key, len(v), *np.percentile(v, [25, 50, 75]).tolist()) for key, v in kept.items()]
-    )
+    expected = [(key, len(v), *np.percentile(v, [25, 50, 75]).tolist()) for key, v in kept.items()]
+    assert_rows(boxes(), expected)
 
 
 def test_pooling_stays_precise_when_the_mean_dwarfs_the_spread(spark):
