@@ -19,8 +19,11 @@ from kerbside.llm.batches import MEGABYTE, as_binary, as_lists, blocks, bounds_o
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
 
-# How a byte-level tokenizer splits text before merging. A file of ranks does not say.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# How a byte-level tokenizer splits text before merging. A file of ranks does not say. A run of
+# spaces is matched a thousand at a time, as a million at once overflow the matcher's stack.
+SPLIT_PATTERN = (
+    r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|(?>\s{1,1000}(?!\S))+|\s+"""
+)
 
 # With more than this remembered, an encoder keeps only the half it met first: the commoner words.
 MEMORY_BYTES = 32 * MEGABYTE

@@ -119,6 +119,14 @@ def test_both_formats_of_the_vocabulary_give_the_same_ids(encoder):
     assert from_ranks.encode(texts)[0].tolist() == encoder.encode(texts)[0].tolist()
 
 
+@pytest.mark.parametrize("length", [1, 2, 1000, 1001, 1002, 1_100_000])
+def test_both_formats_agree_on_a_run_of_spaces_of_any_length(encoder, length):
+    from_ranks = SubwordEncoder.from_ranks(Path(tokenizer_file(DEFAULT_RANKS)).read_bytes())
+    run = "\N{NO-BREAK SPACE}" * length
+    texts = pa.array([f"a{run}b", run[:2000]])
+    assert from_ranks.encode(texts)[0].tolist() == encoder.encode(texts)[0].tolist()
+
+
 def test_the_memory_for_words_is_bounded(tokenizer, encoder, monkeypatch):
     monkeypatch.setattr(subwords, "MEMORY_BYTES", 2000)
     for seed in range(10):
