@@ -23,7 +23,8 @@ BASE_PATTERNS = {
 LEARNED = "learned"
 KINDS = (*BASE_PATTERNS, LEARNED)
 
-_LONG_TOKEN = re.compile(r"[A-Za-z0-9+/_.-]{15,}[A-Za-z0-9+/_-]={0,2}")
+# Tried only where a run begins. Trying every place would take quadratic time on a line of dots.
+_LONG_TOKEN = re.compile(r"(?<![A-Za-z0-9+/_.-])[A-Za-z0-9+/_.-]{15,}[A-Za-z0-9+/_-]={0,2}")
 _NOT_PROSE = re.compile("[0-9]|[a-z][A-Z]")
 _NAMED_VALUE = re.compile(
     r"""(?:key|pass|pwd|auth|cred|secret|token)\w{0,20}["']? *[:=] *["']?([^\s"',;]{6,})""",

@@ -4,6 +4,7 @@ import hashlib
 import random
 import re
 import string
+import time
 
 import numpy as np
 import pytest
@@ -141,3 +142,10 @@ def test_gradients_match_finite_differences():
         return (np.logaddexp(0, logits) - labels * logits).mean()
 
     assert_gradients(weights, char_network.Judgement(weights, codes).gradients(labels), loss)
+
+
+def test_a_long_line_of_dots_is_searched_in_linear_time():
+    dots, started = "." * 200_000, time.process_time()
+    found = candidates(f"{dots} {RANDOM}{dots}")
+    assert found == [(LEARNED, len(dots) + 1, len(dots) + 1 + len(RANDOM))]
+    assert time.process_time() - started < 5
