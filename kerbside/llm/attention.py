@@ -21,6 +21,9 @@ from kerbside.llm.fitting import Weights
 SCORE_LIMIT = 36.0
 _BITS = math.log2(math.e)
 
+# Up to this many multiplications, BLAS takes a product's operands as they lie, without repacking.
+SMALL_PRODUCT = 1_000_000
+
 
 @dataclass(frozen=True)
 class ModelShape:
@@ -61,7 +64,9 @@ def initial_weights(shape: ModelShape, frequencies: np.ndarray, seed: int = 0) -
 
 
 def _to_odds(scores: np.ndarray) -> np.ndarray:
-    return np.exp2(scores.clip(-SCORE_LIMIT, SCORE_LIMIT, out=scores), out=scores)
+    if scores.max() > SCORE_LIMIT or scores.min() < -SCORE_LIMIT:
+        scores.clip(-SCORE_LIMIT, SCORE_LIMIT, out=scores)
+    return np.exp2(scores, out=scores)
 
 
 class _Choice:
@@ -90,10 +95,9 @@ class Prediction:
     def __init__(self, weights: Weights, inputs: np.ndarray, targets: np.ndarray) -> None:
         self.weights, self.inputs, self.targets = weights, inputs, targets
         self.windows = weights["embedding"].take(inputs, axis=0)
-        asking = self.windows[:, -targets.shape[1] :]
-        self._attend(asking)
-        state = self.context @ weights["value"]
-        state += asking
+        self._attend(inputs[:, -targets.shape[1] :])
+        state = _product(self.context, weights["value"])
+        state += self.windows[:, -targets.shape[1] :]
         self.state = np.tanh(state, out=state).reshape(targets.size, -1)
         self.state[:, -1] = 1
         self._choose(targets.ravel())
@@ -101,7 +105,8 @@ class Prediction:
     def _attend(self, asking: np.ndarray) -> None:
         places = np.arange(self.inputs.shape[1])
         self.distance = np.subtract.outer(places[-asking.shape[1] :], places)
-        self.queries = asking @ (self.weights["query_key"] * _BITS)
+        query_of = self.weights["embedding"] @ (self.weights["query_key"] * _BITS)
+        self.queries = query_of.take(asking, axis=0)
         self.keys = np.ascontiguousarray(self.windows.mT)
         self.attention = _to_odds(self.queries @ self.keys)
         self.attention *= np.exp(self.weights["distance"])[self.distance] * (self.distance >= 0)
@@ -112,20 +117,20 @@ class Prediction:
         to_group, to_member = (self.weights[name].mT.copy() * _BITS for name in ("group", "member"))
         groups, _, group_size = to_member.shape
         group = targets // group_size
-        self.group = _Choice(self._by_window(self.state) @ to_group, group)
+        self.group = _Choice(_product(self.state, to_group), group)
         self.order = np.argsort(group.astype(np.min_scalar_type(groups)), kind="stable")
         bounds = bounds_of(np.bincount(group, minlength=groups)).tolist()
-        self.runs = [slice(*run) for run in pairwise(bounds)]
+        self.runs = [
+            (number, run)
+            for number, (first, last) in enumerate(pairwise(bounds))
+            for run in _blocks(first, last, to_member[0].size)
+        ]
         self.sorted_state = self.state.take(self.order, axis=0)
         scores = np.empty((len(targets), group_size), self.state.dtype)
-        for members, run in zip(to_member, self.runs):
-            np.dot(self.sorted_state[run], members, out=scores[run])
+        for number, run in self.runs:
+            np.matmul(self.sorted_state[run], to_member[number], out=scores[run])
         self.member = _Choice(scores, (targets - group * group_size).take(self.order))
 
-    def _by_window(self, rows: np.ndarray) -> np.ndarray:
-        """Many small products are quicker than a tall one, as their operands need no repacking."""
-        return rows.reshape(*self.targets.shape, -1)
-
     def log_probabilities(self) -> np.ndarray:
         """The natural logarithm of each target's probability."""
         total = self.group.log_probability()
@@ -141,23 +146,24 @@ class Prediction:
         d_state = self._back_through_choices(share.astype(self.state.dtype).ravel(), found)
         d_state *= 1 - self.state * self.state
         d_windows = d_state.reshape(self.windows.shape)
-        found["value"] = (self.context.mT @ d_windows).sum(axis=0)
-        d_windows += self._back_through_attention(d_windows @ self.weights["value"].T.copy(), found)
+        found["value"] = _outer_sum(self.context, d_windows)
+        d_context = _product(d_windows, self.weights["value"].T.copy())
+        d_windows += self._back_through_attention(d_context, found)
         found["embedding"] = _sum_rows(d_windows, self.inputs, len(self.weights["embedding"]))
         return found
 
     def _back_through_choices(self, share: np.ndarray, found: Weights) -> np.ndarray:
         d_group, d_member = self.group.gradient(share), self.member.gradient(share[self.order])
         members = self.weights["member"]
-        found["group"], found["member"] = d_group.T @ self.state, np.empty_like(members)
+        found["group"], found["member"] = _outer_sum(self.state, d_group).T, np.zeros_like(members)
         d_sorted = np.empty_like(self.state)
-        for number, run in enumerate(self.runs):
-            np.dot(d_member[run].T, self.sorted_state[run], out=found["member"][number])
-            np.dot(d_member[run], members[number], out=d_sorted[run])
+        for number, run in self.runs:
+            found["member"][number] += d_member[run].T @ self.sorted_state[run]
+            np.matmul(d_member[run], members[number], out=d_sorted[run])
         place = np.empty_like(self.order)
         place[self.order] = np.arange(len(place))
         d_state = d_sorted.take(place, axis=0)
-        d_state += (self._by_window(d_group) @ self.weights["group"]).reshape(d_state.shape)
+        d_state += _product(d_group, self.weights["group"])
         return d_state
 
     def _back_through_attention(self, d_context: np.ndarray, found: Weights) -> np.ndarray:
@@ -167,17 +173,38 @@ class Prediction:
         by_distance = np.bincount(abs(self.distance).ravel(), d_scores.sum(axis=0).ravel())
         found["distance"] = by_distance.astype(d_scores.dtype)
         d_queries = d_scores @ self.windows
-        found["query_key"] = (self.windows.mT @ d_queries).sum(axis=0)
+        found["query_key"] = _outer_sum(self.windows, d_queries)
         d_windows = d_scores.mT @ self.queries
         d_windows /= _BITS
-        d_windows += d_queries @ self.weights["query_key"].T.copy()
+        d_windows += _product(d_queries, self.weights["query_key"].T.copy())
         d_windows += np.matmul(self.attention.mT, d_context, out=d_queries)
         return d_windows
 
 
+def _blocks(first: int, last: int, multiplications_per_row: int) -> list[slice]:
+    size = max(SMALL_PRODUCT // multiplications_per_row, 1)
+    return [slice(start, min(start + size, last)) for start in range(first, last, size)]
+
+
+def _product(vectors: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+    """``vectors @ matrix``, as the fewest products that are still small."""
+    rows = vectors.reshape(-1, len(matrix))
+    found = np.empty((len(rows), matrix.shape[1]), rows.dtype)
+    for block in _blocks(0, len(rows), matrix.size):
+        np.matmul(rows[block], matrix, out=found[block])
+    return found.reshape(*vectors.shape[:-1], -1)
+
+
+def _outer_sum(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The sum, over all tokens, of the outer product of their two vectors."""
+    left, right = (vectors.reshape(-1, vectors.shape[-1]) for vectors in (left, right))
+    blocks = _blocks(0, len(left), left.shape[1] * right.shape[1])
+    return sum(left[block].T @ right[block] for block in blocks)
+
+
 def _row_sums(scores: np.ndarray) -> np.ndarray:
     """Each row's sum in all of its places. For short rows a product is faster than a reduction."""
-    return scores @ np.ones((scores.shape[-1],) * 2, scores.dtype)
+    return _product(scores, np.ones((scores.shape[-1],) * 2, scores.dtype))
 
 
 def _sum_rows(rows: np.ndarray, labels: np.ndarray, n_labels: int) -> np.ndarray:

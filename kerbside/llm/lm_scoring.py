@@ -44,7 +44,8 @@ from kerbside.workspace import materialize
 # are short, so that tasks agree on the meaning of the weights before they go far on their own.
 STAGES = ((4, 0.03), (16, 0.02), (44, 0.01), (100, 0.004))
 
-BATCH_TOKENS = 6000
+# The tokens of one step of training, and of one batch of scoring, where it affects only the speed.
+BATCH_TOKENS, SCORING_TOKENS = 6000, 18_000
 
 
 def id_type(n_ids: int) -> str:
@@ -75,14 +76,14 @@ class LanguageModel:
         return cls(shape, symbol_of, within_symbol, initial_weights(shape, frequencies))
 
     def _predict(
-        self, symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray, overlap: int = 0
+        self, symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray, size: int, overlap: int = 0
     ) -> Iterator[tuple[Prediction, np.ndarray, np.ndarray]]:
         """Per batch of windows: the prediction, the places of its targets, and which ones count.
 
-        The first ``overlap`` places of a window are only context, and those from the end of its
-        text on do not count.
+        A batch has about ``size`` places. The first ``overlap`` of a window are only context, and
+        those from the end of its text on do not count.
         """
-        columns, per_batch = np.arange(self.shape.window), -(-BATCH_TOKENS // self.shape.window)
+        columns, per_batch = np.arange(self.shape.window), -(-size // self.shape.window)
         for first in range(0, len(starts), per_batch):
             rows = slice(first, first + per_batch)
             places = starts[rows, None] + columns
@@ -99,7 +100,7 @@ class LanguageModel:
         starts, ends, is_first = _windows(bounds, window, stride)
         found, symbols = self.within_symbol.take(ids), self.symbol_of.take(ids)
         for chosen, overlap in ((is_first, 0), (~is_first, window - stride)):
-            batches = self._predict(symbols, starts[chosen], ends[chosen], overlap)
+            batches = self._predict(symbols, starts[chosen], ends[chosen], SCORING_TOKENS, overlap)
             for prediction, places, counted in batches:
                 found[places[counted]] += prediction.log_probabilities()[counted]
         return found
@@ -108,7 +109,7 @@ class LanguageModel:
         """Descend on every id of some texts once, taking their windows in a shuffled order."""
         starts, ends, _ = _windows(bounds, self.shape.window, self.shape.window)
         order = np.random.default_rng(0).permutation(len(starts))
-        batches = self._predict(self.symbol_of.take(ids), starts[order], ends[order])
+        batches = self._predict(self.symbol_of.take(ids), starts[order], ends[order], BATCH_TOKENS)
         for prediction, _, counted in batches:
             optimiser.step(prediction.gradients(counted / BATCH_TOKENS), rate)
 

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from kerbside.llm import lm_scoring
+from kerbside.llm import attention, lm_scoring
 from kerbside.llm.attention import ModelShape, Prediction
 from kerbside.llm.batches import bounds_of
 from kerbside.llm.jobs import language_model_scores
@@ -122,3 +122,25 @@ def test_each_token_is_scored_once_from_only_what_precedes_it_in_its_window(mode
             expected.append(alone[0, -1] + model.within_symbol[number])
     found = model.token_log_probabilities(np.concatenate(texts), bounds_of([*map(len, texts)]))
     assert found == pytest.approx(expected)
+
+
+def test_the_sizes_of_products_and_scoring_batches_change_no_result(model, monkeypatch):
+    draw = np.random.default_rng(6)
+    inputs, targets = draw.integers(0, SMALL.symbols, (2, 7, SMALL.window))
+    ids = np.append(draw.integers(0, END, 99), END)
+
+    def results():
+        gradients = Prediction(model.weights, inputs, targets).gradients(np.ones(inputs.shape))
+        logs = model.token_log_probabilities(ids, bounds_of([len(ids)]))
+        return np.concatenate([logs, *gradients.values()], axis=None)
+
+    at_once = results()
+    monkeypatch.setattr(attention, "SMALL_PRODUCT", 100)
+    monkeypatch.setattr(lm_scoring, "SCORING_TOKENS", 10)
+    assert results() == pytest.approx(at_once)
+
+
+def test_huge_weights_still_give_finite_scores(model):
+    model.weights.update({name: 1e4 * model.weights[name] for name in ("query_key", "member")})
+    logs = model.token_log_probabilities(np.arange(END + 1), bounds_of([END + 1]))
+    assert np.isfinite(logs).all()
