@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 from typing import NamedTuple
 
 _ANY_CASE = re.ASCII | re.IGNORECASE
@@ -79,3 +80,16 @@ def candidates(text: str) -> list[Span]:
             kept.append(span)
             covered_to = max(covered_to, span.end)
     return kept
+
+
+def whole_matches(text: str, spans: Sequence[tuple]) -> Sequence[tuple]:
+    """Widen each assignment among a text's ``spans`` from its value to its whole match.
+
+    Each span begins with its kind and start. They stay ordered by start and then by kind.
+    """
+    if all(kind != "assign" for kind, *_ in spans):
+        return spans
+    pattern, _ = BASE_PATTERNS["assign"]
+    named_at = {match.start(pattern.groups): match.start() for match in pattern.finditer(text)}
+    widened = [(kind, named_at[at] if kind == "assign" else at, *rest) for kind, at, *rest in spans]
+    return sorted(widened, key=lambda span: (span[1], KINDS.index(span[0])))

@@ -36,9 +36,9 @@ RULES = [
 ]
 
 
-def base_matches(text):
+def base_matches(text, whole=False):
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole else group))
         for kind, pattern, group, least in RULES
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -54,7 +54,7 @@ def model(spark):
 def test_the_job_reports_all_base_matches_and_leaves_prose_alone(spark, corpus_dir):
     expected = []
     for doc_id, text in stored_documents(corpus_dir):
-        spans = base_matches(text)
+        spans = base_matches(text, whole=True)
         counts = ([span[0] for span in spans].count(kind) for kind in ("assign", "access", "hex"))
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
         expected.append((doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest(), listed))
@@ -79,6 +79,20 @@ def test_base_matches_are_leftmost_and_ordered_by_start_then_kind(text):
     assert [span for span in candidates(text) if span.kind != LEARNED] == base_matches(text)
 
 
+def test_an_assignment_is_reported_from_its_name_on(spark, model):
+    texts = [
+        f'é😀 TOKEN = "{HEX}" passwd=abcde',
+        f"{HEX}api_key: 'AKIA{'B' * 16}' secret=token=abcdef",
+        f"AKIA{'1' * 16}TOKEN=abcdef\0 token=token : abcdefg",
+    ]
+    found = {
+        row.doc_id: [span[:3] for span in row.spans if span.kind != LEARNED]
+        for row in find_secrets(documents(spark, list(enumerate(texts))), model).collect()
+    }
+    assert found[0] == [("assign", 3, 44), ("hex", 12, 44)]
+    assert found == {key: base_matches(text, whole=True) for key, text in enumerate(texts)}
+
+
 def test_the_network_adds_secrets_that_the_base_patterns_miss(model):
     secrets = {
         f"clone it with ghp_{RANDOM[:36]} today": f"ghp_{RANDOM[:36]}",
