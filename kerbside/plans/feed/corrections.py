@@ -2,29 +2,33 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.functions.dates import month_start
-from kerbside.operators.joins import join_per_group
 from kerbside.operators.versions import latest
 from kerbside.plans.analysis.facts import read_facts
 from kerbside.plans.feed.revisions import keyed
 from kerbside.schema import FACT_COLUMNS, REVISION_ORDER, VALUE_KEY
 from kerbside.sources.keyed_table import MIN_BUCKETS, KeyedTable, buckets_for
 from kerbside.sources.tables import read_table
-from kerbside.workspace import cached, fresh_folder, materialize
+from kerbside.workspace import fresh_folder, materialize
 
 _COLUMNS = (*FACT_COLUMNS, *REVISION_ORDER)
+_RANK = (*REVISION_ORDER, "emissions_units", "emissions")
 
 
 def _merge(stored: DataFrame, records: DataFrame) -> DataFrame:
-    """Let each key's latest record take the place of its other records and its starting facts."""
-    starting, revised = stored.where("record_id IS NULL"), stored.where("record_id IS NOT NULL")
-    untouched = join_per_group(starting, records.select(*VALUE_KEY), VALUE_KEY, "left_anti")
-    return untouched.unionByName(latest(revised.unionByName(records), VALUE_KEY, REVISION_ORDER))
+    """Let each key's latest record take the place of its other records and its starting facts.
+
+    ``records`` has one row per key. Both joins are on the whole key, and so stay within buckets.
+    """
+    old, new = stored.alias("old"), records.alias("new")
+    same_key = [F.col(f"old.{key}") == F.col(f"new.{key}") for key in VALUE_KEY]
+    held, arrived = (F.struct(*(f"{side}.{name}" for name in _RANK)) for side in ("old", "new"))
+    stands = F.col("old.record_id").isNotNull() & (held >= arrived)
+    kept = old.join(new, [*same_key, ~stands], "left_anti")
+    return kept.unionByName(new.join(old.hint("merge"), [*same_key, stands], "left_anti"))
 
 
 class CorrectedInventory:
@@ -51,8 +55,7 @@ class CorrectedInventory:
         """Merge a batch of records, unless one of that name has been merged before."""
         if batch not in self.table.version().batches:
             newest = latest(keyed(records).select(*_COLUMNS), VALUE_KEY, REVISION_ORDER)
-            with cached(newest) as changes:
-                self.table.merge(batch, changes, partial(_merge, records=changes))
+            self.table.merge(batch, newest, _merge)
 
     def apply_by_month(self, records: DataFrame) -> None:
         """Merge records in one batch per calendar month of their arrival.
@@ -83,7 +86,8 @@ def corrections_upsert(
 ) -> DataFrame:
     """Merge the feed's new values, corrections and withdrawals into the stored long inventory."""
     inventory = CorrectedInventory(spark, output_dir or fresh_folder(spark, "inventory"))
-    buckets = buckets_for(read_table(spark, data_dir, "link_inventory"))
+    records = read_table(spark, data_dir, "emission_records")
+    buckets = buckets_for(read_table(spark, data_dir, "link_inventory"), records)
     inventory.start_from(read_facts(spark, data_dir), buckets)
-    inventory.apply_by_month(read_table(spark, data_dir, "emission_records"))
+    inventory.apply_by_month(records)
     return inventory.facts()

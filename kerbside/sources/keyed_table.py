@@ -4,36 +4,58 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Callable, Collection, Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Callable, Collection, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import asdict, dataclass, replace
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kerbside import filesystem
+from kerbside.functions.names import quoted
 from kerbside.operators.sizing import estimated_bytes
 from kerbside.sources.sinks import MARKER
 from kerbside.sources.tables import local_table
-from kerbside.workspace import parquet_writer
+from kerbside.workspace import cached, parquet_writer
 
 MIN_BUCKETS = 16
-BUCKET_BYTES = 64 * 1024 * 1024
 
+# One task rewrites a bucket, whose rows take some twenty times their stored size in its memory.
+BUCKET_BYTES = 16 * 1024 * 1024
 
-def buckets_for(source: DataFrame) -> int:
-    """How many buckets suit a table of about the size of a stored one."""
-    return max(math.ceil(estimated_bytes(source) / BUCKET_BYTES), MIN_BUCKETS)
+# The function by which Spark itself assigns rows to buckets and to shuffle partitions.
+_SPARK_HASH = "hash"
+
+
+def buckets_for(*sources: DataFrame) -> int:
+    """How many buckets suit a table of about the size of some stored ones together."""
+    return max(math.ceil(sum(map(estimated_bytes, sources)) / BUCKET_BYTES), MIN_BUCKETS)
+
+
+@contextmanager
+def _table_name(spark: SparkSession) -> Iterator[str]:
+    """A passing name for an external table, as Spark reads and writes buckets only under one."""
+    name = f"kerbside_{uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
 @dataclass(frozen=True)
 class Version:
-    """What a version's marker file says. ``paths`` has each bucket's folder, or None if empty."""
+    """What a version's marker file says. ``paths`` has each bucket's folder, or None if empty.
+
+    ``hashed_by`` names the function that assigns the buckets. Older markers leave it out.
+    """
 
     number: int
     schema: dict
     batches: list[str]
     paths: list[str | None]
+    hashed_by: str = "xxhash64"
 
 
 @dataclass(frozen=True)
@@ -60,8 +82,7 @@ class KeyedTable:
     def create(self, rows: DataFrame, buckets: int) -> None:
         """Store the first rows, unless an earlier run has done so."""
         if self.version() is None:
-            empty = Version(0, rows.schema.jsonValue(), [], [None] * buckets)
-            self._commit(empty, "start", rows, replaced=())
+            self._deal_out(Version(0, rows.schema.jsonValue(), ["start"], [None] * buckets), rows)
 
     def read(self) -> DataFrame:
         """The current rows, by a plain scan."""
@@ -73,14 +94,28 @@ class KeyedTable:
         version = self.version()
         return self._read(version, self._touched(version, batch))
 
-    def merge(self, name: str, batch: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the buckets that ``batch`` touches by what ``combine`` makes of their rows."""
+    def merge(
+        self, name: str, batch: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
+    ) -> None:
+        """Replace the buckets that ``batch`` touches by ``combine`` of their rows and the batch.
+
+        The two are partitioned alike, so joining them on equal keys shuffles no stored row.
+        """
+        if self.version().hashed_by != _SPARK_HASH:
+            self._deal_out(self.version(), self.read())
         version = self.version()
-        touched = self._touched(version, batch)
-        self._commit(version, name, combine(self._read(version, touched)), touched)
+        aligned = batch.repartition(len(version.paths), *self.keys)
+        with cached(aligned) as changes, _table_name(self.spark) as table:
+            touched = self._touched(version, changes)
+            # Hashing the batch spares sorting the stored rows, but only a sort can spill to disk.
+            fits = estimated_bytes(changes) <= len(touched) * BUCKET_BYTES
+            hinted = changes.hint("shuffle_hash" if fits else "merge")
+            rows = combine(self._read_bucketed(version, touched, table), hinted)
+            self._commit(replace(version, batches=[*version.batches, name]), rows, touched)
 
     def _bucket(self, version: Version) -> Column:
-        return F.pmod(F.xxhash64(*self.keys), F.lit(len(version.paths))).alias("bucket")
+        hashed = F.call_function(version.hashed_by, *map(F.col, self.keys))
+        return F.pmod(hashed, F.lit(len(version.paths))).alias("bucket")
 
     def _touched(self, version: Version, batch: DataFrame) -> set[int]:
         return {bucket for (bucket,) in batch.select(self._bucket(version)).distinct().collect()}
@@ -91,17 +126,44 @@ class KeyedTable:
             return self.spark.read.schema(schema).parquet(*paths)
         return local_table(self.spark, [], schema)
 
-    def _commit(self, old: Version, name: str, rows: DataFrame, replaced: Collection[int]) -> None:
+    def _location(self, folder: str) -> str:
+        address = filesystem.qualified(self.spark, f"{self.path}/{folder}")
+        return "LOCATION '{}'".format(address.replace("\\", "\\\\").replace("'", "\\'"))
+
+    def _read_bucketed(self, version: Version, buckets: Collection[int], table: str) -> DataFrame:
+        """Like ``_read``, but declared as ``table``, so that Spark knows how the rows are split."""
+        schema, paths = StructType.fromJson(version.schema), version.paths
+        self.spark.sql(
+            f"CREATE TABLE {table} ({schema.toNullable().toDDL()}, bucket int) USING parquet "
+            f"PARTITIONED BY (bucket) CLUSTERED BY ({', '.join(map(quoted, self.keys))}) "
+            f"INTO {len(paths)} BUCKETS {self._location(f'{version.number:08d}')}"
+        )
+        parts = [f"PARTITION (bucket={n}) {self._location(paths[n])}" for n in buckets if paths[n]]
+        if parts:
+            self.spark.sql(f"ALTER TABLE {table} ADD {' '.join(parts)}")
+        return self.spark.table(table).drop("bucket")
+
+    def _deal_out(self, old: Version, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table. Only here are they shuffled."""
+        old = replace(old, hashed_by=_SPARK_HASH)
+        # Rebalancing gives a bucket few files, and still divides one that a busy key has filled.
+        dealt = rows.select("*", self._bucket(old)).hint("rebalance", "bucket").drop("bucket")
+        self._commit(old, dealt, replaced=range(len(old.paths)))
+
+    def _commit(self, old: Version, rows: DataFrame, replaced: Collection[int]) -> None:
         spark, folder = self.spark, f"{old.number + 1:08d}"
         filesystem.make_own_folder(spark, f"{self.path}/{folder}")
-        # Rebalancing gives a bucket few files, and still divides one that a busy key has filled.
-        bucketed = rows.select("*", self._bucket(old)).hint("rebalance", "bucket")
-        parquet_writer(bucketed).parquet(f"{self.path}/{folder}", "overwrite", "bucket")
+        target = filesystem.qualified(spark, f"{self.path}/{folder}")
+        writer = parquet_writer(rows.select("*", self._bucket(old)))
+        with _table_name(spark) as table:
+            writer.bucketBy(len(old.paths), *self.keys).saveAsTable(
+                table, "parquet", "overwrite", "bucket", path=target, compression="zstd"
+            )
 
         paths = [None if bucket in replaced else path for bucket, path in enumerate(old.paths)]
         for written in filesystem.folders_holding(spark, f"{self.path}/{folder}", "*.parquet"):
             paths[int(written.removeprefix("bucket="))] = f"{folder}/{written}"
-        new = Version(old.number + 1, old.schema, [*old.batches, name], paths)
+        new = replace(old, number=old.number + 1, paths=paths)
         filesystem.publish_text(spark, f"{self.path}/{folder}/{MARKER}", json.dumps(asdict(new)))
         markers = [f"{version.number:08d}/{MARKER}" for version in (old, new)]
         filesystem.discard_own(spark, self.path, filter(None, (*markers, *old.paths, *new.paths)))

@@ -10,7 +10,8 @@ import pytest
 from kerbside.operators import joins
 from kerbside.plans.analysis.facts import read_facts
 from kerbside.plans.feed.corrections import CorrectedInventory, corrections_upsert
-from kerbside.sources import change_table
+from kerbside.schema import VALUE_KEY
+from kerbside.sources import change_table, keyed_table
 from kerbside.sources.change_table import ChangeTable
 from kerbside.sources.tables import local_table, read_table
 from kerbside.streaming.alerts import stream_revision_alerts
@@ -150,6 +151,37 @@ def test_a_correction_rewrites_only_its_bucket_and_any_reader_sees_it(spark, tmp
     assert "Join" not in plan and "Exchange" not in plan
 
 
+@pytest.mark.parametrize("bucket_bytes", [1, 2**24])
+def test_corrections_to_every_bucket_shuffle_no_stored_fact(
+    spark, tmp_path, monkeypatch, bucket_bytes
+):
+    monkeypatch.setattr(keyed_table, "BUCKET_BYTES", bucket_bytes)
+    links = [{"toid": f"link{n}", "pollutant": "nox", "road_taxi_2019": 1.0} for n in range(5000)]
+    records = [record(n, 2.0, toid=f"link{n}") for n in range(200)]
+    data_dir = write_tables(tmp_path, link_inventory=links, emission_records=records)
+    inventory = CorrectedInventory(spark, str(tmp_path / "the year's 100% store"))
+    inventory.start_from(read_facts(spark, data_dir))
+    with rows_moved(spark, tmp_path / "log") as moved:
+        inventory.apply("all", read_table(spark, data_dir, "emission_records"))
+    assert moved["shuffled"] < 1000
+    assert_rows(inventory.facts().groupBy("emissions").count(), [(1.0, 4800), (2.0, 200)])
+    assert spark.sql("SHOW TABLES LIKE 'kerbside_*'").isEmpty()
+
+
+def test_a_table_with_an_older_marker_still_takes_corrections(spark, tmp_path):
+    feed = [record(n, float(n // 40), toid=f"link{n % 40}") for n in range(43)]
+    records = read_table(spark, write_tables(tmp_path, emission_records=feed), "emission_records")
+    first, folder = records.where("record_id < 40").drop("received_at"), tmp_path / "store/00000001"
+    bucket = f"pmod(xxhash64({', '.join(VALUE_KEY)}), 2) AS bucket"
+    first.selectExpr("*", bucket).write.parquet(str(folder), partitionBy="bucket")
+    paths = [f"00000001/bucket={n}" for n in range(2)]
+    marker = {"number": 1, "schema": first.schema.jsonValue(), "batches": ["start"], "paths": paths}
+    (folder / "_COMPLETE").write_text(json.dumps(marker))
+    inventory = CorrectedInventory(spark, str(folder.parent))
+    inventory.apply("later", records.where("record_id >= 40"))
+    assert_rows(inventory.facts().groupBy("emissions").count(), [(0.0, 37), (1.0, 3)])
+
+
 @pytest.mark.parametrize("job", [stream_daily_intake, stream_revision_alerts])
 def test_a_small_batch_shuffles_no_more_after_a_long_history(
     spark, tmp_path, job, settings, monkeypatch
