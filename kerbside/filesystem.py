@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from functools import reduce
 from itertools import count, takewhile
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+PATHS_PER_TASK = 2000
+
 # The folders that this process has created for a table's versions. No others are ever removed.
 _own_folders: set[str] = set()
 
@@ -32,25 +33,25 @@ def qualified(spark: SparkSession, path: str) -> str:
 def paths_below(spark: SparkSession, folder: str, name_pattern: str) -> DataFrame:
     """The ``path`` of each matching file at any depth, also if Spark's readers pass over it.
 
-    The listing stays in the JVM and its tasks. Only names that start with a dot or an underscore,
-    which no input format will show, are fetched.
+    Like Spark's own index of a folder, the listing stays in the JVM. No file is opened, and the
+    paths are dealt out to tasks as plain strings, so the cost is in proportion to their number.
     """
     storage, root = _locate(spark, qualified(spark, folder))
-    session, strings = spark._jsparkSession, spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    apache = spark._jvm.org.apache
+    lists = apache.commons.collections4
 
     def matches(pattern: str):
         return storage.globStatus(_locate(spark, pattern)[1]) or []
 
-    hidden, listings = [], []
+    paths = spark._jvm.java.util.ArrayList()
+    as_text = lists.TransformerUtils.stringValueTransformer()
     levels = (root.toString() + "/*" * depth for depth in count())
     for level in takewhile(lambda level: len(matches(f"{level}/*")), levels):
-        here = [match.getPath().toString() for match in matches(f"{level}/[._]{name_pattern}")]
-        hidden += here
-        if len(matches(f"{level}/{name_pattern}")) > len(here):
-            # A bare comma would separate two patterns. The files' contents are never opened.
-            files = spark._jsc.binaryFiles(f"{level}/{name_pattern}".replace(",", r"{\,}"))
-            listings.append(session.createDataset(files.keys().rdd(), strings))
-    listed = reduce(lambda a, b: a.union(b), listings, session.createDataset(hidden, strings))
+        if found := matches(f"{level}/{name_pattern}"):
+            located = lists.IteratorUtils.getIterator(apache.hadoop.fs.FileUtil.stat2Paths(found))
+            lists.CollectionUtils.collect(located, as_text, paths)
+    dealt = spark._jsc.parallelize(paths, 1 + len(paths) // PATHS_PER_TASK)
+    listed = spark._jsparkSession.createDataset(dealt.rdd(), apache.spark.sql.Encoders.STRING())
     return DataFrame(listed.toDF(), spark).toDF("path")
 
 

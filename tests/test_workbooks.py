@@ -3,12 +3,14 @@ import logging
 import math
 import re
 import statistics
+import time
 from collections import defaultdict
 from datetime import datetime
 from unittest import mock
 
 import pytest
 
+from kerbside import filesystem
 from kerbside.plans.analysis import run
 from kerbside.plans.analysis.run import emissions_analysis_run, run_analysis
 from kerbside.plans.analysis.steps import scan_workbooks
@@ -250,6 +252,17 @@ def test_every_workbook_below_a_folder_is_read_or_reported(spark, tmp_path):
     )
 
 
+def test_a_large_folder_is_listed_quickly_and_by_several_tasks(spark, tmp_path):
+    for number in range(5000):
+        (tmp_path / f"{number}.xlsx").touch()
+    started = time.monotonic()
+    paths = filesystem.paths_below(spark, str(tmp_path), "*.xlsx")
+    listed = paths.selectExpr("path", "spark_partition_id() AS task").collect()
+    assert time.monotonic() - started < 60
+    assert sorted(row.path for row in listed) == sorted(f"file:{f}" for f in tmp_path.iterdir())
+    assert len({row.task for row in listed}) > 2
+
+
 def test_files_are_restored_where_spark_would_look_for_a_path_without_a_scheme(spark, tmp_path):
     settings = spark._jsc.hadoopConfiguration()
     settings.set("fs.viewfs.mounttable.shared.link./data", tmp_path.as_uri())
