@@ -263,6 +263,18 @@ def test_a_large_folder_is_listed_quickly_and_by_several_tasks(spark, tmp_path):
     assert len({row.task for row in listed}) > 2
 
 
+def test_the_analysis_shares_the_report_of_many_empty_files_among_tasks(spark, tmp_path):
+    inbox, empty = tmp_path / "in", [f"{number}.xlsx" for number in range(2100)]
+    inbox.mkdir()
+    for name in empty:
+        (inbox / name).touch()
+    (inbox / "full.xlsx").write_bytes(taxis(1.0))
+    run_analysis(spark, str(inbox), str(tmp_path / "out"))
+    listed = spark.read.csv(str(tmp_path / "out/unreadable_workbooks.csv"), header=True)
+    assert_rows(listed.select("file_name"), zip(empty))
+    assert listed.select("_metadata.file_path").distinct().count() > 1
+
+
 def test_files_are_restored_where_spark_would_look_for_a_path_without_a_scheme(spark, tmp_path):
     settings = spark._jsc.hadoopConfiguration()
     settings.set("fs.viewfs.mounttable.shared.link./data", tmp_path.as_uri())
