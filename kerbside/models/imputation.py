@@ -33,6 +33,9 @@ MAX_LOG = 700.0
 # A cell that is 1,000 times too large drags its neighbours' estimates about 30 times off.
 SUSPECT_FACTOR = 100.0
 
+# Estimating needs many arrays the size of its input, so it takes this many links at a time.
+BLOCK_LINKS = 256
+
 
 def _ratio(total: np.ndarray, count: np.ndarray) -> np.ndarray:
     return np.divide(total, count, out=np.full(total.shape, np.nan), where=count > 0)
@@ -90,24 +93,36 @@ def _estimate(
     return emits * np.exp(np.minimum(typical + expected_excess, MAX_LOG))
 
 
+def _estimate_batch(
+    links: pa.Array, typical: np.ndarray, emitting: np.ndarray, same_class: np.ndarray
+) -> pa.Array:
+    """Estimate each link's rows, in working memory that does not grow with the number of links."""
+    sizes, width = links.value_lengths().to_numpy(), len(same_class)
+    bounds = np.concatenate([[0], np.cumsum(sizes)])
+    estimates = np.empty((bounds[-1], width))
+    for first in range(0, len(links), BLOCK_LINKS):
+        last = min(first + BLOCK_LINKS, len(links))
+        rows = links[first:last].flatten()
+        cells = rows.field("tonnes").flatten().to_numpy(zero_copy_only=False)
+        peers = rows.field("fold").to_numpy(), rows.field("substance").to_numpy()
+        estimates[bounds[first] : bounds[last]] = _estimate(
+            cells.reshape(len(rows), width),
+            np.repeat(np.arange(last - first), sizes[first:last]),
+            typical[peers],
+            emitting[peers],
+            same_class,
+        )
+    per_row = pa.ListArray.from_arrays(np.arange(len(estimates) + 1) * width, estimates.ravel())
+    return pa.ListArray.from_arrays(bounds, per_row)
+
+
 def _estimator(measures: Sequence[Measure], typical: np.ndarray, emitting: np.ndarray) -> Column:
     """The estimates for a link's ``rows``, one array for each of them."""
     types = np.array([measure.vehicle_type for measure in measures])
 
     @F.arrow_udf("array<array<double>>")
     def estimate(links: pa.Array) -> pa.Array:
-        rows = links.flatten()
-        cells = rows.field("tonnes").flatten().to_numpy(zero_copy_only=False)
-        peers = rows.field("fold").to_numpy(), rows.field("substance").to_numpy()
-        estimates = _estimate(
-            cells.reshape(len(rows), len(types)),
-            links.value_parent_indices().to_numpy(),
-            typical[peers],
-            emitting[peers],
-            same_class=types[:, None] == types,
-        )
-        per_row = pa.ListArray.from_arrays(np.arange(len(rows) + 1) * len(types), estimates.ravel())
-        return pa.ListArray.from_arrays(np.cumsum([0, *links.value_lengths().to_numpy()]), per_row)
+        return _estimate_batch(links, typical, emitting, same_class=types[:, None] == types)
 
     return estimate("rows")
 

@@ -1,11 +1,14 @@
 """The models are judged on links that they were not fitted to."""
 
+import tracemalloc
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from kerbside.models import imputation
 from kerbside.models.anomalies import link_anomaly_scores
 from kerbside.models.imputation import missing_value_imputation, suspect_cells
 from kerbside.models.profiles import link_profile_clusters
@@ -240,3 +243,25 @@ def test_models_give_usable_numbers_for_awkward_and_lone_links(spark, awkward_di
             assert len(values) and np.isfinite(values).all() and (values >= 0).all()
     classes = road_class_prediction(spark, awkward_dir).toPandas().predicted_class
     assert classes.isin(["local", "primary"]).all()
+
+
+def test_a_large_batch_of_links_is_estimated_in_little_more_memory_than_its_result(monkeypatch):
+    draw = np.random.default_rng(0)
+
+    def link(number):
+        cells = draw.choice([None, 0.0, *draw.random(5)], (1 + number % 4, 45)).tolist()
+        return [{"fold": number % 2, "substance": n, "tonnes": row} for n, row in enumerate(cells)]
+
+    links, types = pa.array([link(number) for number in range(6000)]), np.arange(45) // 3
+    model = draw.normal(size=(2, 4, 45)), draw.random((2, 4, 45)), types[:, None] == types
+    tracemalloc.start()
+    try:
+        found = imputation._estimate_batch(links, *model)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 2 * found.nbytes
+    monkeypatch.setattr(imputation, "BLOCK_LINKS", len(links))
+    at_once = imputation._estimate_batch(links, *model)
+    assert found.value_lengths() == links.value_lengths()
+    np.testing.assert_allclose(found.flatten().flatten(), at_once.flatten().flatten(), rtol=1e-12)
