@@ -25,13 +25,16 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if estimated_bytes(df) <= BROADCAST_BYTES else df
 
 
-def tasks_needed(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+def tasks_needed(
+    rows: DataFrame, keys: Sequence[str], partitions: int | None = None
+) -> Column | None:
     """Over how many tasks a row's key should be spread; None if one is enough for every key.
 
     A quiet key that shares its hash bucket with a busy one is spread as well. This takes one pass
-    over the key columns, and collects a count per bucket.
+    over the key columns, and collects a count per bucket. ``partitions`` is the width of the
+    coming shuffle, if that is not the session's.
     """
-    partitions = shuffle_partitions(rows)
+    partitions = partitions or shuffle_partitions(rows)
     bucket = F.pmod(F.xxhash64(*keys), F.lit(partitions * BUCKETS_PER_PARTITION))
     sizes = Counter(dict(rows.groupBy(bucket).count().collect()))
     limit = max(BUSY_SHARE * sizes.total() / partitions, BUSY_ROWS)

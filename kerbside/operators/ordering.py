@@ -59,13 +59,17 @@ def _as_constants(shifts: DataFrame) -> dict[str, Column]:
     }
 
 
-def number_rows(df: DataFrame, order: Order, within: Sequence[str] = ()) -> DataFrame:
+def number_rows(
+    df: DataFrame, order: Order, within: Sequence[str] = (), partitions: int | None = None
+) -> DataFrame:
     """Add ``position``, from 1 within each group of any size, and ``group_size``.
 
     End ``order`` with a unique column, since equal rows share a task. Without ``within``, the
-    result's partitions and the rows in them are in order of position.
+    result's partitions and the rows in them are in order of position. ``partitions`` fixes the
+    number of ranges, which is otherwise left to Spark.
     """
-    at_most = [MAX_RANGES] if shuffle_partitions(df) > MAX_RANGES else []
+    wanted = partitions or shuffle_partitions(df)
+    at_most = [min(wanted, MAX_RANGES)] if partitions or wanted > MAX_RANGES else []
     ranges = checkpoint(
         df.repartitionByRange(*at_most, *within, *order)
         .sortWithinPartitions(*within, *order)
@@ -105,7 +109,7 @@ def with_tie_span(numbered: DataFrame, tied_on: Sequence[str]) -> DataFrame:
 
 
 def with_neighbours(
-    numbered: DataFrame, within: Sequence[str], neighbours: Mapping[str, Column]
+    numbered: DataFrame, within: Sequence[str], neighbours: Mapping[str, Column], partitions: int
 ) -> DataFrame:
     """Evaluate ``lag`` and ``lead`` of one row along ``position``, in groups of any size.
 
@@ -118,6 +122,7 @@ def with_neighbours(
     block = Window.partitionBy(*within, "_block").orderBy(position)
     return (
         numbered.withColumn("_block", F.explode(F.sequence(before, after)))
+        .repartition(partitions, *within, "_block")
         .withColumns({name: neighbour.over(block) for name, neighbour in neighbours.items()})
         .where(F.col("_block") == own)
         .drop("_block")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
 GATHER_BYTES = 1024 * 1024
@@ -9,6 +11,9 @@ GATHER_BYTES = 1024 * 1024
 # What Spark gives one task to read, unless told otherwise.
 SPLIT_BYTES = 128 * 1024 * 1024
 
+# One task can group and sort this many narrow rows in a few hundred megabytes.
+SORT_ROWS = 250_000
+
 
 def estimated_bytes(df: DataFrame) -> int:
     """The planner's size for ``df``: that of its files if it is stored, else a generous guess."""
@@ -25,6 +30,11 @@ def working_tasks(spark: SparkSession) -> int:
     return max(int(chosen or 0), spark.sparkContext.defaultParallelism)
 
 
+def sorting_tasks(df: DataFrame) -> int:
+    """Tasks for a step that holds its rows in memory: more of them as ``df`` grows. Counts it."""
+    return max(math.ceil(df.count() / SORT_ROWS), working_tasks(df.sparkSession))
+
+
 def wave_bytes(spark: SparkSession) -> int:
     """How much input gives every core one task."""
     return spark.sparkContext.defaultParallelism * SPLIT_BYTES

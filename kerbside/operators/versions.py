@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from kerbside.operators.joins import tasks_needed
 from kerbside.operators.ordering import number_rows, with_neighbours
+from kerbside.operators.sizing import sorting_tasks
 
 
 def drop_copies(df: DataFrame) -> DataFrame:
@@ -42,18 +43,21 @@ def history(
     """Drop copies, give each key's rows their ``position`` in ``order``, and add ``neighbours``.
 
     These are ``lag`` and ``lead`` expressions of one row. Ordinary keys take a single shuffle and a
-    window. Keys with too many rows for that are numbered in ranges, by many tasks.
+    window. Keys with too many rows for that are numbered in ranges, by many tasks. The number of
+    tasks follows the number of rows, so that the memory of each does not.
     """
-    tasks = tasks_needed(df, keys)
+    partitions = sorting_tasks(df)
+    tasks = tasks_needed(df, keys, partitions)
     ordinary = df if tasks is None else df.where(tasks == 1)
     versions = Window.partitionBy(*keys).orderBy(*order)
     columns = {"position": F.row_number(), **neighbours}
     result = (
-        drop_copies(ordinary.repartition(*keys))
+        drop_copies(ordinary.repartition(partitions, *keys))
         .withColumns({name: column.over(versions) for name, column in columns.items()})
         .withColumn("position", F.col("position").cast("long"))
     )
     if tasks is None:
         return result
-    numbered = number_rows(drop_copies(df.where(tasks > 1)), order, keys).drop("group_size")
-    return result.unionByName(with_neighbours(numbered, keys, neighbours))
+    busy = drop_copies(df.where(tasks > 1).repartition(partitions, *keys, *order))
+    numbered = number_rows(busy, order, keys, partitions).drop("group_size")
+    return result.unionByName(with_neighbours(numbered, keys, neighbours, partitions))

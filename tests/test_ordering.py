@@ -1,10 +1,11 @@
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from kerbside.operators import ordering
+from kerbside.operators import ordering, sizing
 from kerbside.operators.ordering import first_rows, number_rows, with_tie_span
 from kerbside.operators.versions import drop_copies, history, latest
 from kerbside.sources.tables import local_table
@@ -55,6 +56,17 @@ def test_history_crosses_the_edges_of_blocks_and_ranges(skewed, monkeypatch):
     assert_rows(found.select("id", "position", "before", "after"), expected.collect())
 
 
+@pytest.mark.parametrize("key", ["id % 1000", "IF(id < 3000, -1, id)"])
+def test_a_longer_history_gets_more_tasks_and_not_larger_ones(spark, settings, monkeypatch, key):
+    settings({"spark.sql.shuffle.partitions": 2})
+    monkeypatch.setattr(sizing, "SORT_ROWS", 200)
+    monkeypatch.setattr(ordering, "NEIGHBOUR_BLOCK_ROWS", 7)
+    rows = spark.range(4000).selectExpr("id", f"{key} AS key")
+    found = history(rows, ["key"], ["id"], {"before": F.lag("id")})
+    tasks = Counter(row.task for row in found.withColumn("task", F.spark_partition_id()).collect())
+    assert tasks.total() == 4000 and max(tasks.values()) < 400
+
+
 def test_latest_takes_null_as_oldest_and_keeps_a_null_value(spark):
     rows = [("a", None, 9, 1.0), ("a", 5, 1, 2.0), ("a", 5, 2, None), (None, None, 3, 4.0)]
     df = local_table(spark, rows, "key string, time int, id int, value double")
