@@ -63,17 +63,36 @@ def initial_weights(shape: ModelShape, frequencies: np.ndarray, seed: int = 0) -
     return {name: values.astype(np.float32) for name, values in weights.items()}
 
 
-def _to_odds(scores: np.ndarray) -> np.ndarray:
-    if scores.max() > SCORE_LIMIT or scores.min() < -SCORE_LIMIT:
+def _to_odds(scores: np.ndarray, reach: float = math.inf) -> np.ndarray:
+    """``reach`` is a bound on the size of the scores. A low one saves searching them."""
+    if reach > SCORE_LIMIT and (scores.max() > SCORE_LIMIT or scores.min() < -SCORE_LIMIT):
         scores.clip(-SCORE_LIMIT, SCORE_LIMIT, out=scores)
     return np.exp2(scores, out=scores)
 
 
+def _output_layer(weights: np.ndarray) -> tuple[np.ndarray, float]:
+    """The matrices that score a state, and the reach of the scores, as a state lies within ±1."""
+    in_bits = weights * _BITS
+    return in_bits.mT.copy(), _row_sums(abs(in_bits)).max()
+
+
+def _runs(group: np.ndarray, to_member: np.ndarray) -> tuple[np.ndarray, list[tuple[int, slice]]]:
+    """The order that sorts tokens by their group, and the blocks of each group in that order."""
+    order = np.argsort(group.astype(np.min_scalar_type(len(to_member))), kind="stable")
+    bounds = bounds_of(np.bincount(group, minlength=len(to_member))).tolist()
+    size = _block_rows(to_member[0].size)
+    return order, [
+        (number, slice(start, min(start + size, last)))
+        for number, (first, last) in enumerate(pairwise(bounds))
+        for start in range(first, last, size)
+    ]
+
+
 class _Choice:
     """A softmax along each row of ``scores``, and one place picked in each."""
 
-    def __init__(self, scores: np.ndarray, picks: np.ndarray) -> None:
-        self.odds = _to_odds(scores.reshape(len(picks), -1))
+    def __init__(self, scores: np.ndarray, picks: np.ndarray, reach: float) -> None:
+        self.odds = _to_odds(scores.reshape(len(picks), -1), reach)
         self.picked = np.arange(0, scores.size, scores.shape[-1]) + picks
         self.total = self.odds @ np.ones(scores.shape[-1], scores.dtype)
 
@@ -82,7 +101,7 @@ class _Choice:
 
     def gradient(self, share: np.ndarray) -> np.ndarray:
         self.odds *= (share / self.total)[:, None]
-        self.odds.ravel()[self.picked] -= share
+        np.subtract.at(self.odds.ravel(), self.picked, share)
         return self.odds
 
 
@@ -114,22 +133,17 @@ class Prediction:
         self.context = self.attention @ self.windows
 
     def _choose(self, targets: np.ndarray) -> None:
-        to_group, to_member = (self.weights[name].mT.copy() * _BITS for name in ("group", "member"))
-        groups, _, group_size = to_member.shape
+        to_group, group_reach = _output_layer(self.weights["group"])
+        to_member, member_reach = _output_layer(self.weights["member"])
+        group_size = to_member.shape[-1]
         group = targets // group_size
-        self.group = _Choice(_product(self.state, to_group), group)
-        self.order = np.argsort(group.astype(np.min_scalar_type(groups)), kind="stable")
-        bounds = bounds_of(np.bincount(group, minlength=groups)).tolist()
-        self.runs = [
-            (number, run)
-            for number, (first, last) in enumerate(pairwise(bounds))
-            for run in _blocks(first, last, to_member[0].size)
-        ]
+        self.group = _Choice(_product(self.state, to_group), group, group_reach)
+        self.order, self.runs = _runs(group, to_member)
         self.sorted_state = self.state.take(self.order, axis=0)
         scores = np.empty((len(targets), group_size), self.state.dtype)
         for number, run in self.runs:
             np.matmul(self.sorted_state[run], to_member[number], out=scores[run])
-        self.member = _Choice(scores, (targets - group * group_size).take(self.order))
+        self.member = _Choice(scores, (targets - group * group_size).take(self.order), member_reach)
 
     def log_probabilities(self) -> np.ndarray:
         """The natural logarithm of each target's probability."""
@@ -140,14 +154,15 @@ class Prediction:
     def gradients(self, share: np.ndarray) -> Weights:
         """Of the loss ``-sum(share * log_probabilities())``, if every input has a target.
 
-        They can be asked for only once.
+        They can be asked for only once, as they reuse the memory of the forward pass.
         """
         found: Weights = {}
         d_state = self._back_through_choices(share.astype(self.state.dtype).ravel(), found)
-        d_state *= 1 - self.state * self.state
+        slope = np.square(self.state, out=self.state)
+        d_state *= np.subtract(1, slope, out=slope)
         d_windows = d_state.reshape(self.windows.shape)
         found["value"] = _outer_sum(self.context, d_windows)
-        d_context = _product(d_windows, self.weights["value"].T.copy())
+        d_context = _product(d_windows, self.weights["value"].T.copy(), out=self.context)
         d_windows += self._back_through_attention(d_context, found)
         found["embedding"] = _sum_rows(d_windows, self.inputs, len(self.weights["embedding"]))
         return found
@@ -155,15 +170,17 @@ class Prediction:
     def _back_through_choices(self, share: np.ndarray, found: Weights) -> np.ndarray:
         d_group, d_member = self.group.gradient(share), self.member.gradient(share[self.order])
         members = self.weights["member"]
-        found["group"], found["member"] = _outer_sum(self.state, d_group).T, np.zeros_like(members)
-        d_sorted = np.empty_like(self.state)
+        d_members, d_sorted = np.zeros(members.mT.shape, members.dtype), self.sorted_state
         for number, run in self.runs:
-            found["member"][number] += d_member[run].T @ self.sorted_state[run]
-            np.matmul(d_member[run], members[number], out=d_sorted[run])
+            states, d_scores = self.sorted_state[run], d_member[run]
+            d_members[number] += states.T @ d_scores
+            np.matmul(d_scores, members[number], out=d_sorted[run])
+        found["group"], found["member"] = _outer_sum(self.state, d_group).T, d_members.mT.copy()
         place = np.empty_like(self.order)
         place[self.order] = np.arange(len(place))
         d_state = d_sorted.take(place, axis=0)
-        d_state += _product(d_group, self.weights["group"])
+        d_state += _product(d_group, self.weights["group"], out=d_sorted)
+        del self.group, self.member, self.sorted_state
         return d_state
 
     def _back_through_attention(self, d_context: np.ndarray, found: Weights) -> np.ndarray:
@@ -172,24 +189,77 @@ class Prediction:
         d_scores *= self.attention
         by_distance = np.bincount(abs(self.distance).ravel(), d_scores.sum(axis=0).ravel())
         found["distance"] = by_distance.astype(d_scores.dtype)
-        d_queries = d_scores @ self.windows
+        d_queries = np.matmul(d_scores, self.windows, out=self.keys.reshape(self.windows.shape))
         found["query_key"] = _outer_sum(self.windows, d_queries)
         d_windows = d_scores.mT @ self.queries
         d_windows /= _BITS
-        d_windows += _product(d_queries, self.weights["query_key"].T.copy())
+        d_windows += _product(d_queries, self.weights["query_key"].T.copy(), out=self.queries)
         d_windows += np.matmul(self.attention.mT, d_context, out=d_queries)
         return d_windows
 
 
+class Scorer:
+    """The forward pass of ``Prediction`` for weights that no longer change.
+
+    What depends only on the weights is worked out once. Nothing is kept for a backward pass, so
+    each block of tokens goes through its layers while it is in the processor's cache.
+    """
+
+    def __init__(self, weights: Weights) -> None:
+        self.embedding, self.value = weights["embedding"], weights["value"]
+        self.query_of = self.embedding @ (weights["query_key"] * _BITS)
+        blocks = _blocks(0, len(self.embedding), self.embedding.size)
+        self.reach = max(abs(self.query_of[block] @ self.embedding.T).max() for block in blocks)
+        distance = np.subtract.outer(*[np.arange(len(weights["distance"]))] * 2)
+        self.nearness = np.exp(weights["distance"])[distance] * (distance >= 0)
+        self.to_group, self.group_reach = _output_layer(weights["group"])
+        self.to_member, self.member_reach = _output_layer(weights["member"])
+
+    def _attend(self, inputs: np.ndarray, state: np.ndarray) -> np.ndarray:
+        asking, windows = inputs[:, -state.shape[1] :], self.embedding.take(inputs, axis=0)
+        keys = np.ascontiguousarray(windows.mT)
+        attention = _to_odds(self.query_of.take(asking, axis=0) @ keys, self.reach)
+        attention *= self.nearness[-state.shape[1] :]
+        attention /= _row_sums(attention)
+        _product(attention @ windows, self.value, out=state)
+        state += self.embedding.take(asking, axis=0)
+        state = np.tanh(state, out=state).reshape(asking.size, -1)
+        state[:, -1] = 1
+        return state
+
+    def log_probabilities(self, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        """The natural logarithm of each target's probability."""
+        group = targets // self.to_member.shape[-1]
+        state = np.empty((*targets.shape, len(self.value)), self.value.dtype)
+        total = np.empty(targets.shape, state.dtype)
+        for rows in _blocks(0, len(inputs), inputs.shape[1] * self.to_group.size):
+            scores = self._attend(inputs[rows], state[rows]) @ self.to_group
+            choice = _Choice(scores, group[rows].ravel(), self.group_reach)
+            total[rows] = choice.log_probability().reshape(-1, targets.shape[1])
+
+        order, runs = _runs(group.ravel(), self.to_member)
+        members = (targets - group * self.to_member.shape[-1]).take(order)
+        state, within = state.reshape(targets.size, -1), np.empty(targets.size, state.dtype)
+        for number, run in runs:
+            scores = state.take(order[run], axis=0) @ self.to_member[number]
+            within[order[run]] = _Choice(scores, members[run], self.member_reach).log_probability()
+        return total + within.reshape(targets.shape)
+
+
+def _block_rows(multiplications_per_row: int) -> int:
+    return max(SMALL_PRODUCT // multiplications_per_row, 1)
+
+
 def _blocks(first: int, last: int, multiplications_per_row: int) -> list[slice]:
-    size = max(SMALL_PRODUCT // multiplications_per_row, 1)
+    size = _block_rows(multiplications_per_row)
     return [slice(start, min(start + size, last)) for start in range(first, last, size)]
 
 
-def _product(vectors: np.ndarray, matrix: np.ndarray) -> np.ndarray:
-    """``vectors @ matrix``, as the fewest products that are still small."""
+def _product(vectors: np.ndarray, matrix: np.ndarray, out: np.ndarray | None = None) -> np.ndarray:
+    """``vectors @ matrix``, as the fewest products that are still small. ``out`` is contiguous."""
     rows = vectors.reshape(-1, len(matrix))
-    found = np.empty((len(rows), matrix.shape[1]), rows.dtype)
+    shape = len(rows), matrix.shape[1]
+    found = np.empty(shape, rows.dtype) if out is None else out.reshape(shape)
     for block in _blocks(0, len(rows), matrix.size):
         np.matmul(rows[block], matrix, out=found[block])
     return found.reshape(*vectors.shape[:-1], -1)

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.llm.attention import ModelShape, Prediction, initial_weights
+from kerbside.llm.attention import ModelShape, Prediction, Scorer, initial_weights
 from kerbside.llm.batches import (
     MEGABYTE,
     as_binary,
@@ -45,7 +45,7 @@ from kerbside.workspace import materialize
 STAGES = ((4, 0.03), (16, 0.02), (44, 0.01), (100, 0.004))
 
 # The tokens of one step of training, and of one batch of scoring, where it affects only the speed.
-BATCH_TOKENS, SCORING_TOKENS = 6000, 18_000
+BATCH_TOKENS, SCORING_TOKENS = 6000, 96_000
 
 
 def id_type(n_ids: int) -> str:
@@ -75,10 +75,10 @@ class LanguageModel:
         symbol_of = symbol_of.astype(np.min_scalar_type(shape.symbols))
         return cls(shape, symbol_of, within_symbol, initial_weights(shape, frequencies))
 
-    def _predict(
+    def _batches(
         self, symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray, size: int, overlap: int = 0
-    ) -> Iterator[tuple[Prediction, np.ndarray, np.ndarray]]:
-        """Per batch of windows: the prediction, the places of its targets, and which ones count.
+    ) -> Iterator[tuple[np.ndarray, ...]]:
+        """Per batch of windows: inputs, targets, the targets' places, and which ones count.
 
         A batch has about ``size`` places. The first ``overlap`` of a window are only context, and
         those from the end of its text on do not count.
@@ -89,7 +89,7 @@ class LanguageModel:
             places = starts[rows, None] + columns
             inputs, places = symbols.take(places - 1, mode="wrap"), places[:, overlap:]
             targets = symbols.take(places, mode="wrap")
-            yield Prediction(self.weights, inputs, targets), places, places < ends[rows, None]
+            yield inputs, targets, places, places < ends[rows, None]
 
     def token_log_probabilities(self, ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The natural log probability of each id of some texts, from overlapping windows.
@@ -99,19 +99,21 @@ class LanguageModel:
         window, stride = self.shape.window, self.shape.stride
         starts, ends, is_first = _windows(bounds, window, stride)
         found, symbols = self.within_symbol.take(ids), self.symbol_of.take(ids)
+        scorer = Scorer(self.weights)
         for chosen, overlap in ((is_first, 0), (~is_first, window - stride)):
-            batches = self._predict(symbols, starts[chosen], ends[chosen], SCORING_TOKENS, overlap)
-            for prediction, places, counted in batches:
-                found[places[counted]] += prediction.log_probabilities()[counted]
+            batches = self._batches(symbols, starts[chosen], ends[chosen], SCORING_TOKENS, overlap)
+            for inputs, targets, places, counted in batches:
+                found[places[counted]] += scorer.log_probabilities(inputs, targets)[counted]
         return found
 
     def learn(self, ids: np.ndarray, bounds: np.ndarray, optimiser: Adam, rate: float) -> None:
         """Descend on every id of some texts once, taking their windows in a shuffled order."""
         starts, ends, _ = _windows(bounds, self.shape.window, self.shape.window)
         order = np.random.default_rng(0).permutation(len(starts))
-        batches = self._predict(self.symbol_of.take(ids), starts[order], ends[order], BATCH_TOKENS)
-        for prediction, _, counted in batches:
-            optimiser.step(prediction.gradients(counted / BATCH_TOKENS), rate)
+        batches = self._batches(self.symbol_of.take(ids), starts[order], ends[order], BATCH_TOKENS)
+        for inputs, targets, _, counted in batches:
+            gradients = Prediction(self.weights, inputs, targets).gradients(counted / BATCH_TOKENS)
+            optimiser.step(gradients, rate)
 
 
 def _windows(bounds: np.ndarray, window: int, stride: int) -> tuple[np.ndarray, ...]:
@@ -126,7 +128,7 @@ def _encode(
     encoder: Callable[[], SubwordEncoder],
     common: Callable[[], pa.Table],
 ) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, 4 * MEGABYTE):
+    for batch in slices(batches, 8 * MEGABYTE):
         words, bounds = lower_words(batch["text"])
         spaced = pc.binary_join_element_wise(b" ", words.dictionary, b"")
         lists = encoder().encode_distinct(spaced).take(words.indices)

@@ -140,6 +140,20 @@ def test_the_sizes_of_products_and_scoring_batches_change_no_result(model, monke
     assert results() == pytest.approx(at_once)
 
 
+def test_scores_that_cannot_reach_the_limit_are_not_searched_for_it(model, monkeypatch):
+    reaches, to_odds = [], attention._to_odds
+
+    def watched(scores, reach=math.inf):
+        assert abs(scores).max() <= reach + 1e-6
+        reaches.append(reach)
+        return to_odds(scores, reach)
+
+    model.weights.update({name: values / 10 for name, values in model.weights.items()})
+    monkeypatch.setattr(attention, "_to_odds", watched)
+    model.token_log_probabilities(np.arange(END + 1), bounds_of([END + 1]))
+    assert max(reaches) < attention.SCORE_LIMIT
+
+
 def test_huge_weights_still_give_finite_scores(model):
     model.weights.update({name: 1e4 * model.weights[name] for name in ("query_key", "member")})
     logs = model.token_log_probabilities(np.arange(END + 1), bounds_of([END + 1]))
