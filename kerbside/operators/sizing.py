@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,6 +41,21 @@ def wave_bytes(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism * SPLIT_BYTES
 
 
+def read_in_splits(
+    spark: SparkSession, read: Callable[[SparkSession], DataFrame], split_bytes: int, open_cost: int
+) -> DataFrame:
+    """``read`` files in tasks of up to ``split_bytes``, counting ``open_cost`` more for each file.
+
+    A scan takes both sizes from the session that defined it. It is therefore defined in a copy of
+    ``spark`` and then handed back, which leaves all other reads as they are.
+    """
+    reading = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    reading.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+    reading.conf.set("spark.sql.files.openCostInBytes", open_cost)
+    datasets = spark._jvm.org.apache.spark.sql.classic.Dataset
+    return DataFrame(datasets.ofRows(spark._jsparkSession, read(reading)._jdf.logicalPlan()), spark)
+
+
 def gather_if_small(df: DataFrame) -> DataFrame:
     """Read a tiny table in one task, which can then group and sort it without any shuffle."""
     return df.coalesce(1) if estimated_bytes(df) <= GATHER_BYTES else df

@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import partial
 from itertools import islice
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from kerbside import filesystem
 from kerbside.functions.names import header_vehicle_type, header_year, quoted
 from kerbside.operators.reshape import unpivot_measures
-from kerbside.operators.sizing import working_tasks
+from kerbside.operators.sizing import read_in_splits, working_tasks
 from kerbside.schema import (
     DECLARED_SCHEMA,
     HEADER_PREFIX,
@@ -33,6 +34,11 @@ _FILE_OPTIONS = {"pathGlobFilter": FILE_PATTERN, "recursiveFileLookup": True}
 
 BATCH_ROWS = 4096
 
+# Spark reckons 4 MB for opening a file, which would start a task, a Python call and a shuffle file
+# for every few small workbooks. With these sizes a task checks files for a few seconds.
+OPEN_COST_BYTES = 32 * 1024
+TASK_BYTES = 16 * 1024 * 1024
+
 # Every task that shares a file must unzip it, so one of n times this size is shared by sqrt(n).
 PIECE_BYTES = 128 * 1024
 
@@ -55,13 +61,24 @@ def _file_name(spark: SparkSession, folder: str) -> Column:
     return F.coalesce(within, F.substring_index(path, "/", -1)).alias("file_name")
 
 
+def _load_files(
+    spark: SparkSession,
+    folder: str,
+    reader: Callable[[SparkSession], DataFrameReader | DataStreamReader],
+) -> DataFrame:
+    def load(session: SparkSession) -> DataFrame:
+        return reader(session).load(folder, "binaryFile", FILE_SCHEMA, **_FILE_OPTIONS)
+
+    return read_in_splits(spark, load, TASK_BYTES, OPEN_COST_BYTES)
+
+
 def read_workbook_files(spark: SparkSession, folder: str) -> DataFrame:
     """``file_name`` and ``file_bytes`` of every .xlsx file below a folder.
 
     Spark does not read files that are empty, or hidden by a name that starts with a dot or an
     underscore. These get empty and null bytes respectively, so that they can be reported.
     """
-    files = spark.read.load(folder, "binaryFile", FILE_SCHEMA, **_FILE_OPTIONS)
+    files = _load_files(spark, folder, lambda session: session.read)
     unread = filesystem.paths_below(spark, folder, FILE_PATTERN).join(files, "path", "left_anti")
     name = _file_name(spark, folder)
     nothing = F.when(~name.rlike("(^|/)[._]"), F.lit(b""))
@@ -71,8 +88,7 @@ def read_workbook_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def watch_workbook_files(spark: SparkSession, folder: str, **options: str | int) -> DataFrame:
     """Like :func:`read_workbook_files`, as a stream of the readable files that arrive."""
-    reader = file_stream(spark, **options)
-    files = reader.load(folder, "binaryFile", FILE_SCHEMA, **_FILE_OPTIONS)
+    files = _load_files(spark, folder, partial(file_stream, **options))
     return files.select(_file_name(spark, folder), F.col("content").alias("file_bytes"))
 
 

@@ -30,6 +30,7 @@ from kerbside.sources.change_table import ChangeTable
 from kerbside.sources.tables import read_table
 from kerbside.sources.workbooks import read_workbook_files, watch_workbook_files
 from kerbside.sources.xlsx import UNREADABLE, Workbook
+from kerbside.streaming.job import appending
 from kerbside.streaming.workbooks import stream_workbook_summary, workbook_summary_job
 from tests.support.compare import assert_rows, grouped, half_up
 from tests.support.tables import read_rows, write_tables
@@ -275,6 +276,45 @@ def test_the_analysis_shares_the_report_of_many_empty_files_among_tasks(spark, t
     assert listed.select("_metadata.file_path").distinct().count() > 1
 
 
+def small_workbooks(folder, count):
+    names = [f"{number}.xlsx" for number in range(count)]
+    folder.mkdir()
+    for name in names:
+        (folder / name).write_bytes(taxis(1.0))
+    return names
+
+
+def test_small_workbooks_are_dealt_to_tasks_by_their_size(spark, tmp_path, settings, monkeypatch):
+    names, inbox = small_workbooks(tmp_path / "in", 400), str(tmp_path / "in")
+    settings({"spark.sql.files.minPartitionNum": 2})
+    before = spark.conf.getAll
+    files = read_workbook_files(spark, inbox)
+    placed = files.selectExpr("file_name", "spark_partition_id() AS task").collect()
+    assert sorted(row.file_name for row in placed) == sorted(names)
+    assert 2 <= len({row.task for row in placed}) <= 3
+    assert spark.conf.getAll == before
+
+    monkeypatch.setattr(workbook_source, "TASK_BYTES", 40 * workbook_source.OPEN_COST_BYTES)
+    tasks = read_workbook_files(spark, inbox).selectExpr("spark_partition_id()").distinct()
+    assert 10 <= tasks.count() <= 12
+
+
+def test_a_backlog_of_small_workbooks_is_streamed_by_few_tasks(spark, tmp_path, settings):
+    names = small_workbooks(tmp_path / "in", 400)
+    settings({"spark.sql.files.minPartitionNum": 2})
+    files = watch_workbook_files(spark, str(tmp_path / "in"))
+    tasks = files.selectExpr("file_name", "spark_partition_id() AS task")
+    job = appending(tasks, str(tmp_path / "job"))
+    query = job.start()
+    try:
+        query.processAllAvailable()
+        assert query.id in [active.id for active in spark.streams.active]
+    finally:
+        query.stop()
+    assert_rows(job.table().select("file_name"), zip(names))
+    assert 2 <= job.table().select("task").distinct().count() <= 3
+
+
 def test_files_are_restored_where_spark_would_look_for_a_path_without_a_scheme(spark, tmp_path):
     settings = spark._jsc.hadoopConfiguration()
     settings.set("fs.viewfs.mounttable.shared.link./data", tmp_path.as_uri())
